@@ -60,11 +60,10 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     """``rows`` with exactly the declared columns and types. A timestamp without a zone is taken as UTC."""
     require_columns(table, rows.columns)
     zoneless = {name.lower() for name, data_type in rows.dtypes if data_type == "timestamp_ntz"}
-    return rows.selectExpr(
-        *(
-            f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {field.name})) AS {field.name}"
-            if field.name in zoneless and field.dataType == TimestampType()
-            else f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in SCHEMAS[table]
-        )
-    )
+    columns = []
+    for field in SCHEMAS[table]:
+        value = field.name
+        if value in zoneless and field.dataType == TimestampType():
+            value = f"timestamp_seconds(cast({value} - TIMESTAMP_NTZ'1970-01-01' AS decimal(19,6)))"
+        columns.append(f"cast({value} AS {field.dataType.simpleString()}) AS {field.name}")
+    return rows.selectExpr(*columns)

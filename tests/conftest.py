@@ -75,3 +75,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def worked(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Seven blocks, small enough to work out every report by hand."""
     return write_ledger(tmp_path_factory.mktemp("worked"), **worked_tables())
+
+
+@pytest.fixture(params=["awkward", "generated"])
+def ledger(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the awkward and on the generated ledger."""
+    return request.getfixturevalue(request.param)

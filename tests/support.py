@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -75,6 +76,22 @@ def assert_matches_sql(result: DataFrame, job: Job, folder: str) -> None:
     assert_same_rows(tuples(result), expected.fetchall())
 
 
+def components(edges: Sequence[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    found: dict[object, frozenset] = {}
+    for a, b in edges:
+        joined = found.get(a, frozenset([a])) | found.get(b, frozenset([b]))
+        found.update(dict.fromkeys(joined, joined))
+    return set(found.values())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints, with nothing abbreviated."""
+    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": 9_999}), redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def part_files(folder: Path) -> list[Path]:
     """The data files of an export, in the order of their names."""
     return sorted(folder.glob("part-*"))
