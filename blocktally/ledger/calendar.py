@@ -1,4 +1,4 @@
-"""Translating between UTC days and block heights.
+"""Translating between UTC time and block heights.
 
 Facts are located by block, requests by date. A window's low end is the earliest block stamped at or
 after its start (ties: lowest height), its high end the latest block stamped at or before its end (ties:
@@ -8,48 +8,72 @@ belongs to both adjoining days, and a window without blocks has its low end abov
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.errors import require_none
 from blocktally.functions.times import DAY_SECONDS, day_of_instant
-from blocktally.operators.asof import IntervalIndex, validity_intervals
+from blocktally.operators.asof import IntervalIndex, asof_lookup, join_ranges, validity_intervals
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import chunk_of
 
-# Empty days around the ledger: enough to reach one that has no high end and one that has no low end.
-_DAYS_BEFORE, _DAYS_AFTER = 2, 1
+_EPOCH = date(1970, 1, 1)
+_SECOND_MICROS = 1_000_000
 
 
 class Calendar:
-    """The block table reduced, in one scan, to one row per UTC day.
+    """The blocks on either side of every UTC midnight, from one aggregation of the block table.
 
-    Its size depends on the age of the ledger and not on its volume, which is why windows without a
-    partition are safe here and on anything else that has one row per day.
+    It has one entry per day, so its size depends on the age of the ledger and not on its volume: ten years
+    take under 100 kB. That is why it is held locally and broadcast, which lets block bounds reach the scans
+    as literals, and why windows without a partition are safe on anything that has one row per day.
     """
 
     def __init__(self, blocks: DataFrame):
-        busy_day = "if(block_count > 0, unix_date(day), NULL)"
-        self._days = Lookup(
-            _daily_spans(blocks),
-            first_day=F.expr(f"coalesce(min({busy_day}), 0)"),
-            last_day=F.expr(f"coalesce(max({busy_day}), 0)"),
-        )
-        self._first, self._last = self._days.figures.first_day, self._days.figures.last_day
+        stamped = {row.day: row for row in _daily_extremes(blocks).collect()}
+        busy_days = sorted(stamped)
+        self._days = range(busy_days[0], busy_days[-1] + 1) if busy_days else range(0)
+        # The outermost midnights lie before and after all blocks, and answer for every date beyond them.
+        self._midnights = range(self._days.start - 1, self._days.stop + 1)
+        self._after: dict[int, int | None] = dict.fromkeys(self._midnights)
+        self._before: dict[int, int | None] = dict.fromkeys(self._midnights)
+        for day in self._midnights:
+            earlier_days = bisect_left(busy_days, day)
+            if earlier_days < len(busy_days):
+                self._after[day] = stamped[busy_days[earlier_days]].opening
+            if day in stamped and stamped[day].last_at_midnight is not None:
+                self._before[day] = stamped[day].last_at_midnight
+            elif earlier_days:
+                self._before[day] = stamped[busy_days[earlier_days - 1]].closing
+        self._spark = blocks.sparkSession
 
     def days(self) -> DataFrame:
-        """Every ``day`` from the first block's to the last one's, those without blocks included.
-
-        ``block_low`` and ``block_high`` are its span, ``block_count`` counts the blocks stamped on it and
-        ``shared_blocks`` those stamped exactly at its closing midnight.
-        """
-        return self._days.rows.where(f"unix_date(day) BETWEEN {self._first} AND {self._last}")
+        """Every ``day`` from the first block's to the last one's, with its span ``block_low`` to ``block_high``."""
+        return self._local_table(
+            day=pa.array(self._days, pa.date32()),
+            block_low=pa.array([self._after[day] for day in self._days], pa.int64()),
+            block_high=pa.array([self._before[day + 1] for day in self._days], pa.int64()),
+        )
 
     def closes(self, period_of: Callable[[str], Column], name: str) -> DataFrame:
         """Every week or month of the ledger as column ``name``, with the ``cutoff`` block at its close."""
-        return self.days().groupBy(period_of("day").alias(name)).agg(F.max_by("block_high", "day").alias("cutoff"))
+        days = self.days().selectExpr("*", f"if(unix_date(day) < {self._days.stop - 1}, day + 1, NULL) AS next_day")
+        last_days = days.where(~period_of("day").eqNullSafe(period_of("next_day")))
+        return last_days.select(period_of("day").alias(name), F.col("block_high").alias("cutoff"))
+
+    def with_day(self, facts: DataFrame, *, only: Iterable[date] | None = None, open_start: bool = False) -> DataFrame:
+        """Each fact once for every ``day`` whose span holds its block.
+
+        Given ``only``, the blocks of other days are not read. ``open_start`` leaves out each span's first block.
+        """
+        days = self._days if only is None else {(day - _EPOCH).days for day in only}
+        spans = {day: (self._after[day] + open_start, self._before[day + 1]) for day in days if day in self._days}
+        return join_ranges(facts, "block", spans, "day").withColumn("day", F.date_from_unix_date("day"))
 
     def resolve(self, windows: DataFrame, *, strict: bool = False) -> DataFrame:
         """Add ``block_low`` and ``block_high`` for windows between the midnights of ``date_low`` and ``date_high``.
@@ -62,47 +86,52 @@ class Calendar:
             require_none(resolved.where("block_low IS NULL OR block_high IS NULL"), "a window lies outside the ledger")
         return resolved
 
-    def with_block_after(self, rows: DataFrame, date: str, name: str) -> DataFrame:
-        """Add, as column ``name``, the earliest block stamped at or after the midnight that opens ``date``."""
-        return self._look_up(rows, f"unix_date({date})", f"block_low AS {name}")
-
-    def with_block_before(self, rows: DataFrame, date: str, name: str) -> DataFrame:
-        """Add, as column ``name``, the latest block stamped at or before the midnight that opens ``date``."""
-        return self._look_up(rows, f"unix_date({date}) - 1", f"block_high AS {name}")
-
-    def _look_up(self, rows: DataFrame, day: str, column: str) -> DataFrame:
-        """All days beyond the calendar's padding have the same answer as the padding, so they are clamped to it."""
-        clamped = f"least(greatest({day}, {self._first - _DAYS_BEFORE}), {self._last + _DAYS_AFTER})"
-        keyed = rows.selectExpr("*", f"if({day} IS NULL, NULL, date_from_unix_date({clamped})) AS _day")
-        return self._days.select("day AS _day", column).join(keyed, ["_day"], "left").drop("_day")
-
-
-def _daily_spans(blocks: DataFrame) -> DataFrame:
-    at_midnight = f"unix_micros(timestamp) % {DAY_SECONDS * 1_000_000} = 0"
-    busy_days = blocks.groupBy(F.unix_date(day_of_instant()).alias("busy_day")).agg(
-        F.expr(
-            f"""struct(
-                min_by(height, struct(timestamp, height)) AS opening,
-                max_by(height, struct(timestamp, height)) AS closing,
-                max(if({at_midnight}, height, NULL)) AS last_at_midnight,
-                count(*) AS blocks,
-                count_if({at_midnight}) AS blocks_at_midnight) AS stamped"""
-        )
+    def with_block_after(self, rows: DataFrame, day: str, name: str) -> DataFrame:
+        """Add, as column ``name``, the earliest block stamped at or after the midnight that opens ``day``."""
+        return self._look_up(rows, day, name, self._after)
+
+    def with_block_before(self, rows: DataFrame, day: str, name: str) -> DataFrame:
+        """Add, as column ``name``, the latest block stamped at or before the midnight that opens ``day``."""
+        return self._look_up(rows, day, name, self._before)
+
+    def _look_up(self, rows: DataFrame, day: str, name: str, heights: dict[int, int | None]) -> DataFrame:
+        known = self._local_table(_midnight=pa.array(heights.keys()), **{name: pa.array(heights.values(), pa.int64())})
+        clamped = f"least(greatest(unix_date({day}), {self._midnights[0]}), {self._midnights[-1]})"
+        matches = F.expr(f"{day} IS NOT NULL AND {clamped} = _midnight")
+        return rows.join(F.broadcast(known), matches, "left").drop("_midnight")
+
+    def _local_table(self, **columns: pa.Array) -> DataFrame:
+        return self._spark.createDataFrame(pa.table(columns))
+
+
+def _daily_extremes(blocks: DataFrame) -> DataFrame:
+    at_midnight = f"unix_micros(timestamp) % {DAY_SECONDS * _SECOND_MICROS} = 0"
+    return blocks.groupBy(F.unix_date(day_of_instant()).alias("day")).agg(
+        F.expr("min_by(height, struct(timestamp, height)) AS opening"),
+        F.expr("max_by(height, struct(timestamp, height)) AS closing"),
+        F.expr(f"max(if({at_midnight}, height, NULL)) AS last_at_midnight"),
     )
-    in_order = "OVER (ORDER BY busy_day)"
-    all_days = busy_days.selectExpr(
-        "*",
-        f"coalesce(lag(busy_day) {in_order} + 1, busy_day - {_DAYS_BEFORE}) AS since",
-        f"if(lead(busy_day) {in_order} IS NULL, busy_day + {_DAYS_AFTER}, busy_day) AS until",
-    ).selectExpr("explode(sequence(since, until)) AS number", "busy_day", "stamped")
-    return all_days.selectExpr("number", "if(number = busy_day, stamped, NULL) AS stamped").selectExpr(
-        "date_from_unix_date(number) AS day",
-        "last(stamped.opening, true) OVER (ORDER BY number DESC) AS block_low",
-        """coalesce(lead(stamped.last_at_midnight) OVER (ORDER BY number),
-                    last(stamped.closing, true) OVER (ORDER BY number)) AS block_high""",
-        "coalesce(stamped.blocks, 0) AS block_count",
-        "coalesce(lead(stamped.blocks_at_midnight) OVER (ORDER BY number), 0) AS shared_blocks",
+
+
+def blocks_around(instants: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each distinct timestamp in column ``instant``, the ``block_before`` and ``block_after`` it, both inclusive.
+
+    Unlike the calendar, this takes instants at any time of day, and any number of them.
+    """
+    marks = blocks.groupBy(F.unix_micros("timestamp").alias("micros")).agg(
+        F.max("height").alias("block_before"), F.min("height").alias("block_after")
     )
+    points = instants.select(F.unix_micros("instant").alias("micros"))
+    nearest = asof_lookup(points, marks, "micros", before=["block_before"], after=["block_after"], step=_SECOND_MICROS)
+    return nearest.select(F.timestamp_micros("micros").alias("instant"), "block_before", "block_after")
+
+
+def resolve_instants(windows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``block_low`` and ``block_high`` for windows between the timestamps ``time_low`` and ``time_high``."""
+    around = Lookup(blocks_around(windows.selectExpr("explode(array(time_low, time_high)) AS instant"), blocks))
+    rows = around.select("instant AS time_low", "block_after AS block_low").join(windows, ["time_low"], "left")
+    rows = around.select("instant AS time_high", "block_before AS block_high").join(rows, ["time_high"], "left")
+    return rows.select(*windows.columns, "block_low", "block_high")
 
 
 def block_days(blocks: DataFrame) -> IntervalIndex:

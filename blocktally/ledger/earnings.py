@@ -6,14 +6,14 @@ busiest gateways on the map side, and the join that follows has few rows per key
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_device
 from blocktally.functions.units import exact_sum, or_zero, scale_units
-from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import quantile, with_positions
-from blocktally.operators.segments import SPAN, Spans
 
 
 def gateway_amounts(rewards: DataFrame, *by: Column | str) -> DataFrame:
@@ -36,28 +36,22 @@ def block_payees(rewards: DataFrame) -> DataFrame:
     )
 
 
-def with_payout_statistics(windows: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Describe the payouts, that is the totals per distinct reward time, in each window's block span.
+def payout_statistics(payouts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Describe each group's payouts, given as one row each with its exact ``amount``.
 
-    Adds ``payouts`` and, in tokens, ``rewards_min``, ``_max``, ``_total``, ``_avg``, ``_median`` (exact) and
-    ``_stddev`` (sample). Each is 0 where it is undefined, and null if the window lacks an end.
+    Gives their number as ``payouts`` and, in tokens, ``rewards_min``, ``_max``, ``_total``, ``_avg``, ``_median``
+    (exact) and ``_stddev`` (sample; 0 for a single payout).
     """
-    per_block = rewards.groupBy("block", "time").agg(exact_sum("amount").alias("amount"))
-    payouts = Spans(windows).join(per_block).groupBy(*SPAN, "time").agg(F.sum("amount").alias("amount"))
-    statistics = {
-        "payouts": F.count("*"),
-        "rewards_min": scale_units(F.min("amount")),
-        "rewards_max": scale_units(F.max("amount")),
-        "rewards_total": scale_units(F.sum("amount")),
-        "rewards_avg": scale_units(F.sum("amount")) / F.count("*"),
-        "rewards_median": scale_units(quantile("amount", 0.5)),
-        "rewards_stddev": scale_units(F.stddev_samp("amount")),
-    }
-    described = (
-        with_positions(payouts.drop("time"), SPAN, ["amount"])
-        .groupBy(*SPAN)
-        .agg(*(column.alias(name) for name, column in statistics.items()))
+    return (
+        with_positions(payouts.select(*groups, "amount"), groups, ["amount"])
+        .groupBy(*groups)
+        .agg(
+            F.count("*").alias("payouts"),
+            scale_units(F.min("amount")).alias("rewards_min"),
+            scale_units(F.max("amount")).alias("rewards_max"),
+            scale_units(F.sum("amount")).alias("rewards_total"),
+            (scale_units(F.sum("amount")) / F.count("*")).alias("rewards_avg"),
+            scale_units(quantile("amount", 0.5)).alias("rewards_median"),
+            scale_units(or_zero(F.stddev_samp("amount"))).alias("rewards_stddev"),
+        )
     )
-    default = "if(block_low IS NULL OR block_high IS NULL, NULL, 0)"
-    joined = Lookup(described).join(windows, SPAN, "left")
-    return joined.selectExpr(*windows.columns, *(f"coalesce({name}, {default}) AS {name}" for name in statistics))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import at_least_zero, exact_sum, scale_units
-from blocktally.operators.joins import Lookup
 from blocktally.operators.running import previous, with_running
-from blocktally.operators.segments import SPAN, Segments, Spans
+from blocktally.operators.segments import Segments
 
 # Each asset's name in reports and its column in ``accounts``, in the order of the balance report.
 ASSETS = {
@@ -38,19 +37,9 @@ def balance_changes(accounts: DataFrame) -> DataFrame:
     return linked.fillna({"before": 0}).withColumn("change", F.expr("balance - before"))
 
 
-def asset_maxima(accounts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each wallet's six separate maxima over its states above ``block_low`` and up to ``block_high``.
-
-    One row per ``address`` and different span of ``windows`` in which it has a state.
-    """
-    above_low = windows.selectExpr("block_low + 1 AS block_low", "block_high")
-    return (
-        Spans(above_low)
-        .join(accounts)
-        .groupBy("address", *SPAN)
-        .agg(*(F.max(column).alias(column) for column in ASSETS.values()))
-        .withColumn("block_low", F.expr("block_low - 1"))
-    )
+def asset_maxima(daily_states: DataFrame) -> DataFrame:
+    """The six separate maxima over the states of each ``address`` and ``day``."""
+    return daily_states.groupBy("address", "day").agg(*(F.max(column).alias(column) for column in ASSETS.values()))
 
 
 def reported_balances() -> dict[str, Column]:
@@ -65,15 +54,16 @@ def holdings_at(accounts: DataFrame, closes: DataFrame, columns: Sequence[str])
     """Each wallet's latest state at the ``cutoff`` block of every row of ``closes``, however old that state is.
 
     Returns the columns of ``closes``, ``address``, ``state_block`` and ``columns``, with null and negative
-    values as 0.
+    values as 0. ``closes`` comes from the calendar and has at most one row per day.
     """
-    segments = Segments(closes.select("cutoff"))
+    segments = Segments.at(closes, "cutoff")
     carried = (
         _closing_states(accounts, segments, columns)
         .selectExpr("*", f"lead(segment, 1, {segments.count + 1}) OVER ({_BY_SEGMENT}) - 1 AS last_segment")
         .selectExpr("address", "state_block", *columns, "explode(sequence(segment, last_segment)) AS segment")
     )
-    return Lookup(segments.label(closes, "cutoff")).join(carried, ["segment"]).drop("segment")
+    numbered = closes.withColumn("segment", segments.ending_at("cutoff"))
+    return carried.join(F.broadcast(numbered), "segment").drop("segment")
 
 
 def peak_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
@@ -81,7 +71,7 @@ def peak_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
 
     Each wallet contributes only the rises of its peak, so all cutoffs come from one pass over the states.
     """
-    segments = Segments(closes.select("cutoff"))
+    segments = Segments.at(closes, "cutoff")
     rises = (
         segments.label(accounts.where("balance > 0"))
         .groupBy("address", "segment")
@@ -99,7 +89,7 @@ def held_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
 
     Summing each wallet's changes instead of its holdings keeps quiet wallets from costing a row per cutoff.
     """
-    segments = Segments(closes.select("cutoff"))
+    segments = Segments.at(closes, "cutoff")
     measures = {"holders": "int(balance > 0)", "held_total": "balance", "staked_total": "staked_balance"}
     steps = _closing_states(accounts, segments, ["balance", "staked_balance"]).selectExpr(
         "segment", *(f"{value} - lag({value}, 1, 0) OVER ({_BY_SEGMENT}) AS {name}" for name, value in measures.items())
@@ -118,10 +108,11 @@ def _accumulate(steps: DataFrame, segments: Segments, closes: DataFrame) -> Data
     nothing = steps.sparkSession.range(1, segments.count + 1, numPartitions=1).selectExpr(
         "int(id) AS segment", *(f"0 AS {name}" for name in names)
     )
-    totals = (
+    per_segment = (
         steps.unionByName(nothing)
         .groupBy("segment")
         .agg(*(exact_sum(name).alias(name) for name in names))
         .selectExpr("segment", *(f"sum({name}) OVER (ORDER BY segment) AS {name}" for name in names))
     )
-    return Lookup(totals).join(segments.label(closes, "cutoff", "left"), ["segment"], "left").drop("segment")
+    numbered = closes.withColumn("segment", segments.ending_at("cutoff"))
+    return numbered.join(F.broadcast(per_segment), "segment", "left").drop("segment")

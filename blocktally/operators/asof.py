@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,24 @@ AXIS_END = 2**63 - 1
 # A fact is compared with every interval in its bucket, so this also bounds the comparisons per fact.
 MAX_BUCKET_WIDTH = 256
 
+# How many separate stretches of the axis a scan is asked for at most.
+MAX_SCAN_RANGES = 32
+
 
 def asof_lookup(
-    points: DataFrame, marks: DataFrame, position: str, *, before: Sequence[str] = (), after: Sequence[str] = ()
+    points: DataFrame,
+    marks: DataFrame,
+    position: str,
+    *,
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+    step: int = 1,
 ) -> DataFrame:
     """One row per distinct ``position`` of ``points``, with values from the nearest marks.
 
     Each column in ``before`` takes its nearest non-null value at or below the position, each in ``after``
-    that at or above it. Marks must be unique by position. Both sides can be of any size.
+    that at or above it. Marks must be unique by position. Both sides can be of any size. For ``step``
+    see ``with_running``.
     """
     merged = (
         points.selectExpr(position, "true AS _wanted")
@@ -34,7 +46,7 @@ def asof_lookup(
     )
     nearest = {name: previous(f"_own{name}", inclusive=True) for name in before}
     nearest |= {name: following(f"_own{name}", inclusive=True) for name in after}
-    return with_running(merged, [], position, **nearest).where("_own_wanted").select(position, *before, *after)
+    return with_running(merged, [], position, step, **nearest).where("_own_wanted").select(position, *before, *after)
 
 
 def validity_intervals(marks: DataFrame, position: str) -> DataFrame:
@@ -51,10 +63,9 @@ def validity_intervals(marks: DataFrame, position: str) -> DataFrame:
 class IntervalIndex:
     """Finds, for each fact, the interval from ``valid_from`` to ``valid_to`` (inclusive) that holds it.
 
-    Intervals must be disjoint or equal; equal ones repeat the fact. They are copied into every bucket of
-    the axis that they touch, which turns the range condition into a hash join. If those copies are small
-    enough to broadcast, the facts are scanned once and not shuffled. Otherwise the facts' distinct
-    positions are resolved by ``asof_lookup`` and joined back.
+    Intervals must be disjoint or equal; equal ones repeat the fact. If their copies in all buckets of the
+    axis are small enough to broadcast, the facts are scanned once and not shuffled. Otherwise the facts'
+    distinct positions are resolved by ``asof_lookup`` and joined back.
     """
 
     def __init__(self, intervals: DataFrame):
@@ -63,35 +74,73 @@ class IntervalIndex:
             intervals,
             floor=F.expr("coalesce(min(valid_to), 0)"),
             ceiling=F.expr("coalesce(max(valid_from), 0)"),
-            end=F.expr("coalesce(max(valid_to), 0)"),
             mean_length=F.expr(f"coalesce(avg(if({closed}, cast(valid_to AS double) - valid_from, 0)), 0)"),
         )
         self.rows = self._intervals.rows
         self.count = self._intervals.row_count
-        self._figures = self._intervals.figures
-        self._payload = [name for name in intervals.columns if name not in ("valid_from", "valid_to")]
-        self._width = min(max(int(self._figures.mean_length), 1), MAX_BUCKET_WIDTH)
-        bucket_bytes = self._intervals.byte_count * (self._figures.mean_length / self._width + 2)
+        figures = self._intervals.figures
+        width = min(max(int(figures.mean_length), 1), MAX_BUCKET_WIDTH)
+        self._buckets = _Buckets(figures.floor, figures.ceiling, width)
+        bucket_bytes = self._intervals.byte_count * (figures.mean_length / width + 2)
         self._is_small = bucket_bytes <= BROADCAST_BYTES.of(intervals.sparkSession)
 
     def join(self, facts: DataFrame, position: str, how: str = "inner") -> DataFrame:
         """Add the intervals' other columns to ``facts``; ``how`` is inner or left."""
-        if how == "inner":
-            facts = facts.where(f"{position} <= {self._figures.end}")
-        if not self._is_small:
-            return Lookup(self._resolve(facts, position)).join(facts, [position], how)
-        buckets = self.rows.selectExpr(
-            "*", f"explode(sequence({self._bucket('valid_from')}, {self._bucket('valid_to')})) AS _bucket"
-        )
-        holds = F.expr(f"{self._bucket(position)} = _bucket AND {position} >= valid_from AND {position} <= valid_to")
-        return facts.join(F.broadcast(buckets), holds, how).select(*facts.columns, *self._payload)
-
-    def _bucket(self, position: str) -> str:
-        """Positions are clamped first, so that the open ends of the outer intervals take one bucket each."""
-        return f"(least(greatest({position}, {self._figures.floor}), {self._figures.ceiling}) div {self._width})"
-
-    def _resolve(self, facts: DataFrame, position: str) -> DataFrame:
+        if self._is_small:
+            return self._buckets.join(facts, position, self.rows, how)
         starts = self.rows.selectExpr(f"valid_from AS {position}", "valid_from")
         nearest = asof_lookup(facts, starts, position, before=["valid_from"])
         matched = self._intervals.join(nearest, ["valid_from"]).where(f"{position} <= valid_to")
-        return matched.select(position, *self._payload)
+        return Lookup(matched.drop("valid_from", "valid_to")).join(facts, [position], how)
+
+
+def join_ranges(facts: DataFrame, position: str, ranges: Mapping[int, tuple[int, int]], name: str) -> DataFrame:
+    """Each fact once for every inclusive range that holds its ``position``, with that range's key as column ``name``.
+
+    For a short list of ranges that the caller holds, which may overlap or be empty. They are broadcast, at
+    no more than ten rows each on average, and the scan of the facts skips what lies between them.
+    """
+    filled = sorted((low, high, key) for key, (low, high) in ranges.items() if low <= high)
+    if not filled:
+        return facts.limit(0).withColumn(name, F.lit(0))
+    lows, highs, keys = zip(*filled)
+    table = pa.table({"valid_from": lows, "valid_to": highs, name: pa.array(keys, pa.int32())})
+    floor, ceiling = min(highs), max(lows)
+    covered = sum(max(min(high, ceiling) - max(low, floor), 0) for low, high, _ in filled)
+    buckets = _Buckets(floor, ceiling, width=max(covered // (4 * len(filled)), 1))
+    wanted = " OR ".join(f"{position} >= {low}L AND {position} <= {high}L" for low, high in _outline(zip(lows, highs)))
+    return buckets.join(facts.where(wanted), position, facts.sparkSession.createDataFrame(table), "inner")
+
+
+def _outline(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_SCAN_RANGES`` ranges that cover the given ones and keep the widest gaps between them."""
+    (start, reached), *others = sorted(ranges)
+    gaps = []
+    for low, high in others:
+        if low > reached + 1:
+            gaps.append((reached, low))
+        reached = max(reached, high)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SCAN_RANGES - 1]
+    ends = sorted([start, reached, *(end for gap in widest for end in gap)])
+    return list(zip(ends[::2], ends[1::2]))
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """The axis in stretches of equal width. Copying intervals into those they touch makes a range join a hash join.
+
+    Positions are clamped first, so that the open ends of the outer intervals take one bucket each.
+    """
+
+    floor: int
+    ceiling: int
+    width: int
+
+    def join(self, facts: DataFrame, position: str, intervals: DataFrame, how: str) -> DataFrame:
+        touched = f"explode(sequence({self._of('valid_from')}, {self._of('valid_to')})) AS _bucket"
+        holds = F.expr(f"{self._of(position)} = _bucket AND {position} >= valid_from AND {position} <= valid_to")
+        copies = F.broadcast(intervals.selectExpr("*", touched))
+        return facts.join(copies, holds, how).drop("valid_from", "valid_to", "_bucket")
+
+    def _of(self, position: str) -> str:
+        return f"(least(greatest({position}, {self.floor}), {self.ceiling}) div {self.width})"

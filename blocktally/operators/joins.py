@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from blocktally.settings import BROADCAST_BYTES, ROWS_PER_KEY
-from blocktally.storage import checkpoint
+from blocktally.storage import checkpoint, measured_checkpoint
 
 # A key outside the heaviest thousand has at most a thousandth of the work, so it needs no salt.
 SALTED_KEYS = 1_000
@@ -28,9 +28,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *, stored: bool = False, **figures: Column):
-        self.rows = rows if stored else checkpoint(rows)
         wanted = {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(rows)), **figures}
-        (self.figures,) = self.rows.agg(*(column.alias(name) for name, column in wanted.items())).collect()
+        if stored:
+            self.rows, self.figures = rows, rows.agg(*(column.alias(name) for name, column in wanted.items())).first()
+        else:
+            self.rows, self.figures = measured_checkpoint(rows, **wanted)
         self.row_count: int = self.figures.row_count
         self.byte_count: int = self.figures.byte_count or 0
         self.is_small = self.byte_count <= BROADCAST_BYTES.of(rows.sparkSession)

@@ -1,38 +1,94 @@
-"""Fixed-radius neighbour counts on the globe."""
+"""Exact fixed-radius neighbour counts on the globe, without pairing up the neighbours.
+
+Space is cut into nested boxes, each summarized by its extent and the number of points in it. A site counts
+a box that lies wholly within its radius in one step and ignores one that lies wholly outside. Only the boxes
+on its rim, and those that may hold its nearest neighbour, are opened at the next level. The work for a site
+therefore follows the length of its rim, about the square root of its number of neighbours.
+"""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktally.operators.grid import with_unit_vector
 from blocktally.operators.joins import Lookup
+from blocktally.storage import checkpoint, measured_checkpoint
 
 EARTH_RADIUS_METRES = 6_371_007.181
 
-_AXES = "xyz"
+# Opening a box cuts each of its sides into this many parts. A power of two keeps the nesting exact.
+PARTS_PER_SIDE = 4
+
+_AXES = ("x", "y", "z")
+_SITE = ["scope", *_AXES]
+_BOX = [f"box_{axis}" for axis in _AXES]
+_PARENT = [f"parent_{axis}" for axis in _AXES]
 
 
-def count_within(sites: DataFrame, metres: float) -> DataFrame:
-    """For sites (``scope``, ``cell``, ``weight``), add what lies within a great-circle distance in the same scope."""
+def with_neighbour_counts(points: DataFrame, metres: float) -> DataFrame:
+    """For unit vectors (``x``, ``y``, ``z``), count the other points of the same ``scope`` within ``metres``.
+
+    Adds ``neighbours`` and ``nearest_metres``, which is null without any. Distances follow great circles. All
+    points at one spot form a single weighted site, so stacking any number of them costs nothing.
+    """
     chord = 2 * math.sin(metres / EARTH_RADIUS_METRES / 2)
-    cubes = [f"floor({axis} / {chord:.17e}) AS cube_{axis}" for axis in _AXES]
-    targets = Lookup(with_unit_vector(sites, "cell").selectExpr("*", *cubes))
-    probes = targets.rows
-    for axis in _AXES:
-        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(sequence(cube_{axis} - 1, cube_{axis} + 1))"))
-    keys = ["scope", *(f"cube_{axis}" for axis in _AXES)]
-    other = targets.select(*keys, *(f"{name} AS other_{name}" for name in ("cell", "weight", *_AXES)))
-    apart = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in _AXES)
-    return (
-        other.join(probes, keys)
-        .withColumn("apart", F.expr(apart))
-        .where(f"apart <= {chord**2:.17e}")
-        .groupBy("scope", "cell", "weight")
+    sites = checkpoint(_with_reach(points.groupBy(_SITE).agg(F.count("*").alias("weight")), chord))
+    totals = (
+        _boxes_within(sites, chord)
+        .groupBy(_SITE)
         .agg(
-            F.expr("sum(other_weight) AS within"),
-            F.expr(f"2 * {EARTH_RADIUS_METRES} * asin(sqrt(min(if(cell = other_cell, NULL, apart))) / 2) AS nearest"),
+            F.expr("sum(weight) - 1 AS neighbours"),
+            F.expr("min(if(sites = 1 AND (near > 0 OR weight > 1), near, NULL)) AS nearest"),
         )
+        .withColumn("nearest_metres", 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt("nearest") / 2))
     )
+    return Lookup(totals.drop("nearest")).join(points, _SITE)
+
+
+def _with_reach(sites: DataFrame, chord: float) -> DataFrame:
+    """Add ``reach``, a squared distance that the nearest neighbour cannot exceed: that to a site next in box order."""
+    nested = [number for level in (1, 2, 3) for number in _box_numbers(chord, level)]
+    in_order = Window.partitionBy("scope", *nested[: len(_AXES)]).orderBy(*nested[len(_AXES) :], *_AXES)
+    beside = (sum((F.lag(axis, step).over(in_order) - F.col(axis)) ** 2 for axis in _AXES) for step in (1, -1))
+    return sites.withColumn("reach", F.least(*beside, F.lit(chord**2)))
+
+
+def _boxes_within(sites: DataFrame, chord: float) -> DataFrame:
+    """Each site with disjoint boxes that together hold exactly the sites within its radius."""
+    # An outermost box is as wide as the circle, so a site starts from two of them along each axis.
+    probes = sites.drop("weight")
+    for axis, parent in zip(_AXES, _PARENT):
+        first, last = (F.floor((F.col(axis) + shift) / (2 * chord)) for shift in (-chord, chord))
+        probes = probes.withColumn(parent, F.explode(F.sequence(first, last)))
+
+    near = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in _AXES)
+    far = " + ".join(f"pow(greatest({axis} - low_{axis}, high_{axis} - {axis}), 2)" for axis in _AXES)
+    must_open = (F.col("sites") > 1) & ((F.expr(far) > chord**2) | F.expr("near <= reach"))
+    settled = []
+    for level in count(1):
+        met = Lookup(_boxes(sites, chord, level)).join(probes, ["scope", *_PARENT])
+        in_range = met.withColumn("near", F.expr(near)).where(F.col("near") <= chord**2)
+        settled.append(in_range.where(~must_open).select(*_SITE, "sites", "weight", "near"))
+        opened = in_range.where(must_open).select(*_SITE, "reach", *_BOX).toDF(*probes.columns)
+        probes, figures = measured_checkpoint(opened, remaining=F.count("*"))
+        if not figures.remaining:
+            return reduce(DataFrame.unionByName, settled)
+
+
+def _boxes(sites: DataFrame, chord: float, level: int) -> DataFrame:
+    """The occupied boxes of a level, with the box around each, their extent and what they hold."""
+    numbers = zip([*_PARENT, *_BOX], [*_box_numbers(chord, level - 1), *_box_numbers(chord, level)])
+    return sites.groupBy("scope", *(number.alias(name) for name, number in numbers)).agg(
+        F.count("*").alias("sites"),
+        F.sum("weight").alias("weight"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+    )
+
+
+def _box_numbers(chord: float, level: int) -> list[Column]:
+    return [F.floor(F.col(axis) / (2 * chord) * PARTS_PER_SIDE**level) for axis in _AXES]

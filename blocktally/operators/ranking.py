@@ -22,7 +22,8 @@ def with_positions(
 
     The rows are range-sorted across the cluster, so a large group, even one of identical rows, is cut
     into slices. A row's position is its place in its slice plus the size of the slices before it. The
-    checkpoint fixes the slices, whose borders come from a sample, for both of those uses.
+    checkpoint fixes the slices, whose borders come from a sample, for both of those uses. Without
+    ``groups`` and ``accumulate`` nothing is shuffled again, so the rows come out in order.
     """
     sliced = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -47,7 +48,10 @@ def with_positions(
     if accumulate:
         in_slice = "OVER (PARTITION BY _group, _slice ORDER BY _row ROWS UNBOUNDED PRECEDING)"
         added += [f"_carried + sum({weight}) {in_slice} AS running_total", "group_total"]
-    return Lookup(slices).join(sliced, ["_group", "_slice"]).selectExpr(*rows.columns, *added)
+    keys = ["_group", "_slice"]
+    # A single group has one slice per partition; several can have any number.
+    joined = Lookup(slices).join(sliced, keys) if groups else sliced.join(F.broadcast(slices), keys)
+    return joined.selectExpr(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

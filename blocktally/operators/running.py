@@ -49,18 +49,19 @@ def following(value: Column | str, *, inclusive: bool = False) -> Measure:
     return Measure(_column(value), _at_lowest, _last_known, F.coalesce, inclusive, descending=True)
 
 
-def chunk_of(rows: DataFrame, order: str) -> Column:
-    """The number of the chunk that an integer position falls in."""
-    return F.expr(f"coalesce({order} div {CHUNK_WIDTH.of(rows.sparkSession)}, 0)")
+def chunk_of(rows: DataFrame, order: str, step: int = 1) -> Column:
+    """The number of the chunk that an integer position falls in, on an axis whose rows lie ``step`` or more apart."""
+    return F.expr(f"coalesce({order} div {CHUNK_WIDTH.of(rows.sparkSession) * step}, 0)")
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: str, **measures: Measure) -> DataFrame:
+def with_running(rows: DataFrame, keys: Sequence[str], order: str, step: int = 1, **measures: Measure) -> DataFrame:
     """Add one column per measure, calculated within ``keys`` along the integer column ``order``.
 
-    Keys and order must be filled and, together, unique: that is what bounds the size of a chunk.
+    Keys and order must be filled and, together, unique: that is what bounds the size of a chunk. On a sparse
+    axis, such as microseconds, ``step`` is the least distance that rows usually keep, and widens the chunks.
     """
     filled = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, order))
-    chunked = rows.where(filled).withColumn("_chunk", chunk_of(rows, order))
+    chunked = rows.where(filled).withColumn("_chunk", chunk_of(rows, order, step))
     inside, summaries, carried, combined = {}, [], {}, []
     for name, measure in measures.items():
         within = _so_far([*keys, "_chunk"], order, measure.descending, measure.inclusive)

@@ -5,42 +5,47 @@ one segment and every range is a run of whole segments, so facts are labelled on
 requests there are and however they overlap.
 
 Cuts come from the calendar, at most two for each day of the ledger. That bounds the number of segments,
-and with it every window that has one row per segment.
+and with it every list, broadcast and window here that has one entry per segment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Container, Iterable
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.operators.asof import AXIS_START, IntervalIndex
+from blocktally.operators.asof import AXIS_START, join_ranges
 from blocktally.operators.joins import Lookup
 
 SPAN = ["block_low", "block_high"]
 
 
 class Segments:
-    """The block axis cut at the heights in a one-column table.
+    """The block axis cut at some heights.
 
     Segment ``k``, counted from 1, holds the blocks above cut ``k - 1`` up to and including cut ``k``.
     """
 
-    def __init__(self, cuts: DataFrame):
-        self._index = IntervalIndex(
-            cuts.toDF("cut")
-            .dropna()
-            .distinct()
-            .selectExpr(
-                f"coalesce(lag(cut) OVER (ORDER BY cut) + 1, {AXIS_START}) AS valid_from",
-                "cut AS valid_to",
-                "row_number() OVER (ORDER BY cut) AS segment",
-            )
-        )
-        self.count = self._index.count
+    def __init__(self, cuts: Iterable[int | None]):
+        self._cuts = sorted(set(cuts) - {None})
+        self.count = len(self._cuts)
+
+    @classmethod
+    def at(cls, rows: DataFrame, column: str) -> Segments:
+        """Cut at the heights in a column."""
+        return cls(cut for (cut,) in rows.select(column).distinct().collect())
+
+    def ending_at(self, cut: str) -> Column:
+        """The number of the segment that ends at the cut which an SQL expression gives."""
+        return F.expr(f"int(array_position(cast(array({', '.join(map(str, self._cuts))}) AS array<bigint>), {cut}))")
 
-    def label(self, rows: DataFrame, block: str = "block", how: str = "inner") -> DataFrame:
-        """Add ``segment``. An inner join leaves out, already in the scan, what lies above the last cut."""
-        return self._index.join(rows, block, how)
+    def label(self, facts: DataFrame, *, skip: Container[int] = ()) -> DataFrame:
+        """Add ``segment``. Facts above the last cut or in the segments ``skip`` are left out, already in the scan."""
+        starts = [AXIS_START, *(cut + 1 for cut in self._cuts)]
+        ranges = {number: ends for number, ends in enumerate(zip(starts, self._cuts), start=1) if number not in skip}
+        return join_ranges(facts, "block", ranges, "segment")
 
 
 class Spans:
@@ -51,29 +56,30 @@ class Spans:
 
     def __init__(self, requests: DataFrame):
         self._filled = requests.where("block_low <= block_high").select(*SPAN)
-        self.segments = Segments(self._filled.selectExpr("explode(array(block_low - 1, block_high))"))
+        ends = self._filled.selectExpr("stack(2, block_low - 1, 1, block_high, -1) AS (cut, opened)")
+        steps = sorted(ends.groupBy("cut").agg(F.sum("opened")).collect())
+        self.segments = Segments(cut for cut, _ in steps)
+        open_ranges = accumulate((opened for _, opened in steps), initial=0)
+        self._unwanted = {number for number, ranges in enumerate(open_ranges, start=1) if not ranges}
 
     def label(self, facts: DataFrame) -> DataFrame:
-        """The facts between the outermost ends, with their ``segment``. Both bounds reach the scan."""
-        ((lowest,),) = self._filled.agg(F.min("block_low")).collect()
-        return self.segments.label(facts.where(F.col("block") >= F.lit(lowest)))
+        """The facts that lie in some range, with their ``segment``."""
+        return self.segments.label(facts, skip=self._unwanted)
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """Add ``segment_before`` and ``segment_last``: a range is the segments after the one up to the other.
 
         Both are 0 for a range that holds nothing.
         """
-        rows = self.segments.label(requests.selectExpr("*", "block_low - 1 AS _below"), "_below", "left")
-        rows = self.segments.label(rows.withColumnRenamed("segment", "_before"), "block_high", "left")
-        return rows.selectExpr(
-            *requests.columns,
-            "if(block_low <= block_high, _before, 0) AS segment_before",
-            "if(block_low <= block_high, segment, 0) AS segment_last",
+        is_filled = F.expr("block_low <= block_high")
+        cuts = {"segment_before": "block_low - 1", "segment_last": "block_high"}
+        return requests.withColumns(
+            {name: F.when(is_filled, self.segments.ending_at(cut)).otherwise(0) for name, cut in cuts.items()}
         )
 
-    def join(self, facts: DataFrame) -> DataFrame:
-        """Each fact once for every different range that holds it, with that range's two ends."""
+    def spread(self, labelled: DataFrame) -> DataFrame:
+        """Each row once for every different range that holds its ``segment``, with that range's two ends instead."""
         members = self.locate(self._filled.distinct()).selectExpr(
             *SPAN, "explode(sequence(segment_before + 1, segment_last)) AS segment"
         )
-        return Lookup(members).join(self.label(facts), ["segment"]).drop("segment")
+        return Lookup(members).join(labelled, ["segment"]).drop("segment")

@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.times import midnight, window_from_days
+from blocktally.functions.times import day_of_instant, midnight, window_from_days
 from blocktally.ledger import Source, open_ledger
-from blocktally.operators.asof import asof_lookup
+from blocktally.ledger.calendar import blocks_around
 from blocktally.operators.joins import Lookup
 from blocktally.storage import checkpoint
 
@@ -39,38 +39,29 @@ def daily_block_spans(spark: SparkSession, source: Source) -> DataFrame:
 
     ``shared_blocks`` counts the blocks stamped exactly at the closing midnight, which reports count in two days.
     """
-    return open_ledger(spark, source).calendar.days()
+    ledger = open_ledger(spark, source)
+    counts = (
+        ledger["blocks"]
+        .withColumn("stamped_on", day_of_instant())
+        .withColumn("shared", F.col("timestamp") == midnight("stamped_on"))
+        .selectExpr("stack(2, stamped_on, true, false, stamped_on - 1, false, shared) AS (day, inside, at_close)")
+        .groupBy("day")
+        .agg(F.count_if("inside").alias("block_count"), F.count_if("at_close").alias("shared_blocks"))
+    )
+    return ledger.calendar.days().join(counts, "day", "left").fillna(0, ["block_count", "shared_blocks"])
 
 
 def boundary_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Find the blocks stamped on either side of every reward time, and count the entries booked in neither."""
     ledger = open_ledger(spark, source)
-    booked = checkpoint(ledger["rewards"].groupBy("time", "block").agg(F.count("*").alias("entries")))
+    instant = F.timestamp_seconds("time").alias("instant")
+    booked = checkpoint(ledger["rewards"].groupBy("time", "block").agg(instant, F.count("*").alias("entries")))
     return (
         Lookup(blocks_around(booked, ledger["blocks"]))
-        .join(booked, ["time"])
+        .join(booked, ["instant"])
         .groupBy("time", "block_before", "block_after")
         .agg(
             F.expr("sum(entries) AS entries"),
             F.expr("sum(if(block <=> block_before OR block <=> block_after, 0, entries)) AS entries_elsewhere"),
         )
     )
-
-
-def blocks_around(instants: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each distinct ``time`` in epoch seconds, the ``block_before`` and ``block_after`` it, both inclusive.
-
-    Blocks are sought by timestamp; ties go to the highest height before and the lowest after. A block
-    stamped within a second comes after that second's start and before the next one's.
-    """
-    candidates = blocks.selectExpr(
-        "height",
-        "struct(timestamp, height) AS place",
-        """stack(2, unix_seconds(timestamp) + int(unix_micros(timestamp) % 1000000 <> 0), true,
-                    unix_seconds(timestamp), false) AS (time, is_before)""",
-    )
-    marks = candidates.groupBy("time").agg(
-        F.expr("max_by(height, if(is_before, place, NULL)) AS block_before"),
-        F.expr("min_by(height, if(is_before, NULL, place)) AS block_after"),
-    )
-    return asof_lookup(instants, marks, "time", before=["block_before"], after=["block_after"])

@@ -9,17 +9,16 @@ from blocktally.functions.units import scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.prices import highest_prices
 from blocktally.ledger.states import asset_maxima, holdings_at, reported_balances
-from blocktally.operators.joins import Lookup
-from blocktally.operators.segments import SPAN
 
 
 def all_wallet_daily_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the balance report, with its maxima over the day before, for every wallet and date with a state."""
     ledger = open_ledger(spark, source)
-    dates = ledger.calendar.days().selectExpr("date_add(day, 1) AS date", *SPAN)
-    maxima = Lookup(dates, stored=True).join(asset_maxima(ledger["accounts"], dates), SPAN)
+    maxima = asset_maxima(ledger.calendar.with_day(ledger["accounts"], open_start=True))
     balances = (value.alias(asset) for asset, value in reported_balances().items())
-    return maxima.select("address", "date", F.expr("block_low AS block"), *balances)
+    return ledger.calendar.with_block_after(maxima, "day", "block").select(
+        "address", F.date_add("day", 1).alias("date"), "block", *balances
+    )
 
 
 def wallet_closing_balances(spark: SparkSession, source: Source) -> DataFrame:

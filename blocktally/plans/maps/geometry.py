@@ -10,9 +10,9 @@ from blocktally.functions.units import scale_units
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.earnings import with_earnings
 from blocktally.ledger.hotspots import gridded_hotspots
-from blocktally.operators.grid import geocode, with_neighbours
-from blocktally.operators.joins import Lookup
-from blocktally.operators.proximity import count_within
+from blocktally.operators.grid import geocode, with_neighbours, with_unit_vector
+from blocktally.operators.proximity import with_neighbour_counts
+from blocktally.storage import checkpoint
 
 
 def geocode_cells(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,21 +53,20 @@ def hex_neighbourhood_rewards(spark: SparkSession, source: Source) -> DataFrame:
 def hotspot_spacing(spark: SparkSession, source: Source, *, metres: float = 300.0) -> DataFrame:
     """Count the other hotspots within ``metres`` of each hotspot, and its owner's among them, and find the nearest.
 
-    A hotspot stands at the centre of its cell. All hotspots of a cell are one weighted site, so stacking
-    any number of them costs nothing. Sites are counted once among everyone and once among each owner's own.
+    A hotspot stands at the centre of its cell, and takes part once among everyone and once among its owner's own.
     """
     inventory = open_ledger(spark, source)["gateway_inventory"]
     placed = inventory.select("address", "owner", parse_cell("location").alias("cell")).where("cell IS NOT NULL")
-    scoped = placed.selectExpr("address", "cell", "explode(array('everyone', 'owner ' || owner)) AS scope")
-    sites = scoped.groupBy("scope", "cell").agg(F.count("*").alias("weight"))
+    points = checkpoint(with_unit_vector(placed, "cell")).selectExpr(
+        "address", "x", "y", "z", "explode(array('everyone', 'owner ' || owner)) AS scope"
+    )
     return (
-        Lookup(count_within(sites, metres))
-        .join(scoped, ["scope", "cell"])
+        with_neighbour_counts(points, metres)
         .groupBy("address")
         .agg(
-            F.expr("max(within) FILTER (WHERE scope = 'everyone') - 1 AS neighbours"),
-            F.expr("max(within) FILTER (WHERE scope <> 'everyone') - 1 AS own_neighbours"),
-            F.expr("min(if(weight > 1, 0, nearest)) AS nearest_metres"),
+            F.expr("max(neighbours) FILTER (WHERE scope = 'everyone') AS neighbours"),
+            F.expr("max(neighbours) FILTER (WHERE scope <> 'everyone') AS own_neighbours"),
+            F.min("nearest_metres").alias("nearest_metres"),
         )
     )
 

@@ -16,7 +16,6 @@ from blocktally.ledger.earnings import gateway_amounts, with_earnings
 from blocktally.ledger.hotspots import located_hotspots
 from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import quantile, with_positions
-from blocktally.operators.segments import SPAN, Spans
 from blocktally.sinks.files import export_partitions
 from blocktally.storage import job_folder
 
@@ -33,18 +32,15 @@ def daily_hex_rewards(
     ``days``, only their blocks are read and only their folders replaced.
     """
     ledger = open_ledger(spark, source)
-    windows = ledger.calendar.days().select("day", *SPAN)
-    if days is not None:
-        windows = windows.where(F.col("day").isin(list(days)))
     hotspots = located_hotspots(ledger["gateway_inventory"]).select("address", "hex")
-    per_span = (
-        gateway_amounts(Spans(windows).join(ledger["rewards"]), *SPAN)
+    rows = (
+        gateway_amounts(ledger.calendar.with_day(ledger["rewards"], only=days), "day")
         .join(hotspots, "address")
-        .groupBy("hex", *SPAN)
+        .groupBy("hex", "day")
         .agg(scale_units(F.sum("amount")).alias("amount"), F.count("*").alias("earning"))
         .join(hotspots.groupBy("hex").count(), "hex")
+        .select("day", "hex", "amount", "earning", "count")
     )
-    rows = Lookup(windows, stored=True).join(per_span, SPAN).select("day", "hex", "amount", "earning", "count")
     return export_partitions(rows, f"{job_folder(spark, target, 'daily_hex_rewards')}/table", "day", only=days)
 
 

@@ -78,8 +78,11 @@ def _lockstep(daily: DataFrame, gridded: DataFrame) -> DataFrame:
         .join(members, ["owner", "cell", "day"])
         .selectExpr("address", "log(x) AS own", "log((total - x) / (earners - 1)) AS rest")
         .groupBy("address")
-        .agg(F.expr("try_divide(covar_pop(own, rest), stddev_pop(own) * stddev_pop(rest)) AS r"), F.count("*").alias("n"))
-        .selectExpr("address", "greatest(least(r, 1) - 2 / sqrt(n), 0) AS lockstep")
+        .agg(
+            F.expr("try_divide(covar_pop(own, rest), stddev_pop(own) * stddev_pop(rest)) AS correlation"),
+            F.count("*").alias("days"),
+        )
+        .selectExpr("address", "greatest(least(coalesce(correlation, 0), 1) - 2 / sqrt(days), 0) AS lockstep")
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.states import asset_maxima, reported_balances
 from blocktally.operators.joins import Lookup
-from blocktally.operators.segments import SPAN
 from blocktally.plans.reports.requests import deliver, screen_formats
 from blocktally.storage import job_folder
 
@@ -27,14 +28,22 @@ def balance(spark: SparkSession, source: Source, target: str | None = None, *, s
     dates = accepted.selectExpr(
         "request_id", "output_format", "account AS address", "posexplode(end_dates) AS (place, date_high)"
     ).withColumn("date_low", F.date_sub("date_high", 1))
-    asked = Lookup(ledger.calendar.resolve(dates, strict=strict), lowest=F.min("address"), highest=F.max("address"))
+    asked = Lookup(
+        ledger.calendar.resolve(dates, strict=strict).withColumnRenamed("date_low", "day"),
+        first_address=F.min("address"),
+        last_address=F.max("address"),
+        ledger_days=F.expr("collect_set(if(block_low < block_high, string(day), NULL))"),
+    )
 
-    states = ledger["accounts"].where(F.col("address").between(asked.figures.lowest, asked.figures.highest))
-    maxima = asset_maxima(asked.prefilter(states, ["address"]), asked.rows)
+    first_address, last_address = asked.figures.first_address, asked.figures.last_address
+    states = ledger["accounts"].where(F.col("address").between(first_address, last_address))
+    days = [date.fromisoformat(day) for day in asked.figures.ledger_days]
+    daily_states = ledger.calendar.with_day(states, only=days, open_start=True)
+    maxima = asset_maxima(asked.prefilter(daily_states, ["address", "day"]))
     resolved = F.expr("block_low IS NOT NULL AND block_high IS NOT NULL")
     answers = (
         Lookup(maxima)
-        .join(asked.rows, ["address", *SPAN], "left")
+        .join(asked.rows, ["address", "day"], "left")
         .select(
             "request_id",
             "output_format",

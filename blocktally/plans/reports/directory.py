@@ -29,7 +29,7 @@ def hotspots(spark: SparkSession, source: Source, target: str | None = None, *,
         require_none(hotspot_faults(inventory, status).select("address", "reasons"), "a hotspot is invalid")
     newest_first = [F.desc_nulls_first("first_block"), "address", "online"]
     numbered = with_positions(enrich_hotspots(inventory, status, ledger["locations"]), [], newest_first)
-    directory = geocode(numbered, "location").select(_COLUMNS).orderBy("position")
+    directory = geocode(numbered, "location").select(_COLUMNS)
     return export_json(directory, f"{job_folder(spark, target, 'hotspots')}/json", omit_if_null=ADDRESS_PARTS)
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
+from blocktally.functions.units import exact_sum
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.earnings import with_payout_statistics
+from blocktally.ledger.earnings import payout_statistics
 from blocktally.ledger.variables import chain_numbers
+from blocktally.operators.joins import Lookup
+from blocktally.operators.segments import SPAN, Spans
 from blocktally.plans.reports.requests import resolved_windows
 from blocktally.sinks.files import export_json
 from blocktally.storage import job_folder
@@ -53,6 +56,20 @@ def network_rewards(
     return written.selectExpr("* EXCEPT (rewards)", *(f"rewards.{name} AS rewards_{name}" for name in _STATISTICS))
 
 
+def with_payout_statistics(windows: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Add the ``payout_statistics`` of each window's block span: 0 without payouts, null if the span lacks an end.
+
+    Rewards are reduced to payouts before they are repeated for overlapping spans, and equal spans count once.
+    """
+    spans = Spans(windows)
+    pieces = spans.label(rewards).groupBy("segment", "time").agg(exact_sum("amount").alias("amount"))
+    payouts = spans.spread(pieces).groupBy(*SPAN, "time").agg(F.sum("amount").alias("amount"))
+    described = payout_statistics(payouts, SPAN)
+    default = "if(block_low IS NULL OR block_high IS NULL, NULL, 0)"
+    figures = (f"coalesce({name}, {default}) AS {name}" for name in described.columns if name not in SPAN)
+    return Lookup(described).join(windows, SPAN, "left").selectExpr(*windows.columns, *figures)
+
+
 def online_count(gateway_status: DataFrame) -> Column:
     """A scalar subquery: the number of status rows that are exactly ``online``, repeats included."""
     return gateway_status.where("online = 'online'").groupBy().count().scalar()

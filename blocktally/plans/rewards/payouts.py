@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.gateways import device
 from blocktally.functions.units import exact_sum, scale_units
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.earnings import with_payout_statistics
-from blocktally.operators.segments import SPAN
+from blocktally.ledger.earnings import payout_statistics
 
 
 def payout_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +27,8 @@ def payout_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_network_rewards(spark: SparkSession, source: Source) -> DataFrame:
-    """Backfill the network report's payout statistics, with their mean, for every day of the ledger."""
+    """Backfill the network report's payout statistics, with their mean, for every day; 0 on a day without payouts."""
     ledger = open_ledger(spark, source)
-    days = ledger.calendar.days().select("day", *SPAN)
-    return with_payout_statistics(days, ledger["rewards"]).drop(*SPAN)
+    dated = ledger.calendar.with_day(ledger["rewards"])
+    payouts = dated.groupBy("day", "time").agg(exact_sum("amount").alias("amount"))
+    return ledger.calendar.days().select("day").join(payout_statistics(payouts, ["day"]), "day", "left").fillna(0)

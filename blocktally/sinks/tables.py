@@ -6,11 +6,16 @@ import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
-from blocktally.storage import Folder, checkpoint
+from blocktally.storage import Folder, measured_checkpoint
+
+Combine = Callable[[DataFrame], DataFrame]
+
+# A partition is rewritten as one folder once appends have given it this many.
+MAX_FOLDERS = 16
 
 
 class BatchTable:
@@ -48,9 +53,9 @@ class BatchTable:
         """Whether a batch of this name is part of the table."""
         return batch in self._batches
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(partition for (partition,) in rows.selectExpr(self._partition).distinct().collect())
+    def partition_set(self) -> Column:
+        """An aggregate over rows meant for the table: the partitions that they belong to, in order."""
+        return F.expr(f"sort_array(collect_set({self._partition}))")
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
@@ -58,17 +63,23 @@ class BatchTable:
         paths = [f"{self._path}/data/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
+    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> list[int]:
         """Rewrite the partitions that ``changes`` touch, and return them.
 
         ``combine`` gets their stored rows together with the changes, told apart by ``is_change``.
         """
-        changes = checkpoint(changes)
-        touched = self.partitions_of(changes)
-        stored = self.read(touched).withColumn("is_change", F.lit(False))
+        changes, found = measured_checkpoint(changes, touched=self.partition_set())
+        stored = self.read(found.touched).withColumn("is_change", F.lit(False))
         both = stored.unionByName(changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True)
-        self.write(batch, combine(both), replacing=touched)
-        return touched
+        self.write(batch, combine(both), replacing=found.touched)
+        return found.touched
+
+    def append(self, batch: str, rows: DataFrame, *, compact: Combine = lambda rows: rows) -> None:
+        """Add ``rows``. Partitions that have become fragmented are passed through ``compact`` and rewritten."""
+        fragmented = [partition for partition, folders in self._folders.items() if len(folders) >= MAX_FOLDERS]
+        if fragmented:
+            rows = rows.select(self._empty.columns).unionByName(compact(self.read(fragmented)))
+        self.write(batch, rows, replacing=fragmented)
 
     def write(self, batch: str, rows: DataFrame, *, replacing: Iterable[int] = ()) -> None:
         """Add ``rows``, in place of what the partitions ``replacing`` held."""

@@ -6,7 +6,16 @@ Amounts, balances and prices are integers in units of 1e-8 token or dollar; ``dc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from blocktally.errors import LedgerError
 

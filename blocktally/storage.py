@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from blocktally.errors import LedgerError
 
@@ -40,6 +40,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """``checkpoint(rows)`` and named aggregates over those rows (numbers, texts or lists), taken in the same pass."""
+    observed = rows.observe("figures", *(column.alias(name) for name, column in figures.items()))
+    stored = checkpoint(observed)
+    # An Observation object would do this too, but in Spark 4.1 it leaves the session unable to apply ML models.
+    measured = observed._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, Row(**json.loads(measured.json()))
+
+
 def job_folder(spark: SparkSession, target: str | None, job: str) -> str:
     """The folder ``target/job``, in which a job may write and replace its own output.
 

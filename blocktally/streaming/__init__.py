@@ -9,7 +9,12 @@ Each job is a ``LiveJob`` class that runs on any stream, plus a function that ba
 """
 
 from blocktally.streaming.balance_drops import BalanceDrops, stream_balance_drops
-from blocktally.streaming.deliveries import DistinctRewards, PricedRewards, stream_distinct_rewards, stream_priced_rewards
+from blocktally.streaming.deliveries import (
+    DistinctRewards,
+    PricedRewards,
+    stream_distinct_rewards,
+    stream_priced_rewards,
+)
 from blocktally.streaming.job import LiveJob
 from blocktally.streaming.reward_totals import (
     GatewayDays,

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocktally.functions.units import BASE_UNITS
 from blocktally.ledger import Source
+from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
+from blocktally.storage import measured_checkpoint
 from blocktally.streaming.job import BLOCKS_PER_PARTITION, LiveJob
 
 _IS_DROP = f"previous_balance >= {10 * BASE_UNITS} AND previous_balance - balance >= balance"
 _STATE = "address string, block bigint, balance bigint"
 _STEP = f"{_STATE}, previous_block bigint, previous_balance bigint"
+_LINKED = ("block", "balance")
 
 
 class BalanceDrops(LiveJob):
@@ -19,7 +23,8 @@ class BalanceDrops(LiveJob):
 
     Block order counts, so a late state can add, change or withdraw an alert. Only the stretches of blocks
     that a batch touches are read again. Of each stretch, ``landmarks`` keeps the drops inside it and every
-    wallet's first and last state, which is all that is needed to find the drops between stretches.
+    wallet's first and last state, which is all that is needed to find the drops between stretches. Alerts are
+    then redone for the batch's wallets alone.
     """
 
     name = "stream_balance_drops"
@@ -33,33 +38,39 @@ class BalanceDrops(LiveJob):
         self.alerts = BatchTable(spark, f"{self.folder}/alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        usable = rows.where("balance >= 0")
-        touched = self.states.partitions_of(usable)
-        if not touched:
-            return
-        self.states.write(batch, usable)
+        usable = rows.where("balance >= 0").select("address", "block", "balance")
+        usable, found = measured_checkpoint(usable, stretches=self.states.partition_set())
+        if found.stretches:
+            self.states.append(batch, usable)
+            self._redo_landmarks(batch, found.stretches)
+            self._redo_alerts(batch, usable.select("address").distinct(), found.stretches[0])
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _redo_landmarks(self, batch: str, stretches: list[int]) -> None:
         in_stretch = f"PARTITION BY address, {self._stretch} ORDER BY block"
-        steps = _with_previous(self.states.read(touched).distinct(), in_stretch).selectExpr(
+        steps = _with_previous(self.states.read(stretches).distinct(), in_stretch).selectExpr(
             "*", f"previous_block IS NULL OR lead(block) OVER ({in_stretch}) IS NULL AS is_edge"
         )
-        self.landmarks.write(batch, steps.where(f"is_edge OR {_IS_DROP}"), replacing=touched)
-
-        affected = [stretch for stretch in self.landmarks.partitions if stretch >= touched[0]]
-        inside = self.landmarks.read(affected).drop("is_edge")
-        edges = self.landmarks.read().where("is_edge")
-        openings = edges.selectExpr("address", "block", "balance", "previous_block IS NULL AS opens")
-        between = _with_previous(openings, "PARTITION BY address ORDER BY block").where(
-            f"opens AND {self._stretch} >= {touched[0]}"
+        self.landmarks.write(batch, steps.where(f"is_edge OR {_IS_DROP}"), replacing=stretches)
+
+    def _redo_alerts(self, batch: str, addresses: DataFrame, first_stretch: int) -> None:
+        wallets = Lookup(addresses.withColumn("redone", F.lit(True)))
+        affected = [stretch for stretch in self.landmarks.partitions if stretch >= first_stretch]
+        inside = wallets.join(self.landmarks.read(affected).where("NOT is_edge"), ["address"])
+        # A stretch's first state follows the last one of the stretch before. The window sees only those two.
+        in_order = "OVER (PARTITION BY address ORDER BY block)"
+        edges = wallets.join(self.landmarks.read().where("is_edge"), ["address"]).withColumns(
+            {f"previous_{name}": F.expr(f"coalesce(previous_{name}, lag({name}) {in_order})") for name in _LINKED}
         )
-        self.alerts.write(batch, inside.unionByName(between.drop("opens")).where(_IS_DROP), replacing=affected)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        drops = inside.unionByName(edges).where(f"{self._stretch} >= {first_stretch} AND {_IS_DROP}").drop("is_edge")
+        standing = wallets.join(self.alerts.read(affected), ["address"], "left").where("redone IS NULL")
+        self.alerts.write(batch, standing.unionByName(drops), replacing=affected)
 
 
 def _with_previous(states: DataFrame, window: str) -> DataFrame:
-    return states.selectExpr("*", *(f"lag({name}) OVER ({window}) AS previous_{name}" for name in ("block", "balance")))
+    return states.selectExpr("*", *(f"lag({name}) OVER ({window}) AS previous_{name}" for name in _LINKED))
 
 
 def stream_balance_drops(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

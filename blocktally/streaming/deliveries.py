@@ -9,6 +9,7 @@ from blocktally.functions.times import DAY_SECONDS, day_of_time
 from blocktally.functions.units import EXACT, exact_sum
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.prices import reported_prices, statement_lines
+from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import checkpoint
@@ -35,7 +36,7 @@ class PricedRewards(LiveJob):
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.statement.write(batch, statement_lines(rows, self._prices))
+        self.statement.append(batch, statement_lines(rows, self._prices))
 
     def result(self) -> DataFrame:
         return self.statement.read()
@@ -44,7 +45,8 @@ class PricedRewards(LiveJob):
 class DistinctRewards(LiveJob):
     """Each different reward row once, and per UTC day how much its copies inflate the total.
 
-    Copies have the same time, so a batch is compared only with the stored days that it touches.
+    Copies have the same time, so a batch is compared only with the stored days that it touches. Of those,
+    only the rows that share a hash with one of the batch are shuffled, unless the batch is itself large.
     """
 
     name = "stream_distinct_rewards"
@@ -52,18 +54,22 @@ class DistinctRewards(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
-        self.rewards = BatchTable(spark, f"{self.folder}/rewards", SCHEMAS["rewards"].toDDL(), f"time div {DAY_SECONDS}")
+        by_day = f"time div {DAY_SECONDS}"
+        self.rewards = BatchTable(spark, f"{self.folder}/rewards", SCHEMAS["rewards"].toDDL(), by_day)
         schema = f"day date, delivered bigint, kept bigint, kept_amount {EXACT}, surplus_amount {EXACT}"
         self.tallies = BatchTable(spark, f"{self.folder}/tallies", schema, "year(day)")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         if self.rewards.has_applied(batch):
             return
-        stored = self.rewards.read(self.rewards.partitions_of(rows))
+        fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
+        arrivals = Lookup(rows.select("time", fingerprint), days=self.rewards.partition_set())
+        stored = self.rewards.read(arrivals.figures.days).select("*", fingerprint)
         delivered = checkpoint(
-            stored.withColumn("arrived", F.lit(False))
+            arrivals.prefilter(stored, ["fingerprint"])
+            .selectExpr(*rows.columns, "false AS arrived")
             .unionByName(rows.withColumn("arrived", F.lit(True)))
-            .groupBy(stored.columns)
+            .groupBy(rows.columns)
             .agg(F.count_if("arrived").alias("copies"), F.bool_and("arrived").alias("is_new"))
             .where("copies > 0")
         )
@@ -77,7 +83,7 @@ class DistinctRewards(LiveJob):
         self.tallies.merge(
             batch, tallies, lambda both: both.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TALLIES))
         )
-        self.rewards.write(batch, delivered.where("is_new"))
+        self.rewards.append(batch, delivered.where("is_new"))
 
     def result(self) -> DataFrame:
         return self.tallies.read()

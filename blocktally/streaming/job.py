@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blocktally.errors import LedgerError
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import Folder, job_folder
@@ -64,21 +65,30 @@ class LiveJob(ABC):
         )
 
     def backfill(self, source: Source, batches: int = 3) -> DataFrame:
-        """Stream a ledger's whole history through the job, in stored order and about ``batches`` batches."""
+        """Stream a ledger's whole history through the job, in stored order and about ``batches`` batches.
+
+        Calling again resumes after a stop, and picks up the files that were added to a table's folder since.
+        """
         ledger = open_ledger(self.spark, source)
         self.start(*(self._history(ledger, table, batches) for table in self.reads)).awaitTermination()
         return self.result()
 
     def _history(self, ledger: Ledger, table: str, batches: int) -> DataFrame:
-        """A table's own files as a stream. One that has too few, or lives in a database, is copied to files first."""
+        """A table's own files as a stream. One that is a single file, or lives in a database, is copied first."""
         rows, folder = ledger[table], ledger.folder_of(table)
-        if folder is None or len(rows.inputFiles()) < max(batches, 2):
-            copies = Folder(self.spark, f"{self.folder}/history")
-            folder = f"{copies.path}/{table}"
-            if f"{table}.json" not in copies.names():
-                size = rows.count()
-                per_file = math.ceil(size / (batches * self.spark.sparkContext.defaultParallelism))
-                rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-                copies.write_json(f"{table}.json", {"rows": size})
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(folder)
-        return arriving_files(self.spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
+        files = len(rows.inputFiles()) if folder else 0
+        copies = Folder(self.spark, f"{self.folder}/history")
+        if files < 2 or f"{table}.json" in copies.names():
+            folder, files = f"{copies.path}/{table}", self._copy_once(rows, copies, table, batches)
+        return arriving_files(self.spark, table, folder, math.ceil(files / batches))
+
+    def _copy_once(self, rows: DataFrame, copies: Folder, table: str, batches: int) -> int:
+        """Cut a table into enough files to keep every core busy in every batch, and return their number."""
+        size, record = rows.count(), f"{table}.json"
+        if record not in copies.names():
+            per_file = math.ceil(size / (batches * self.spark.sparkContext.defaultParallelism))
+            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(f"{copies.path}/{table}")
+            copies.write_json(record, {"rows": size})
+        elif copies.read_json(record) != {"rows": size}:
+            raise LedgerError(f"table {table} has changed since it was copied to {copies.path}; choose another target")
+        return sum(name.startswith("part-") for name in Folder(self.spark, f"{copies.path}/{table}").names())

@@ -89,9 +89,8 @@ class PayoutStats(LiveJob):
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
         week = f"unix_seconds(period_start) div {PERIOD_SECONDS * PERIODS_PER_PARTITION}"
-        self.payouts = BatchTable(
-            spark, f"{self.folder}/payouts", f"period_start timestamp, time bigint, entries bigint, amount {EXACT}", week
-        )
+        payout = f"period_start timestamp, time bigint, entries bigint, amount {EXACT}"
+        self.payouts = BatchTable(spark, f"{self.folder}/payouts", payout, week)
         self.periods = BatchTable(
             spark,
             f"{self.folder}/periods",

@@ -10,7 +10,7 @@ from blocktally.functions.times import DAY_SECONDS
 from blocktally.functions.units import EXACT, exact_sum, scale_units
 from blocktally.ledger import Source
 from blocktally.sinks.tables import BatchTable
-from blocktally.storage import checkpoint
+from blocktally.storage import measured_checkpoint
 from blocktally.streaming.job import LiveJob
 
 
@@ -32,7 +32,7 @@ class EarningSessions(LiveJob):
         self.sessions = BatchTable(spark, f"{self.folder}/sessions", schema, f"floor(last_time / {gap_seconds})")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        spells = checkpoint(
+        spells, found = measured_checkpoint(
             rows.where(is_device() & (F.col("amount") > 0))
             .groupBy("gateway", F.expr(f"floor(time / {self._gap}) AS slot"))
             .agg(
@@ -41,10 +41,10 @@ class EarningSessions(LiveJob):
                 F.count("*").alias("entries"),
                 exact_sum("amount").alias("amount"),
             )
-            .drop("slot")
+            .drop("slot"),
+            slots=self.sessions.partition_set(),
         )
-        touched = self.sessions.partitions_of(spells)
-        within_reach = [slot for slot in self.sessions.partitions if touched and slot >= touched[0] - 1]
+        within_reach = [slot for slot in self.sessions.partitions if found.slots and slot >= found.slots[0] - 1]
         joined = self._join_up(self.sessions.read(within_reach).unionByName(spells))
         self.sessions.write(batch, joined, replacing=within_reach)
 

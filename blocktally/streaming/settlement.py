@@ -42,7 +42,8 @@ class RewardSettlement(LiveJob):
         return payments.unionByName(states, allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        stretches = f"sequence((block - if(is_state, {SETTLEMENT_BLOCKS}, 0)) div {self._width}, block div {self._width})"
+        needed_from = f"(block - if(is_state, {SETTLEMENT_BLOCKS}, 0))"
+        stretches = f"sequence({needed_from} div {self._width}, block div {self._width})"
         events = (
             rows.selectExpr("*", f"explode({stretches}) AS stretch")
             .groupBy(F.expr(f"stretch * {self._width} AS stretch_start"), "account", "block")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.units import exact_sum, or_zero, scale_units
+from blocktally.functions.units import EXACT, exact_sum, or_zero, scale_units
 from blocktally.ledger import Source
+from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.streaming.job import LiveJob
@@ -17,7 +18,8 @@ _BALANCES = [name for name in SCHEMAS["accounts"].names if name.endswith("balanc
 class WalletStates(LiveJob):
     """One row per wallet: its newest state, its ``first_block`` and its ``peak_balance``.
 
-    A late state never replaces a newer one, but can lower the first block or raise the peak.
+    A late state never replaces a newer one, but can lower the first block or raise the peak. A batch rewrites
+    the hash ``buckets`` that hold its wallets, so frequent small batches call for many of them.
     """
 
     name = "account_state_upsert"
@@ -38,31 +40,74 @@ class WalletStates(LiveJob):
         return self.wallets.read()
 
 
-class LiveSupply(WalletStates):
-    """The peak-based and the really held supply, stored as one row after each batch."""
+class LiveSupply(LiveJob):
+    """The peak-based and the really held supply, stored exactly after each batch.
+
+    The figures move by what the batch changes for its own wallets. What is known of wallets is only appended
+    to, and compacted now and then, so a batch neither rewrites nor sums up all the others.
+    """
 
     name = "stream_supply"
+    reads = ("accounts",)
 
-    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = 8):
-        super().__init__(spark, target, buckets=buckets)
-        schema = "block bigint, wallets bigint, hnt double, holders bigint, circulating_hnt double"
-        self.figures = BatchTable(spark, f"{self.folder}/figures", schema, "0")
+    def __init__(self, spark: SparkSession, target: str | None = None):
+        super().__init__(spark, target)
+        standing = "address string, block bigint, balance bigint, peak bigint"
+        self.standings = BatchTable(spark, f"{self.folder}/standings", standing, "0")
+        totals = f"block bigint, wallets bigint, peak_total {EXACT}, holders bigint, held_total {EXACT}"
+        self.figures = BatchTable(spark, f"{self.folder}/figures", totals, "0")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        super().apply(batch, rows)
-        self.figures.write(batch, self._totals(), replacing=self.figures.partitions)
+        states = rows.selectExpr("address", "block", "greatest(balance, 0) AS balance", "greatest(balance, 0) AS peak")
+        arrived = Lookup(_standings(states))
+        known = arrived.prefilter(self.standings.read(), ["address"])
+        figures = _add_figures(self.figures.read().unionByName(_supply_change(known, arrived.rows)))
+        # The figures go first: once the standings are stored, a replay could no longer tell what changed.
+        self.figures.write(batch, figures, replacing=self.figures.partitions)
+        self.standings.append(batch, arrived.rows, compact=_standings)
 
     def result(self) -> DataFrame:
-        return self.figures.read() if self.figures.partitions else self._totals()
-
-    def _totals(self) -> DataFrame:
-        return self.wallets.read().agg(
-            F.max("block").alias("block"),
-            F.expr("count_if(peak_balance > 0) AS wallets"),
-            scale_units(or_zero(exact_sum("peak_balance"))).alias("hnt"),
-            F.expr("count_if(balance > 0) AS holders"),
-            scale_units(or_zero(exact_sum("greatest(balance, 0)"))).alias("circulating_hnt"),
+        return _add_figures(self.figures.read()).select(
+            "block",
+            "wallets",
+            scale_units("peak_total").alias("hnt"),
+            "holders",
+            scale_units("held_total").alias("circulating_hnt"),
+        )
+
+
+def _standings(states: DataFrame) -> DataFrame:
+    return states.groupBy("address").agg(
+        F.max("block").alias("block"), F.max_by("balance", "block").alias("balance"), F.max("peak").alias("peak")
+    )
+
+
+def _supply_change(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row: by how much the standings that have ``arrived`` move each figure."""
+    return (
+        known.withColumn("is_known", F.lit(True))
+        .unionByName(arrived.withColumn("is_known", F.lit(False)))
+        .groupBy("address")
+        .agg(
+            F.expr("max(block) AS block"),
+            F.expr("max(peak) AS peak"),
+            F.expr("max_by(balance, block) AS balance"),
+            F.expr("coalesce(max(peak) FILTER (WHERE is_known), 0) AS peak_before"),
+            F.expr("coalesce(max_by(balance, block) FILTER (WHERE is_known), 0) AS balance_before"),
         )
+        .agg(
+            F.expr("max(block) AS block"),
+            F.expr("count_if(peak > 0) - count_if(peak_before > 0) AS wallets"),
+            exact_sum("peak - peak_before").alias("peak_total"),
+            F.expr("count_if(balance > 0) - count_if(balance_before > 0) AS holders"),
+            exact_sum("balance - balance_before").alias("held_total"),
+        )
+    )
+
+
+def _add_figures(figures: DataFrame) -> DataFrame:
+    sums = (or_zero(F.sum(name)).alias(name) for name in figures.columns if name != "block")
+    return figures.agg(F.max("block").alias("block"), *sums)
 
 
 def _newest(states: DataFrame) -> DataFrame:

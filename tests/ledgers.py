@@ -155,7 +155,8 @@ def _awkward_blocks(chance: random.Random) -> list[tuple]:
 
 def _awkward_states(chance: random.Random, wallets: list[str], top: int) -> list[tuple]:
     def some_balance() -> int | None:
-        return chance.choice([None, 0, -7, 5 * TOKEN, 10 * TOKEN, 20 * TOKEN, chance.randrange(99 * TOKEN)] * 9 + [HUGE])
+        usual = [None, 0, -7, 5 * TOKEN, 10 * TOKEN, 20 * TOKEN, chance.randrange(99 * TOKEN)]
+        return chance.choice(usual * 9 + [HUGE])
 
     keys = sorted({(chance.choice(wallets[:-1]), chance.randint(0, top + 5)) for _ in range(500)})
     states = [(*key, *(some_balance() for _ in range(6))) for key in keys]
@@ -163,7 +164,9 @@ def _awkward_states(chance: random.Random, wallets: list[str], top: int) -> list
     return _redelivered(chance, states)
 
 
-def _awkward_rewards(chance: random.Random, blocks: list[tuple], wallets: list[str], gateways: list[str]) -> list[tuple]:
+def _awkward_rewards(
+    chance: random.Random, blocks: list[tuple], wallets: list[str], gateways: list[str]
+) -> list[tuple]:
     seconds = {height: int(stamp.replace(tzinfo=timezone.utc).timestamp()) for height, stamp in blocks}
     payees = {gateway: chance.choice(wallets) for gateway in gateways}
     rewards, time = [], seconds[blocks[0][0]] - 999_999
@@ -185,7 +188,8 @@ def _awkward_inventory(chance: random.Random, gateways: list[str], wallets: list
     hotspots = []
     for address in [*gateways, SECURITIES_GATEWAY]:
         base = chance.choice([14, 14, 20])
-        digits = "000000" + chance.choice("0003") + chance.choice("000123456") + chance.choice(["0000", "2451", "5", "63"])
+        digits = "000000" + chance.choice("0003") + chance.choice("000123456")
+        digits += chance.choice(["0000", "2451", "5", "63"])
         cells = [
             chance.choice([text] * 9 + [text.upper(), text[:-1], f"{text}\n", None])
             for text in (cell(base, digits), cell(base, digits[:8]))

@@ -87,7 +87,8 @@ def components(edges: Sequence[tuple]) -> set[frozenset]:
 
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints, with nothing abbreviated."""
-    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": 9_999}), redirect_stdout(StringIO()) as text:
+    unabridged = configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": 9_999})
+    with unabridged, redirect_stdout(StringIO()) as text:
         result.explain()
     return text.getvalue()
 

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, components, database, frame, tuples
 
 
 def found_components(spark, nodes, edges) -> set[frozenset]:
-    labelled = with_components(frame(spark, [(n,) for n in nodes], "n bigint"), "n", frame(spark, edges, "a long, b long"))
+    listed = frame(spark, [(n,) for n in nodes], "n bigint")
+    labelled = with_components(listed, "n", frame(spark, edges, "a long, b long"))
     groups = defaultdict(set)
     for node, component in tuples(labelled.select("n", "component")):
         groups[component].add(node)

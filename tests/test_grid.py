@@ -35,7 +35,8 @@ def all_cells(resolution: int) -> list[str]:
 
 
 def indexed(spark, texts):
-    return frame(spark, [(text,) for text in texts], "text string").repartition(4).withColumn("cell", parse_cell("text"))
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return rows.repartition(4).withColumn("cell", parse_cell("text"))
 
 
 def centres(spark, texts) -> dict[str, np.ndarray]:

@@ -58,7 +58,8 @@ def test_spacing_in_a_dense_crowd(any_strategy, tmp_path):
 
 def test_neighbourhoods(spark, ledger, tmp_path):
     sites = [site for site in placed(spark, ledger, "location_hex") if site[2].startswith("88")]
-    earned = defaultdict(int, database(ledger).execute("SELECT gateway, sum(amount) FROM rewards GROUP BY 1").fetchall())
+    totals = database(ledger).execute("SELECT gateway, sum(amount) FROM rewards GROUP BY 1")
+    earned = defaultdict(int, totals.fetchall())
     result = tuples(hex_neighbourhood_rewards(spark, ledger))
     listed = write_ledger(tmp_path, locations=[(row[0], None, None, None, None) for row in result])
     expected = []

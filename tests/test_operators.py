@@ -87,9 +87,8 @@ def test_as_of_lookups_skip_nulls_on_either_side(split):
 
 def test_spans_may_overlap_repeat_and_be_empty(any_strategy):
     spans = [(0, 9), (0, 9), (5, 5), (5, 30), (-4, 0), (20, 19), (None, 8), (50, None), (40, 44)]
-    joined = Spans(frame(any_strategy, spans, "block_low long, block_high long")).join(
-        any_strategy.range(-9, 60).toDF("block")
-    )
+    prepared = Spans(frame(any_strategy, spans, "block_low long, block_high long"))
+    joined = prepared.spread(prepared.label(any_strategy.range(-9, 60).toDF("block")))
     filled = {span for span in spans if None not in span}
     assert_same_rows(tuples(joined), [(block, low, high) for low, high in filled for block in range(low, high + 1)])
 
@@ -134,7 +133,8 @@ def test_salting_spreads_identical_rows_and_keeps_them_all(shuffled, how):
 def test_a_lookup_is_broadcast_only_within_the_limit(shuffled):
     def strategy(text: str) -> str:
         with configured(shuffled, {BROADCAST_BYTES.key: 1_000}):
-            return physical_plan(Lookup(frame(shuffled, [(1, text)], "id long, v string")).join(shuffled.range(2), ["id"]))
+            lookup = Lookup(frame(shuffled, [(1, text)], "id long, v string"))
+            return physical_plan(lookup.join(shuffled.range(2), ["id"]))
 
     assert "SortMergeJoin" not in strategy("short")
     assert "SortMergeJoin" in strategy("long" * 300)

@@ -77,7 +77,8 @@ def test_account_rewards(spark, worked, tmp_path):
         ("2", "2024-01-01T16:00:00Z"),
         ("2", "2024-01-02T12:00:00Z"),
     ]
-    assert [(line["request_id"], line["output_format"]) for line in json_documents(folder / "rejected")] == [(3, "xlsx")]
+    (rejected,) = json_documents(folder / "rejected")
+    assert (rejected["request_id"], rejected["output_format"]) == (3, "xlsx")
 
 
 @pytest.mark.parametrize(("report", "column"), [(account_rewards, "block"), (balance, "position")])
