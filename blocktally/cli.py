@@ -6,17 +6,24 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktally.catalog import JOBS
+from blocktally.catalog import JOBS, Job
 from blocktally.errors import LedgerError
+from blocktally.ledger import Source
 from blocktally.plans.reports import REPORTS, Request, report_run
 from blocktally.session import build_session
 from blocktally.sinks.files import export_parquet
+from blocktally.sources import JdbcSource
 from blocktally.storage import job_folder
 
+_VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -38,7 +45,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     request = Request(tuple(options.dates), options.days, options.account)
     return report_run(
         spark,
-        options.source,
+        _source(options),
         options.target,
         options.reports or tuple(REPORTS),
         request=None if request == Request() else request,
@@ -48,17 +55,32 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Jobs that write take the target themselves; the result of any other is stored as a Parquet table."""
     job = JOBS[options.job]
-    if "target" in inspect.signature(job).parameters:
-        return job(spark, options.source, options.target)
-    result = job(spark, options.source)
+    accepted = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(options).items() if name in accepted and name != "source"}
+    result = job(spark, _source(options), **given)
+    if "target" in accepted:
+        return result
     return export_parquet(result, f"{job_folder(spark, options.target, options.job)}/table")
 
 
+def _source(options: argparse.Namespace) -> Source:
+    if options.jdbc_options is None:
+        return options.source
+    try:
+        lines = [line.strip() for line in options.jdbc_options.read_text(encoding="utf-8").splitlines()]
+    except OSError as error:
+        raise LedgerError(f"{options.jdbc_options} cannot be read: {error.strerror}") from error
+    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return JdbcSource(options.source, {name.strip(): value.strip() for name, _, value in pairs})
+
+
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--source", required=True, help="a folder of Parquet tables, or a jdbc: URL")
     places.add_argument("--target", required=True, help="the folder under which output is written")
+    places.add_argument("--jdbc-options", type=Path, metavar="FILE", help="lines of name=value, such as a password")
 
     parser = argparse.ArgumentParser(prog="blocktally", description="Reports and analytics over a token ledger.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -72,6 +94,22 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", help="json (default) or csv, for account_rewards, supply and balance")
     report.add_argument("--strict", action="store_true", help="fail where a report would otherwise give nulls")
 
-    run = commands.add_parser("run", parents=[places], help="run any job, store its result and print the first rows")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list command")
+    run = commands.add_parser("run", help="run any job, store its result and print the first rows")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from the list command")
+    for name, job in JOBS.items():
+        _add_job_options(jobs.add_parser(name, parents=[places], description=inspect.getdoc(job)), job)
     return parser
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    """Offer each keyword-only parameter of a job as an option, if its type can be written on a command line."""
+    types = get_type_hints(job)
+    for name, default in (job.__kwdefaults__ or {}).items():
+        flag = f"--{name.replace('_', '-')}"
+        kind = get_args(types[name])[0] if isinstance(types[name], UnionType) else types[name]
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif get_origin(kind) is Sequence:
+            parser.add_argument(flag, nargs="+", type=_VALUE_READERS[get_args(kind)[0]], default=default)
+        elif kind in _VALUE_READERS:
+            parser.add_argument(flag, type=_VALUE_READERS[kind], default=default, help="default: %(default)s")

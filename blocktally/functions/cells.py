@@ -16,17 +16,23 @@ FINEST_RESOLUTION = 15
 HEX_RESOLUTION = 8
 RESOLUTION_SHIFT = 52
 BASE_SHIFT = 45
+DIGIT_BITS = (1 << BASE_SHIFT) - 1
 
+_LOWEST_BIT_OF_EACH_DIGIT = DIGIT_BITS // 7
 
-def parse_cell(text: str) -> Column:
-    """The index that a text column names, or null unless it is 15 hexadecimal digits of a valid cell."""
-    index = f"if({text} RLIKE r'\\A8[0-9a-fA-F]{{14}}\\z', cast(conv({text}, 16, 10) AS bigint), NULL)"
+
+def parse_index(text: str) -> Column:
+    """The number in a text column of 15 hexadecimal digits that starts like a cell; else null."""
+    return F.expr(f"if({text} RLIKE r'\\A8[0-9a-fA-F]{{14}}\\z', cast(conv({text}, 16, 10) AS bigint), NULL)")
+
+
+def is_valid_cell(index: str) -> Column:
+    """Whether a parsed index has a known base cell, sevens exactly beyond its resolution, and a sector that exists."""
+    sevens = f"({index} & shiftright({index}, 1) & shiftright({index}, 2))"
     return F.expr(
-        f"""CASE WHEN {base_cell_sql(index)} < {BASE_CELLS}
-                  AND {digits_sql(index)} RLIKE '^[0-6]*7*$'
-                  AND length(trim(TRAILING '7' FROM {digits_sql(index)})) = {resolution_sql(index)}
-                  AND {sector_sql(index)} <> 1
-            THEN {index} END"""
+        f"""{base_cell_sql(index)} < {BASE_CELLS}
+            AND (({sevens} ^ {_unused_bits_sql(resolution_sql(index))}) & {_LOWEST_BIT_OF_EACH_DIGIT}) = 0
+            AND {sector_sql(index)} <> 1"""
     )
 
 
@@ -45,7 +51,7 @@ def cell_ancestor(index: str, resolution: str | int) -> Column:
     return F.expr(
         f"""({index} & {~(15 << RESOLUTION_SHIFT)})
             | shiftleft(cast({resolution} AS bigint), {RESOLUTION_SHIFT})
-            | (shiftleft(1L, 3 * ({FINEST_RESOLUTION} - {resolution})) - 1)"""
+            | {_unused_bits_sql(resolution)}"""
     )
 
 
@@ -59,12 +65,11 @@ def base_cell_sql(index: str) -> str:
     return f"(shiftright({index}, {BASE_SHIFT}) & 127)"
 
 
-def digits_sql(index: str) -> str:
-    """SQL for the fifteen digits of an index as text, coarsest first."""
-    return f"right(conv({index}, 10, 8), {FINEST_RESOLUTION})"
-
-
 def sector_sql(index: str) -> str:
     """SQL for the first non-zero digit of a cell under a pentagon; 0 for a pentagon itself and all other cells."""
-    first_digit = f"cast(left(trim(LEADING '0' FROM {digits_sql(index)} || '7'), 1) AS bigint) % 7"
+    first_digit = f"cast(left(conv({index} & {DIGIT_BITS}, 10, 8), 1) AS bigint) % 7"
     return f"if({base_cell_sql(index)} IN {pentagons()}, {first_digit}, 0)"
+
+
+def _unused_bits_sql(resolution: str | int) -> str:
+    return f"shiftright({DIGIT_BITS}, 3 * {resolution})"

@@ -31,3 +31,8 @@ def reward_type(marker: str = SECURITIES_GATEWAY) -> Column:
 def device(marker: str = SECURITIES_GATEWAY) -> Column:
     """The gateway, or null where it only marks securities."""
     return F.nullif("gateway", F.lit(marker))
+
+
+def known_mode() -> Column:
+    """A hotspot's mode if the ledger defines it, else ``unknown``."""
+    return F.when(F.col("mode").isin(*MODES), F.col("mode")).otherwise("unknown")

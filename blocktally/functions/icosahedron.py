@@ -3,7 +3,7 @@
 The grid is an aperture-7 hexagon lattice drawn on the faces of an icosahedron and projected from the
 centre of the sphere (Sahr, White and Kimerling, "Geodesic Discrete Global Grid Systems", 2003). Its
 122 base cells sit on the lattice points of the faces and are numbered from north to south, so both
-tables follow from the orientation of the faces. ``cells`` joins them to data.
+tables follow from the orientation of the faces. ``operators.grid`` joins them to data.
 
 Points in a face's plane are complex numbers: the face centre is 0, neighbouring base cells are 1
 apart, and the three corners lie at distance 2, the first one on the real axis.

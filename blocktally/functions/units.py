@@ -23,14 +23,16 @@ def exact_sum(amount: str) -> Column:
     """The aggregate sum, as ``decimal(38,0)``, of a bigint SQL expression. It may pass 64 bits.
 
     Summing wide decimals row by row takes about four times as long as summing bigints. So the four
-    16-bit parts of the value are summed as bigints, which is safe for 2**47 rows in a group, and
-    decimals only put the parts together, once per group.
+    16-bit parts of the value are summed as bigints, which is safe for 2**47 rows in a group. Decimals
+    only put the parts together, and only in the groups where a bigint might overflow.
     """
     value = f"cast({amount} AS bigint)"
-    total = f"cast(sum(shiftright({value}, 48)) AS {EXACT})"
-    for shift in (32, 16, 0):
-        total = f"({total} * 65536 + sum(shiftright({value}, {shift}) & 65535))"
-    return F.expr(f"cast({total} AS {EXACT})")
+    parts = {48: f"sum(shiftright({value}, 48))"}
+    parts |= {shift: f"sum(shiftright({value}, {shift}) & 65535)" for shift in (32, 16, 0)}
+    is_small = " AND ".join(f"abs({part}) < {2 ** (61 - shift)}" for shift, part in parts.items())
+    narrow = " + ".join(f"shiftleft({part}, {shift})" for shift, part in parts.items())
+    wide = " + ".join(f"{part} * {2**shift}BD" for shift, part in parts.items())
+    return F.expr(f"if({is_small}, cast({narrow} AS {EXACT}), cast({wide} AS {EXACT}))")
 
 
 def or_zero(value: Column | str) -> Column:

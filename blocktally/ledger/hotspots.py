@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.functions.cells import HEX_RESOLUTION, parse_cell
+from blocktally.functions.cells import HEX_RESOLUTION
 from blocktally.functions.gateways import MODES, STATUSES
+from blocktally.operators.grid import with_cell
 from blocktally.operators.joins import Lookup
 
 ADDRESS_PARTS = ("short_street", "short_city", "short_state", "short_country")
@@ -23,7 +24,12 @@ def located_hotspots(inventory: DataFrame) -> DataFrame:
 def gridded_hotspots(inventory: DataFrame) -> DataFrame:
     """The hotspots whose stored hex is a valid cell of resolution 8, with its index as column ``cell``."""
     of_resolution = inventory.where(f"startswith(location_hex, '8{HEX_RESOLUTION:x}')")
-    return of_resolution.withColumn("cell", parse_cell("location_hex")).where("cell IS NOT NULL")
+    return with_cell(of_resolution, "location_hex").where("cell IS NOT NULL")
+
+
+def placed_hotspots(inventory: DataFrame) -> DataFrame:
+    """The hotspots whose exact location is a valid cell of any resolution, with its index as column ``cell``."""
+    return with_cell(inventory, "location").where("cell IS NOT NULL")
 
 
 def with_postal_address(hotspots: DataFrame, locations: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) -> DataFrame:
@@ -56,8 +62,8 @@ def hotspot_faults(inventory: DataFrame, gateway_status: DataFrame) -> DataFrame
         "bad_mode": F.expr(f"mode IS NULL OR mode NOT IN {MODES}"),
         "missing_status": F.expr("statuses IS NULL"),
         "bad_status": F.expr("statuses > online + offline"),
-        "bad_location": F.isnotnull("location") & F.isnull(parse_cell("location")),
+        "bad_location": F.expr("location IS NOT NULL AND cell IS NULL"),
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    checked = inventory.join(status_counts(gateway_status), "address", "left")
+    checked = with_cell(inventory, "location").join(status_counts(gateway_status), "address", "left")
     return checked.select(*inventory.columns, reasons.alias("reasons")).where("size(reasons) > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import at_least_zero, exact_sum, scale_units
-from blocktally.operators.running import previous, with_running
+from blocktally.operators.running import Measure, previous, with_running
 from blocktally.operators.segments import Segments
 
 # Each asset's name in reports and its column in ``accounts``, in the order of the balance report.
@@ -25,15 +25,18 @@ ASSETS = {
 _BY_SEGMENT = "PARTITION BY address ORDER BY segment"
 
 
-def balance_history(accounts: DataFrame) -> DataFrame:
-    """``address``, ``block`` and ``balance`` of each state once, without null balances and with negative ones as 0."""
-    known = accounts.where("balance IS NOT NULL")
-    return known.select("address", "block", at_least_zero("balance").alias("balance")).distinct()
+def balance_history(accounts: DataFrame, **measures: Measure) -> DataFrame:
+    """``address``, ``block`` and ``balance`` of each state once, without null balances and with negative ones as 0.
+
+    Adds running ``measures`` along each wallet's history; they must be of a kind that copies do not change.
+    """
+    known = accounts.where("balance IS NOT NULL").select("address", "block", at_least_zero("balance").alias("balance"))
+    return with_running(known.distinct(), ["address"], "block", carry_from=known, **measures)
 
 
 def balance_changes(accounts: DataFrame) -> DataFrame:
     """``balance_history`` with the balance ``before`` each state, 0 before a wallet's first, and the ``change``."""
-    linked = with_running(balance_history(accounts), ["address"], "block", before=previous("balance"))
+    linked = balance_history(accounts, before=previous("balance"))
     return linked.fillna({"before": 0}).withColumn("change", F.expr("balance - before"))
 
 
@@ -57,10 +60,15 @@ def holdings_at(accounts: DataFrame, closes: DataFrame, columns: Sequence[str])
     values as 0. ``closes`` comes from the calendar and has at most one row per day.
     """
     segments = Segments.at(closes, "cutoff")
+    return carry_forward(_closing_states(accounts, segments, columns), segments, closes)
+
+
+def carry_forward(standings: DataFrame, segments: Segments, closes: DataFrame) -> DataFrame:
+    """Repeat a wallet's row for a ``segment`` at every close until its next row, with the columns of ``closes``."""
     carried = (
-        _closing_states(accounts, segments, columns)
-        .selectExpr("*", f"lead(segment, 1, {segments.count + 1}) OVER ({_BY_SEGMENT}) - 1 AS last_segment")
-        .selectExpr("address", "state_block", *columns, "explode(sequence(segment, last_segment)) AS segment")
+        standings.selectExpr("*", f"lead(segment, 1, {segments.count + 1}) OVER ({_BY_SEGMENT}) - 1 AS last_segment")
+        .withColumn("segment", F.explode(F.sequence("segment", "last_segment")))
+        .drop("last_segment")
     )
     numbered = closes.withColumn("segment", segments.ending_at("cutoff"))
     return carried.join(F.broadcast(numbered), "segment").drop("segment")

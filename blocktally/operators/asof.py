@@ -46,7 +46,8 @@ def asof_lookup(
     )
     nearest = {name: previous(f"_own{name}", inclusive=True) for name in before}
     nearest |= {name: following(f"_own{name}", inclusive=True) for name in after}
-    return with_running(merged, [], position, step, **nearest).where("_own_wanted").select(position, *before, *after)
+    filled = with_running(merged, [], position, step=step, **nearest)
+    return filled.where("_own_wanted").select(position, *before, *after)
 
 
 def validity_intervals(marks: DataFrame, position: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Geocoding and adjacency for tables of H3 cells, as projections and joins to two fixed tables.
 
-Neither operator shuffles or leaves the JVM. The tables have 182 and 720 rows, whatever the data.
+Nothing here shuffles or leaves the JVM. The tables have 182 and 720 rows, whatever the data. The lattice
+repeats every second resolution at a seventh of the size, so digits are looked up two at a time.
 """
 
 from __future__ import annotations
@@ -12,19 +13,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktally.functions.cells import BASE_SHIFT, FINEST_RESOLUTION, base_cell_sql, digits_sql, parse_cell, sector_sql
+from blocktally.functions.cells import (
+    BASE_SHIFT,
+    DIGIT_BITS,
+    base_cell_sql,
+    is_valid_cell,
+    parse_index,
+    sector_sql,
+)
 from blocktally.functions.icosahedron import RING, charts, crossings, digit_offset, pentagons
 
-_RESOLUTIONS = range(1, FINEST_RESOLUTION + 1)
+# The digits of an index in pairs, coarsest first. An unused sixteenth digit fills up the last pair.
+_PAIRS = range(8)
+
+
+def with_cell(rows: DataFrame, text: str, name: str = "cell") -> DataFrame:
+    """Add the index that the column ``text`` names, or null unless it is 15 hexadecimal digits of a valid cell."""
+    # Exploding a single value keeps the optimizer from repeating the parse wherever the index is used.
+    parsed = rows.withColumn("_parsed", F.explode(F.array(parse_index(text))))
+    return parsed.withColumn(name, F.when(is_valid_cell("_parsed"), F.col("_parsed"))).drop("_parsed")
 
 
 def with_unit_vector(rows: DataFrame, index: str) -> DataFrame:
     """Add ``x``, ``y`` and ``z``: the centre of the cell in column ``index`` on the unit sphere, or nulls."""
-    table = [{"_base": base, "_sector": sector, "_chart": chart.ravel()} for (base, sector), chart in charts().items()]
+    table = [
+        {"_base": base, "_sector": sector, **{f"_c{at}": number for at, number in enumerate(chart.flat)}}
+        for (base, sector), chart in charts().items()
+    ]
+    # Nine numbers per corner of the face: three for its weight, then its place, then its place beyond the edge.
     corners = (0, 9, 18)
-    weights = [f"_chart[{at}] + _chart[{at + 1}] * _across + _chart[{at + 2}] * _up AS _w{at}" for at in corners]
+    weights = [f"_c{at} + _c{at + 1} * _across + _c{at + 2} * _up AS _w{at}" for at in corners]
     point = [
-        " + ".join(f"_w{at} * _chart[if(_w{at} >= 0, {at + 3 + n}, {at + 6 + n})]" for at in corners) + f" AS _{axis}"
+        " + ".join(f"_w{at} * if(_w{at} >= 0, _c{at + 3 + n}, _c{at + 6 + n})" for at in corners) + f" AS _{axis}"
         for n, axis in enumerate("xyz")
     ]
     return (
@@ -42,13 +62,18 @@ def with_unit_vector(rows: DataFrame, index: str) -> DataFrame:
     )
 
 
-def geocode(rows: DataFrame, cell: str) -> DataFrame:
-    """Add ``lat`` and ``lng`` in degrees for the text column ``cell``; both are null unless it names a valid cell."""
-    return with_unit_vector(rows.withColumn("_index", parse_cell(cell)), "_index").selectExpr(
-        *rows.columns, "degrees(atan2(z, hypot(x, y))) AS lat", "degrees(atan2(y, x)) AS lng"
+def with_coordinates(rows: DataFrame, index: str) -> DataFrame:
+    """Add ``lat`` and ``lng``: the centre of the cell in column ``index`` in degrees, or nulls."""
+    return with_unit_vector(rows, index).selectExpr(
+        *rows.columns, "degrees(atan2(z, sqrt(x * x + y * y))) AS lat", "degrees(atan2(y, x)) AS lng"
     )
 
 
+def geocode(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``lat`` and ``lng`` in degrees for the column ``text``; both are null unless it names a valid cell."""
+    return with_coordinates(with_cell(rows, text, "_index"), "_index").drop("_index")
+
+
 def with_neighbours(rows: DataFrame, index: str, *, include_self: bool = False) -> DataFrame:
     """Repeat each row for every cell that shares an edge with its cell, as column ``neighbour``.
 
@@ -61,18 +86,20 @@ def with_neighbours(rows: DataFrame, index: str, *, include_self: bool = False)
         for (base, digit), (entered, back, renamed) in crossings().items()
     ]
     is_pentagon = f"_base IN {pentagons()}"
-    return (
+    steps = (
         rows.selectExpr("*", f"{base_cell_sql(index)} AS _base", f"{sector_sql(index)} AS _sector")
         .selectExpr("*", f"explode(sequence({0 if include_self else 1}L, 6L)) AS _direction")
         .where(f"NOT ({is_pentagon} AND _sector = 0 AND _direction = 1)")
-        .selectExpr("*", f"inline(array({_add_direction_sql(index, '_direction')}))")
+    )
+    return (
+        _add_direction(steps, index)
         .selectExpr("*", f"if({is_pentagon} AND _carry = 1, if(_sector = 3, 1, -1), 0) AS _skip")
         .selectExpr("*", "CASE _skip WHEN 1 THEN 5 WHEN -1 THEN 3 ELSE _carry END AS _exit")
         .join(_fixed_table(rows, table), ["_base", "_exit"], "left")
         .selectExpr("*", f"_sum + shiftleft(coalesce(_entered - _base, 0), {BASE_SHIFT}) AS _moved")
         .selectExpr("*", f"{_turn_sql('_moved', '_skip + coalesce(_renamed, 0)')} AS _landed")
         .selectExpr("*", f"if({sector_sql('_landed')} = 1, if(coalesce(_back, _sector) = 3, 1, -1), 0) AS _gap")
-        .selectExpr(*rows.columns, f"{_turn_sql('_landed', '_gap')} AS neighbour")
+        .selectExpr(*rows.columns, f"explode(array({_turn_sql('_landed', '_gap')})) AS neighbour")
     )
 
 
@@ -80,45 +107,67 @@ def _fixed_table(beside: DataFrame, records: list[dict]) -> DataFrame:
     return F.broadcast(beside.sparkSession.createDataFrame(pa.Table.from_pylist(records)))
 
 
+def _pair_shift(pair: int) -> int:
+    return 6 * (_PAIRS[-1] - pair)
+
+
+def _pair_sql(index: str, pair: int) -> str:
+    """SQL for two successive digits of an index, as a number from 0 to 63."""
+    return f"(shiftright(shiftleft({index}, 3) | 7, {_pair_shift(pair)}) & 63)"
+
+
 def _offset_sql(index: str, part: str) -> str:
     """SQL for one plane coordinate of a cell's centre, measured from the centre of its base cell."""
-    terms = []
-    for resolution in _RESOLUTIONS:
-        by_digit = ", ".join(f"{getattr(digit_offset(digit, resolution), part):.17e}" for digit in range(8))
-        terms.append(f"get(array({by_digit}), shiftright({index}, {3 * (FINEST_RESOLUTION - resolution)}) & 7)")
-    return " + ".join(terms)
+    offsets = (digit_offset(coarse, 1) + digit_offset(fine, 2) for coarse, fine in product(range(8), repeat=2))
+    by_pair = _array_sql([getattr(offset, part) for offset in offsets], "double")
+    return " + ".join(f"get({by_pair}, {_pair_sql(index, pair)}) * {7.0**-pair:.17e}" for pair in _PAIRS)
+
+
+def _add_direction(steps: DataFrame, index: str) -> DataFrame:
+    """Add ``_sum``, the index after one step in ``_direction``, and the ``_carry`` out of its coarsest digit."""
+    outcomes = _array_sql(_addition_table(), "bigint")
+    rows, finer = steps, "shiftleft(_direction, 6)"
+    for pair in reversed(_PAIRS):
+        rows = rows.selectExpr("*", f"get({outcomes}, ({finer} & ~63) | {_pair_sql(index, pair)}) AS _pair{pair}")
+        finer = f"_pair{pair}"
+    digits = " | ".join(f"shiftleft(_pair{pair} & 63, {_pair_shift(pair)})" for pair in _PAIRS)
+    return rows.selectExpr(
+        *steps.columns, f"({index} & {~DIGIT_BITS}) | shiftright({digits}, 3) AS _sum", "_pair0 div 64 AS _carry"
+    )
 
 
 @cache
-def _addition_table() -> tuple[int, ...]:
-    """``8 * carry + digit`` after a step, indexed by ``64 * (resolution % 2) + 8 * direction + digit``.
-
-    The unused digit 7 stays as it is and hands the whole step on.
-    """
+def _addition_table() -> list[int]:
+    """``64 * carry + pair`` after a step, indexed by ``64 * direction + pair``."""
     table = []
-    for resolution, direction, digit in product((2, 1), range(8), range(8)):
-        reached = digit_offset(digit, resolution) + digit_offset(direction, resolution)
-        misses = {
-            8 * carry + child: abs(digit_offset(carry, resolution - 1) + digit_offset(child, resolution) - reached)
-            for carry, child in product(range(7), repeat=2)
-        }
-        table.append(8 * direction + 7 if digit == 7 else min(misses, key=misses.get))
-    return tuple(table)
-
-
-def _add_direction_sql(index: str, direction: str) -> str:
-    """SQL for the struct (``_sum``, ``_carry``) of adding one step in a direction to an index."""
-    digit = "(shiftright(step._sum, bits) & 7)"
-    outcome = f"cast(array{_addition_table()}[64 * (1 - bits % 2) + 8 * step._carry + {digit}] AS bigint)"
-    return f"""aggregate(
-        sequence(0, {BASE_SHIFT - 3}, 3),
-        struct({index} AS _sum, {direction} AS _carry),
-        (step, bits) -> struct(step._sum + shiftleft(({outcome} & 7) - {digit}, bits) AS _sum,
-                               shiftright({outcome}, 3) AS _carry))"""
+    for direction, coarse, fine in product(range(7), range(8), range(8)):
+        passed_on, new_fine = _step(fine, direction, resolution=2)
+        carry, new_coarse = _step(coarse, passed_on, resolution=1)
+        table.append(64 * carry + 8 * new_coarse + new_fine)
+    return table
+
+
+@cache
+def _step(digit: int, direction: int, resolution: int) -> tuple[int, int]:
+    """The carry and the digit after a step. The unused digit 7 stays as it is and hands the whole step on."""
+    if digit == 7:
+        return direction, digit
+    reached = digit_offset(digit, resolution) + digit_offset(direction, resolution)
+    misses = {
+        (carry, child): abs(digit_offset(carry, resolution - 1) + digit_offset(child, resolution) - reached)
+        for carry, child in product(range(7), repeat=2)
+    }
+    return min(misses, key=misses.get)
+
+
+def _array_sql(values: list, element_type: str) -> str:
+    """SQL for a constant array. Written as one text, it costs the planner one node rather than one per value."""
+    return f"cast(split('{','.join(map(repr, values))}', ',') AS array<{element_type}>)"
 
 
 def _turn_sql(index: str, sixths: str) -> str:
     """SQL for an index with all its digits turned counter-clockwise by a number of sixths."""
     ring = "".join(map(str, RING))
-    turned = f"translate({digits_sql(index)}, '{ring}', substr('{ring * 2}', cast(pmod({sixths}, 6) AS int) + 1, 6))"
-    return f"if({sixths} = 0, {index}, ({index} & {-1 << BASE_SHIFT}) | cast(conv({turned}, 8, 10) AS bigint))"
+    digits = f"conv({index} & {DIGIT_BITS}, 10, 8)"
+    turned = f"translate({digits}, '{ring}', substr('{ring * 2}', cast(pmod({sixths}, 6) AS int) + 1, 6))"
+    return f"if({sixths} = 0, {index}, ({index} & {~DIGIT_BITS}) | cast(conv({turned}, 8, 10) AS bigint))"

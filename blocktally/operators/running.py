@@ -54,14 +54,27 @@ def chunk_of(rows: DataFrame, order: str, step: int = 1) -> Column:
     return F.expr(f"coalesce({order} div {CHUNK_WIDTH.of(rows.sparkSession) * step}, 0)")
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: str, step: int = 1, **measures: Measure) -> DataFrame:
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    *,
+    step: int = 1,
+    carry_from: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, calculated within ``keys`` along the integer column ``order``.
 
     Keys and order must be filled and, together, unique: that is what bounds the size of a chunk. On a sparse
     axis, such as microseconds, ``step`` is the least distance that rows usually keep, and widens the chunks.
+
+    The chunk summaries take a second pass over ``rows``. ``carry_from`` is a cheaper table with the same keys
+    and positions that gives the same summaries: typically the rows before they were made unique.
     """
     filled = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, order))
-    chunked = rows.where(filled).withColumn("_chunk", chunk_of(rows, order, step))
+    chunked, summarized = (
+        table.where(filled).withColumn("_chunk", chunk_of(rows, order, step)) for table in (rows, carry_from or rows)
+    )
     inside, summaries, carried, combined = {}, [], {}, []
     for name, measure in measures.items():
         within = _so_far([*keys, "_chunk"], order, measure.descending, measure.inclusive)
@@ -72,7 +85,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: str, step: int = 1
         carried[far] = measure.fold(F.col(far)).over(across)
         combined.append(measure.combine(F.col(near), F.col(far)).alias(name))
     carry = (
-        chunked.groupBy(*keys, "_chunk")
+        summarized.groupBy(*keys, "_chunk")
         .agg(*summaries)
         .withColumns(carried)
         .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))

@@ -6,7 +6,9 @@ from blocktally.plans.audits.reconciliation import (
     reward_balance_reconciliation,
     securities_share_check,
 )
+from blocktally.plans.audits.requests import request_audit
 from blocktally.plans.audits.sampling import reward_audit_sample
+from blocktally.plans.audits.staleness import stale_hex_audit, stale_price_audit
 from blocktally.plans.audits.validation import invalid_hotspots, invalid_rewards
 
 __all__ = [
@@ -14,8 +16,11 @@ __all__ = [
     "invalid_hotspots",
     "invalid_rewards",
     "repeated_key_audit",
+    "request_audit",
     "reward_attribution",
     "reward_audit_sample",
     "reward_balance_reconciliation",
     "securities_share_check",
+    "stale_hex_audit",
+    "stale_price_audit",
 ]

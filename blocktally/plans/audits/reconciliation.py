@@ -64,17 +64,14 @@ def reward_balance_reconciliation(spark: SparkSession, source: Source) -> DataFr
     """
     ledger = open_ledger(spark, source)
     states = ledger["accounts"].where("balance IS NOT NULL").select("address", "block", "balance")
-    timeline = (
-        ledger["rewards"]
-        .selectExpr("account AS address", "block", "amount")
-        .unionByName(states, allowMissingColumns=True)
-        .groupBy("address", "block")
-        .agg(F.max("balance").alias("balance"), F.count("amount").alias("entries"), exact_sum("amount").alias("paid"))
+    payments = ledger["rewards"].selectExpr("account AS address", "block", "amount")
+    events = payments.unionByName(states, allowMissingColumns=True)
+    timeline = events.groupBy("address", "block").agg(
+        F.max("balance").alias("balance"), F.count("amount").alias("entries"), exact_sum("amount").alias("paid")
     )
     state_block = "if(balance IS NULL, NULL, block)"
-    linked = with_running(
-        timeline, ["address"], "block", previous_block=previous(state_block), opening=previous("balance")
-    )
+    last_state = {"previous_block": previous(state_block), "opening": previous("balance")}
+    linked = with_running(timeline, ["address"], "block", carry_from=events, **last_state)
     return (
         linked.where("previous_block IS NOT NULL")
         .groupBy("address", "previous_block", "opening")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.gateways import reward_type
 from blocktally.functions.times import day_of_time
 from blocktally.ledger import Source, open_ledger
+from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import top_rows
 
 _STRATUM = ["day", "reward_type"]
@@ -16,13 +17,26 @@ _STRATUM = ["day", "reward_type"]
 def reward_audit_sample(spark: SparkSession, source: Source, *, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw ``size`` different reward entries at random from every UTC day and reward type.
 
-    The rows with the lowest seeded hash of their content are drawn. All are equally likely, however often
-    they were delivered, and the draw does not depend on how the table is stored.
+    The rows with the lowest seeded hash of their content, their lot, are drawn. All are equally likely, however
+    often they were delivered, and the draw does not depend on how the table is stored.
     """
     rewards = open_ledger(spark, source)["rewards"]
-    entries = rewards.distinct().withColumns(
-        {"day": day_of_time(), "reward_type": reward_type(), "lot": F.xxhash64(F.lit(seed), *rewards.columns)}
+    labels = {"day": day_of_time(), "reward_type": reward_type(), "lot": F.xxhash64(F.lit(seed), *rewards.columns)}
+    strata = Lookup(_describe_strata(rewards.distinct().withColumns(labels), size))
+    contenders = strata.join(rewards.withColumns(labels), _STRATUM).where("last_lot IS NULL OR lot <= last_lot")
+    drawn = top_rows(contenders.distinct(), _STRATUM, ["lot", *rewards.columns], size)
+    return drawn.selectExpr(*_STRATUM, "position AS draw", "stratum_rows", *rewards.columns)
+
+
+def _describe_strata(entries: DataFrame, size: int) -> DataFrame:
+    """Each stratum's number of rows, and a ``last_lot`` above which none can be drawn, so that few need sorting.
+
+    The lots are dealt into ``size`` piles. If none stays empty, ``size`` lots lie at or below the highest of the
+    piles' lowest lots.
+    """
+    return (
+        entries.groupBy(*_STRATUM, F.pmod("lot", F.lit(size)))
+        .agg(F.count("*").alias("pile_rows"), F.min("lot").alias("lowest"))
+        .groupBy(_STRATUM)
+        .agg(F.expr("sum(pile_rows) AS stratum_rows"), F.expr(f"if(count(*) = {size}, max(lowest), NULL) AS last_lot"))
     )
-    sizes = entries.groupBy(_STRATUM).agg(F.count("*").alias("stratum_rows"))
-    drawn = top_rows(entries, _STRATUM, ["lot", *rewards.columns], size)
-    return drawn.join(sizes, _STRATUM).selectExpr(*_STRATUM, "position AS draw", "stratum_rows", *rewards.columns)

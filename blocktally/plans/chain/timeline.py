@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.times import day_of_instant, midnight, window_from_days
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.calendar import blocks_around
+from blocktally.ledger.calendar import blocks_around, resolve_instants
 from blocktally.operators.joins import Lookup
 from blocktally.storage import checkpoint
 
@@ -51,6 +51,14 @@ def daily_block_spans(spark: SparkSession, source: Source) -> DataFrame:
     return ledger.calendar.days().join(counts, "day", "left").fillna(0, ["block_count", "shared_blocks"])
 
 
+def hourly_block_spans(spark: SparkSession, source: Source) -> DataFrame:
+    """Map every hour of the ledger's UTC days to its block range, for reports on less than a day."""
+    ledger = open_ledger(spark, source)
+    hours = ledger.calendar.days().selectExpr("explode(sequence(24L * unix_date(day), 24L * unix_date(day) + 23)) AS n")
+    windows = hours.selectExpr("timestamp_seconds(3600 * n) AS time_low", "timestamp_seconds(3600 * (n + 1)) time_high")
+    return resolve_instants(windows, ledger["blocks"])
+
+
 def boundary_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Find the blocks stamped on either side of every reward time, and count the entries booked in neither."""
     ledger = open_ledger(spark, source)

@@ -2,5 +2,13 @@
 
 from blocktally.plans.fleet.growth import hotspot_cohort_retention, hotspot_growth
 from blocktally.plans.fleet.health import idle_online_hotspots, owner_fleet_summary
+from blocktally.plans.fleet.reliability import hotspot_survival, hotspot_uptime
 
-__all__ = ["hotspot_cohort_retention", "hotspot_growth", "idle_online_hotspots", "owner_fleet_summary"]
+__all__ = [
+    "hotspot_cohort_retention",
+    "hotspot_growth",
+    "hotspot_survival",
+    "hotspot_uptime",
+    "idle_online_hotspots",
+    "owner_fleet_summary",
+]

@@ -1,6 +1,7 @@
 """What wallets hold: supply, concentration, balance histories and cost basis."""
 
 from blocktally.plans.holdings.cost_basis import disposal_cost_basis
+from blocktally.plans.holdings.dormancy import dormant_supply
 from blocktally.plans.holdings.histories import average_wallet_balance, balance_history_intervals, peak_balances
 from blocktally.plans.holdings.holders import asset_totals, holder_concentration, top_holders
 from blocktally.plans.holdings.snapshots import all_wallet_daily_balances, wallet_closing_balances
@@ -15,6 +16,7 @@ __all__ = [
     "daily_supply",
     "daily_token_flow",
     "disposal_cost_basis",
+    "dormant_supply",
     "holder_concentration",
     "peak_balances",
     "top_holders",

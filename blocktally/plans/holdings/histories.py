@@ -18,9 +18,8 @@ from blocktally.storage import checkpoint
 
 def peak_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Show each funded wallet's part in the supply: its peak, when it was reached and its deepest fall from a peak."""
-    history = balance_history(open_ledger(spark, source)["accounts"])
     return (
-        with_running(history, ["address"], "block", best_before=running_max("balance", inclusive=False))
+        balance_history(open_ledger(spark, source)["accounts"], best_before=running_max("balance", inclusive=False))
         .fillna({"best_before": 0})
         .groupBy("address")
         .agg(
@@ -39,11 +38,11 @@ def balance_history_intervals(spark: SparkSession, source: Source) -> DataFrame:
     ``to_block`` is exclusive, and null for the value still in force. Null values are skipped. States are
     compared while they are still wide, so only the changes are unpivoted.
     """
-    states = open_ledger(spark, source)["accounts"].distinct()
+    states = open_ledger(spark, source)["accounts"]
     before = {f"{asset}_before": previous(column) for asset, column in ASSETS.items()}
     cells = ", ".join(f"'{asset}', {column}, {asset}_before" for asset, column in ASSETS.items())
     starts = checkpoint(
-        with_running(states, ["address"], "block", **before)
+        with_running(states.distinct(), ["address"], "block", carry_from=states, **before)
         .selectExpr("address", "block AS from_block", f"stack({len(ASSETS)}, {cells}) AS (asset, amount, before)")
         .where("amount IS NOT NULL AND NOT amount <=> before")
         .drop("before")
@@ -63,13 +62,12 @@ def average_wallet_balance(spark: SparkSession, source: Source) -> DataFrame:
     runs = collapse_runs(numbering.rows, [], "number", "month")
     months = IntervalIndex(runs.withColumnsRenamed({"run_first": "valid_from", "run_last": "valid_to"}))
 
-    effective = (
-        numbering.join(ledger["accounts"].select("address", "block", "balance"), "block")
-        .groupBy("address", "number")
-        .agg(F.expr("greatest(max_by(balance, block), 0) AS balance"))
+    numbered = numbering.join(ledger["accounts"].select("address", "block", "balance"), "block").drop("month")
+    states = months.join(numbered, "number").drop("month")
+    effective = states.groupBy("address", "number", "run").agg(F.expr("greatest(max_by(balance, block), 0) AS balance"))
+    spells = with_running(
+        effective, ["address"], "number", carry_from=states, ends=following("number"), last_run=following("run")
     )
-    states = months.join(effective, "number").drop("month")
-    spells = with_running(states, ["address"], "number", ends=following("number"), last_run=following("run"))
     pieces = spells.selectExpr(
         "address", "balance", "number", "ends", f"explode(sequence(run, coalesce(last_run, {months.count}))) AS run"
     )

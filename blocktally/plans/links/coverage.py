@@ -18,7 +18,7 @@ def coverage_islands(spark: SparkSession, source: Source) -> DataFrame:
     """Join occupied hexes that share an edge into islands, each named after its smallest hex, and measure them."""
     hotspots = gridded_hotspots(open_ledger(spark, source)["gateway_inventory"])
     occupied = checkpoint(hotspots.groupBy("cell").agg(F.count("*").alias("hotspots")))
-    around = checkpoint(with_neighbours(occupied.select("cell"), "cell"))
+    around = with_neighbours(occupied.select("cell"), "cell").where("cell < neighbour")
     borders = around.join(occupied.selectExpr("cell AS neighbour"), "neighbour", "left_semi")
     members = checkpoint(with_components(occupied, "cell", borders))
     islands = members.groupBy("component").agg(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.cells import HEX_RESOLUTION, cell_ancestor, cell_resolution, cell_text, parse_cell
+from blocktally.functions.cells import HEX_RESOLUTION, cell_ancestor, cell_resolution, cell_text
 from blocktally.functions.units import scale_units
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.earnings import with_earnings
-from blocktally.ledger.hotspots import gridded_hotspots
-from blocktally.operators.grid import geocode, with_neighbours, with_unit_vector
+from blocktally.ledger.hotspots import gridded_hotspots, placed_hotspots
+from blocktally.operators.grid import with_cell, with_coordinates, with_neighbours, with_unit_vector
 from blocktally.operators.proximity import with_neighbour_counts
 from blocktally.storage import checkpoint
 
@@ -20,7 +20,7 @@ def geocode_cells(spark: SparkSession, source: Source) -> DataFrame:
     ledger = open_ledger(spark, source)
     mentioned = ledger["gateway_inventory"].selectExpr("explode(array(location, location_hex)) AS cell")
     cells = mentioned.union(ledger["locations"].select("location")).dropna().distinct()
-    return geocode(cells.withColumn("index", parse_cell("cell")), "cell").select(
+    return with_coordinates(with_cell(cells, "cell", "index"), "index").select(
         "cell", F.isnotnull("index").alias("valid"), cell_resolution("index").alias("resolution"), "lat", "lng"
     )
 
@@ -55,8 +55,7 @@ def hotspot_spacing(spark: SparkSession, source: Source, *, metres: float = 300.
 
     A hotspot stands at the centre of its cell, and takes part once among everyone and once among its owner's own.
     """
-    inventory = open_ledger(spark, source)["gateway_inventory"]
-    placed = inventory.select("address", "owner", parse_cell("location").alias("cell")).where("cell IS NOT NULL")
+    placed = placed_hotspots(open_ledger(spark, source)["gateway_inventory"]).select("address", "owner", "cell")
     points = checkpoint(with_unit_vector(placed, "cell")).selectExpr(
         "address", "x", "y", "z", "explode(array('everyone', 'owner ' || owner)) AS scope"
     )

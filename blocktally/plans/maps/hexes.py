@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktally.functions.gateways import MODES
+from blocktally.functions.gateways import known_mode
 from blocktally.functions.times import day_of_time
 from blocktally.functions.units import BASE_UNITS, scale_units
 from blocktally.ledger import Source, open_ledger
@@ -49,8 +49,8 @@ def hex_crowding_yield(spark: SparkSession, source: Source) -> DataFrame:
     ledger = open_ledger(spark, source)
     hotspots = located_hotspots(ledger["gateway_inventory"]).select("address", "hex", "mode")
     crowding = hotspots.groupBy("hex").agg(F.expr(f"int(least(count(*), {MOST_CROWDED})) AS crowding"))
-    earners = with_earnings(Lookup(crowding).join(hotspots, ["hex"]), ledger["rewards"]).selectExpr(
-        "crowding", f"if(mode IN {MODES}, mode, 'unknown') AS mode", "amount"
+    earners = with_earnings(Lookup(crowding).join(hotspots, ["hex"]), ledger["rewards"]).select(
+        "crowding", known_mode().alias("mode"), "amount"
     )
     return (
         with_positions(earners, ["crowding", "mode"], ["amount"])

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.cells import parse_cell
 from blocktally.functions.times import day_of_time
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import gateway_amounts
-from blocktally.ledger.hotspots import gridded_hotspots, status_counts
+from blocktally.ledger.hotspots import gridded_hotspots, placed_hotspots, status_counts
 from blocktally.operators.grid import with_neighbours
 from blocktally.operators.joins import Lookup
 from blocktally.storage import checkpoint
@@ -65,7 +64,7 @@ def _relative_earnings(rewards: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def _stacked(inventory: DataFrame) -> DataFrame:
-    placed = inventory.select("address", parse_cell("location").alias("cell")).where("cell IS NOT NULL")
+    placed = placed_hotspots(inventory).select("address", "cell")
     return Lookup(placed.groupBy("cell").count()).join(placed, ["cell"]).selectExpr("address", "1 - 1 / count stacked")
 
 

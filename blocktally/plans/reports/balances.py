@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.states import asset_maxima, reported_balances
 from blocktally.operators.joins import Lookup
-from blocktally.plans.reports.requests import deliver, screen_formats
+from blocktally.plans.reports.requests import balance_windows, deliver, screen_formats
 from blocktally.storage import job_folder
 
 
@@ -25,11 +25,9 @@ def balance(spark: SparkSession, source: Source, target: str | None = None, *, s
     """
     ledger = open_ledger(spark, source)
     accepted, rejected = screen_formats(ledger["balance_requests"])
-    dates = accepted.selectExpr(
-        "request_id", "output_format", "account AS address", "posexplode(end_dates) AS (place, date_high)"
-    ).withColumn("date_low", F.date_sub("date_high", 1))
+    spans = ledger.calendar.resolve(balance_windows(accepted), strict=strict)
     asked = Lookup(
-        ledger.calendar.resolve(dates, strict=strict).withColumnRenamed("date_low", "day"),
+        spans.withColumnsRenamed({"account": "address", "date_low": "day"}),
         first_address=F.min("address"),
         last_address=F.max("address"),
         ledger_days=F.expr("collect_set(if(block_low < block_high, string(day), NULL))"),
@@ -47,7 +45,7 @@ def balance(spark: SparkSession, source: Source, target: str | None = None, *, s
         .select(
             "request_id",
             "output_format",
-            F.expr("place + 1 AS position"),
+            "position",
             F.expr("date_high AS date"),
             F.expr("block_low AS block"),
             *(F.when(resolved, value).alias(asset) for asset, value in reported_balances().items()),

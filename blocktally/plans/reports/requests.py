@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blocktally.concurrency import run_together
 from blocktally.errors import LedgerError
-from blocktally.functions.times import window_from_days
+from blocktally.functions.times import window_from_days, window_from_range
 from blocktally.ledger import Ledger
 from blocktally.sinks.files import FORMATS, export, export_json, in_file_order
 from blocktally.sources.schemas import REQUEST_SCHEMAS
@@ -61,6 +61,18 @@ def resolved_windows(ledger: Ledger, default_days: int, strict: bool) -> DataFra
     return ledger.calendar.resolve(windows.withColumns({"date_low": date_low, "date_high": date_high}), strict=strict)
 
 
+def statement_windows(reward_requests: DataFrame) -> DataFrame:
+    """Add each request's two dates in order, as ``date_low`` and ``date_high``."""
+    date_low, date_high = window_from_range("start_date", "end_date")
+    return reward_requests.withColumns({"date_low": date_low, "date_high": date_high})
+
+
+def balance_windows(balance_requests: DataFrame) -> DataFrame:
+    """Each request once per date: its ``position`` from 1, the date as ``date_high`` and the one before it."""
+    dates = balance_requests.selectExpr("* EXCEPT (end_dates)", "posexplode(end_dates) AS (position, date_high)")
+    return dates.withColumns({"position": F.col("position") + 1, "date_low": F.date_sub("date_high", 1)})
+
+
 def screen_formats(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split requests into the accepted ones, with ``output_format`` as ``json`` or ``csv``, and the rejected ones."""
     accepted = requests.withColumn("output_format", F.expr(_ASKED_FORMAT)).where("output_format IS NOT NULL")

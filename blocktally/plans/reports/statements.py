@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from blocktally.concurrency import run_together
 from blocktally.errors import require_none
-from blocktally.functions.times import window_from_range
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.prices import STATEMENT_COLUMNS, reported_prices, statement_lines
 from blocktally.operators.joins import Lookup
-from blocktally.plans.reports.requests import deliver, screen_formats
+from blocktally.plans.reports.requests import deliver, screen_formats, statement_windows
 from blocktally.storage import job_folder
 
 # The requested blocks are cut into this many stretches; a request is copied once for each that it touches.
@@ -68,9 +67,7 @@ def rewards_in_spans(rewards: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _requested_rewards(ledger: Ledger, requests: DataFrame, strict: bool) -> DataFrame:
-    date_low, date_high = window_from_range("start_date", "end_date")
-    windows = requests.withColumns({"date_low": date_low, "date_high": date_high})
-    spans = ledger.calendar.resolve(windows, strict=strict)
+    spans = ledger.calendar.resolve(statement_windows(requests), strict=strict)
     return rewards_in_spans(
         ledger["rewards"], spans.select("request_id", "output_format", "account", "block_low", "block_high")
     )

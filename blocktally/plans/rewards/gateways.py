@@ -57,15 +57,20 @@ def reward_spikes(
     must be ``least_days``. The window sees one row per gateway and day, and its frame at most ``lookback_days``.
     """
     recent = Window.partitionBy("gateway").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
+    # Lists of bigints are far cheaper than lists of decimals, so the rare sums beyond 64 bits are kept apart.
+    lists = {"usual": F.col("as_bigint"), "huge": F.expr("if(as_bigint IS NULL, amount, NULL)")}
+    middles = (f"(baseline_days - {back}) div 2" for back in (1, 0))
+    two_medians = " + ".join(f"coalesce(get(usual, {at}), get(huge, {at} - size(usual)))" for at in middles)
     return (
         open_ledger(spark, source)["rewards"]
         .where(is_device())
         .groupBy("gateway", day_of_time().alias("day"))
         .agg(exact_sum("amount").alias("amount"))
         .where("amount > 0")
-        .withColumn("before", F.sort_array(F.collect_list("amount").over(recent)))
-        .withColumn("baseline_days", F.size("before"))
-        .withColumn("two_medians", F.expr("get(before, (baseline_days - 1) div 2) + get(before, baseline_days div 2)"))
+        .withColumn("as_bigint", F.col("amount").try_cast("bigint"))
+        .withColumns({name: F.sort_array(F.collect_list(value).over(recent)) for name, value in lists.items()})
+        .withColumn("baseline_days", F.size("usual") + F.size("huge"))
+        .withColumn("two_medians", F.expr(two_medians))
         .where(f"baseline_days >= {least_days} AND 2 * amount > {factor} * two_medians")
         .select(
             "gateway",

@@ -10,21 +10,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from blocktally import build_session
-from blocktally.settings import BROADCAST_BYTES, CHUNK_WIDTH, ROWS_PER_KEY
 from tests.ledgers import awkward_tables, worked_tables, write_ledger
-from tests.support import configured
+from tests.support import NOTHING_SMALL, SPLIT, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, on which no result may depend."""
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            # Tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -36,14 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def split(spark: SparkSession) -> Iterator[SparkSession]:
     """The session with narrow chunks and no merging of partitions, so that small inputs cross every border."""
-    with configured(spark, {CHUNK_WIDTH.key: 7, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, SPLIT):
         yield spark
 
 
 @pytest.fixture
 def shuffled(split: SparkSession) -> Iterator[SparkSession]:
     """The session in which nothing counts as small and any key with a few rows counts as hot."""
-    with configured(split, {BROADCAST_BYTES.key: -1, ROWS_PER_KEY.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(split, NOTHING_SMALL):
         yield split
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
@@ -12,13 +13,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blocktally.catalog import Job, defining_sql
+from blocktally.settings import BROADCAST_BYTES, CHUNK_WIDTH, ROWS_PER_KEY
 from blocktally.sources.schemas import SCHEMAS
 
+# Narrow chunks and no merging of partitions, so that small inputs cross every border.
+SPLIT = {CHUNK_WIDTH.key: 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
+# No measured table counts as small, and any key with a few rows counts as hot.
+NOTHING_SMALL = {BROADCAST_BYTES.key: -1, ROWS_PER_KEY.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
@@ -36,6 +45,14 @@ def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def in_background(request: pytest.FixtureRequest, parameter: str, check: Callable) -> Iterator[dict[object, Future]]:
+    """For a class fixture: start ``check`` for every value that ``parameter`` takes in the class's selected tests."""
+    values = [test.callspec.params[parameter] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {value: pool.submit(check, value) for value in values}
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
     """Tuples as an Arrow table; timestamps without a zone are UTC."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

@@ -9,9 +9,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from blocktally.functions.cells import cell_ancestor, cell_text, parse_cell
+from blocktally.functions.cells import cell_ancestor, cell_text
 from blocktally.functions.icosahedron import pentagons
-from blocktally.operators.grid import geocode, with_neighbours, with_unit_vector
+from blocktally.operators.grid import geocode, with_cell, with_neighbours, with_unit_vector
 from tests.ledgers import cell
 from tests.support import frame, tuples
 
@@ -36,7 +36,7 @@ def all_cells(resolution: int) -> list[str]:
 
 def indexed(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "text string")
-    return rows.repartition(4).withColumn("cell", parse_cell("text"))
+    return with_cell(rows.repartition(4), "text")
 
 
 def centres(spark, texts) -> dict[str, np.ndarray]:

@@ -83,3 +83,13 @@ def test_the_command_line(spark, worked, tmp_path, capsys):
     assert main(["report", "--format", "xlsx", *places]) == 1
     printed = capsys.readouterr()
     assert "daily_supply: Backfill" in printed.out and "unknown output format" in printed.err
+
+
+def test_a_jobs_keyword_parameters_are_its_options(spark, worked, tmp_path, capsys):
+    places = ["--source", worked, "--target", str(tmp_path)]
+    assert main(["run", "top_holders", "--limit", "1", *places]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "top_holders/table")).select("address")) == [("A",)]
+    assert main(["run", "daily_hex_rewards", "--days", "2024-01-02", *places]) == 0
+    assert [day.name for day in (tmp_path / "daily_hex_rewards/table").glob("day=*")] == ["day=2024-01-02"]
+    assert main(["run", "invalid_rewards", "--strict", *places]) == 1
+    assert "has no price" in capsys.readouterr().err

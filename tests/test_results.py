@@ -1,20 +1,65 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, and every job copes with empty tables.
+
+The jobs of a class run side by side, because small inputs leave most of the cores idle.
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from blocktally.catalog import JOBS, defining_sql
-from tests.support import assert_matches_sql
+from tests.ledgers import write_ledger
+from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, configured, in_background, tuples
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_an_awkward_ledger(split, awkward, name):
-    assert_matches_sql(JOBS[name](split, awkward), JOBS[name], awkward)
+def check(spark, folder, name):
+    job = JOBS[name]
+    if name in STATED:
+        assert_matches_sql(job(spark, folder), job, folder)
+    elif name == "report_run":
+        assert {row[1:] for row in tuples(job(spark, folder))} == {(0, 0.0, 0)}
+    else:
+        assert not tuples(job(spark, folder))
+
+
+class TestAwkwardLedger:
+    conf = SPLIT
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, awkward):
+        with configured(spark, cls.conf):
+            yield from in_background(request, "name", lambda name: check(spark, awkward, name))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardLedgerWithoutBroadcasts(TestAwkwardLedger):
+    conf = SPLIT | NOTHING_SMALL
+
+
+class TestGeneratedLedger:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, generated):
+        yield from in_background(request, "name", lambda name: check(spark, generated, name))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
 
+class TestEmptyLedger:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
+        empty = write_ledger(tmp_path_factory.mktemp("empty"))
+        yield from in_background(request, "name", lambda name: check(spark, empty, name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_generated_ledger(spark, generated, name):
-    assert_matches_sql(JOBS[name](spark, generated), JOBS[name], generated)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blocktally import Ledger, LedgerError, open_ledger
+from blocktally.cli import main
 from blocktally.plans.chain import ledger_scan
 from blocktally.plans.holdings import daily_supply
 from blocktally.sources import JdbcSource
@@ -45,6 +46,16 @@ def test_a_database_is_read_in_parallel_and_filters_itself(spark, database_url):
     assert rewards.count() == 3
 
 
+def test_the_command_line_passes_options_on_to_the_database(spark, database_url, tmp_path):
+    options = tmp_path / "jdbc.properties"
+    command = ["run", "daily_block_spans", "--source", database_url, "--target", str(tmp_path)]
+    options.write_text("# rows per round trip\nfetchsize = 2\n")
+    assert main([*command, "--jdbc-options", str(options)]) == 0
+    options.write_text("fetchsize = -2\n")
+    with pytest.raises(Exception, match="'-2' for Statement.setFetchSize"):
+        main([*command, "--jdbc-options", str(options)])
+
+
 def test_a_missing_database_table_is_named(spark, database_url):
     with pytest.raises(LedgerError, match="table report_windows"):
         open_ledger(spark, database_url)["report_windows"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +13,18 @@ from blocktally import LedgerError, open_ledger, streaming
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import Folder
-from blocktally.streaming import BalanceDrops, EarningSessions, GatewayDays, RewardSettlement, WalletStates
+from blocktally.streaming import (
+    BalanceDrops,
+    DistinctRewards,
+    EarningSessions,
+    GatewayDays,
+    LiveSupply,
+    RewardSettlement,
+    WalletStates,
+)
 from blocktally.streaming.job import arriving_files
-from tests.ledgers import TOKEN
-from tests.support import arrow_table, assert_matches_sql, frame, tuples
+from tests.ledgers import TOKEN, write_ledger
+from tests.support import arrow_table, assert_matches_sql, frame, in_background, tuples
 
 DAY = 86_400
 
@@ -28,27 +39,50 @@ def rewards(*times):
     return [(1, time, "", "A", "g", TOKEN) for time in times]
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_resuming_after_stops_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job):
+class TestResumingAfterStops:
     """The second batch stops once just before its first commit, and then right after each of its commits."""
-    commit, stops = Folder.write_json, []
-
-    def commit_and_stop(folder, name, document):
-        if "stream-1" not in name or stops:
-            commit(folder, name, document)
-        if "stream-1" in name:
-            stops.append(folder.path)
-            raise InterruptedError
-
-    monkeypatch.setattr(Folder, "write_json", commit_and_stop)
-    for attempt in range(1, 6):
-        try:
-            result = job(spark, awkward, str(tmp_path))
-            break
-        except StreamingQueryException:
-            assert len(stops) == attempt
-    assert len(stops) >= 2
-    assert_matches_sql(result, job, awkward)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, awkward, tmp_path_factory):
+        commit, stops, target = Folder.write_json, Counter(), tmp_path_factory.mktemp("stopped")
+
+        def commit_and_stop(folder, name, document):
+            job_name = Path(folder.path).relative_to(target).parts[0]
+            if "stream-1" not in name or stops[job_name]:
+                commit(folder, name, document)
+            if "stream-1" in name:
+                stops[job_name] += 1
+                raise InterruptedError
+
+        def check(job):
+            for attempt in range(1, 6):
+                try:
+                    result = job(spark, awkward, str(target))
+                    break
+                except StreamingQueryException:
+                    assert stops[job.__name__] == attempt
+            assert stops[job.__name__] >= 2
+            assert_matches_sql(result, job, awkward)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "write_json", commit_and_stop)
+            yield from in_background(request, "job", check)
+
+    @pytest.mark.parametrize("job", JOBS)
+    def test_nothing_is_lost_or_doubled(self, outcomes, job):
+        outcomes[job].result()
+
+
+@pytest.mark.parametrize("live_job", [DistinctRewards, LiveSupply])
+def test_compaction_bounds_the_folders_and_changes_nothing(spark, awkward, monkeypatch, live_job):
+    monkeypatch.setattr("blocktally.sinks.tables.MAX_FOLDERS", 2)
+    job = live_job(spark)
+    assert_matches_sql(job.backfill(awkward, batches=4), getattr(streaming, job.name), awkward)
+    appended = job.rewards if live_job is DistinctRewards else job.standings
+    middle = appended.partitions[len(appended.partitions) // 2]
+    assert len({Path(file).parent for file in appended.read([middle]).inputFiles()}) <= 2
+    assert appended.superseded_folders()
 
 
 @pytest.mark.parametrize("live_job", [BalanceDrops, RewardSettlement])
@@ -125,3 +159,18 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
     assert_matches_sql(result, streaming.account_state_upsert, awkward)
     assert not (tmp_path / "account_state_upsert/history").exists()
     assert len(list((tmp_path / "account_state_upsert/wallets/commits").glob("*.json"))) == 3
+
+
+def test_a_rerun_takes_in_added_files_once(spark, tmp_path):
+    inbox = tmp_path / "rewards.parquet"
+    inbox.mkdir()
+    for names, entries in [("ab", 2), ("c", 3), ("", 3)]:
+        for name in names:
+            pq.write_table(arrow_table(rewards(0), SCHEMAS["rewards"]), inbox / f"{name}.parquet")
+        assert tuples(streaming.gateway_daily_refresh(spark, tmp_path, str(tmp_path)).select("entries")) == [(entries,)]
+
+
+def test_a_copied_table_that_has_grown_is_not_passed_over_in_silence(spark, tmp_path):
+    streaming.gateway_daily_refresh(spark, write_ledger(tmp_path / "ledger", rewards=rewards(0)), str(tmp_path))
+    with pytest.raises(LedgerError, match="has changed"):
+        streaming.gateway_daily_refresh(spark, write_ledger(tmp_path / "ledger", rewards=rewards(0, 1)), str(tmp_path))
