@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -22,7 +23,13 @@ from blocktally.sinks.files import export_parquet
 from blocktally.sources import JdbcSource
 from blocktally.storage import job_folder
 
-_VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def instant(text: str) -> datetime:
+    """An ISO timestamp, or ``now``."""
+    return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+
+
+_VALUE_READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: instant}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -32,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         (_report if options.command == "report" else _run)(spark, options).show(truncate=False)
@@ -62,7 +71,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = job(spark, _source(options), **given)
     if "target" in accepted:
         return result
-    return export_parquet(result, f"{job_folder(spark, options.target, options.job)}/table")
+    return export_parquet(result, job_folder(spark, options.target, options.job) / "table")
 
 
 def _source(options: argparse.Namespace) -> Source:

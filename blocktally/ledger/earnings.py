@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_device
 from blocktally.functions.units import exact_sum, or_zero, scale_units
+from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import quantile, with_positions
+from blocktally.storage import checkpoint
+
+# Few devices change hands within so many blocks.
+PAYEE_STRETCH_BLOCKS = 8_192
 
 
 def gateway_amounts(rewards: DataFrame, *by: Column | str) -> DataFrame:
@@ -27,13 +32,28 @@ def with_earnings(inventory: DataFrame, rewards: DataFrame) -> DataFrame:
     return inventory.join(gateway_amounts(rewards), "address", "left").withColumn("amount", or_zero("amount"))
 
 
-def block_payees(rewards: DataFrame) -> DataFrame:
-    """Per device and block: the ``account`` paid (of several, the smallest), ``entries`` and exact ``amount``."""
-    return (
-        rewards.where(is_device())
-        .groupBy("block", "gateway")
-        .agg(F.min("account").alias("account"), F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
+def payee_spells(rewards: DataFrame) -> DataFrame:
+    """Each device's rewarded blocks as disjoint spells with one payee, though not necessarily the longest ones.
+
+    Gives ``gateway``, ``account``, ``first_block``, ``last_block``, ``entries`` and the exact ``amount``. A stretch
+    of blocks in which a device paid only one wallet is one spell. Only the few others are taken block by block,
+    where the smallest of several wallets counts as the payee.
+    """
+    keys = ["gateway", "stretch"]
+    totals = [
+        F.min("block").alias("first_block"),
+        F.max("block").alias("last_block"),
+        F.count("*").alias("entries"),
+        exact_sum("amount").alias("amount"),
+    ]
+    earned = rewards.where(is_device()).selectExpr(
+        "gateway", "account", "block", "amount", f"block div {PAYEE_STRETCH_BLOCKS} AS stretch"
     )
+    per_wallet = checkpoint(earned.groupBy(*keys, "account").agg(*totals))
+    mixed = Lookup(per_wallet.groupBy(keys).agg(F.count("*").alias("wallets")).where("wallets > 1"))
+    whole = mixed.join(per_wallet, keys, "left").where("wallets IS NULL").drop("stretch", "wallets")
+    by_block = mixed.join(earned, keys).groupBy("gateway", "block").agg(F.min("account").alias("account"), *totals)
+    return checkpoint(whole.unionByName(by_block.drop("block")))
 
 
 def payout_statistics(payouts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.operators.joins import Lookup
-from blocktally.operators.running import following, previous, with_running
+from blocktally.operators.running import following, previous, running_sum, with_running
 from blocktally.settings import BROADCAST_BYTES
+from blocktally.storage import checkpoint
 
 AXIS_START = -(2**63)
 AXIS_END = 2**63 - 1
@@ -95,6 +96,26 @@ class IntervalIndex:
         return Lookup(matched.drop("valid_from", "valid_to")).join(facts, [position], how)
 
 
+def with_range_sums(ranges: DataFrame, low: str, high: str, values: DataFrame, position: str) -> DataFrame:
+    """Add the sums of the other columns of ``values``, which are unique by position, from ``low`` to ``high``.
+
+    A sum is the difference of two running totals, so ranges can be many, long and overlapping. It is 0 where
+    the low end lies above the high end, and null where an end is null.
+    """
+    names = [name for name in values.columns if name != position]
+    totals = {f"_upto_{name}": running_sum(name) for name in names}
+    running = with_running(checkpoint(values), [], position, **totals).drop(*names)
+    index = IntervalIndex(validity_intervals(checkpoint(running), position))
+    below = index.join(ranges.selectExpr("*", f"{low} - 1 AS _below"), "_below", "left")
+    both = index.join(below.withColumnsRenamed({f"_upto_{name}": f"_below_{name}" for name in names}), high, "left")
+    sums = (
+        f"""CASE WHEN {low} <= {high} THEN coalesce(_upto_{name}, 0) - coalesce(_below_{name}, 0)
+                 WHEN {low} > {high} THEN 0 END AS {name}"""
+        for name in names
+    )
+    return both.selectExpr(*ranges.columns, *sums)
+
+
 def join_ranges(facts: DataFrame, position: str, ranges: Mapping[int, tuple[int, int]], name: str) -> DataFrame:
     """Each fact once for every inclusive range that holds its ``position``, with that range's key as column ``name``.
 

@@ -16,6 +16,9 @@ from blocktally.storage import checkpoint, measured_checkpoint
 SALTED_KEYS = 1_000
 MAX_SALTS = 10_000
 
+# Hot keys are spotted from so many facts for each task's worth of them. This sizes salts and never affects a result.
+PROBES_PER_TASK = 20_000
+
 
 class Lookup:
     """The dimension side of a join, computed once and measured.
@@ -77,11 +80,14 @@ def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 def _hot_keys(facts: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """At most ``SALTED_KEYS`` rows: the keys whose output is too much for one task, with their salt counts."""
-    sides = facts.selectExpr(*keys, "true AS _is_fact").unionByName(other.selectExpr(*keys, "false AS _is_fact"))
-    output_rows = F.expr("cast(count_if(_is_fact) AS double) * greatest(count_if(NOT _is_fact), 1)")
+    rows_per_key = ROWS_PER_KEY.of(facts.sparkSession)
+    rate = min(PROBES_PER_TASK / rows_per_key, 1.0)
+    probes = facts.selectExpr(*keys, "true AS _is_fact").sample(rate, seed=0)
+    output_rows = F.count_if("_is_fact") / rate * F.expr("greatest(count_if(NOT _is_fact), 1)")
     return (
-        sides.groupBy(*keys)
-        .agg((output_rows / ROWS_PER_KEY.of(facts.sparkSession)).alias("_tasks"))
+        probes.unionByName(other.selectExpr(*keys, "false AS _is_fact"))
+        .groupBy(*keys)
+        .agg((output_rows / rows_per_key).alias("_tasks"))
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"), *keys)
         .limit(SALTED_KEYS)

@@ -11,12 +11,14 @@ from blocktally.operators.running import chunk_of
 from blocktally.storage import checkpoint
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, sums: Sequence[str] = ()) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, *, until: str | None = None, sums: Sequence[str] = ()
+) -> DataFrame:
     """One row per longest run of successive rows of a key that have the same non-null ``value``.
 
     Returns the keys, ``run`` (counted from 1), the value, ``run_first`` and ``run_last`` (the run's ends
     on the integer axis ``order``) and the totals of the columns ``sums``. Keys and order must be unique
-    together.
+    together. If the rows are themselves stretches of the axis, ``until`` names the column with their ends.
 
     Runs are first found inside each chunk of the axis. One summary row per chunk then tells how many
     runs came before it and whether its first run continues the last one of the chunk before.
@@ -28,7 +30,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str,
         .withColumn("_starts", ~F.lag(value).over(in_chunk).eqNullSafe(F.col(value)))
         .withColumn("_piece", F.count_if("_starts").over(in_chunk))
         .groupBy(*keys, "_chunk", "_piece", value)
-        .agg(F.min(order).alias("run_first"), F.max(order).alias("run_last"), *totals)
+        .agg(F.min(order).alias("run_first"), F.max(until or order).alias("run_last"), *totals)
     )
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
     offsets = (

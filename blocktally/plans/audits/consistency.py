@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktally.concurrency import run_together
 from blocktally.ledger import Source, open_ledger
 from blocktally.operators.asof import IntervalIndex
+from blocktally.operators.joins import Lookup
 from blocktally.operators.running import previous, with_running
 from blocktally.storage import checkpoint
 
@@ -26,20 +28,30 @@ def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     A repeated key is *conflicting* if its rows differ; ``surplus_copies`` are rows that merely repeat another.
     """
     ledger = open_ledger(spark, source)
-    return reduce(DataFrame.unionByName, (_audit_key(name, ledger[name], key) for name, key in EXPECTED_KEYS.items()))
+    audits = [partial(_audit_key, name, ledger[name], key) for name, key in EXPECTED_KEYS.items()]
+    return reduce(DataFrame.unionByName, run_together(spark, audits))
 
 
 def _audit_key(table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    per_key = variants.groupBy(*key).agg(F.expr("sum(copies) AS size"), F.expr("count(*) AS variants"))
-    return per_key.selectExpr(
+    """A key whose hash occurs once cannot repeat, so only the other rows are compared in full."""
+    hashed = rows.withColumn("hash", F.xxhash64(*key))
+    suspects = Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash")).join(hashed, ["hash"])
+    repeated = (
+        suspects.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*key)
+        .agg(F.expr("sum(copies) AS size"), F.expr("count(*) AS variants"))
+        .where("size > 1")
+    )
+    row_count = rows.count()
+    return repeated.selectExpr(
         f"'{table}' AS table_name",
-        "coalesce(sum(size), 0) AS row_count",
-        "count(*) AS key_count",
-        "count_if(size > 1) AS repeated_keys",
+        f"{row_count}L AS row_count",
+        f"{row_count} - coalesce(sum(size - 1), 0) AS key_count",
+        "count(*) AS repeated_keys",
         "count_if(variants > 1) AS conflicting_keys",
         "coalesce(sum(size - variants), 0) AS surplus_copies",
-        "coalesce(max(size), 0) AS max_rows",
+        f"coalesce(max(size), {min(row_count, 1)}) AS max_rows",
     )
 
 

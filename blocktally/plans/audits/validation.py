@@ -23,7 +23,7 @@ def invalid_hotspots(
     """
     ledger = open_ledger(spark, source)
     offenders = hotspot_faults(ledger["gateway_inventory"], ledger["gateway_status"])
-    quarantine = export_parquet(offenders, f"{job_folder(spark, target, 'invalid_hotspots')}/quarantine")
+    quarantine = export_parquet(offenders, job_folder(spark, target, "invalid_hotspots") / "quarantine")
     if strict:
         require_none(quarantine.select("address", "reasons"), "a hotspot is invalid")
     return quarantine.selectExpr("address", "explode(reasons) AS reason")
@@ -52,7 +52,7 @@ def invalid_rewards(
         )
         .where("no_price OR unknown_block OR time_mismatch")
     )
-    quarantine = export_parquet(offenders, f"{job_folder(spark, target, 'invalid_rewards')}/quarantine")
+    quarantine = export_parquet(offenders, job_folder(spark, target, "invalid_rewards") / "quarantine")
     if strict:
         require_none(quarantine.where("no_price"), "a reward has no price")
     return quarantine

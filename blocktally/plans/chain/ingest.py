@@ -11,7 +11,6 @@ from blocktally.concurrency import run_together
 from blocktally.functions.units import EXACT
 from blocktally.ledger import Source, open_ledger
 from blocktally.sinks.files import export_parquet
-from blocktally.sources import ParquetSource
 from blocktally.sources.schemas import LEDGER_SCHEMAS
 from blocktally.storage import job_folder
 
@@ -36,8 +35,9 @@ def ledger_scan(
     """Copy the eight ledger tables to ``target/ledger_scan`` and account for every column of the copy.
 
     That folder can then be the ``source`` of any job, which spares the database repeated scans. Rows are
-    not changed; the optional, inclusive block bounds restrict ``rewards`` and ``accounts``. A missing
-    table or column fails before anything is written, and a rerun replaces the copy.
+    not changed; the optional, inclusive block bounds restrict ``rewards`` and ``accounts``. Each file of
+    those two is sorted by block, so that late rows do not keep a report on a few days from skipping the
+    rest. A missing table or column fails before anything is written, and a rerun replaces the copy.
     """
     ledger = open_ledger(spark, source)
     tables = {name: ledger[name] for name in LEDGER_SCHEMAS}
@@ -46,9 +46,10 @@ def ledger_scan(
             tables[name] = tables[name].where(F.col("block") >= low_block)
         if high_block is not None:
             tables[name] = tables[name].where(F.col("block") <= high_block)
-    copy = ParquetSource(job_folder(spark, target, "ledger_scan"))
-    copied = run_together(spark, [partial(export_parquet, rows, copy.path(name)) for name, rows in tables.items()])
-    return profile_columns(dict(zip(tables, copied)))
+        tables[name] = tables[name].sortWithinPartitions("block")
+    folder = job_folder(spark, target, "ledger_scan", replace=True)
+    writes = [partial(export_parquet, rows, folder / f"{name}.parquet") for name, rows in tables.items()]
+    return profile_columns(dict(zip(tables, run_together(spark, writes))))
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:

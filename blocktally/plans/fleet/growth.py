@@ -29,6 +29,7 @@ def hotspot_growth(spark: SparkSession, source: Source) -> DataFrame:
         reduce(DataFrame.unionByName, events, quiet_days)
         .groupBy("day")
         .agg(*(F.expr(f"count_if(kind = '{kind}') AS new_{kind}") for kind in arrivals))
+        # One row per day is left.
         .selectExpr("*", *(f"sum(new_{kind}) OVER (ORDER BY day) AS total_{kind}" for kind in arrivals))
     )
 

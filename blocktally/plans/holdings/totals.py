@@ -15,6 +15,7 @@ from blocktally.ledger.states import balance_changes, held_supply, peak_supply
 def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the peak-based supply for every date of the ledger, with its exact growth since the date before."""
     ledger = open_ledger(spark, source)
+    # The window for the growth has one row per day.
     return peak_supply(ledger["accounts"], _report_dates(ledger)).select(
         "date",
         F.expr("cutoff AS block"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_device
 from blocktally.ledger import Ledger, Source, open_ledger
-from blocktally.ledger.earnings import block_payees
+from blocktally.ledger.earnings import payee_spells
 from blocktally.operators.graph import hops_through_groups, page_rank, with_components
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import previous, with_running
@@ -41,8 +41,8 @@ def wallet_link_distance(spark: SparkSession, source: Source) -> DataFrame:
 
 def handover_rank(spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank wallets by where gateways end up: PageRank over the changes of payee between a gateway's blocks."""
-    payees = block_payees(open_ledger(spark, source)["rewards"]).select("gateway", "block", "account")
-    handovers = with_running(payees, ["gateway"], "block", giver=previous("account")).where("giver <> account")
+    spells = payee_spells(open_ledger(spark, source)["rewards"]).select("gateway", "first_block", "account")
+    handovers = with_running(spells, ["gateway"], "first_block", giver=previous("account")).where("giver <> account")
     ranks = page_rank(handovers.groupBy("giver", "account").count(), iterations, damping)
     return ranks.toDF("account", "handed_out", "taken_over", "score")
 

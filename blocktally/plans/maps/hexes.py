@@ -41,7 +41,8 @@ def daily_hex_rewards(
         .join(hotspots.groupBy("hex").count(), "hex")
         .select("day", "hex", "amount", "earning", "count")
     )
-    return export_partitions(rows, f"{job_folder(spark, target, 'daily_hex_rewards')}/table", "day", only=days)
+    folder = job_folder(spark, target, "daily_hex_rewards", replace=True)
+    return export_partitions(rows, folder / "table", "day", only=days)
 
 
 def hex_crowding_yield(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,9 @@ from blocktally.plans.reports.requests import balance_windows, deliver, screen_f
 from blocktally.storage import job_folder
 
 
-def balance(spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False) -> DataFrame:
+def balance(
+    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
+) -> DataFrame:
     """Report a wallet's six balances for each date of each row of ``balance_requests``.
 
     Each figure is the *maximum* over the day before the date, leaving out that day's first block, which
@@ -51,4 +53,4 @@ def balance(spark: SparkSession, source: Source, target: str | None = None, *, s
             *(F.when(resolved, value).alias(asset) for asset, value in reported_balances().items()),
         )
     )
-    return deliver(answers, rejected, job_folder(spark, target, "balance"), order=["position"])
+    return deliver(answers, rejected, job_folder(spark, target, "balance", replace=replace), order=["position"])

@@ -16,7 +16,7 @@ from blocktally.functions.times import window_from_days, window_from_range
 from blocktally.ledger import Ledger
 from blocktally.sinks.files import FORMATS, export, export_json, in_file_order
 from blocktally.sources.schemas import REQUEST_SCHEMAS
-from blocktally.storage import checkpoint
+from blocktally.storage import Folder, checkpoint
 
 _ASKED_FORMAT = r"""CASE WHEN output_format IS NULL OR output_format RLIKE r'(?i)\Ajson\z' THEN 'json'
                          WHEN output_format RLIKE r'(?i)\Acsv\z' THEN 'csv' END"""
@@ -79,7 +79,7 @@ def screen_formats(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, requests.where(f"({_ASKED_FORMAT}) IS NULL")
 
 
-def deliver(answers: DataFrame, rejected: DataFrame, folder: str, order: list[str]) -> DataFrame:
+def deliver(answers: DataFrame, rejected: DataFrame, folder: Folder, order: list[str]) -> DataFrame:
     """Write ``answers`` to ``json/`` or ``csv/`` by their ``output_format``, and list the ``rejected/`` requests.
 
     In each format the rows are sorted by ``request_id`` and then by ``order``. Returns all written answers.
@@ -88,10 +88,10 @@ def deliver(answers: DataFrame, rejected: DataFrame, folder: str, order: list[st
 
     def write(output_format: str) -> DataFrame:
         rows = answers.where(F.col("output_format") == output_format).drop("output_format")
-        return export(in_file_order(rows, "request_id", *order), f"{folder}/{output_format}", output_format)
+        return export(in_file_order(rows, "request_id", *order), folder / output_format, output_format)
 
     as_json, as_csv, _ = run_together(
         answers.sparkSession,
-        [*(partial(write, name) for name in FORMATS), partial(export_json, rejected, f"{folder}/rejected")],
+        [*(partial(write, name) for name in FORMATS), partial(export_json, rejected, folder / "rejected")],
     )
     return as_json.unionByName(as_csv)

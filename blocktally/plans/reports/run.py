@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ MANIFEST_SCHEMA = "report string, row_count bigint, control_total double, reject
 
 _ARGUMENTS = "arguments.json"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -78,12 +81,13 @@ def report_run(
         tables = {REPORTS[name].requests for name in names} - {None}
         ledger = ledger.with_tables(**{table: request.as_table(spark, table, output_format) for table in tables})
 
-    run = Folder(spark, job_folder(spark, target, "report_run"))
+    run = job_folder(spark, target, "report_run")
     _claim(run, {"source": repr(ledger.source), "request": repr(request), "format": output_format, "strict": strict})
-    manifest = Folder(spark, f"{run.path}/manifest")
+    manifest = run / "manifest"
 
     def produce(name: str) -> None:
         manifest.write_json(f"{name}.json", _write_report(ledger, name, run.path, output_format, strict))
+        logger.info("finished report %s in %s", name, run.path)
 
     finished = manifest.names()
     run_together(spark, [partial(produce, name) for name in names if f"{name}.json" not in finished])
@@ -102,7 +106,7 @@ def _write_report(ledger: Ledger, name: str, folder: str, output_format: str, st
     """Write one report and return its manifest entry."""
     report = REPORTS[name]
     options = {"output_format": output_format} if report.takes_format else {}
-    written = report.job(ledger.spark, ledger, folder, strict=strict, **options)
+    written = report.job(ledger.spark, ledger, folder, strict=strict, replace=True, **options)
     ((row_count, control_total),) = written.selectExpr("count(*)", f"double({report.control_total})").collect()
     rejected = ledger.spark.read.text(f"{folder}/{name}/rejected").count() if report.can_reject else 0
     return {"report": name, "row_count": row_count, "control_total": control_total or 0.0, "rejected": rejected}

@@ -20,7 +20,7 @@ STRETCHES = 32
 
 
 def account_rewards(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False
+    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
 ) -> DataFrame:
     """Produce the statement for each row of ``reward_requests``.
 
@@ -38,7 +38,7 @@ def account_rewards(
     lines = statement_lines(matched, prices).select("request_id", "output_format", *STATEMENT_COLUMNS)
     if strict:
         require_none(lines.where("usd_oracle_price IS NULL"), "a requested reward has no price")
-    folder = job_folder(spark, target, "account_rewards")
+    folder = job_folder(spark, target, "account_rewards", replace=replace)
     return deliver(lines, rejected, folder, order=["block", "transaction_hash", "validator"])
 
 

@@ -19,6 +19,7 @@ def supply(
     target: str | None = None,
     *,
     strict: bool = False,
+    replace: bool = False,
     output_format: str | None = None,
 ) -> DataFrame:
     """Report the token supply at the midnight that opens each ``report_date`` of ``report_windows``.
@@ -36,4 +37,5 @@ def supply(
     rows = peak_supply(ledger["accounts"], closes).select(
         "window_id", "date", F.col("cutoff").alias("block"), scale_units("peak_total").alias("hnt")
     )
-    return export(rows.orderBy("window_id"), f"{job_folder(spark, target, 'supply')}/{output_format}", output_format)
+    folder = job_folder(spark, target, "supply", replace=replace)
+    return export(rows.orderBy("window_id"), folder / output_format, output_format)

@@ -3,7 +3,7 @@
 from blocktally.plans.rewards.earners import reward_concentration, validator_monthly_rewards
 from blocktally.plans.rewards.gateways import gateway_payee_history, gateway_totals, reward_spikes
 from blocktally.plans.rewards.income import all_wallet_rewards_export, wallet_monthly_income
-from blocktally.plans.rewards.payouts import daily_network_rewards, payout_totals
+from blocktally.plans.rewards.payouts import daily_network_rewards, hourly_rewards, payout_totals
 from blocktally.plans.rewards.sketches import (
     approx_active_earners,
     approx_earner_overlap,
@@ -20,6 +20,7 @@ __all__ = [
     "daily_network_rewards",
     "gateway_payee_history",
     "gateway_totals",
+    "hourly_rewards",
     "payout_totals",
     "reward_concentration",
     "reward_spikes",

@@ -9,7 +9,7 @@ from blocktally.functions.gateways import is_device
 from blocktally.functions.times import day_of_time
 from blocktally.functions.units import exact_sum, scale_units
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.earnings import block_payees
+from blocktally.ledger.earnings import payee_spells
 from blocktally.operators.ranking import with_rank
 from blocktally.operators.runs import collapse_runs
 
@@ -36,8 +36,9 @@ def gateway_payee_history(spark: SparkSession, source: Source) -> DataFrame:
 
     One row per ``tenure``: a longest run of the gateway's rewarded blocks with the same payee.
     """
-    payees = block_payees(open_ledger(spark, source)["rewards"])
-    return collapse_runs(payees, ["gateway"], "block", "account", sums=["entries", "amount"]).selectExpr(
+    spells = payee_spells(open_ledger(spark, source)["rewards"])
+    runs = collapse_runs(spells, ["gateway"], "first_block", "account", until="last_block", sums=["entries", "amount"])
+    return runs.selectExpr(
         "gateway",
         "int(run) AS tenure",
         "account",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from blocktally.functions.gateways import device
 from blocktally.functions.units import exact_sum, scale_units
 from blocktally.ledger import Source, open_ledger
+from blocktally.ledger.calendar import resolve_instants
 from blocktally.ledger.earnings import payout_statistics
+from blocktally.operators.asof import with_range_sums
 
 
 def payout_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,3 +34,17 @@ def daily_network_rewards(spark: SparkSession, source: Source) -> DataFrame:
     dated = ledger.calendar.with_day(ledger["rewards"])
     payouts = dated.groupBy("day", "time").agg(exact_sum("amount").alias("amount"))
     return ledger.calendar.days().select("day").join(payout_statistics(payouts, ["day"]), "day", "left").fillna(0)
+
+
+def hourly_rewards(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every hour of the ledger's UTC days its block span and the rewards in it, to show when payouts stall.
+
+    Spans follow the rule of the reports, so a block stamped exactly on the hour counts in two hours. An hour
+    before or after all blocks lacks a span end and has null totals.
+    """
+    ledger = open_ledger(spark, source)
+    hours = ledger.calendar.days().selectExpr("explode(sequence(24L * unix_date(day), 24L * unix_date(day) + 23)) AS n")
+    windows = hours.selectExpr("timestamp_seconds(3600 * n) AS time_low", "timestamp_seconds(3600 * (n + 1)) time_high")
+    paid = ledger["rewards"].groupBy("block").agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
+    totals = with_range_sums(resolve_instants(windows, ledger["blocks"]), "block_low", "block_high", paid, "block")
+    return totals.withColumn("hnt", scale_units("amount")).drop("amount")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
@@ -17,19 +18,21 @@ Combine = Callable[[DataFrame], DataFrame]
 # A partition is rewritten as one folder once appends have given it this many.
 MAX_FOLDERS = 16
 
+logger = logging.getLogger(__name__)
+
 
 class BatchTable:
-    """A table at ``path``, partitioned by an integer SQL expression, for one writer at a time.
+    """A table in ``folder``, partitioned by an integer SQL expression, for one writer at a time.
 
     A batch writes the partitions that it changes to a new folder under ``data/`` and then adds a record to
     ``commits/`` that names the current folders of all partitions. Nothing is overwritten, so a stopped batch
     leaves the table as it was and readers are never disturbed. A batch whose name is on record is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
-        self._spark, self._path, self._partition = spark, path, partition
-        self._empty = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
-        self._log = Folder(spark, f"{path}/commits")
+    def __init__(self, folder: Folder, schema: str, partition: str):
+        self._spark, self._data, self._log = folder.spark, folder / "data", folder / "commits"
+        self._partition = partition
+        self._empty = self._spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
         self._batches: list[str] = []
         self._folders: dict[int, list[str]] = {}
         self.refresh()
@@ -41,7 +44,7 @@ class BatchTable:
         if commits:
             latest = self._log.read_json(commits[-1])
             if latest["partition"] != self._partition:
-                raise LedgerError(f"{self._path} is partitioned by {latest['partition']}, not {self._partition}")
+                raise LedgerError(f"{self._data.path} is partitioned by {latest['partition']}, not {self._partition}")
             self._folders = {int(partition): folders for partition, folders in latest["folders"].items()}
 
     @property
@@ -60,7 +63,7 @@ class BatchTable:
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
         wanted = self._folders if partitions is None else partitions
-        paths = [f"{self._path}/data/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
+        paths = [f"{self._data.path}/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> list[int]:
@@ -92,7 +95,7 @@ class BatchTable:
             .withColumn("part", F.expr(self._partition))
             .hint("rebalance", "part")
             .write.partitionBy("part")
-            .parquet(f"{self._path}/data/{version}")
+            .parquet(f"{self._data.path}/{version}")
         )
         replaced = set(replacing)
         folders = {partition: list(kept) for partition, kept in self._folders.items() if partition not in replaced}
@@ -102,15 +105,16 @@ class BatchTable:
         self._log.write_json(f"{len(self._batches):012d}-{quote(batch, safe='')}.json", record)
         self._batches.append(batch)
         self._folders = folders
+        logger.info("committed batch %s to %s", batch, self._log.path)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are not part of the table, for a retention job to remove while no batch runs."""
         self.refresh()
         current = {folder for folders in self._folders.values() for folder in folders}
-        versions = Folder(self._spark, f"{self._path}/data").names()
+        versions = self._data.names()
         written = (folder for version in versions for folder in self._partition_folders(version))
-        return [f"{self._path}/data/{folder}" for folder in written if folder not in current]
+        return [f"{self._data.path}/{folder}" for folder in written if folder not in current]
 
     def _partition_folders(self, version: str) -> list[str]:
-        names = Folder(self._spark, f"{self._path}/data/{version}").names()
+        names = (self._data / version).names()
         return [f"{version}/{name}" for name in names if name.startswith("part=")]

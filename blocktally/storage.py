@@ -8,9 +8,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 
 from blocktally.errors import LedgerError
 
@@ -49,42 +50,47 @@ def measured_checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return stored, Row(**json.loads(measured.json()))
 
 
-def job_folder(spark: SparkSession, target: str | None, job: str) -> str:
-    """The folder ``target/job``, in which a job may write and replace its own output.
+def job_folder(spark: SparkSession, target: str | None, job: str, *, replace: bool = False) -> Folder:
+    """The folder ``target/job``, marked as the job's own. ``replace`` lets the job write over its earlier output.
 
     Without a target the job gets a new folder in shared storage. A folder that already holds files
     from elsewhere is refused, so a mistyped target cannot cost anyone their data.
     """
     parent = target.rstrip("/") if target else f"{shared_folder(spark)}/blocktally-{uuid.uuid4().hex}"
-    folder = Folder(spark, f"{parent}/{job}")
+    folder = Folder(spark, f"{parent}/{job}", replaceable=replace)
     present = folder.names()
     if OWNER_MARK not in present:
         if present:
             raise LedgerError(f"{folder.path} holds files that this library did not write; choose another target")
         folder.write_json(OWNER_MARK, {"job": job})
-    return folder.path
+    return folder
 
 
 class Folder:
-    """A folder that holds small JSON documents, such as commit records."""
+    """A folder for a table, or for small JSON documents such as commit records. ``folder / name`` is one inside."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._jvm = spark._jvm
-        self._as_path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._as_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, spark: SparkSession, path: str, *, replaceable: bool = False):
+        self.spark, self.path, self.replaceable = spark, path, replaceable
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}", replaceable=self.replaceable)
 
     def names(self) -> list[str]:
         """The visible entries of the folder, sorted; none if it does not exist."""
-        folder = self._as_path(self.path)
-        if not self._files.exists(folder):
+        if not self._files.exists(self._location):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for a table in this folder. Unless the folder is replaceable, it must be new."""
+        if not self.replaceable and self._files.exists(self._location):
+            raise LedgerError(f"{self.path} holds the output of an earlier run; choose another target")
+        return rows.write.mode("overwrite" if self.replaceable else "errorifexists")
+
     def read_json(self, name: str) -> Any:
         """The document stored under ``name``."""
-        stream = self._files.open(self._as_path(self.path, name))
+        stream = self._files.open((self / name)._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -92,8 +98,7 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Store a new document. It appears whole or not at all, and never replaces another."""
-        draft = self._as_path(self.path, f".{uuid.uuid4().hex}.draft")
-        final = self._as_path(self.path, name)
+        draft, final = (self / f".{uuid.uuid4().hex}.draft")._location, (self / name)._location
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(document, sort_keys=True).encode()))
@@ -101,3 +106,11 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise LedgerError(f"{self.path}/{name} was written by another run at the same time")
+
+    @cached_property
+    def _location(self) -> Any:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self) -> Any:
+        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

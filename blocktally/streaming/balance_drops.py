@@ -33,9 +33,9 @@ class BalanceDrops(LiveJob):
     def __init__(self, spark: SparkSession, target: str | None = None, *, stretch_blocks: int = BLOCKS_PER_PARTITION):
         super().__init__(spark, target)
         self._stretch = f"block div {stretch_blocks}"
-        self.states = BatchTable(spark, f"{self.folder}/states", _STATE, self._stretch)
-        self.landmarks = BatchTable(spark, f"{self.folder}/landmarks", f"{_STEP}, is_edge boolean", self._stretch)
-        self.alerts = BatchTable(spark, f"{self.folder}/alerts", _STEP, self._stretch)
+        self.states = BatchTable(self.folder / "states", _STATE, self._stretch)
+        self.landmarks = BatchTable(self.folder / "landmarks", f"{_STEP}, is_edge boolean", self._stretch)
+        self.alerts = BatchTable(self.folder / "alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         usable = rows.where("balance >= 0").select("address", "block", "balance")

@@ -28,8 +28,7 @@ class PricedRewards(LiveJob):
         super().__init__(spark, target)
         self._prices = reported_prices(oracle_prices)
         self.statement = BatchTable(
-            spark,
-            f"{self.folder}/statement",
+            self.folder / "statement",
             """account string, block bigint, timestamp timestamp, reward_type string, validator string,
                hnt double, usd_oracle_price double, usd_amount double""",
             f"block div {BLOCKS_PER_PARTITION}",
@@ -55,9 +54,9 @@ class DistinctRewards(LiveJob):
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
         by_day = f"time div {DAY_SECONDS}"
-        self.rewards = BatchTable(spark, f"{self.folder}/rewards", SCHEMAS["rewards"].toDDL(), by_day)
+        self.rewards = BatchTable(self.folder / "rewards", SCHEMAS["rewards"].toDDL(), by_day)
         schema = f"day date, delivered bigint, kept bigint, kept_amount {EXACT}, surplus_amount {EXACT}"
-        self.tallies = BatchTable(spark, f"{self.folder}/tallies", schema, "year(day)")
+        self.tallies = BatchTable(self.folder / "tallies", schema, "year(day)")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         if self.rewards.has_applied(batch):

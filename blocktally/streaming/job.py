@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blocktally.errors import LedgerError
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.sources.schemas import SCHEMAS
-from blocktally.storage import Folder, job_folder
+from blocktally.storage import job_folder
 
 # The width of a partition in tables that are partitioned by block.
 BLOCKS_PER_PARTITION = 4_096
@@ -58,7 +59,7 @@ class LiveJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", (self.folder / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, number: self.apply(f"stream-{number}", rows))
             .start()
@@ -77,18 +78,20 @@ class LiveJob(ABC):
         """A table's own files as a stream. One that is a single file, or lives in a database, is copied first."""
         rows, folder = ledger[table], ledger.folder_of(table)
         files = len(rows.inputFiles()) if folder else 0
-        copies = Folder(self.spark, f"{self.folder}/history")
-        if files < 2 or f"{table}.json" in copies.names():
-            folder, files = f"{copies.path}/{table}", self._copy_once(rows, copies, table, batches)
+        if files < 2 or f"{table}.json" in (self.folder / "history").names():
+            folder, files = self._copy_once(rows, table, batches)
         return arriving_files(self.spark, table, folder, math.ceil(files / batches))
 
-    def _copy_once(self, rows: DataFrame, copies: Folder, table: str, batches: int) -> int:
-        """Cut a table into enough files to keep every core busy in every batch, and return their number."""
-        size, record = rows.count(), f"{table}.json"
+    def _copy_once(self, rows: DataFrame, table: str, batches: int) -> tuple[str, int]:
+        """Cut a table into enough files to keep every core busy in every batch; give their folder and number."""
+        copies, record, size = self.folder / "history", f"{table}.json", rows.count()
         if record not in copies.names():
+            name = f"{table}-{uuid.uuid4().hex}"
             per_file = math.ceil(size / (batches * self.spark.sparkContext.defaultParallelism))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(f"{copies.path}/{table}")
-            copies.write_json(record, {"rows": size})
-        elif copies.read_json(record) != {"rows": size}:
+            rows.write.option("maxRecordsPerFile", per_file).parquet((copies / name).path)
+            copies.write_json(record, {"folder": name, "rows": size})
+        copied = copies.read_json(record)
+        if copied["rows"] != size:
             raise LedgerError(f"table {table} has changed since it was copied to {copies.path}; choose another target")
-        return sum(name.startswith("part-") for name in Folder(self.spark, f"{copies.path}/{table}").names())
+        copy = copies / copied["folder"]
+        return copy.path, sum(name.startswith("part-") for name in copy.names())

@@ -38,7 +38,7 @@ class GatewayDays(LiveJob):
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
         schema = f"gateway string, day date, entries bigint, amount {EXACT}, last_block bigint"
-        self.days = BatchTable(spark, f"{self.folder}/days", schema, "unix_date(day)")
+        self.days = BatchTable(self.folder / "days", schema, "unix_date(day)")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.days.merge(
@@ -62,7 +62,7 @@ class HexWindows(LiveJob):
         super().__init__(spark, target)
         self._hexes = located_hotspots(inventory).selectExpr("address AS gateway", "hex")
         schema = f"window_start date, hex string, entries bigint, amount {EXACT}"
-        self.windows = BatchTable(spark, f"{self.folder}/windows", schema, f"unix_date(window_start) div {WINDOW_DAYS}")
+        self.windows = BatchTable(self.folder / "windows", schema, f"unix_date(window_start) div {WINDOW_DAYS}")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         hex_days = _add_up(_gateway_days(rows).join(self._hexes, "gateway"), ["hex", "day"])
@@ -90,10 +90,9 @@ class PayoutStats(LiveJob):
         super().__init__(spark, target)
         week = f"unix_seconds(period_start) div {PERIOD_SECONDS * PERIODS_PER_PARTITION}"
         payout = f"period_start timestamp, time bigint, entries bigint, amount {EXACT}"
-        self.payouts = BatchTable(spark, f"{self.folder}/payouts", payout, week)
+        self.payouts = BatchTable(self.folder / "payouts", payout, week)
         self.periods = BatchTable(
-            spark,
-            f"{self.folder}/periods",
+            self.folder / "periods",
             """period_start timestamp, entries bigint, payouts bigint,
                rewards_min double, rewards_max double, rewards_total double, rewards_stddev double""",
             week,

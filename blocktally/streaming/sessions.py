@@ -29,7 +29,7 @@ class EarningSessions(LiveJob):
         super().__init__(spark, target)
         self._gap = gap_seconds
         schema = f"gateway string, first_time bigint, last_time bigint, entries bigint, amount {EXACT}"
-        self.sessions = BatchTable(spark, f"{self.folder}/sessions", schema, f"floor(last_time / {gap_seconds})")
+        self.sessions = BatchTable(self.folder / "sessions", schema, f"floor(last_time / {gap_seconds})")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         spells, found = measured_checkpoint(

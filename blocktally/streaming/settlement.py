@@ -29,8 +29,7 @@ class RewardSettlement(LiveJob):
         super().__init__(spark, target)
         self._width = stretch_blocks
         self.timeline = BatchTable(
-            spark,
-            f"{self.folder}/timeline",
+            self.folder / "timeline",
             f"""stretch_start bigint, account string, block bigint, entries bigint, amount {EXACT},
                 has_state boolean, settled_block bigint""",
             f"stretch_start div {stretch_blocks}",

@@ -29,7 +29,7 @@ class WalletStates(LiveJob):
         super().__init__(spark, target)
         numbers = ", ".join(f"{name} bigint" for name in ("block", *_BALANCES, "first_block", "peak_balance"))
         self.wallets = BatchTable(
-            spark, f"{self.folder}/wallets", f"address string, {numbers}", f"pmod(xxhash64(address), {buckets})"
+            self.folder / "wallets", f"address string, {numbers}", f"pmod(xxhash64(address), {buckets})"
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -53,9 +53,9 @@ class LiveSupply(LiveJob):
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
         standing = "address string, block bigint, balance bigint, peak bigint"
-        self.standings = BatchTable(spark, f"{self.folder}/standings", standing, "0")
+        self.standings = BatchTable(self.folder / "standings", standing, "0")
         totals = f"block bigint, wallets bigint, peak_total {EXACT}, holders bigint, held_total {EXACT}"
-        self.figures = BatchTable(spark, f"{self.folder}/figures", totals, "0")
+        self.figures = BatchTable(self.folder / "figures", totals, "0")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         states = rows.selectExpr("address", "block", "greatest(balance, 0) AS balance", "greatest(balance, 0) AS peak")

@@ -11,9 +11,10 @@ import pytest
 from blocktally import LedgerError, open_ledger
 from blocktally.plans.audits import invalid_hotspots, invalid_rewards
 from blocktally.plans.maps import daily_hex_rewards
+from blocktally.plans.reports import block_span
 from blocktally.plans.rewards import all_wallet_rewards_export
 from blocktally.sinks.files import export_csv, export_json
-from blocktally.storage import job_folder, shared_folder
+from blocktally.storage import Folder, job_folder, shared_folder
 from tests.ledgers import ODD_TEXTS, january
 from tests.support import frame, part_files, tuples
 
@@ -30,7 +31,8 @@ def test_values_survive_the_files_exactly(spark, tmp_path, export):
         for n, text in enumerate(HARD_TEXTS)
     ]
     schema = "first string, whole bigint, fraction double, day date, instant timestamp, last string"
-    assert sorted(tuples(export(frame(spark, rows, schema), str(tmp_path / "out"))), key=lambda row: -row[1]) == rows
+    written = export(frame(spark, rows, schema), Folder(spark, str(tmp_path / "out")))
+    assert sorted(tuples(written), key=lambda row: -row[1]) == rows
 
 
 def test_the_monthly_export_is_ordered_and_replaced(spark, awkward, worked, tmp_path):
@@ -72,11 +74,20 @@ def test_a_folder_with_foreign_files_is_refused(spark, tmp_path):
     (tmp_path / "supply").mkdir()
     (tmp_path / "supply/notes.txt").write_text("keep")
     with pytest.raises(LedgerError, match="did not write"):
-        job_folder(spark, str(tmp_path), "supply")
+        job_folder(spark, str(tmp_path), "supply", replace=True)
+
+
+def test_earlier_output_is_kept_unless_it_is_to_be_replaced(spark, worked, tmp_path):
+    block_span(spark, worked, str(tmp_path))
+    earlier = part_files(tmp_path / "block_span/json")
+    with pytest.raises(LedgerError, match="earlier run"):
+        block_span(spark, worked, str(tmp_path))
+    assert part_files(tmp_path / "block_span/json") == earlier
+    assert block_span(spark, worked, str(tmp_path), replace=True).count() == 4
 
 
 def test_output_without_a_target_goes_to_the_shared_folder(spark):
-    first, second = (job_folder(spark, None, "supply") for _ in range(2))
+    first, second = (job_folder(spark, None, "supply").path for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))
 
 

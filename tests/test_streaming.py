@@ -131,9 +131,9 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_a_table_keeps_its_partitioning(spark, tmp_path):
-    BatchTable(spark, str(tmp_path), "id bigint", "id div 2").write("first", spark.range(3))
+    BatchTable(Folder(spark, str(tmp_path)), "id bigint", "id div 2").write("first", spark.range(3))
     with pytest.raises(LedgerError, match="partitioned by"):
-        BatchTable(spark, str(tmp_path), "id bigint", "id div 3")
+        BatchTable(Folder(spark, str(tmp_path)), "id bigint", "id div 3")
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
