@@ -39,7 +39,7 @@ def asof_lookup(
     that at or above it. Marks must be unique by position. Both sides can be of any size. For ``step``
     see ``with_running``.
     """
-    merged = (
+    merged = checkpoint(
         points.selectExpr(position, "true AS _wanted")
         .unionByName(marks.select(position, *before, *after), allowMissingColumns=True)
         .groupBy(position)
@@ -91,7 +91,7 @@ class IntervalIndex:
         if self._is_small:
             return self._buckets.join(facts, position, self.rows, how)
         starts = self.rows.selectExpr(f"valid_from AS {position}", "valid_from")
-        nearest = asof_lookup(facts, starts, position, before=["valid_from"])
+        nearest = checkpoint(asof_lookup(facts, starts, position, before=["valid_from"]))
         matched = self._intervals.join(nearest, ["valid_from"]).where(f"{position} <= valid_to")
         return Lookup(matched.drop("valid_from", "valid_to")).join(facts, [position], how)
 

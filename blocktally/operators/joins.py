@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from blocktally.operators.spreading import with_serial
 from blocktally.settings import BROADCAST_BYTES, ROWS_PER_KEY
-from blocktally.storage import checkpoint, measured_checkpoint
+from blocktally.storage import measured_checkpoint
 
 # A key outside the heaviest thousand has at most a thousandth of the work, so it needs no salt.
 SALTED_KEYS = 1_000
@@ -19,6 +20,8 @@ MAX_SALTS = 10_000
 # Hot keys are spotted from so many facts for each task's worth of them. This sizes salts and never affects a result.
 PROBES_PER_TASK = 20_000
 
+_HASH_ROW_BYTES = 16
+
 
 class Lookup:
     """The dimension side of a join, computed once and measured.
@@ -50,34 +53,47 @@ class Lookup:
         """Add the lookup's other columns to ``facts`` by the columns ``keys``; ``how`` is inner or left."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+        return salted_join(self.prefilter(facts, keys) if how == "inner" else facts, self.rows, keys, how)
 
     def prefilter(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop facts without a partner if that needs no shuffle. Only an optimization: others may remain."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows.select(*keys)), list(keys), "left_semi")
-        return facts
+        """Drop facts without a partner if that needs no shuffle. Only an optimization: others may remain.
+
+        Just the hashes of the keys are broadcast, which still fit when the rows are several times too large.
+        """
+        fits = self.row_count * _HASH_ROW_BYTES <= BROADCAST_BYTES.of(facts.sparkSession)
+        hash_alike = all(facts.schema[key].dataType == self.rows.schema[key].dataType for key in keys)
+        if not (fits and hash_alike):
+            return facts
+        hashes = self.rows.select(F.xxhash64(*keys).alias("_hash"))
+        return facts.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner or left join that spreads each hot key over as many tasks as its output needs.
 
-    The facts of a hot key are scattered over its salts and its rows in ``other`` are repeated for each.
-    The salt is a hash of the row and of the partition it came from. So exact copies are spread too, and
-    a retried task sends every row where it went the first time.
+    The facts of a hot key, exact copies included, are dealt out over its salts, and its rows in ``other``
+    are repeated for each. Without hot keys this is a plain sort-merge join.
     """
     keys = list(keys)
-    hot = F.broadcast(checkpoint(_hot_keys(facts, other, keys)))
+    hot, found = measured_checkpoint(_hot_keys(facts, other, keys), hot_keys=F.count("*"))
+    if not found.hot_keys:
+        return facts.join(other.hint("merge"), keys, how)
     salts = F.coalesce("_salts", F.lit(1))
-    scattered = facts.join(hot, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).alias("_salt")
+    scattered = _with_salts(with_serial(facts, "_serial"), hot, keys).select(
+        *facts.columns, F.pmod(F.xxhash64("_serial"), salts).alias("_salt")
     )
-    repeated = other.join(hot, keys, "left").select(
+    repeated = _with_salts(other, hot, keys).select(
         *other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return scattered.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _with_salts(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Null keys match nothing, but a left join keeps them, so they are salted like any other."""
+    renamed = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
+    return rows.join(F.broadcast(renamed), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
+
+
 def _hot_keys(facts: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """At most ``SALTED_KEYS`` rows: the keys whose output is too much for one task, with their salt counts."""
     rows_per_key = ROWS_PER_KEY.of(facts.sparkSession)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.units import EXACT
 from blocktally.operators.joins import Lookup
+from blocktally.operators.spreading import with_serial
 from blocktally.storage import checkpoint
 
 
@@ -26,8 +27,8 @@ def with_positions(
     ``groups`` and ``accumulate`` nothing is shuffled again, so the rows come out in order.
     """
     sliced = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*groups, *order, "_origin")
+        with_serial(rows, "_serial")
+        .orderBy(*groups, *order, "_serial")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     ).withColumn("_group", F.struct(*groups) if groups else F.lit(0))
     weight = f"cast({accumulate or 0} AS {EXACT})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.concurrency import run_together
+from blocktally.errors import LedgerError
 from blocktally.functions.units import EXACT
 from blocktally.ledger import Source, open_ledger
 from blocktally.sinks.files import export_parquet
@@ -48,7 +49,10 @@ def ledger_scan(
             tables[name] = tables[name].where(F.col("block") <= high_block)
         tables[name] = tables[name].sortWithinPartitions("block")
     folder = job_folder(spark, target, "ledger_scan", replace=True)
-    writes = [partial(export_parquet, rows, folder / f"{name}.parquet") for name, rows in tables.items()]
+    copies = {name: folder / f"{name}.parquet" for name in tables}
+    if any(ledger.folder_of(name) and copy.is_at(ledger.folder_of(name)) for name, copy in copies.items()):
+        raise LedgerError(f"{folder.path} cannot be copied onto itself")
+    writes = [partial(export_parquet, rows, copies[name]) for name, rows in tables.items()]
     return profile_columns(dict(zip(tables, run_together(spark, writes))))
 
 

@@ -15,10 +15,19 @@ from blocktally.operators.ranking import quantile, top_rows, with_positions
 def asset_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total each of the six assets over all wallets at each month's close, exactly and in stored units."""
     ledger = open_ledger(spark, source)
-    held = holdings_at(ledger["accounts"], ledger.calendar.closes(month_of, "month"), list(ASSETS.values()))
-    by_asset = held.unpivot("month", [F.col(column).alias(asset) for asset, column in ASSETS.items()], "asset", "value")
-    return by_asset.groupBy("month", "asset").agg(
-        F.expr("count_if(value > 0) AS holders"), exact_sum("value").alias("total"), F.max("value").alias("largest")
+    closes = ledger.calendar.closes(month_of, "month")
+    held = holdings_at(ledger["accounts"], closes, list(ASSETS.values()))
+    # An empty wallet in every month keeps the months before the first state listed.
+    padded = held.unionByName(closes, allowMissingColumns=True).fillna(0)
+    assets = [F.col(column).alias(asset) for asset, column in ASSETS.items()]
+    return (
+        padded.unpivot("month", assets, "asset", "value")
+        .groupBy("month", "asset")
+        .agg(
+            F.expr("count_if(value > 0) AS holders"),
+            exact_sum("value").alias("total"),
+            F.max("value").alias("largest"),
+        )
     )
 
 

@@ -14,7 +14,7 @@ from blocktally.concurrency import run_together
 from blocktally.errors import LedgerError
 from blocktally.functions.times import window_from_days, window_from_range
 from blocktally.ledger import Ledger
-from blocktally.sinks.files import FORMATS, export, export_json, in_file_order
+from blocktally.sinks.files import FORMATS, export, export_json
 from blocktally.sources.schemas import REQUEST_SCHEMAS
 from blocktally.storage import Folder, checkpoint
 
@@ -84,11 +84,13 @@ def deliver(answers: DataFrame, rejected: DataFrame, folder: Folder, order: list
 
     In each format the rows are sorted by ``request_id`` and then by ``order``. Returns all written answers.
     """
-    answers = checkpoint(answers)
+    # The serial number lets the sort split a long run of equal lines over several tasks.
+    answers = checkpoint(answers.withColumn("serial", F.monotonically_increasing_id()))
 
     def write(output_format: str) -> DataFrame:
         rows = answers.where(F.col("output_format") == output_format).drop("output_format")
-        return export(in_file_order(rows, "request_id", *order), folder / output_format, output_format)
+        in_order = rows.orderBy("request_id", *order, "serial").drop("serial")
+        return export(in_order, folder / output_format, output_format)
 
     as_json, as_csv, _ = run_together(
         answers.sparkSession,

@@ -77,26 +77,25 @@ class BatchTable:
         self.write(batch, combine(both), replacing=found.touched)
         return found.touched
 
-    def append(self, batch: str, rows: DataFrame, *, compact: Combine = lambda rows: rows) -> None:
-        """Add ``rows``. Partitions that have become fragmented are passed through ``compact`` and rewritten."""
+    def append(self, batch: str, rows: DataFrame, *, compact: Combine | None = None, gather: bool = True) -> None:
+        """Add ``rows``. Partitions that have become fragmented are rewritten, by way of ``compact`` if it is given."""
         fragmented = [partition for partition, folders in self._folders.items() if len(folders) >= MAX_FOLDERS]
         if fragmented:
-            rows = rows.select(self._empty.columns).unionByName(compact(self.read(fragmented)))
-        self.write(batch, rows, replacing=fragmented)
+            stored = self.read(fragmented)
+            rows = rows.select(stored.columns).unionByName(compact(stored) if compact else stored)
+        self.write(batch, rows, replacing=fragmented, gather=gather or bool(fragmented))
 
-    def write(self, batch: str, rows: DataFrame, *, replacing: Iterable[int] = ()) -> None:
-        """Add ``rows``, in place of what the partitions ``replacing`` held."""
+    def write(self, batch: str, rows: DataFrame, *, replacing: Iterable[int] = (), gather: bool = True) -> None:
+        """Add ``rows``, in place of what the partitions ``replacing`` held.
+
+        ``gather`` shuffles each partition into few files. Rows that arrive roughly in partition order can do without.
+        """
         if self.has_applied(batch):
             return
         version = uuid.uuid4().hex
-        (
-            rows.select(self._empty.columns)
-            .to(self._empty.schema)
-            .withColumn("part", F.expr(self._partition))
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet(f"{self._data.path}/{version}")
-        )
+        labelled = rows.select(self._empty.columns).to(self._empty.schema).withColumn("part", F.expr(self._partition))
+        arranged = labelled.hint("rebalance", "part") if gather else labelled
+        arranged.write.partitionBy("part").parquet((self._data / version).path)
         replaced = set(replacing)
         folders = {partition: list(kept) for partition, kept in self._folders.items() if partition not in replaced}
         for name in self._partition_folders(version):

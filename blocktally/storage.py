@@ -75,6 +75,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}", replaceable=self.replaceable)
 
+    def is_at(self, path: str) -> bool:
+        """Whether ``path`` is another way to write this folder's."""
+        other = Folder(self.spark, path)
+        return self._files.makeQualified(self._location).equals(other._files.makeQualified(other._location))
+
     def names(self) -> list[str]:
         """The visible entries of the folder, sorted; none if it does not exist."""
         if not self._files.exists(self._location):

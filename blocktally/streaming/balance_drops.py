@@ -38,12 +38,14 @@ class BalanceDrops(LiveJob):
         self.alerts = BatchTable(self.folder / "alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        usable = rows.where("balance >= 0").select("address", "block", "balance")
-        usable, found = measured_checkpoint(usable, stretches=self.states.partition_set())
+        usable = rows.where("balance >= 0")
+        visits, found = measured_checkpoint(
+            usable.selectExpr("address", f"{self._stretch} AS stretch").distinct(), stretches=F.collect_set("stretch")
+        )
         if found.stretches:
-            self.states.append(batch, usable)
+            self.states.append(batch, usable, gather=False)
             self._redo_landmarks(batch, found.stretches)
-            self._redo_alerts(batch, usable.select("address").distinct(), found.stretches[0])
+            self._redo_alerts(batch, visits.select("address").distinct(), min(found.stretches))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -35,7 +35,7 @@ class PricedRewards(LiveJob):
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.statement.append(batch, statement_lines(rows, self._prices))
+        self.statement.append(batch, statement_lines(rows, self._prices), gather=False)
 
     def result(self) -> DataFrame:
         return self.statement.read()

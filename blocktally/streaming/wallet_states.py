@@ -63,8 +63,8 @@ class LiveSupply(LiveJob):
         known = arrived.prefilter(self.standings.read(), ["address"])
         figures = _add_figures(self.figures.read().unionByName(_supply_change(known, arrived.rows)))
         # The figures go first: once the standings are stored, a replay could no longer tell what changed.
-        self.figures.write(batch, figures, replacing=self.figures.partitions)
-        self.standings.append(batch, arrived.rows, compact=_standings)
+        self.figures.write(batch, figures, replacing=self.figures.partitions, gather=False)
+        self.standings.append(batch, arrived.rows, compact=_standings, gather=False)
 
     def result(self) -> DataFrame:
         return _add_figures(self.figures.read()).select(

@@ -23,6 +23,44 @@ PUBLISHED_CENTRES = {
     "8a2a1072b59ffff": (40.68942184369929, -74.04443139990863),
 }
 
+# Cities with the cell of resolution 4 that they lie in. They pin down how base cells are turned, pentagons included.
+CITIES = {
+    "Auckland": ("84bb501ffffffff", -36.85, 174.76),
+    "Beijing": ("8431aa5ffffffff", 39.9, 116.4),
+    "Bogota": ("8466e43ffffffff", 4.65, -74.08),
+    "Buenos Aires": ("84c2e31ffffffff", -34.6, -58.4),
+    "Cairo": ("843e629ffffffff", 30.04, 31.24),
+    "Cape Town": ("84ad361ffffffff", -33.92, 18.42),
+    "Chicago": ("842664dffffffff", 41.88, -87.63),
+    "Delhi": ("843da11ffffffff", 28.6, 77.2),
+    "Dubai": ("8443a13ffffffff", 25.2, 55.27),
+    "Hong Kong": ("84411c9ffffffff", 22.3, 114.17),
+    "Honolulu": ("84464b9ffffffff", 21.3, -157.86),
+    "Jakarta": ("848c107ffffffff", -6.2, 106.85),
+    "Johannesburg": ("84bcc35ffffffff", -26.2, 28.05),
+    "Lagos": ("84589c9ffffffff", 6.5, 3.4),
+    "Lima": ("848e62dffffffff", -12.05, -77.04),
+    "London": ("84194adffffffff", 51.5, -0.1),
+    "Madrid": ("84390cbffffffff", 40.42, -3.7),
+    "Manila": ("84694edffffffff", 14.6, 121.0),
+    "Mexico City": ("844995bffffffff", 19.43, -99.13),
+    "Miami": ("8444a11ffffffff", 25.77, -80.2),
+    "Moscow": ("8411aa7ffffffff", 55.75, 37.62),
+    "Mumbai": ("84608b1ffffffff", 19.07, 72.88),
+    "Nairobi": ("847a6e5ffffffff", -1.29, 36.82),
+    "Oslo": ("8409993ffffffff", 59.91, 10.75),
+    "Paris": ("841fb47ffffffff", 48.86, 2.35),
+    "Santiago": ("84b2c55ffffffff", -33.45, -70.67),
+    "Sao Paulo": ("84a8101ffffffff", -23.55, -46.63),
+    "Seoul": ("8430e1dffffffff", 37.57, 126.98),
+    "Shanghai": ("8430995ffffffff", 31.23, 121.47),
+    "Singapore": ("846520dffffffff", 1.3, 103.85),
+    "Stockholm": ("8408867ffffffff", 59.33, 18.07),
+    "Sydney": ("84be0e3ffffffff", -33.87, 151.2),
+    "Taipei": ("844ba0bffffffff", 25.04, 121.55),
+    "Tokyo": ("842f5a3ffffffff", 35.68, 139.76),
+}
+
 
 def all_cells(resolution: int) -> list[str]:
     paths = ["".join(digits) for digits in product("0123456", repeat=resolution)]
@@ -61,6 +99,12 @@ def test_published_centres(spark):
         assert centre == pytest.approx(PUBLISHED_CENTRES[text.lower()], abs=1e-11)
 
 
+def test_cities_lie_in_their_cells(spark):
+    located = geocode(frame(spark, list(CITIES.values()), "text string, city_lat double, city_lng double"), "text")
+    for _, city_lat, city_lng, lat, lng in tuples(located):
+        assert (lat, lng) == pytest.approx((city_lat, city_lng), abs=0.35)
+
+
 def test_published_neighbours_and_parent(spark):
     endings = ["03", "07", "0b", "3b", "73", "77"]
     assert sorted(neighbours(spark, ["8928308280fffff"])["8928308280fffff"]) == [f"892830828{e}ffff" for e in endings]

@@ -19,6 +19,7 @@ from blocktally.operators.ranking import quantile, top_rows, with_positions, wit
 from blocktally.operators.running import following, previous, running_max, running_sum, with_running
 from blocktally.operators.runs import collapse_runs
 from blocktally.operators.segments import Spans
+from blocktally.operators.spreading import with_serial
 from blocktally.settings import BROADCAST_BYTES
 from tests.support import assert_same_rows, configured, frame, physical_plan, tuples
 
@@ -123,11 +124,19 @@ def test_top_rows_never_gather_a_whole_group(spark, limit):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_identical_rows_and_keeps_them_all(shuffled, how):
-    facts = shuffled.range(900, numPartitions=30).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
+    facts = shuffled.range(900, numPartitions=1).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
     other = frame(shuffled, [(0, "x"), (0, "y"), (1, "z"), (None, "never")], "k long, v string")
     joined = salted_join(facts, other, ["k"], how)
     assert_same_rows(tuples(joined), tuples(facts.join(other, "k", how)))
-    assert len({task for key, task in tuples(joined.select("k", F.spark_partition_id())) if key == 0}) == 4
+    tasks = tuples(joined.select("k", F.spark_partition_id()))
+    for hot_key in [0, None] if how == "left" else [0]:
+        assert len({task for key, task in tasks if key == hot_key}) == 4
+
+
+def test_serial_numbers_do_not_depend_on_the_order_of_arrival(spark):
+    rows = [(None, 1), (1, None), (2, 2), (2, 2), (3, 0)]
+    numbered = [with_serial(frame(spark, order, "a int, b int").coalesce(1), "n") for order in (rows, rows[::-1])]
+    assert set(tuples(numbered[0])) == set(tuples(numbered[1]))
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(shuffled):
@@ -138,3 +147,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(shuffled):
 
     assert "SortMergeJoin" not in strategy("short")
     assert "SortMergeJoin" in strategy("long" * 300)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_lookup_too_large_to_broadcast_filters_by_hash_where_that_is_safe(shuffled, key_type):
+    with configured(shuffled, {BROADCAST_BYTES.key: 100}):
+        lookup = Lookup(frame(shuffled, [(1, "long" * 99), (5, "")], f"id {key_type}, v string"))
+        joined = lookup.join(shuffled.range(4), ["id"])
+        assert [row[0] for row in tuples(joined)] == [1]
+        assert ("LeftSemi" in physical_plan(joined)) == (key_type == "bigint")

@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 
 from blocktally.catalog import JOBS, defining_sql
-from tests.ledgers import write_ledger
+from blocktally.sources.schemas import REQUEST_SCHEMAS
+from tests.ledgers import awkward_tables, write_ledger
 from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, configured, in_background, tuples
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
@@ -63,3 +64,18 @@ class TestEmptyLedger:
     @pytest.mark.parametrize("name", JOBS)
     def test_result(self, outcomes, name):
         outcomes[name].result()
+
+
+class TestChainWithoutActivity:
+    """Days and months are there, but no wallet, reward or hotspot is."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
+        kept = {name: rows for name, rows in awkward_tables(seed=2).items() if name in ("blocks", *REQUEST_SCHEMAS)}
+        quiet = write_ledger(tmp_path_factory.mktemp("quiet"), **kept)
+        yield from in_background(request, "name", lambda name: check(spark, quiet, name))
+
+    @pytest.mark.parametrize("name", [name for name in STATED if "blocks" in defining_sql(JOBS[name])])
+    def test_result(self, outcomes, name):
+        outcomes[name].result()

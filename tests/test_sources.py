@@ -76,6 +76,8 @@ def test_a_rerun_replaces_the_copy_and_jobs_can_read_it(spark, worked, tmp_path)
     sizes = dict(tuples(bounded.select("table_name", "row_count")))
     assert (sizes["rewards"], sizes["accounts"], sizes["blocks"], sizes["oracle_prices"]) == (4, 3, 7, 2)
     assert_matches_sql(ledger_scan(spark, worked, str(tmp_path)), ledger_scan, worked)
+    with pytest.raises(LedgerError, match="onto itself"):
+        ledger_scan(spark, (tmp_path / "ledger_scan").as_uri(), str(tmp_path))
     assert_matches_sql(daily_supply(spark, tmp_path / "ledger_scan"), daily_supply, worked)
 
 
