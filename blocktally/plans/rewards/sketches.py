@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +21,27 @@ QUANTILE_SKETCH_SIZE = 4_096
 # A frequent-items sketch with this many counters is off by less than 0.03% of the rows.
 TRACKED_WALLETS = 10_000
 
+# Every task of the scan yields a sketch for each group that it meets. So many tasks share the merging of a group's.
+MERGE_LANES = 128
+
 TRAILING_DAYS = 30
 
 
+class Sketch(NamedTuple):
+    """The aggregate that builds a summary from rows, and the SQL, around a column ``{}``, that merges summaries."""
+
+    build: Column
+    merge: str
+
+
 def approx_active_earners(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many wallets and devices earned on each day and in the thirty days up to it.
 
     The trailing figures are unions of the daily HyperLogLog sketches.
     """
-    daily = (
-        open_ledger(spark, source)["rewards"]
-        .where("amount > 0")
-        .groupBy(day_of_time().alias("earned_on"))
-        .agg(
-            F.count("*").alias("entries"),
-            _distinct_sketch(F.col("account")).alias("wallets"),
-            _distinct_sketch(device()).alias("gateways"),
-        )
+    earned = open_ledger(spark, source)["rewards"].where("amount > 0")
+    daily = _summarize(
+        earned, {"earned_on": day_of_time()}, wallets=_distinct(F.col("account")), gateways=_distinct(device())
     )
     estimates = [
         F.expr(f"hll_sketch_estimate(hll_union_agg({name}) FILTER (WHERE age < {days})) AS {name}{suffix}")
@@ -55,16 +61,14 @@ def approx_reward_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     The sketch keeps bigints, so every estimate is an amount that really occurred.
     """
-    return (
-        open_ledger(spark, source)["rewards"]
-        .groupBy(day_of_time().alias("day"), reward_type().alias("reward_type"))
-        .agg(F.count("*").alias("entries"), F.kll_sketch_agg_bigint("amount", QUANTILE_SKETCH_SIZE).alias("sketch"))
-        .selectExpr(
-            "day",
-            "reward_type",
-            "entries",
-            *(f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in (50, 90, 99)),
-        )
+    amounts = Sketch(
+        F.kll_sketch_agg_bigint("amount", QUANTILE_SKETCH_SIZE), f"kll_merge_agg_bigint({{}}, {QUANTILE_SKETCH_SIZE})"
+    )
+    groups = {"day": day_of_time(), "reward_type": reward_type()}
+    return _summarize(open_ledger(spark, source)["rewards"], groups, amounts=amounts).selectExpr(
+        *groups,
+        "entries",
+        *(f"kll_sketch_get_quantile_bigint(amounts, {percent / 100}D) AS p{percent}" for percent in (50, 90, 99)),
     )
 
 
@@ -74,11 +78,13 @@ def approx_heavy_wallets(spark: SparkSession, source: Source) -> DataFrame:
     Every wallet with a 500th of the entries is listed and none with under a 1000th: the threshold lies
     midway, further from either than the sketch's error. Fewer than 1,000 wallets can pass it.
     """
+    wallets = Sketch(
+        F.expr(f"approx_top_k_accumulate(account, {TRACKED_WALLETS})"), f"approx_top_k_combine({{}}, {TRACKED_WALLETS})"
+    )
     return (
-        open_ledger(spark, source)["rewards"]
-        .groupBy(week_of(day_of_time()).alias("week"))
-        .agg(F.count("*").alias("week_entries"), F.expr(f"approx_top_k(account, 1000, {TRACKED_WALLETS}) AS heaviest"))
-        .selectExpr("week", "inline(heaviest) AS (account, entries)", "week_entries")
+        _summarize(open_ledger(spark, source)["rewards"], {"week": week_of(day_of_time())}, wallets=wallets)
+        .withColumnRenamed("entries", "week_entries")
+        .selectExpr("week", "inline(approx_top_k_estimate(wallets, 1000)) AS (account, entries)", "week_entries")
         .where("entries * 2000 >= week_entries * 3")
     )
 
@@ -88,12 +94,11 @@ def approx_earner_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
     Devices are never paired. Each week is one theta sketch, which is sent to the weeks after it.
     """
-    weekly = checkpoint(
-        open_ledger(spark, source)["rewards"]
-        .where(is_device() & (F.col("amount") > 0))
-        .groupBy(week_of(day_of_time()).alias("week"))
-        .agg(F.theta_sketch_agg(F.xxhash64("gateway"), DISTINCT_PRECISION).alias("earners"))
+    earned = open_ledger(spark, source)["rewards"].where(is_device() & (F.col("amount") > 0))
+    earners = Sketch(
+        F.theta_sketch_agg(F.xxhash64("gateway"), DISTINCT_PRECISION), f"theta_union_agg({{}}, {DISTINCT_PRECISION})"
     )
+    weekly = checkpoint(_summarize(earned, {"week": week_of(day_of_time())}, earners=earners).drop("entries"))
     earlier = weekly.selectExpr("*", "datediff(max(week) OVER (), week) AS days_left").where("days_left > 0")
     return (
         earlier.selectExpr("week AS week_a", "earners AS a", "explode(sequence(7, days_left, 7)) AS days")
@@ -109,6 +114,19 @@ def approx_earner_overlap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _distinct_sketch(text: Column) -> Column:
+def _summarize(rows: DataFrame, groups: dict[str, Column], **sketches: Sketch) -> DataFrame:
+    """Each group's exact number of ``entries`` and its sketches, merged in two steps."""
+    sketches = {"entries": Sketch(F.count("*"), "sum({})"), **sketches}
+    return (
+        rows.withColumns({**groups, "lane": F.spark_partition_id() % MERGE_LANES})
+        .groupBy(*groups, "lane")
+        .agg(*(sketch.build.alias(name) for name, sketch in sketches.items()))
+        .groupBy(*groups)
+        .agg(*(F.expr(sketch.merge.format(name)).alias(name) for name, sketch in sketches.items()))
+    )
+
+
+def _distinct(text: Column) -> Sketch:
     """Texts are hashed first because the sketch would skip the empty one."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(text), F.xxhash64(text)), DISTINCT_PRECISION)
+    hashed = F.when(F.isnotnull(text), F.xxhash64(text))
+    return Sketch(F.hll_sketch_agg(hashed, DISTINCT_PRECISION), "hll_union_agg({})")

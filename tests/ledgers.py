@@ -25,7 +25,7 @@ def write_ledger(folder: Path, **tables: Sequence[tuple]) -> str:
     """Store rows as a ledger folder; tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=20_000)
     return str(folder)
 
 

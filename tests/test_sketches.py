@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import timedelta
 from itertools import combinations
 from statistics import mean
@@ -20,7 +21,7 @@ from blocktally.plans.rewards import (
     approx_reward_quantiles,
 )
 from tests.ledgers import write_ledger
-from tests.support import database, tuples
+from tests.support import configured, database, tuples
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +37,10 @@ def crowded(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["awkward", "generated", "crowded"])
-def any_ledger(request) -> str:
-    return request.getfixturevalue(request.param)
+def any_ledger(request, spark) -> Iterator[str]:
+    """Files are read in small splits, so that sketches have to be merged."""
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
+        yield request.getfixturevalue(request.param)
 
 
 def rewards_by(folder: str, key: str, value: str, where: str = "true") -> dict:
