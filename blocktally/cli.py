@@ -12,7 +12,7 @@ from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from blocktally.catalog import JOBS, Job
 from blocktally.errors import LedgerError
@@ -42,35 +42,39 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        (_report if options.command == "report" else _run)(spark, options).show(truncate=False)
+        (_report if options.command == "report" else _run)(spark, options)
     except LedgerError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    request = Request(tuple(options.dates), options.days, options.account)
-    return report_run(
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    request, reports = Request(tuple(options.dates), options.days, options.account), options.reports or tuple(REPORTS)
+    manifest = report_run(
         spark,
         _source(options),
         options.target,
-        options.reports or tuple(REPORTS),
+        reports,
         request=None if request == Request() else request,
         output_format=options.format,
         strict=options.strict,
     )
+    for report in reports if options.show else ():
+        for (line,) in spark.read.text(f"{options.target}/report_run/{report}/{{json,csv}}").take(options.show):
+            print(line)
+    manifest.show(truncate=False)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Jobs that write take the target themselves; the result of any other is stored as a Parquet table."""
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted and name != "source"}
     result = job(spark, _source(options), **given)
-    if "target" in accepted:
-        return result
-    return export_parquet(result, job_folder(spark, options.target, options.job) / "table")
+    if "target" not in accepted:
+        result = export_parquet(result, job_folder(spark, options.target, options.job) / "table")
+    result.show(truncate=False)
 
 
 def _source(options: argparse.Namespace) -> Source:
@@ -101,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--account", help="the wallet, for account_rewards and balance")
     report.add_argument("--format", help="json (default) or csv, for account_rewards, supply and balance")
     report.add_argument("--strict", action="store_true", help="fail where a report would otherwise give nulls")
+    report.add_argument("--show", type=int, default=0, metavar="LINES", help="also print so many lines of each report")
 
     run = commands.add_parser("run", help="run any job, store its result and print the first rows")
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from the list command")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from blocktally.sources.schemas import SCHEMAS, conform
 class Ledger:
     """Gives each table as ``ledger["rewards"]``, from a source or from DataFrames, which take precedence.
 
-    Passing one ``Ledger`` to several jobs lets them share its file listings and its calendar.
+    Passing one ``Ledger`` to several jobs lets them share its file listings and its calendar, also across threads.
     """
 
     def __init__(
@@ -27,13 +27,16 @@ class Ledger:
         self.source = source
         self._given = {name: conform(_known(name), rows) for name, rows in (tables or {}).items()}
         self._tables = dict(self._given)
+        self._calendar: Calendar | None = None
+        self._locks = {name: threading.Lock() for name in (*SCHEMAS, "calendar")}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if _known(table) not in self._tables:
-            if self.source is None:
-                raise LedgerError(f"table {table} was not given")
-            self._tables[table] = self.source.read(self.spark, table)
-        return self._tables[table]
+        with self._locks[_known(table)]:
+            if table not in self._tables:
+                if self.source is None:
+                    raise LedgerError(f"table {table} was not given")
+                self._tables[table] = self.source.read(self.spark, table)
+            return self._tables[table]
 
     def with_tables(self, **tables: DataFrame) -> Ledger:
         """This ledger with some tables replaced, typically the requests."""
@@ -44,10 +47,13 @@ class Ledger:
         from_files = isinstance(self.source, ParquetSource) and table not in self._given
         return self.source.path(table) if from_files else None
 
-    @cached_property
+    @property
     def calendar(self) -> Calendar:
         """The block range of every day."""
-        return Calendar(self["blocks"])
+        with self._locks["calendar"]:
+            if self._calendar is None:
+                self._calendar = Calendar(self["blocks"])
+            return self._calendar
 
 
 Source = str | os.PathLike | TableSource | Ledger

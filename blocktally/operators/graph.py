@@ -24,18 +24,26 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     2020). Every node merges into whichever of itself and its neighbours has the lowest hash. The graph
     shrinks by a constant factor each time, so even a long chain takes logarithmically many iterations.
     """
-    labelled = nodes.withColumn("component", F.col(node))
-    remaining = edges.toDF("a", "b")
+    remaining, merges = edges.toDF("a", "b"), []
     for iteration in count():
         remaining = checkpoint(remaining.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         ends = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, option)")
         leaders = Lookup(ends.groupBy("member").agg(F.expr(f"min_by(option, xxhash64('{iteration}', option)) leader")))
         if not leaders.row_count:
-            return labelled
-        labelled = _follow(leaders, labelled, "component")
+            return _follow_all(merges, nodes.withColumn("component", F.col(node)), "component")
+        merges.append(leaders)
         remaining = _follow(leaders, _follow(leaders, remaining, "a"), "b")
 
 
+def _follow_all(merges: list[Lookup], rows: DataFrame, column: str) -> DataFrame:
+    """Later merges are folded into a large one first, so that ``rows`` are shuffled once at most."""
+    for number, leaders in enumerate(merges, start=1):
+        if not leaders.is_small:
+            return _follow(Lookup(_follow_all(merges[number:], leaders.rows, "leader")), rows, column)
+        rows = _follow(leaders, rows, column)
+    return rows
+
+
 def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
     joined = leaders.select(f"member AS {column}", "leader").join(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktally.errors import LedgerError
 from blocktally.functions.units import exact_sum, scale_units, usd_value
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.calendar import block_days
 from blocktally.ledger.prices import highest_prices
-from blocktally.ledger.states import balance_changes, held_supply, peak_supply
+from blocktally.ledger.states import ASSETS, balance_changes, held_supply, peak_supply
 
 
 def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,12 +41,17 @@ def daily_circulating_supply(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def daily_token_flow(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how many base units flow into and out of wallets each day, from the changes between their states."""
+def daily_token_flow(spark: SparkSession, source: Source, *, asset: str = "hnt") -> DataFrame:
+    """Measure how many base units flow into and out of wallets each day, from the changes between their states.
+
+    Other assets than the main token show, for example, the data credits burnt (``dc``) or staking (``staked_hnt``).
+    """
+    if asset not in ASSETS:
+        raise LedgerError(f"unknown asset {asset!r}; expected one of {', '.join(ASSETS)}")
     ledger = open_ledger(spark, source)
     return (
         block_days(ledger["blocks"])
-        .join(balance_changes(ledger["accounts"]), "block")
+        .join(balance_changes(ledger["accounts"].withColumn("balance", F.col(ASSETS[asset]))), "block")
         .groupBy("day", "address")
         .agg(exact_sum("greatest(change, 0)").alias("gained"), exact_sum("greatest(-change, 0)").alias("lost"))
         .groupBy("day")

@@ -99,6 +99,7 @@ def approx_earner_overlap(spark: SparkSession, source: Source) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("gateway"), DISTINCT_PRECISION), f"theta_union_agg({{}}, {DISTINCT_PRECISION})"
     )
     weekly = checkpoint(_summarize(earned, {"week": week_of(day_of_time())}, earners=earners).drop("entries"))
+    # The window has one row per week.
     earlier = weekly.selectExpr("*", "datediff(max(week) OVER (), week) AS days_left").where("days_left > 0")
     return (
         earlier.selectExpr("week AS week_a", "earners AS a", "explode(sequence(7, days_left, 7)) AS days")

@@ -32,15 +32,15 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: str, partition: str):
         self._spark, self._data, self._log = folder.spark, folder / "data", folder / "commits"
         self._partition = partition
-        self._empty = self._spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
-        self._batches: list[str] = []
+        self._empty = self._spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+        self._batches: set[str] = set()
         self._folders: dict[int, list[str]] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with the batches that another process has committed."""
         commits = self._log.names()
-        self._batches = [unquote(name.removesuffix(".json").split("-", 1)[1]) for name in commits]
+        self._batches = {unquote(name.removesuffix(".json").split("-", 1)[1]) for name in commits}
         if commits:
             latest = self._log.read_json(commits[-1])
             if latest["partition"] != self._partition:
@@ -102,7 +102,7 @@ class BatchTable:
             folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
         record = {"partition": self._partition, "folders": folders}
         self._log.write_json(f"{len(self._batches):012d}-{quote(batch, safe='')}.json", record)
-        self._batches.append(batch)
+        self._batches.add(batch)
         self._folders = folders
         logger.info("committed batch %s to %s", batch, self._log.path)
 

@@ -21,7 +21,8 @@ BLOCKS_PER_PARTITION = 4_096
 
 def arriving_files(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would pass over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(SCHEMAS[table].names)

@@ -74,7 +74,7 @@ def test_a_stopped_run_is_finished_without_doubling(spark, worked, tmp_path, mon
 
 def test_the_command_line(spark, worked, tmp_path, capsys):
     places = ["--source", worked, "--target", str(tmp_path)]
-    assert main(["report", "block_span", "--dates", "2024-01-02", "--days", "-1", *places]) == 0
+    assert main(["report", "block_span", "--dates", "2024-01-02", "--days", "-1", "--show", "1", *places]) == 0
     (document,) = json_documents(tmp_path / "report_run/block_span/json")
     assert document["blockspan"] == {"low": 1, "high": 4}
     assert main(["run", "payout_totals", *places]) == 0
@@ -82,6 +82,7 @@ def test_the_command_line(spark, worked, tmp_path, capsys):
     assert main(["list"]) == 0
     assert main(["report", "--format", "xlsx", *places]) == 1
     printed = capsys.readouterr()
+    assert '"blockspan":{"low":1,"high":4}' in printed.out
     assert "daily_supply: Backfill" in printed.out and "unknown output format" in printed.err
 
 
@@ -89,6 +90,8 @@ def test_a_jobs_keyword_parameters_are_its_options(spark, worked, tmp_path, caps
     places = ["--source", worked, "--target", str(tmp_path)]
     assert main(["run", "top_holders", "--limit", "1", *places]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "top_holders/table")).select("address")) == [("A",)]
+    assert main(["run", "daily_token_flow", "--asset", "dc", *places]) == 0
+    assert min(tuples(spark.read.parquet(str(tmp_path / "daily_token_flow/table")))) == (january(1), 119, 89, 1, 1)
     assert main(["run", "daily_hex_rewards", "--days", "2024-01-02", *places]) == 0
     assert [day.name for day in (tmp_path / "daily_hex_rewards/table").glob("day=*")] == ["day=2024-01-02"]
     assert main(["run", "invalid_rewards", "--strict", *places]) == 1

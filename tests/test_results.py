@@ -15,6 +15,22 @@ from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, configured,
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
 
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("name", metafunc.cls.jobs)
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return write_ledger(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def quiet(tmp_path_factory) -> str:
+    """Days, months and requests are there, but no wallet, reward or hotspot is."""
+    kept = {name: rows for name, rows in awkward_tables(seed=2).items() if name in ("blocks", *REQUEST_SCHEMAS)}
+    return write_ledger(tmp_path_factory.mktemp("quiet"), **kept)
+
+
 def check(spark, folder, name):
     job = JOBS[name]
     if name in STATED:
@@ -25,57 +41,45 @@ def check(spark, folder, name):
         assert not tuples(job(spark, folder))
 
 
-class TestAwkwardLedger:
+class OnLedger:
+    """Checks ``jobs`` on the ledger that the fixture named ``ledger`` gives, under the settings ``conf``."""
+
+    ledger: str
+    jobs = STATED
     conf = SPLIT
 
     @pytest.fixture(scope="class")
     @classmethod
-    def outcomes(cls, request, spark, awkward):
+    def outcomes(cls, request, spark):
+        folder = request.getfixturevalue(cls.ledger)
         with configured(spark, cls.conf):
-            yield from in_background(request, "name", lambda name: check(spark, awkward, name))
+            yield from in_background(request, "name", lambda name: check(spark, folder, name))
 
-    @pytest.mark.parametrize("name", STATED)
     def test_result(self, outcomes, name):
         outcomes[name].result()
 
 
-class TestAwkwardLedgerWithoutBroadcasts(TestAwkwardLedger):
-    conf = SPLIT | NOTHING_SMALL
-
+class TestAwkwardLedger(OnLedger):
+    ledger = "awkward"
 
-class TestGeneratedLedger:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def outcomes(cls, request, spark, generated):
-        yield from in_background(request, "name", lambda name: check(spark, generated, name))
 
-    @pytest.mark.parametrize("name", STATED)
-    def test_result(self, outcomes, name):
-        outcomes[name].result()
+class TestAwkwardLedgerWithoutBroadcasts(OnLedger):
+    ledger = "awkward"
+    conf = SPLIT | NOTHING_SMALL
 
 
-class TestEmptyLedger:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def outcomes(cls, request, spark, tmp_path_factory):
-        empty = write_ledger(tmp_path_factory.mktemp("empty"))
-        yield from in_background(request, "name", lambda name: check(spark, empty, name))
+class TestGeneratedLedger(OnLedger):
+    ledger = "generated"
+    conf = {}
 
-    @pytest.mark.parametrize("name", JOBS)
-    def test_result(self, outcomes, name):
-        outcomes[name].result()
 
+class TestEmptyLedger(OnLedger):
+    ledger = "empty"
+    jobs = list(JOBS)
+    conf = {}
 
-class TestChainWithoutActivity:
-    """Days and months are there, but no wallet, reward or hotspot is."""
 
-    @pytest.fixture(scope="class")
-    @classmethod
-    def outcomes(cls, request, spark, tmp_path_factory):
-        kept = {name: rows for name, rows in awkward_tables(seed=2).items() if name in ("blocks", *REQUEST_SCHEMAS)}
-        quiet = write_ledger(tmp_path_factory.mktemp("quiet"), **kept)
-        yield from in_background(request, "name", lambda name: check(spark, quiet, name))
-
-    @pytest.mark.parametrize("name", [name for name in STATED if "blocks" in defining_sql(JOBS[name])])
-    def test_result(self, outcomes, name):
-        outcomes[name].result()
+class TestChainWithoutActivity(OnLedger):
+    ledger = "quiet"
+    jobs = [name for name in STATED if "blocks" in defining_sql(JOBS[name])]
+    conf = {}

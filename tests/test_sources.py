@@ -49,7 +49,7 @@ def test_a_database_is_read_in_parallel_and_filters_itself(spark, database_url):
 def test_the_command_line_passes_options_on_to_the_database(spark, database_url, tmp_path):
     options = tmp_path / "jdbc.properties"
     command = ["run", "daily_block_spans", "--source", database_url, "--target", str(tmp_path)]
-    options.write_text("# rows per round trip\nfetchsize = 2\n")
+    options.write_text("# rows per fetch\nfetchsize = 2\n")
     assert main([*command, "--jdbc-options", str(options)]) == 0
     options.write_text("fetchsize = -2\n")
     with pytest.raises(Exception, match="'-2' for Statement.setFetchSize"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -161,12 +162,14 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
     assert len(list((tmp_path / "account_state_upsert/wallets/commits").glob("*.json"))) == 3
 
 
-def test_a_rerun_takes_in_added_files_once(spark, tmp_path):
+def test_a_rerun_takes_in_added_files_once_however_old_they_are(spark, tmp_path):
     inbox = tmp_path / "rewards.parquet"
     inbox.mkdir()
     for names, entries in [("ab", 2), ("c", 3), ("", 3)]:
         for name in names:
             pq.write_table(arrow_table(rewards(0), SCHEMAS["rewards"]), inbox / f"{name}.parquet")
+        if "c" in names:
+            os.utime(inbox / "c.parquet", (DAY, DAY))
         assert tuples(streaming.gateway_daily_refresh(spark, tmp_path, str(tmp_path)).select("entries")) == [(entries,)]
 
 
