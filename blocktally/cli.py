@@ -20,6 +20,7 @@ from blocktally.ledger import Source
 from blocktally.plans.reports import REPORTS, Request, report_run
 from blocktally.session import build_session
 from blocktally.sinks.files import export_parquet
+from blocktally.sinks.retention import superseded_output
 from blocktally.sources import JdbcSource
 from blocktally.storage import job_folder
 
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        (_report if options.command == "report" else _run)(spark, options)
+        options.action(spark, options)
     except LedgerError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -77,6 +78,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(truncate=False)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for job in JOBS:
+        for path in superseded_output(job_folder(spark, options.target, job)):
+            print(path)
+
+
 def _source(options: argparse.Namespace) -> Source:
     if options.jdbc_options is None:
         return options.source
@@ -99,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list all jobs")
 
     report = commands.add_parser("report", parents=[places], help="write standard reports and print their manifest")
+    report.set_defaults(action=_report)
     report.add_argument("reports", nargs="*", metavar="REPORT", help=f"any of {', '.join(REPORTS)}; default all")
     report.add_argument("--dates", nargs="+", type=date.fromisoformat, default=[], help="answer for these UTC dates")
     report.add_argument("--days", type=int, help="the length of the window from each date; negative looks back")
@@ -107,7 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--strict", action="store_true", help="fail where a report would otherwise give nulls")
     report.add_argument("--show", type=int, default=0, metavar="LINES", help="also print so many lines of each report")
 
+    superseded = commands.add_parser("superseded", help="list the folders that reruns and later batches have replaced")
+    superseded.set_defaults(action=_superseded)
+    superseded.add_argument("--target", required=True, help="the folder under which output was written")
+
     run = commands.add_parser("run", help="run any job, store its result and print the first rows")
+    run.set_defaults(action=_run)
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from the list command")
     for name, job in JOBS.items():
         _add_job_options(jobs.add_parser(name, parents=[places], description=inspect.getdoc(job)), job)

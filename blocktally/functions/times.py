@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ DAY_SECONDS = 86_400
 _BEYOND_ALL_TIME = 1_000_000_000
 
 
+def day_number(day: date) -> int:
+    """The days since 1970, as ``unix_date`` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def day_of_time(seconds: str = "time") -> Column:
     """The UTC date of an SQL expression that gives epoch seconds."""
     return F.expr(f"date_from_unix_date(cast(floor(({seconds}) / {DAY_SECONDS}) AS int))")

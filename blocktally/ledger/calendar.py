@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.errors import require_none
-from blocktally.functions.times import DAY_SECONDS, day_of_instant
+from blocktally.functions.constants import array_sql
+from blocktally.functions.times import DAY_SECONDS, day_number, day_of_instant
 from blocktally.operators.asof import IntervalIndex, asof_lookup, join_ranges, validity_intervals
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import chunk_of
 
-_EPOCH = date(1970, 1, 1)
 _SECOND_MICROS = 1_000_000
 
 
@@ -30,7 +30,7 @@ class Calendar:
     """The blocks on either side of every UTC midnight, from one aggregation of the block table.
 
     It has one entry per day, so its size depends on the age of the ledger and not on its volume: ten years
-    take under 100 kB. That is why it is held locally and broadcast, which lets block bounds reach the scans
+    take under 100 kB. That is why it can be written into plans, which lets block bounds reach the scans
     as literals, and why windows without a partition are safe on anything that has one row per day.
     """
 
@@ -54,11 +54,12 @@ class Calendar:
 
     def days(self) -> DataFrame:
         """Every ``day`` from the first block's to the last one's, with its span ``block_low`` to ``block_high``."""
-        return self._local_table(
-            day=pa.array(self._days, pa.date32()),
-            block_low=pa.array([self._after[day] for day in self._days], pa.int64()),
-            block_high=pa.array([self._before[day + 1] for day in self._days], pa.int64()),
-        )
+        columns = {
+            "day": pa.array(self._days, pa.date32()),
+            "block_low": pa.array([self._after[day] for day in self._days], pa.int64()),
+            "block_high": pa.array([self._before[day + 1] for day in self._days], pa.int64()),
+        }
+        return self._spark.createDataFrame(pa.table(columns))
 
     def closes(self, period_of: Callable[[str], Column], name: str) -> DataFrame:
         """Every week or month of the ledger as column ``name``, with the ``cutoff`` block at its close."""
@@ -71,7 +72,7 @@ class Calendar:
 
         Given ``only``, the blocks of other days are not read. ``open_start`` leaves out each span's first block.
         """
-        days = self._days if only is None else {(day - _EPOCH).days for day in only}
+        days = self._days if only is None else set(map(day_number, only))
         spans = {day: (self._after[day] + open_start, self._before[day + 1]) for day in days if day in self._days}
         return join_ranges(facts, "block", spans, "day").withColumn("day", F.date_from_unix_date("day"))
 
@@ -80,28 +81,25 @@ class Calendar:
 
         An end without a qualifying block is null, or an error if ``strict``.
         """
-        started = self.with_block_after(windows, "date_low", "block_low")
-        resolved = self.with_block_before(started, "date_high", "block_high")
+        resolved = windows.withColumns(
+            {"block_low": self.block_after("date_low"), "block_high": self.block_before("date_high")}
+        )
         if strict:
             require_none(resolved.where("block_low IS NULL OR block_high IS NULL"), "a window lies outside the ledger")
         return resolved
 
-    def with_block_after(self, rows: DataFrame, day: str, name: str) -> DataFrame:
-        """Add, as column ``name``, the earliest block stamped at or after the midnight that opens ``day``."""
-        return self._look_up(rows, day, name, self._after)
+    def block_after(self, day: str) -> Column:
+        """The earliest block stamped at or after the midnight that opens the date in column ``day``."""
+        return self._look_up(day, self._after)
 
-    def with_block_before(self, rows: DataFrame, day: str, name: str) -> DataFrame:
-        """Add, as column ``name``, the latest block stamped at or before the midnight that opens ``day``."""
-        return self._look_up(rows, day, name, self._before)
+    def block_before(self, day: str) -> Column:
+        """The latest block stamped at or before the midnight that opens the date in column ``day``."""
+        return self._look_up(day, self._before)
 
-    def _look_up(self, rows: DataFrame, day: str, name: str, heights: dict[int, int | None]) -> DataFrame:
-        known = self._local_table(_midnight=pa.array(heights.keys()), **{name: pa.array(heights.values(), pa.int64())})
-        clamped = f"least(greatest(unix_date({day}), {self._midnights[0]}), {self._midnights[-1]})"
-        matches = F.expr(f"{day} IS NOT NULL AND {clamped} = _midnight")
-        return rows.join(F.broadcast(known), matches, "left").drop("_midnight")
-
-    def _local_table(self, **columns: pa.Array) -> DataFrame:
-        return self._spark.createDataFrame(pa.table(columns))
+    def _look_up(self, day: str, heights: dict[int, int | None]) -> Column:
+        first, last = F.lit(self._midnights[0]), F.lit(self._midnights[-1])
+        place = F.least(F.greatest(F.unix_date(day), first), last) - first
+        return F.when(F.isnotnull(day), F.get(F.expr(array_sql(heights.values(), "bigint")), place))
 
 
 def _daily_extremes(blocks: DataFrame) -> DataFrame:

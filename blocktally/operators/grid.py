@@ -21,6 +21,7 @@ from blocktally.functions.cells import (
     parse_index,
     sector_sql,
 )
+from blocktally.functions.constants import array_sql
 from blocktally.functions.icosahedron import RING, charts, crossings, digit_offset, pentagons
 
 # The digits of an index in pairs, coarsest first. An unused sixteenth digit fills up the last pair.
@@ -119,13 +120,13 @@ def _pair_sql(index: str, pair: int) -> str:
 def _offset_sql(index: str, part: str) -> str:
     """SQL for one plane coordinate of a cell's centre, measured from the centre of its base cell."""
     offsets = (digit_offset(coarse, 1) + digit_offset(fine, 2) for coarse, fine in product(range(8), repeat=2))
-    by_pair = _array_sql([getattr(offset, part) for offset in offsets], "double")
+    by_pair = array_sql([getattr(offset, part) for offset in offsets], "double")
     return " + ".join(f"get({by_pair}, {_pair_sql(index, pair)}) * {7.0**-pair:.17e}" for pair in _PAIRS)
 
 
 def _add_direction(steps: DataFrame, index: str) -> DataFrame:
     """Add ``_sum``, the index after one step in ``_direction``, and the ``_carry`` out of its coarsest digit."""
-    outcomes = _array_sql(_addition_table(), "bigint")
+    outcomes = array_sql(_addition_table(), "bigint")
     rows, finer = steps, "shiftleft(_direction, 6)"
     for pair in reversed(_PAIRS):
         rows = rows.selectExpr("*", f"get({outcomes}, ({finer} & ~63) | {_pair_sql(index, pair)}) AS _pair{pair}")
@@ -160,11 +161,6 @@ def _step(digit: int, direction: int, resolution: int) -> tuple[int, int]:
     return min(misses, key=misses.get)
 
 
-def _array_sql(values: list, element_type: str) -> str:
-    """SQL for a constant array. Written as one text, it costs the planner one node rather than one per value."""
-    return f"cast(split('{','.join(map(repr, values))}', ',') AS array<{element_type}>)"
-
-
 def _turn_sql(index: str, sixths: str) -> str:
     """SQL for an index with all its digits turned counter-clockwise by a number of sixths."""
     ring = "".join(map(str, RING))

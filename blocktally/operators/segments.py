@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktally.functions.constants import array_sql
 from blocktally.operators.asof import AXIS_START, join_ranges
 from blocktally.operators.joins import Lookup
 
@@ -39,7 +40,7 @@ class Segments:
 
     def ending_at(self, cut: str) -> Column:
         """The number of the segment that ends at the cut which an SQL expression gives."""
-        return F.expr(f"int(array_position(cast(array({', '.join(map(str, self._cuts))}) AS array<bigint>), {cut}))")
+        return F.expr(f"int(array_position({array_sql(self._cuts, 'bigint')}, {cut}))")
 
     def label(self, facts: DataFrame, *, skip: Container[int] = ()) -> DataFrame:
         """Add ``segment``. Facts above the last cut or in the segments ``skip`` are left out, already in the scan."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.concurrency import run_together
-from blocktally.errors import LedgerError
 from blocktally.functions.units import EXACT
-from blocktally.ledger import Source, open_ledger
+from blocktally.ledger import Ledger, Source, open_ledger
+from blocktally.sinks.editions import Editions
 from blocktally.sinks.files import export_parquet
 from blocktally.sources.schemas import LEDGER_SCHEMAS
 from blocktally.storage import job_folder
@@ -38,7 +38,10 @@ def ledger_scan(
     That folder can then be the ``source`` of any job, which spares the database repeated scans. Rows are
     not changed; the optional, inclusive block bounds restrict ``rewards`` and ``accounts``. Each file of
     those two is sorted by block, so that late rows do not keep a report on a few days from skipping the
-    rest. A missing table or column fails before anything is written, and a rerun replaces the copy.
+    rest. A missing table or column fails before anything is written.
+
+    There is always one current copy. A rerun keeps it if the source's files and the bounds are unchanged, and
+    otherwise replaces all eight tables in one step, so that no report reads a mix of two copies.
     """
     ledger = open_ledger(spark, source)
     tables = {name: ledger[name] for name in LEDGER_SCHEMAS}
@@ -48,12 +51,27 @@ def ledger_scan(
         if high_block is not None:
             tables[name] = tables[name].where(F.col("block") <= high_block)
         tables[name] = tables[name].sortWithinPartitions("block")
-    folder = job_folder(spark, target, "ledger_scan", replace=True)
-    copies = {name: folder / f"{name}.parquet" for name in tables}
-    if any(ledger.folder_of(name) and copy.is_at(ledger.folder_of(name)) for name, copy in copies.items()):
-        raise LedgerError(f"{folder.path} cannot be copied onto itself")
-    writes = [partial(export_parquet, rows, copies[name]) for name, rows in tables.items()]
-    return profile_columns(dict(zip(tables, run_together(spark, writes))))
+
+    copies = Editions(job_folder(spark, target, "ledger_scan"))
+    origin = _origin(ledger, low_block, high_block)
+    if not copies.is_made_from(origin):
+        with copies.replacing(origin) as folder:
+            writes = [partial(export_parquet, rows, folder / f"{name}.parquet") for name, rows in tables.items()]
+            run_together(spark, writes)
+    stored = copies.current().path
+    return profile_columns(
+        {name: spark.read.schema(schema).parquet(f"{stored}/{name}.parquet") for name, schema in LEDGER_SCHEMAS.items()}
+    )
+
+
+def _origin(ledger: Ledger, low_block: int | None, high_block: int | None) -> str | None:
+    """A text that changes with the bounds and with any file of the source. None for a database, which has no files."""
+    folders = [ledger.folder_of(name) for name in LEDGER_SCHEMAS]
+    if None in folders:
+        return None
+    listing = ledger.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{files} files with digest {digest}, blocks {low_block} to {high_block}"
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,9 +16,8 @@ def all_wallet_daily_balances(spark: SparkSession, source: Source) -> DataFrame:
     ledger = open_ledger(spark, source)
     maxima = asset_maxima(ledger.calendar.with_day(ledger["accounts"], open_start=True))
     balances = (value.alias(asset) for asset, value in reported_balances().items())
-    return ledger.calendar.with_block_after(maxima, "day", "block").select(
-        "address", F.date_add("day", 1).alias("date"), "block", *balances
-    )
+    first_block = ledger.calendar.block_after("day")
+    return maxima.select("address", F.date_add("day", 1).alias("date"), first_block.alias("block"), *balances)
 
 
 def wallet_closing_balances(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import known_mode
-from blocktally.functions.times import day_of_time
+from blocktally.functions.times import day_number, day_of_time
 from blocktally.functions.units import BASE_UNITS, scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import gateway_amounts, with_earnings
 from blocktally.ledger.hotspots import located_hotspots
 from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import quantile, with_positions
-from blocktally.sinks.files import export_partitions
+from blocktally.sinks.tables import BatchTable
 from blocktally.storage import job_folder
 
 # Hexes with more hotspots than this are reported together.
@@ -29,7 +30,7 @@ def daily_hex_rewards(
     """Backfill the hex reward map as a stored table with one folder per day, and return that table.
 
     ``earning`` counts the hotspots with a reward that day and ``count`` all hotspots of the hex. Given
-    ``days``, only their blocks are read and only their folders replaced.
+    ``days``, only their blocks are read and only their folders replaced, also where they now have no rows.
     """
     ledger = open_ledger(spark, source)
     hotspots = located_hotspots(ledger["gateway_inventory"]).select("address", "hex")
@@ -39,10 +40,11 @@ def daily_hex_rewards(
         .groupBy("hex", "day")
         .agg(scale_units(F.sum("amount")).alias("amount"), F.count("*").alias("earning"))
         .join(hotspots.groupBy("hex").count(), "hex")
-        .select("day", "hex", "amount", "earning", "count")
     )
-    folder = job_folder(spark, target, "daily_hex_rewards", replace=True)
-    return export_partitions(rows, folder / "table", "day", only=days)
+    schema = "day date, hex string, amount double, earning bigint, count bigint"
+    table = BatchTable(job_folder(spark, target, "daily_hex_rewards") / "table", schema, "unix_date(day)")
+    table.write(f"run-{uuid.uuid4().hex}", rows, replacing=table.partitions if days is None else map(day_number, days))
+    return table.read()
 
 
 def hex_crowding_yield(spark: SparkSession, source: Source) -> DataFrame:

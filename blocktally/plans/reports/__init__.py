@@ -1,7 +1,6 @@
 """The seven standard reports. Each answers a whole table of requests in one pass.
 
-``strict`` turns what the ledger cannot answer from nulls into an error. A report does not write over its own
-earlier output unless told to with ``replace``, which is how ``report_run`` redoes a half-written one.
+``strict`` turns what the ledger cannot answer from nulls into an error. A report never writes over earlier output.
 """
 
 from blocktally.plans.reports.balances import balance

@@ -17,9 +17,7 @@ from blocktally.storage import job_folder
 _COLUMNS = ["position", "address", "mode", "owner", "location", "name", "online", "lat", "lng", *ADDRESS_PARTS]
 
 
-def hotspots(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
-) -> DataFrame:
+def hotspots(spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Export every hotspot with its status, postal address and coordinates, newest first, as JSON.
 
     A hotspot appears once per status row, and once with a null status if it has none. Unknown values pass
@@ -32,7 +30,7 @@ def hotspots(
     newest_first = [F.desc_nulls_first("first_block"), "address", "online"]
     numbered = with_positions(enrich_hotspots(inventory, status, ledger["locations"]), [], newest_first)
     directory = geocode(numbered, "location").select(_COLUMNS)
-    folder = job_folder(spark, target, "hotspots", replace=replace)
+    folder = job_folder(spark, target, "hotspots")
     return export_json(directory, folder / "json", omit_if_null=ADDRESS_PARTS)
 
 

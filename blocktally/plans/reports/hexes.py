@@ -16,9 +16,7 @@ from blocktally.sinks.files import export_json
 from blocktally.storage import job_folder
 
 
-def hex_rewards(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
-) -> DataFrame:
+def hex_rewards(spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Report rewards and hotspot count of every hex that has a hotspot, for each row of ``report_windows``.
 
     Windows look one day back by default. ``count`` includes idle and offline hotspots, and rewards of
@@ -32,7 +30,7 @@ def hex_rewards(
     rows = totals.select(
         "window_id", "hex", amount.alias("amount"), "count", daily_average(amount, F.col("day_count")).alias("avg")
     )
-    folder = job_folder(spark, target, "hex_rewards", replace=replace)
+    folder = job_folder(spark, target, "hex_rewards")
     return export_json(rows, folder / "json", omit_if_null=["avg"])
 
 

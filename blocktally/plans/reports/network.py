@@ -25,7 +25,7 @@ _STATISTICS = ("min", "max", "total", "median", "stddev")
 
 
 def network_rewards(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
+    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Summarize the payouts in each window of ``report_windows``, which look one day back by default.
 
@@ -52,7 +52,7 @@ def network_rewards(
             F.struct(*(F.expr(f"rewards_{name} AS {name}") for name in _STATISTICS)).alias("rewards"),
         )
     )
-    written = export_json(documents, job_folder(spark, target, "network_rewards", replace=replace) / "json")
+    written = export_json(documents, job_folder(spark, target, "network_rewards") / "json")
     return written.selectExpr("* EXCEPT (rewards)", *(f"rewards.{name} AS rewards_{name}" for name in _STATISTICS))
 
 

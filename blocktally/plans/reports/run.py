@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,7 @@ from blocktally.storage import Folder, job_folder
 MANIFEST_SCHEMA = "report string, row_count bigint, control_total double, rejected bigint"
 
 _ARGUMENTS = "arguments.json"
+_RECEIPT = "_receipt.json"
 
 logger = logging.getLogger(__name__)
 
@@ -67,9 +69,9 @@ def report_run(
     The reports answer the source's request tables, or else the one ``request``. ``output_format`` applies
     to ``supply`` and to that request. Bad arguments are refused before anything is written.
 
-    A report is finished once its entry exists in ``manifest/``. The entry is written last, from the
-    report's files as read back. Calling again with the same target and arguments leaves finished reports
-    alone and redoes the others from scratch.
+    A report is written under ``_drafts/``, moves to its own folder once it is whole, and then gets its entry
+    in ``manifest/``, which is taken from its files as read back. Calling again with the same target and
+    arguments leaves finished reports alone and redoes the others from scratch.
     """
     names = list(dict.fromkeys(reports))
     unknown = [name for name in names if name not in REPORTS]
@@ -86,7 +88,9 @@ def report_run(
     manifest = run / "manifest"
 
     def produce(name: str) -> None:
-        manifest.write_json(f"{name}.json", _write_report(ledger, name, run.path, output_format, strict))
+        if not (run / name).exists():
+            _draft_report(ledger, name, run, output_format, strict).publish_as(run / name)
+        manifest.write_json(f"{name}.json", _manifest_entry(run, name))
         logger.info("finished report %s in %s", name, run.path)
 
     finished = manifest.names()
@@ -102,11 +106,24 @@ def _claim(run: Folder, arguments: dict) -> None:
         raise LedgerError(f"{run.path} holds a run with other arguments; choose another target")
 
 
-def _write_report(ledger: Ledger, name: str, folder: str, output_format: str, strict: bool) -> dict:
-    """Write one report and return its manifest entry."""
+def _draft_report(ledger: Ledger, name: str, run: Folder, output_format: str, strict: bool) -> Folder:
+    """Write one report to a new folder, with a receipt that holds its manifest entry, and return that folder."""
     report = REPORTS[name]
+    attempt = f"_drafts/{uuid.uuid4().hex}"
+    draft = run / attempt / name
     options = {"output_format": output_format} if report.takes_format else {}
-    written = report.job(ledger.spark, ledger, folder, strict=strict, replace=True, **options)
+    written = report.job(ledger.spark, ledger, (run / attempt).path, strict=strict, **options)
     ((row_count, control_total),) = written.selectExpr("count(*)", f"double({report.control_total})").collect()
-    rejected = ledger.spark.read.text(f"{folder}/{name}/rejected").count() if report.can_reject else 0
-    return {"report": name, "row_count": row_count, "control_total": control_total or 0.0, "rejected": rejected}
+    rejected = ledger.spark.read.text((draft / "rejected").path).count() if report.can_reject else 0
+    entry = {"report": name, "row_count": row_count, "control_total": control_total or 0.0, "rejected": rejected}
+    draft.write_json(_RECEIPT, {"attempt": attempt, "entry": entry})
+    return draft
+
+
+def _manifest_entry(run: Folder, name: str) -> dict:
+    """The entry of a report in its own folder. Object stores move file by file, so the draft must also be gone."""
+    folder = run / name
+    receipt = folder.read_json(_RECEIPT) if _RECEIPT in folder.names() else None
+    if receipt is None or (run / receipt["attempt"] / name).exists():
+        raise LedgerError(f"{folder.path} does not hold a whole report; choose another target")
+    return receipt["entry"]

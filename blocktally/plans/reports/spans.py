@@ -12,9 +12,7 @@ from blocktally.sinks.files import export_json
 from blocktally.storage import job_folder
 
 
-def block_span(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False, replace: bool = False
-) -> DataFrame:
+def block_span(spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False) -> DataFrame:
     """Translate each window of ``report_windows`` into its first and last block.
 
     A window runs ``day_count`` days (default 1; negative looks back) from the UTC midnight that opens
@@ -27,7 +25,7 @@ def block_span(
         F.expr("struct(block_low AS low, block_high AS high) AS blockspan"),
         F.struct(midnight("date_low").alias("low"), midnight("date_high").alias("high")).alias("timespan"),
     )
-    return export_json(documents, job_folder(spark, target, "block_span", replace=replace) / "json").selectExpr(
+    return export_json(documents, job_folder(spark, target, "block_span") / "json").selectExpr(
         "window_id",
         "timespan.low AS time_low",
         "timespan.high AS time_high",

@@ -19,7 +19,6 @@ def supply(
     target: str | None = None,
     *,
     strict: bool = False,
-    replace: bool = False,
     output_format: str | None = None,
 ) -> DataFrame:
     """Report the token supply at the midnight that opens each ``report_date`` of ``report_windows``.
@@ -31,11 +30,11 @@ def supply(
     output_format = parse_format(output_format)
     ledger = open_ledger(spark, source)
     dates = ledger["report_windows"].selectExpr("window_id", "report_date AS date")
-    closes = ledger.calendar.with_block_before(dates, "date", "cutoff")
+    closes = dates.withColumn("cutoff", ledger.calendar.block_before("date"))
     if strict:
         require_none(closes.where("cutoff IS NULL"), "a date lies before the first block")
     rows = peak_supply(ledger["accounts"], closes).select(
         "window_id", "date", F.col("cutoff").alias("block"), scale_units("peak_total").alias("hnt")
     )
-    folder = job_folder(spark, target, "supply", replace=replace)
+    folder = job_folder(spark, target, "supply")
     return export(rows.orderBy("window_id"), folder / output_format, output_format)

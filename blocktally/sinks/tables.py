@@ -31,12 +31,22 @@ class BatchTable:
 
     def __init__(self, folder: Folder, schema: str, partition: str):
         self._spark, self._data, self._log = folder.spark, folder / "data", folder / "commits"
-        self._partition = partition
+        self._schema, self._partition = schema, partition
         self._empty = self._spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
         self._batches: set[str] = set()
         self._folders: dict[int, list[str]] = {}
         self.refresh()
 
+    @classmethod
+    def open(cls, folder: Folder) -> BatchTable | None:
+        """The table in ``folder`` as its latest commit describes it, for readers; None if there is no table."""
+        log = folder / "commits"
+        commits = [name for name in log.names() if name.endswith(".json")]
+        if not commits:
+            return None
+        latest = log.read_json(commits[-1])
+        return cls(folder, latest["schema"], latest["partition"])
+
     def refresh(self) -> None:
         """Catch up with the batches that another process has committed."""
         commits = self._log.names()
@@ -100,7 +110,7 @@ class BatchTable:
         folders = {partition: list(kept) for partition, kept in self._folders.items() if partition not in replaced}
         for name in self._partition_folders(version):
             folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
-        record = {"partition": self._partition, "folders": folders}
+        record = {"schema": self._schema, "partition": self._partition, "folders": folders}
         self._log.write_json(f"{len(self._batches):012d}-{quote(batch, safe='')}.json", record)
         self._batches.add(batch)
         self._folders = folders

@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 
 from blocktally.errors import LedgerError
 
-OWNER_MARK = "_blocktally.json"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -50,48 +48,46 @@ def measured_checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return stored, Row(**json.loads(measured.json()))
 
 
-def job_folder(spark: SparkSession, target: str | None, job: str, *, replace: bool = False) -> Folder:
-    """The folder ``target/job``, marked as the job's own. ``replace`` lets the job write over its earlier output.
-
-    Without a target the job gets a new folder in shared storage. A folder that already holds files
-    from elsewhere is refused, so a mistyped target cannot cost anyone their data.
-    """
+def job_folder(spark: SparkSession, target: str | None, job: str) -> Folder:
+    """The folder ``target/job``. Without a target the job gets a new folder in shared storage."""
     parent = target.rstrip("/") if target else f"{shared_folder(spark)}/blocktally-{uuid.uuid4().hex}"
-    folder = Folder(spark, f"{parent}/{job}", replaceable=replace)
-    present = folder.names()
-    if OWNER_MARK not in present:
-        if present:
-            raise LedgerError(f"{folder.path} holds files that this library did not write; choose another target")
-        folder.write_json(OWNER_MARK, {"job": job})
-    return folder
+    return Folder(spark, f"{parent}/{job}")
 
 
 class Folder:
-    """A folder for a table, or for small JSON documents such as commit records. ``folder / name`` is one inside."""
+    """A folder for a table, or for small JSON documents such as commit records. ``folder / name`` is one inside.
 
-    def __init__(self, spark: SparkSession, path: str, *, replaceable: bool = False):
-        self.spark, self.path, self.replaceable = spark, path, replaceable
+    Nothing here removes or writes over what exists, so a mistyped target cannot cost anyone their data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}", replaceable=self.replaceable)
+        return Folder(self.spark, f"{self.path}/{name}")
 
-    def is_at(self, path: str) -> bool:
-        """Whether ``path`` is another way to write this folder's."""
-        other = Folder(self.spark, path)
-        return self._files.makeQualified(self._location).equals(other._files.makeQualified(other._location))
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        return self._files.exists(self._location)
 
     def names(self) -> list[str]:
-        """The visible entries of the folder, sorted; none if it does not exist."""
-        if not self._files.exists(self._location):
+        """The visible entries of the folder, sorted; none if there is no such folder."""
+        if not self._files.isDirectory(self._location):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for a table in this folder. Unless the folder is replaceable, it must be new."""
-        if not self.replaceable and self._files.exists(self._location):
+        """A writer for a table in this folder, which must be new."""
+        if self.exists():
             raise LedgerError(f"{self.path} holds the output of an earlier run; choose another target")
-        return rows.write.mode("overwrite" if self.replaceable else "errorifexists")
+        return rows.write.mode("errorifexists")
+
+    def publish_as(self, final: Folder) -> None:
+        """Give a finished draft its final name, which must be free."""
+        if final.exists() or not self._files.rename(self._location, final._location):
+            raise LedgerError(f"{final.path} was written by another run at the same time")
 
     def read_json(self, name: str) -> Any:
         """The document stored under ``name``."""
@@ -103,14 +99,13 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Store a new document. It appears whole or not at all, and never replaces another."""
-        draft, final = (self / f".{uuid.uuid4().hex}.draft")._location, (self / name)._location
-        stream = self._files.create(draft, False)
+        draft = self / f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(draft._location, False)
         try:
             stream.write(bytearray(json.dumps(document, sort_keys=True).encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise LedgerError(f"{self.path}/{name} was written by another run at the same time")
+        draft.publish_as(self / name)
 
     @cached_property
     def _location(self) -> Any:

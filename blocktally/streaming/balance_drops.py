@@ -28,7 +28,7 @@ class BalanceDrops(LiveJob):
     """
 
     name = "stream_balance_drops"
-    reads = ("accounts",)
+    reads = {"accounts": ["address", "block", "balance"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None, *, stretch_blocks: int = BLOCKS_PER_PARTITION):
         super().__init__(spark, target)

@@ -22,7 +22,7 @@ class PricedRewards(LiveJob):
     """Every reward classified and valued as it arrives. A late reward gets its own block's price."""
 
     name = "stream_priced_rewards"
-    reads = ("rewards",)
+    reads = {"rewards": ["block", "time", "account", "gateway", "amount"]}
 
     def __init__(self, spark: SparkSession, oracle_prices: DataFrame, target: str | None = None):
         super().__init__(spark, target)
@@ -49,7 +49,7 @@ class DistinctRewards(LiveJob):
     """
 
     name = "stream_distinct_rewards"
-    reads = ("rewards",)
+    reads = {"rewards": SCHEMAS["rewards"].names}
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
@@ -79,13 +79,15 @@ class DistinctRewards(LiveJob):
             F.expr(f"sum(cast(amount AS {EXACT}) * (copies - int(is_new))) AS surplus_amount"),
         )
         # The tallies go first: once the rows are stored, a replay could no longer tell which were new.
-        self.tallies.merge(
-            batch, tallies, lambda both: both.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-        )
+        self.tallies.append(batch, tallies, compact=_add_tallies, gather=False)
         self.rewards.append(batch, delivered.where("is_new"))
 
     def result(self) -> DataFrame:
-        return self.tallies.read()
+        return _add_tallies(self.tallies.read())
+
+
+def _add_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
 def stream_priced_rewards(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -18,6 +18,9 @@ from blocktally.storage import job_folder
 # The width of a partition in tables that are partitioned by block.
 BLOCKS_PER_PARTITION = 4_096
 
+# The most rows in one file of a table that is copied for a backfill.
+ROWS_PER_FILE = 500_000
+
 
 def arriving_files(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, under the declared schema of ``table``."""
@@ -33,10 +36,13 @@ class LiveJob(ABC):
 
     Spark's checkpoint replays the batch that was under way at a stop, and the tables skip a batch that
     they already hold. Together that applies every row exactly once.
+
+    ``reads`` names the tables and columns that the job needs. Spark prunes no columns through ``foreachBatch``,
+    so the streams are narrowed beforehand.
     """
 
     name: ClassVar[str]
-    reads: ClassVar[tuple[str, ...]]
+    reads: ClassVar[dict[str, list[str]]]
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -57,8 +63,9 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or without one until the streams are drained."""
+        narrowed = (stream.select(columns) for stream, columns in zip(streams, self.reads.values(), strict=True))
         return (
-            self.prepare(*streams)
+            self.prepare(*narrowed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -80,15 +87,15 @@ class LiveJob(ABC):
         rows, folder = ledger[table], ledger.folder_of(table)
         files = len(rows.inputFiles()) if folder else 0
         if files < 2 or f"{table}.json" in (self.folder / "history").names():
-            folder, files = self._copy_once(rows, table, batches)
+            folder, files = self._copy_once(rows.select(self.reads[table]), table, batches)
         return arriving_files(self.spark, table, folder, math.ceil(files / batches))
 
     def _copy_once(self, rows: DataFrame, table: str, batches: int) -> tuple[str, int]:
-        """Cut a table into enough files to keep every core busy in every batch; give their folder and number."""
+        """Cut a table into at least one file per batch; give their folder and number."""
         copies, record, size = self.folder / "history", f"{table}.json", rows.count()
         if record not in copies.names():
             name = f"{table}-{uuid.uuid4().hex}"
-            per_file = math.ceil(size / (batches * self.spark.sparkContext.defaultParallelism))
+            per_file = min(math.ceil(size / batches), ROWS_PER_FILE)
             rows.write.option("maxRecordsPerFile", per_file).parquet((copies / name).path)
             copies.write_json(record, {"folder": name, "rows": size})
         copied = copies.read_json(record)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import day_of_time
@@ -17,11 +17,11 @@ PERIODS_PER_PARTITION = 28
 WINDOW_DAYS = 7
 
 
-def _gateway_days(rewards: DataFrame) -> DataFrame:
+def _gateway_days(rewards: DataFrame, *more: Column) -> DataFrame:
     return (
         rewards.where("gateway IS NOT NULL")
         .groupBy("gateway", day_of_time().alias("day"))
-        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"), F.max("block").alias("last_block"))
+        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"), *more)
     )
 
 
@@ -33,7 +33,7 @@ class GatewayDays(LiveJob):
     """Entries, exact amount and last block per gateway and UTC day, one partition per day."""
 
     name = "gateway_daily_refresh"
-    reads = ("rewards",)
+    reads = {"rewards": ["block", "time", "gateway", "amount"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
@@ -41,9 +41,8 @@ class GatewayDays(LiveJob):
         self.days = BatchTable(self.folder / "days", schema, "unix_date(day)")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.days.merge(
-            batch, _gateway_days(rows), lambda both: _add_up(both, ["gateway", "day"], "max(last_block) AS last_block")
-        )
+        arrived = _gateway_days(rows, F.max("block").alias("last_block"))
+        self.days.merge(batch, arrived, lambda both: _add_up(both, ["gateway", "day"], "max(last_block) AS last_block"))
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -56,7 +55,7 @@ class HexWindows(LiveJob):
     """
 
     name = "stream_hex_rewards"
-    reads = ("rewards",)
+    reads = {"rewards": ["time", "gateway", "amount"]}
 
     def __init__(self, spark: SparkSession, inventory: DataFrame, target: str | None = None):
         super().__init__(spark, target)
@@ -84,7 +83,7 @@ class PayoutStats(LiveJob):
     """
 
     name = "stream_payout_stats"
-    reads = ("rewards",)
+    reads = {"rewards": ["time", "amount"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)

@@ -23,7 +23,7 @@ class EarningSessions(LiveJob):
     """
 
     name = "stream_earning_sessions"
-    reads = ("rewards",)
+    reads = {"rewards": ["time", "gateway", "amount"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None, *, gap_seconds: int = 3 * DAY_SECONDS):
         super().__init__(spark, target)

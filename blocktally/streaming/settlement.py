@@ -23,7 +23,7 @@ class RewardSettlement(LiveJob):
     """
 
     name = "stream_reward_settlement"
-    reads = ("rewards", "accounts")
+    reads = {"rewards": ["account", "block", "amount"], "accounts": ["address", "block"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None, *, stretch_blocks: int = BLOCKS_PER_PARTITION):
         super().__init__(spark, target)

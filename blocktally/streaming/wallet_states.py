@@ -23,7 +23,7 @@ class WalletStates(LiveJob):
     """
 
     name = "account_state_upsert"
-    reads = ("accounts",)
+    reads = {"accounts": SCHEMAS["accounts"].names}
 
     def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = 8):
         super().__init__(spark, target)
@@ -48,7 +48,7 @@ class LiveSupply(LiveJob):
     """
 
     name = "stream_supply"
-    reads = ("accounts",)
+    reads = {"accounts": ["address", "block", "balance"]}
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)

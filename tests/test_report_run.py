@@ -8,7 +8,9 @@ import pytest
 
 from blocktally import LedgerError
 from blocktally.cli import main
+from blocktally.functions.times import day_number
 from blocktally.plans.reports import REPORTS, Request, report_run, supply
+from blocktally.storage import Folder
 from tests.ledgers import january
 from tests.support import assert_same_rows, json_documents, part_files, tuples
 
@@ -61,6 +63,7 @@ def test_a_stopped_run_is_finished_without_doubling(spark, worked, tmp_path, mon
         patch.setitem(REPORTS, "supply", replace(REPORTS["supply"], job=stop_after_writing))
         report_run(spark, worked, str(tmp_path), reports)
     assert [entry.name for entry in (run / "manifest").glob("*.json")] == ["block_span.json"]
+    assert not (run / "supply").exists()
 
     finished = part_files(run / "block_span/json")
     for _ in range(2):
@@ -72,6 +75,28 @@ def test_a_stopped_run_is_finished_without_doubling(spark, worked, tmp_path, mon
         report_run(spark, worked, str(tmp_path), reports, output_format="csv")
 
 
+def test_a_report_that_was_moved_but_not_entered_counts_only_if_it_is_whole(spark, worked, tmp_path, monkeypatch):
+    write_json = Folder.write_json
+
+    def stop_at_the_manifest(folder, name, document):
+        if folder.path.endswith("manifest"):
+            raise InterruptedError
+        write_json(folder, name, document)
+
+    run = tmp_path / "report_run"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_json", stop_at_the_manifest)
+        report_run(spark, worked, str(tmp_path), ["block_span", "supply"])
+    moved = part_files(run / "block_span/json")
+    assert tuples(report_run(spark, worked, str(tmp_path), ["block_span"])) == [("block_span", 4, 22.0, 0)]
+    assert part_files(run / "block_span/json") == moved
+
+    attempt = Folder(spark, str(run / "supply")).read_json("_receipt.json")["attempt"]
+    (run / attempt / "supply").mkdir()
+    with pytest.raises(LedgerError, match="whole report"):
+        report_run(spark, worked, str(tmp_path), ["supply"])
+
+
 def test_the_command_line(spark, worked, tmp_path, capsys):
     places = ["--source", worked, "--target", str(tmp_path)]
     assert main(["report", "block_span", "--dates", "2024-01-02", "--days", "-1", "--show", "1", *places]) == 0
@@ -93,6 +118,6 @@ def test_a_jobs_keyword_parameters_are_its_options(spark, worked, tmp_path, caps
     assert main(["run", "daily_token_flow", "--asset", "dc", *places]) == 0
     assert min(tuples(spark.read.parquet(str(tmp_path / "daily_token_flow/table")))) == (january(1), 119, 89, 1, 1)
     assert main(["run", "daily_hex_rewards", "--days", "2024-01-02", *places]) == 0
-    assert [day.name for day in (tmp_path / "daily_hex_rewards/table").glob("day=*")] == ["day=2024-01-02"]
+    assert [day.name for day in tmp_path.glob("daily_hex_rewards/**/part=*")] == [f"part={day_number(january(2))}"]
     assert main(["run", "invalid_rewards", "--strict", *places]) == 1
     assert "has no price" in capsys.readouterr().err

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import csv
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from blocktally import LedgerError, open_ledger
+from blocktally.cli import main
+from blocktally.functions.times import day_number
 from blocktally.plans.audits import invalid_hotspots, invalid_rewards
 from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import block_span
 from blocktally.plans.rewards import all_wallet_rewards_export
+from blocktally.sinks.editions import Editions
 from blocktally.sinks.files import export_csv, export_json
+from blocktally.sinks.tables import BatchTable
 from blocktally.storage import Folder, job_folder, shared_folder
 from tests.ledgers import ODD_TEXTS, january
 from tests.support import frame, part_files, tuples
@@ -36,30 +41,60 @@ def test_values_survive_the_files_exactly(spark, tmp_path, export):
 
 
 def test_the_monthly_export_is_ordered_and_replaced(spark, awkward, worked, tmp_path):
-    folder = tmp_path / "all_wallet_rewards_export/csv"
+    export = Editions(job_folder(spark, str(tmp_path), "all_wallet_rewards_export"))
     all_wallet_rewards_export(spark, awkward, str(tmp_path))
-    files = list(folder.glob("month=*/part-*"))
+    files = list(Path(export.current().path).glob("month=*/part-*"))
     assert len(files) >= 3
     for file in files:
         with file.open(newline="") as lines:
             order = [(line["account"], int(line["block"])) for line in csv.DictReader(lines)]
         assert order == sorted(order)
     assert all_wallet_rewards_export(spark, worked, str(tmp_path)).count() == 8
-    assert [month.name for month in folder.glob("month=*")] == ["month=2024-01-01"]
+    assert [month.name for month in Path(export.current().path).glob("month=*")] == ["month=2024-01-01"]
+    assert all(file.exists() for file in files)
+    assert export.superseded_folders() == [str(files[0].parents[1])]
+
+
+def test_a_failed_rerun_leaves_the_current_edition(spark, tmp_path):
+    editions = Editions(Folder(spark, str(tmp_path)))
+    assert editions.current() is None and not editions.is_made_from(None)
+    with editions.replacing("monday") as first:
+        first.write_json("total.json", 1)
+    with pytest.raises(InterruptedError), editions.replacing("tuesday") as second:
+        second.write_json("total.json", 2)
+        raise InterruptedError
+    assert editions.current().read_json("total.json") == 1 and editions.is_made_from("monday")
+    assert editions.superseded_folders() == [second.path]
 
 
 def test_redoing_days_replaces_only_those_days(spark, worked, tmp_path):
     def stored(source, **options):
         return sorted(tuples(daily_hex_rewards(spark, source, str(tmp_path), **options).select("day", "amount")))
 
+    def files_of(day):
+        table = BatchTable.open(Folder(spark, str(tmp_path / "daily_hex_rewards/table")))
+        return table.read([day_number(day)]).inputFiles()
+
     ledger = open_ledger(spark, worked)
     assert stored(ledger) == [(january(1), 5.5), (january(2), 0.2)]
-    untouched = part_files(tmp_path / "daily_hex_rewards/table/day=2024-01-01")
+    untouched = files_of(january(1))
     doubled = ledger.with_tables(rewards=ledger["rewards"].union(ledger["rewards"]))
     assert stored(doubled, days=[january(2)]) == [(january(1), 5.5), (january(2), 0.4)]
     emptied = ledger.with_tables(rewards=ledger["rewards"].limit(0))
     assert stored(emptied, days=[january(2), january(3)]) == [(january(1), 5.5)]
-    assert part_files(tmp_path / "daily_hex_rewards/table/day=2024-01-01") == untouched
+    assert untouched and files_of(january(1)) == untouched
+    assert stored(emptied) == []
+
+
+def test_only_replaced_folders_are_listed_for_removal(spark, worked, tmp_path, capsys):
+    def folders(table):
+        return {Path(file.removeprefix("file:")).parent for file in table.inputFiles()}
+
+    before = folders(daily_hex_rewards(spark, worked, str(tmp_path)))
+    after = folders(daily_hex_rewards(spark, worked, str(tmp_path), days=[january(2)]))
+    assert main(["superseded", "--target", str(tmp_path)]) == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert {Path(listed)} == before - after
 
 
 @pytest.mark.parametrize(("audit", "offender"), [(invalid_hotspots, "echo"), (invalid_rewards, "t1")])
@@ -70,20 +105,21 @@ def test_a_strict_audit_fails_but_leaves_its_quarantine(spark, worked, tmp_path,
     assert offender in row
 
 
-def test_a_folder_with_foreign_files_is_refused(spark, tmp_path):
-    (tmp_path / "supply").mkdir()
-    (tmp_path / "supply/notes.txt").write_text("keep")
-    with pytest.raises(LedgerError, match="did not write"):
-        job_folder(spark, str(tmp_path), "supply", replace=True)
+def test_a_folder_with_foreign_files_is_refused(spark, worked, tmp_path):
+    notes = tmp_path / "block_span/json/notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(LedgerError, match="choose another target"):
+        block_span(spark, worked, str(tmp_path))
+    assert list(notes.parent.iterdir()) == [notes]
 
 
-def test_earlier_output_is_kept_unless_it_is_to_be_replaced(spark, worked, tmp_path):
+def test_earlier_output_is_kept(spark, worked, tmp_path):
     block_span(spark, worked, str(tmp_path))
     earlier = part_files(tmp_path / "block_span/json")
     with pytest.raises(LedgerError, match="earlier run"):
         block_span(spark, worked, str(tmp_path))
     assert part_files(tmp_path / "block_span/json") == earlier
-    assert block_span(spark, worked, str(tmp_path), replace=True).count() == 4
 
 
 def test_output_without_a_target_goes_to_the_shared_folder(spark):

@@ -76,11 +76,19 @@ def test_a_rerun_replaces_the_copy_and_jobs_can_read_it(spark, worked, tmp_path)
     sizes = dict(tuples(bounded.select("table_name", "row_count")))
     assert (sizes["rewards"], sizes["accounts"], sizes["blocks"], sizes["oracle_prices"]) == (4, 3, 7, 2)
     assert_matches_sql(ledger_scan(spark, worked, str(tmp_path)), ledger_scan, worked)
-    with pytest.raises(LedgerError, match="onto itself"):
-        ledger_scan(spark, (tmp_path / "ledger_scan").as_uri(), str(tmp_path))
+    assert_matches_sql(ledger_scan(spark, (tmp_path / "ledger_scan").as_uri(), str(tmp_path)), ledger_scan, worked)
     assert_matches_sql(daily_supply(spark, tmp_path / "ledger_scan"), daily_supply, worked)
 
 
+def test_the_copy_is_made_again_only_if_the_source_has_changed(spark, tmp_path):
+    source = write_ledger(tmp_path / "ledger", oracle_prices=[(1, 5)])
+    for _ in range(2):
+        ledger_scan(spark, source, str(tmp_path))
+    assert len(list(tmp_path.glob("ledger_scan/*/oracle_prices.parquet"))) == 1
+    ledger_scan(spark, write_ledger(tmp_path / "ledger", oracle_prices=[(1, 6)]), str(tmp_path))
+    assert tuples(open_ledger(spark, tmp_path / "ledger_scan")["oracle_prices"]) == [(1, 6)]
+
+
 def test_dataframes_are_conformed_and_zoneless_stamps_are_utc(spark):
     # This wall-clock time does not exist in the session's zone.
     stamp = datetime(2024, 3, 10, 2, 30, 0, 5)
