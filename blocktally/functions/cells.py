@@ -46,6 +46,11 @@ def cell_resolution(index: str) -> Column:
     return F.expr(resolution_sql(index))
 
 
+def cell_sides(index: str) -> Column:
+    """The number of a cell's edges: five for the twelve pentagons of each resolution, else six."""
+    return F.expr(f"if({base_cell_sql(index)} IN {pentagons()} AND {sector_sql(index)} = 0, 5, 6)")
+
+
 def cell_ancestor(index: str, resolution: str | int) -> Column:
     """The cell above an index at a resolution (a number or a column name) no finer than its own."""
     return F.expr(

@@ -14,6 +14,7 @@ from blocktally.operators.joins import Lookup
 
 ADDRESS_PARTS = ("short_street", "short_city", "short_state", "short_country")
 PLACE = ("country", "state", "city")
+PLACE_COLUMNS = {f"short_{level}": level for level in PLACE}
 
 
 def located_hotspots(inventory: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def with_postal_address(hotspots: DataFrame, locations: DataFrame, parts: Sequen
 
 def with_place(hotspots: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``country``, ``state`` and ``city``."""
-    names = {f"short_{level}": level for level in PLACE}
-    return with_postal_address(hotspots, locations, list(names)).withColumnsRenamed(names)
+    return with_postal_address(hotspots, locations, list(PLACE_COLUMNS)).withColumnsRenamed(PLACE_COLUMNS)
 
 
 def online_addresses(gateway_status: DataFrame) -> DataFrame:

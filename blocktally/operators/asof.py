@@ -29,26 +29,27 @@ def asof_lookup(
     marks: DataFrame,
     position: str,
     *,
+    keys: Sequence[str] = (),
     before: Sequence[str] = (),
     after: Sequence[str] = (),
     step: int = 1,
 ) -> DataFrame:
-    """One row per distinct ``position`` of ``points``, with values from the nearest marks.
+    """One row per distinct ``keys`` and ``position`` of ``points``, with values from the nearest marks of those keys.
 
     Each column in ``before`` takes its nearest non-null value at or below the position, each in ``after``
-    that at or above it. Marks must be unique by position. Both sides can be of any size. For ``step``
+    that at or above it. Marks at one position must be copies. Both sides can be of any size. For ``step``
     see ``with_running``.
     """
     merged = checkpoint(
-        points.selectExpr(position, "true AS _wanted")
-        .unionByName(marks.select(position, *before, *after), allowMissingColumns=True)
-        .groupBy(position)
+        points.select(*keys, position, F.lit(True).alias("_wanted"))
+        .unionByName(marks.select(*keys, position, *before, *after), allowMissingColumns=True)
+        .groupBy(*keys, position)
         .agg(*(F.max(name).alias(f"_own{name}") for name in ("_wanted", *before, *after)))
     )
     nearest = {name: previous(f"_own{name}", inclusive=True) for name in before}
     nearest |= {name: following(f"_own{name}", inclusive=True) for name in after}
-    filled = with_running(merged, [], position, step=step, **nearest)
-    return filled.where("_own_wanted").select(position, *before, *after)
+    filled = with_running(merged, keys, position, step=step, **nearest)
+    return filled.where("_own_wanted").select(*keys, position, *before, *after)
 
 
 def validity_intervals(marks: DataFrame, position: str) -> DataFrame:

@@ -4,6 +4,7 @@ from blocktally.plans.audits.consistency import block_continuity_audit, repeated
 from blocktally.plans.audits.reconciliation import (
     reward_attribution,
     reward_balance_reconciliation,
+    securities_entitlement_audit,
     securities_share_check,
 )
 from blocktally.plans.audits.requests import request_audit
@@ -20,6 +21,7 @@ __all__ = [
     "reward_attribution",
     "reward_audit_sample",
     "reward_balance_reconciliation",
+    "securities_entitlement_audit",
     "securities_share_check",
     "stale_hex_audit",
     "stale_price_audit",

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_securities
-from blocktally.functions.times import day_of_time
-from blocktally.functions.units import EXACT, exact_sum, ratio
+from blocktally.functions.times import day_of_time, month_of
+from blocktally.functions.units import EXACT, exact_sum, or_zero, ratio, scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.variables import chain_numbers
+from blocktally.operators.asof import asof_lookup
+from blocktally.operators.joins import Lookup
 from blocktally.operators.running import previous, running_sum, with_running
+from blocktally.storage import checkpoint
 
 
 def reward_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,6 +59,36 @@ def securities_share_check(spark: SparkSession, source: Source, *, tolerance: fl
     ).withColumn("off_target", F.expr("abs(running_share - configured_share)") > tolerance)
 
 
+def securities_entitlement_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each wallet's monthly payments on securities with the securities that it held when it was paid.
+
+    The holding is the wallet's latest known ``security_balance`` at the payment's block. A payment without a
+    positive one is *unbacked*. ``hnt_per_hst`` sums the others per unit held, and should be alike for all holders.
+    """
+    ledger = open_ledger(spark, source)
+    payments = checkpoint(
+        ledger["rewards"]
+        .where(is_securities())
+        .groupBy("account", "block", month_of(day_of_time()).alias("month"))
+        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
+    )
+    states = ledger["accounts"].withColumnsRenamed({"address": "account", "security_balance": "held"})
+    payees = Lookup(payments.select("account").distinct())
+    holdings = asof_lookup(payments, payees.prefilter(states, ["account"]), "block", keys=["account"], before=["held"])
+    is_backed = or_zero("held") > 0
+    return (
+        payments.join(holdings, ["account", "block"])
+        .groupBy("account", "month")
+        .agg(
+            F.sum("entries").alias("entries"),
+            scale_units(F.sum("amount")).alias("hnt"),
+            or_zero(F.sum(F.when(~is_backed, F.col("entries")))).alias("unbacked_entries"),
+            scale_units(or_zero(F.sum(F.when(~is_backed, F.col("amount"))))).alias("unbacked_hnt"),
+            F.sum(F.when(is_backed, ratio(F.col("amount"), F.col("held")))).alias("hnt_per_hst"),
+        )
+    )
+
+
 def reward_balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """List the balance changes between a wallet's successive states that its rewards do not explain.
 

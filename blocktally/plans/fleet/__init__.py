@@ -2,7 +2,7 @@
 
 from blocktally.plans.fleet.growth import hotspot_cohort_retention, hotspot_growth
 from blocktally.plans.fleet.health import idle_online_hotspots, owner_fleet_summary
-from blocktally.plans.fleet.reliability import hotspot_survival, hotspot_uptime
+from blocktally.plans.fleet.reliability import hotspot_survival, hotspot_uptime, regional_outages
 
 __all__ = [
     "hotspot_cohort_retention",
@@ -11,4 +11,5 @@ __all__ = [
     "hotspot_uptime",
     "idle_online_hotspots",
     "owner_fleet_summary",
+    "regional_outages",
 ]

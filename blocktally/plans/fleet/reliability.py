@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import known_mode
 from blocktally.functions.times import day_of_time
-from blocktally.ledger import Ledger, Source, open_ledger
+from blocktally.ledger import Source, open_ledger
+from blocktally.ledger.hotspots import PLACE, with_place
+from blocktally.operators.joins import Lookup
+from blocktally.storage import checkpoint
 
 
 def hotspot_uptime(spark: SparkSession, source: Source) -> DataFrame:
@@ -15,7 +18,8 @@ def hotspot_uptime(spark: SparkSession, source: Source) -> DataFrame:
 
     An outage is a run of whole days without a positive reward; one that still lasts counts too.
     """
-    earning_days = _earning_days(open_ledger(spark, source))
+    ledger = open_ledger(spark, source)
+    earning_days = _earning_days(ledger["rewards"], ledger["gateway_inventory"])
     back_on = F.coalesce(F.lead("day").over(Window.partitionBy("address").orderBy("day")), F.date_add("today", 1))
     return (
         earning_days.withColumn("quiet_days", F.datediff(back_on, "day") - 1)
@@ -37,10 +41,11 @@ def hotspot_survival(spark: SparkSession, source: Source, *, silent_days: int =
     A hotspot's age runs from its first earning day to its last. It has ``stopped`` if it has since been silent
     for ``silent_days``; otherwise its end is not yet known, and it only counts as ``at_risk`` up to that age.
     """
+    ledger = open_ledger(spark, source)
     by_age = Window.partitionBy("mode").orderBy("age_days")
     oldest_first = Window.partitionBy("mode").orderBy(F.desc("age_days"))
     return (
-        _earning_days(open_ledger(spark, source))
+        _earning_days(ledger["rewards"], ledger["gateway_inventory"])
         .groupBy("address", known_mode().alias("mode"))
         .agg(
             F.expr("datediff(max(day), min(day)) AS age_days"),
@@ -53,13 +58,41 @@ def hotspot_survival(spark: SparkSession, source: Source, *, silent_days: int =
     )
 
 
-def _earning_days(ledger: Ledger) -> DataFrame:
+def regional_outages(
+    spark: SparkSession, source: Source, *, least_silent: int = 5, least_score: float = 3.0
+) -> DataFrame:
+    """Find the days on which many of a city's hotspots fell silent together, as in a power or network failure.
+
+    Of the ``active`` hotspots, which earned the day before, the ``silent`` ones did not earn again. ``score`` is
+    by how many standard deviations they exceed that day's rate over all hotspots, so a halt of the whole chain
+    raises no alarm.
+    """
+    ledger = open_ledger(spark, source)
+    hotspots = with_place(ledger["gateway_inventory"], ledger["locations"])
+    next_day = F.date_add("day", 1)
+    cities = checkpoint(
+        _earning_days(ledger["rewards"], hotspots)
+        .withColumn("goes_on", F.lead("day").over(Window.partitionBy("address").orderBy("day")).eqNullSafe(next_day))
+        .where(F.col("day") < F.col("today"))
+        .groupBy(next_day.alias("day"), *PLACE)
+        .agg(F.count("*").alias("active"), F.count_if(~F.col("goes_on")).alias("silent"))
+    )
+    network = Lookup(cities.groupBy("day").agg((F.sum("silent") / F.sum("active")).alias("rate")))
+    expected = F.col("active") * F.col("rate")
+    score = F.try_divide(F.col("silent") - expected, F.sqrt(expected * (1 - F.col("rate"))))
+    return (
+        network.join(cities.where(F.isnotnull("city") & (F.col("silent") >= least_silent)), ["day"])
+        .select(*cities.columns, expected.alias("expected_silent"), score.alias("score"))
+        .where(F.col("score") >= least_score)
+    )
+
+
+def _earning_days(rewards: DataFrame, hotspots: DataFrame) -> DataFrame:
     """One row per hotspot and ``day`` with a positive reward; ``today`` is the day of the ledger's latest reward."""
-    rewards = ledger["rewards"]
     return (
         rewards.where("amount > 0")
         .select(F.col("gateway").alias("address"), day_of_time().alias("day"))
         .distinct()
-        .join(ledger["gateway_inventory"].select("address", "mode"), "address")
+        .join(hotspots, "address")
         .withColumn("today", rewards.agg(day_of_time("max(time)")).scalar())
     )

@@ -1,9 +1,9 @@
 """What wallets hold: supply, concentration, balance histories and cost basis."""
 
-from blocktally.plans.holdings.cost_basis import disposal_cost_basis
+from blocktally.plans.holdings.cost_basis import disposal_cost_basis, disposal_lots
 from blocktally.plans.holdings.dormancy import dormant_supply
 from blocktally.plans.holdings.histories import average_wallet_balance, balance_history_intervals, peak_balances
-from blocktally.plans.holdings.holders import asset_totals, holder_concentration, top_holders
+from blocktally.plans.holdings.holders import asset_totals, holder_concentration, holder_mobility, top_holders
 from blocktally.plans.holdings.snapshots import all_wallet_daily_balances, wallet_closing_balances
 from blocktally.plans.holdings.totals import daily_circulating_supply, daily_supply, daily_token_flow
 
@@ -16,8 +16,10 @@ __all__ = [
     "daily_supply",
     "daily_token_flow",
     "disposal_cost_basis",
+    "disposal_lots",
     "dormant_supply",
     "holder_concentration",
+    "holder_mobility",
     "peak_balances",
     "top_holders",
     "wallet_closing_balances",

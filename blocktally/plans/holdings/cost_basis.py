@@ -1,4 +1,8 @@
-"""First-in, first-out cost basis."""
+"""First-in, first-out cost basis.
+
+A rise of a wallet's balance acquires units and a fall disposes of the oldest ones, each at the price then in
+force (0 before the first).
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,10 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.units import EXACT, usd_value
 from blocktally.ledger import Source, open_ledger
+from blocktally.ledger.calendar import block_days
 from blocktally.ledger.prices import highest_prices
 from blocktally.ledger.states import balance_changes
+from blocktally.operators.matching import match_in_order
 from blocktally.operators.running import running_sum, with_running
 from blocktally.storage import checkpoint
 
@@ -16,9 +22,8 @@ from blocktally.storage import checkpoint
 def disposal_cost_basis(spark: SparkSession, source: Source) -> DataFrame:
     """Give each wallet's dollar proceeds and the cost of the tokens it spent and still holds, for tax reporting.
 
-    A rise of the balance acquires units and a fall disposes of the oldest ones, each at the price then in
-    force (0 before the first). No queue of lots is needed: what becomes of an acquisition depends only on the
-    balance it joins, which is spent first, and on how much is disposed of afterwards.
+    No queue of lots is needed: what becomes of an acquisition depends only on the balance it joins, which is
+    spent first, and on how much is disposed of afterwards.
     """
     ledger = open_ledger(spark, source)
     moves = checkpoint(
@@ -41,3 +46,27 @@ def disposal_cost_basis(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("disposed > 0")
     )
+
+
+def disposal_lots(spark: SparkSession, source: Source) -> DataFrame:
+    """List, for every disposal, the acquisitions that it used up, with their holding period and dollar gain.
+
+    These are the lines of a capital gains statement; ``disposal_cost_basis`` gives their totals per wallet.
+    ``held_days`` is null where a move lies below all blocks and so has no date.
+    """
+    ledger = open_ledger(spark, source)
+    lots = match_in_order(balance_changes(ledger["accounts"]), ["address"], "block", "change")
+    prices, days = highest_prices(ledger["oracle_prices"]), block_days(ledger["blocks"])
+    for side in ("added", "taken"):
+        lots = days.join(prices.join(lots, f"{side}_at", "left"), f"{side}_at", "left")
+        lots = lots.fillna({"price": 0}).withColumnsRenamed({"price": f"{side}_price", "day": f"{side}_on"})
+    return lots.select(
+        "address",
+        F.col("taken_at").alias("disposed_block"),
+        F.col("added_at").alias("acquired_block"),
+        "units",
+        F.datediff("taken_on", "added_on").alias("held_days"),
+        usd_value("units", "taken_price").alias("proceeds_usd"),
+        usd_value("units", "added_price").alias("cost_usd"),
+        usd_value("units", F.col("taken_price").cast(EXACT) - F.col("added_price")).alias("gain_usd"),
+    )

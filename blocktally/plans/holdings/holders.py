@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import month_of, week_of
-from blocktally.functions.units import EXACT, exact_sum, ratio, scale_units
+from blocktally.functions.units import BASE_UNITS, EXACT, exact_sum, ratio, scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.states import ASSETS, holdings_at
 from blocktally.operators.ranking import quantile, top_rows, with_positions
@@ -72,3 +72,23 @@ def top_holders(spark: SparkSession, source: Source, *, limit: int = 100) -> Dat
             F.expr(f"if(lag(week) {listed_before} = week - 7, lag(position) {listed_before}, NULL) previous_position"),
         )
     )
+
+
+def holder_mobility(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the wallets that moved from each balance band to each other between two month closes.
+
+    Band 0 holds less than one token, and band ``n`` a whole number of tokens with ``n`` digits. ``from_band``
+    is null for wallets that had no state a month before. ``share`` is the part of the wallets in ``from_band``.
+    """
+    ledger = open_ledger(spark, source)
+    held = holdings_at(ledger["accounts"], ledger.calendar.closes(month_of, "month"), ["balance"])
+    tokens = F.expr(f"balance div {BASE_UNITS}")
+    by_month = Window.partitionBy("address").orderBy("month")
+    return (
+        held.withColumn("to_band", F.when(tokens > 0, F.length(tokens.cast("string"))).otherwise(0))
+        .withColumn("from_band", F.lag("to_band").over(by_month))
+        .withColumn("change", F.col("balance") - F.lag("balance", default=0).over(by_month))
+        .groupBy("month", "from_band", "to_band")
+        .agg(F.count("*").alias("wallets"), scale_units(exact_sum("change")).alias("hnt_change"))
+        .withColumn("share", F.col("wallets") / F.sum("wallets").over(Window.partitionBy("month", "from_band")))
+    )

@@ -1,6 +1,12 @@
 """Networks: wallets linked through gateways, and hexes linked by their borders."""
 
-from blocktally.plans.links.coverage import coverage_islands
+from blocktally.plans.links.coverage import coverage_gaps, coverage_islands
 from blocktally.plans.links.wallets import handover_rank, operator_clusters, wallet_link_distance
 
-__all__ = ["coverage_islands", "handover_rank", "operator_clusters", "wallet_link_distance"]
+__all__ = [
+    "coverage_gaps",
+    "coverage_islands",
+    "handover_rank",
+    "operator_clusters",
+    "wallet_link_distance",
+]

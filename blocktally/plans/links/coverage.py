@@ -1,11 +1,11 @@
-"""Contiguous coverage areas."""
+"""Contiguous coverage areas, and the gaps in and between them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.cells import cell_text
+from blocktally.functions.cells import cell_sides, cell_text
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.hotspots import gridded_hotspots
 from blocktally.operators.graph import with_components
@@ -16,15 +16,45 @@ from blocktally.storage import checkpoint
 
 def coverage_islands(spark: SparkSession, source: Source) -> DataFrame:
     """Join occupied hexes that share an edge into islands, each named after its smallest hex, and measure them."""
-    hotspots = gridded_hotspots(open_ledger(spark, source)["gateway_inventory"])
-    occupied = checkpoint(hotspots.groupBy("cell").agg(F.count("*").alias("hotspots")))
+    return _islands(open_ledger(spark, source)["gateway_inventory"]).select(
+        cell_text("cell").alias("hex"), cell_text("island").alias("island"), "island_hexes", "island_hotspots"
+    )
+
+
+def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the empty hexes where one hotspot would join several islands, or fill a hole in one.
+
+    ``joined_hexes`` and ``joined_hotspots`` add up the islands that the hex touches.
+    """
+    occupied = _islands(open_ledger(spark, source)["gateway_inventory"])
+    shores = (
+        with_neighbours(occupied, "cell")
+        .groupBy(F.col("neighbour").alias("cell"), "island", "island_hexes", "island_hotspots")
+        .agg(F.count("*").alias("sides"))
+        .join(occupied.select("cell"), "cell", "left_anti")
+    )
+    return (
+        shores.groupBy("cell")
+        .agg(
+            cell_text("cell").alias("hex"),
+            F.sum("sides").alias("occupied_neighbours"),
+            F.count("*").alias("islands"),
+            F.sum("island_hexes").alias("joined_hexes"),
+            F.sum("island_hotspots").alias("joined_hotspots"),
+        )
+        .withColumn("is_hole", F.col("occupied_neighbours") == cell_sides("cell"))
+        .where((F.col("islands") > 1) | F.col("is_hole"))
+        .drop("cell")
+    )
+
+
+def _islands(inventory: DataFrame) -> DataFrame:
+    """Each occupied ``cell`` with its ``island``, which is the smallest cell there, and that island's size."""
+    occupied = checkpoint(gridded_hotspots(inventory).groupBy("cell").agg(F.count("*").alias("hotspots")))
     around = with_neighbours(occupied.select("cell"), "cell").where("cell < neighbour")
     borders = around.join(occupied.selectExpr("cell AS neighbour"), "neighbour", "left_semi")
     members = checkpoint(with_components(occupied, "cell", borders))
     islands = members.groupBy("component").agg(
-        cell_text(F.min("cell")).alias("island"),
-        F.count("*").alias("island_hexes"),
-        F.sum("hotspots").alias("island_hotspots"),
+        F.min("cell").alias("island"), F.count("*").alias("island_hexes"), F.sum("hotspots").alias("island_hotspots")
     )
-    measured = Lookup(islands).join(members, ["component"])
-    return measured.select(cell_text("cell").alias("hex"), "island", "island_hexes", "island_hotspots")
+    return Lookup(islands).join(members, ["component"]).drop("component", "hotspots")

@@ -1,17 +1,25 @@
 """Rewards on the map: by cell, hex, neighbourhood and place."""
 
-from blocktally.plans.maps.geometry import geocode_cells, hex_neighbourhood_rewards, hex_zoom_levels, hotspot_spacing
+from blocktally.plans.maps.geometry import (
+    geocode_cells,
+    hex_earning_zones,
+    hex_neighbourhood_rewards,
+    hex_zoom_levels,
+    hotspot_spacing,
+)
 from blocktally.plans.maps.hexes import daily_hex_rewards, hex_crowding_yield, hex_reward_trends
-from blocktally.plans.maps.places import place_rewards, top_hotspots_by_city
+from blocktally.plans.maps.places import inferred_places, place_rewards, top_hotspots_by_city
 
 __all__ = [
     "daily_hex_rewards",
     "geocode_cells",
     "hex_crowding_yield",
+    "hex_earning_zones",
     "hex_neighbourhood_rewards",
     "hex_reward_trends",
     "hex_zoom_levels",
     "hotspot_spacing",
+    "inferred_places",
     "place_rewards",
     "top_hotspots_by_city",
 ]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.cells import HEX_RESOLUTION, cell_ancestor, cell_resolution, cell_text
-from blocktally.functions.units import scale_units
+from blocktally.functions.units import at_least_zero, scale_units
 from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.earnings import with_earnings
 from blocktally.ledger.hotspots import gridded_hotspots, placed_hotspots
 from blocktally.operators.grid import with_cell, with_coordinates, with_neighbours, with_unit_vector
 from blocktally.operators.proximity import with_neighbour_counts
-from blocktally.storage import checkpoint
+from blocktally.storage import checkpoint, measured_checkpoint
 
 
 def geocode_cells(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,6 +50,34 @@ def hex_neighbourhood_rewards(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def hex_earning_zones(spark: SparkSession, source: Source, *, least_score: float = 1.96) -> DataFrame:
+    """Tell areas that really earn much or little per hotspot from single lucky hexes (Ord and Getis, 1995).
+
+    ``score`` is the Gi* statistic of the logarithm of earnings per hotspot, over a hex and the occupied ones next
+    to it. It is about standard normal if place does not matter, and null if all hexes are alike or adjoin.
+    ``zone`` is ``high`` or ``low`` where it is at least ``least_score`` from 0.
+    """
+    per_hotspot = scale_units(at_least_zero("amount")) / F.col("hotspots")
+    levels = _occupied_hexes(open_ledger(spark, source)).select("cell", per_hotspot.alias("per_hotspot"))
+    level = F.log1p("per_hotspot")
+    hexes, overall = measured_checkpoint(levels, size=F.count("*"), mean=F.avg(level), deviation=F.stddev_pop(level))
+    nearby = F.count("*")
+    sampling_factor = F.try_divide(nearby * (overall.size - nearby), F.lit(overall.size - 1))
+    by_chance = F.lit(overall.deviation) * F.sqrt(sampling_factor)
+    score = F.col("score")
+    return (
+        with_neighbours(hexes, "cell", include_self=True)
+        .groupBy(cell_text("neighbour").alias("hex"))
+        .agg(
+            F.max(F.when(F.col("neighbour") == F.col("cell"), F.col("per_hotspot"))).alias("hnt_per_hotspot"),
+            nearby.alias("nearby_hexes"),
+            F.try_divide(F.sum(level - F.lit(overall.mean)), by_chance).alias("score"),
+        )
+        .where(F.isnotnull("hnt_per_hotspot"))
+        .withColumn("zone", F.when(score >= least_score, "high").when(score <= -least_score, "low"))
+    )
+
+
 def hotspot_spacing(spark: SparkSession, source: Source, *, metres: float = 300.0) -> DataFrame:
     """Count the other hotspots within ``metres`` of each hotspot, and its owner's among them, and find the nearest.
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktally.functions.cells import HEX_RESOLUTION, cell_ancestor, cell_resolution
 from blocktally.functions.times import day_of_time, month_of
 from blocktally.functions.units import scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import gateway_amounts, with_earnings
-from blocktally.ledger.hotspots import PLACE, with_place
+from blocktally.ledger.hotspots import PLACE, PLACE_COLUMNS, placed_hotspots, with_place
+from blocktally.operators.grid import with_cell
+from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import quantile, top_rows, with_positions
 
 
@@ -44,3 +47,43 @@ def top_hotspots_by_city(spark: SparkSession, source: Source, *, limit: int = 5)
     monthly = gateway_amounts(ledger["rewards"], month_of(day_of_time()).alias("month")).join(hotspots, "address")
     best = top_rows(monthly, ["month", *PLACE], [F.desc("amount"), "address"], limit)
     return best.select("month", "address", *PLACE, "position", "name", scale_units("amount").alias("hnt"))
+
+
+def inferred_places(spark: SparkSession, source: Source, *, coarsest: int = 5) -> DataFrame:
+    """Suggest a city for each hotspot whose valid location has none, so that reports by place can count it.
+
+    The addressed cells around it vote: those in its hex or, failing that, in the smallest enclosing cell that has
+    any, down to the ``coarsest`` resolution (5 is about 250 square kilometres). Ties go to the first place in
+    alphabetical order. ``confidence`` is the winner's share of the ``votes``.
+    """
+    ledger = open_ledger(spark, source)
+    addressed = ledger["locations"].withColumnsRenamed(PLACE_COLUMNS).where(F.isnotnull("city"))
+    winners = (
+        _with_areas(with_cell(addressed, "location"), coarsest)
+        .groupBy("area", *PLACE)
+        .agg(F.count("*").alias("votes"))
+        .groupBy("area")
+        .agg(
+            F.min(F.struct(-F.col("votes"), *PLACE)).alias("place"),
+            F.sum("votes").alias("votes"),
+            (F.max("votes") / F.sum("votes")).alias("confidence"),
+        )
+    )
+    nameless = with_place(placed_hotspots(ledger["gateway_inventory"]), ledger["locations"]).where(F.isnull("city"))
+    return (
+        Lookup(winners)
+        .join(_with_areas(nameless.select("address", "cell"), coarsest), ["area"])
+        .groupBy("address")
+        .agg(F.max(F.struct("resolution", "place", "votes", "confidence")).alias("finest"))
+        .select("address", "finest.*")
+        .select("address", *(f"place.{level}" for level in PLACE), "resolution", "votes", "confidence")
+    )
+
+
+def _with_areas(rows: DataFrame, coarsest: int) -> DataFrame:
+    """Each row once for every ``area`` around its ``cell``, from the ``coarsest`` ``resolution`` to that of hexes."""
+    return (
+        rows.withColumn("resolution", F.explode(F.sequence(F.lit(coarsest), F.lit(HEX_RESOLUTION))))
+        .where(F.col("resolution") <= cell_resolution("cell"))
+        .withColumn("area", cell_ancestor("cell", "resolution"))
+    )

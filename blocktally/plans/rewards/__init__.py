@@ -1,5 +1,6 @@
 """Rewards over the whole history: totals, income, gateway histories and sketches."""
 
+from blocktally.plans.rewards.bridge import weekly_reward_bridge
 from blocktally.plans.rewards.earners import reward_concentration, validator_monthly_rewards
 from blocktally.plans.rewards.gateways import gateway_payee_history, gateway_totals, reward_spikes
 from blocktally.plans.rewards.income import all_wallet_rewards_export, wallet_monthly_income
@@ -26,4 +27,5 @@ __all__ = [
     "reward_spikes",
     "validator_monthly_rewards",
     "wallet_monthly_income",
+    "weekly_reward_bridge",
 ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,8 +12,14 @@ import pytest
 from blocktally import open_ledger
 from blocktally.functions.icosahedron import pentagons
 from blocktally.operators.grid import geocode
-from blocktally.plans.links import coverage_islands
-from blocktally.plans.maps import geocode_cells, hex_neighbourhood_rewards, hotspot_spacing
+from blocktally.plans.links import coverage_gaps, coverage_islands
+from blocktally.plans.maps import (
+    geocode_cells,
+    hex_earning_zones,
+    hex_neighbourhood_rewards,
+    hotspot_spacing,
+    inferred_places,
+)
 from blocktally.plans.reports import hotspots
 from tests.ledgers import cell, write_ledger
 from tests.support import assert_same_rows, components, database, tuples
@@ -84,6 +91,73 @@ def test_islands(spark, ledger):
     assert_same_rows(tuples(coverage_islands(spark, ledger)), expected)
 
 
+def assert_gaps(spark, folder, scratch):
+    sites = [site for site in placed(spark, folder, "location_hex") if site[2].startswith("88")]
+    points = {home: point for _, _, home, point in sites}
+    islands = {text: tuple(island) for text, *island in tuples(coverage_islands(spark, folder))}
+    empty = [(row[0], None, None, None, None) for row in tuples(hex_neighbourhood_rewards(spark, folder)) if not row[1]]
+    expected = []
+    for text, _, _, *centre in tuples(geocode_cells(spark, write_ledger(scratch, locations=empty))):
+        near = [islands[home] for home, point in points.items() if metres(centre, point) < ADJOINING_METRES]
+        is_hole = len(near) == (5 if text in {cell(base, "0" * 8) for base in pentagons()} else 6)
+        names, hexes, sizes = zip(*set(near))
+        if is_hole or len(names) > 1:
+            expected.append((text, len(near), len(names), sum(hexes), sum(sizes), is_hole))
+    assert_same_rows(tuples(coverage_gaps(spark, folder)), expected)
+    return expected
+
+
+def test_gaps(spark, generated, tmp_path):
+    assert assert_gaps(spark, generated, tmp_path)
+
+
+def test_rings_around_a_pentagon_and_a_hexagon_have_holes(spark, tmp_path):
+    rings = [cell(base, f"0000000{digit}") for base in (14, 20) for digit in range(1, 7)]
+    inventory = [(f"g{n}", "full", "A", None, text, "", 1) for n, text in enumerate([*rings, rings[3].upper(), None])]
+    gaps = tuples(coverage_gaps(spark, write_ledger(tmp_path, gateway_inventory=inventory)))
+    assert sorted(gaps) == [(cell(14, "0" * 8), 5, 1, 5, 6, True), (cell(20, "0" * 8), 6, 1, 6, 6, True)]
+
+
+def test_earning_zones(spark, ledger):
+    totals = dict(database(ledger).execute("SELECT gateway, sum(amount) FROM rewards GROUP BY 1").fetchall())
+    points, earnings = {}, defaultdict(list)
+    for address, _, home, point in placed(spark, ledger, "location_hex"):
+        if home.startswith("88"):
+            points[home] = point
+            earnings[home].append(totals.get(address, 0))
+    levels = {home: math.log1p(max(sum(amounts), 0) / 1e8 / len(amounts)) for home, amounts in earnings.items()}
+    mean, deviation, size = statistics.fmean(levels.values()), statistics.pstdev(levels.values()), len(levels)
+    expected = []
+    for home, level in levels.items():
+        near = [levels[other] for other in levels if metres(points[home], points[other]) < ADJOINING_METRES]
+        score = (sum(near) - mean * len(near)) / deviation / math.sqrt(len(near) * (size - len(near)) / (size - 1))
+        zone = "high" if score >= 1.96 else "low" if score <= -1.96 else None
+        expected.append((home, math.expm1(level), len(near), score, zone))
+    assert_same_rows(tuples(hex_earning_zones(spark, ledger)), expected)
+
+
+def test_the_nearest_addressed_cells_vote_on_a_missing_city(any_strategy, tmp_path):
+    # Made-up places: one in the first hotspot's hex, two a level up, and two that have no say.
+    known = {"222222221": "Near", "222222231": "Far", "222222241": "Far", "222222223": None, "22222227": "Invalid"}
+    locations = [(cell(20, digits), None, city, None, "XX") for digits, city in known.items()]
+    spots = {"in hex": "222222223", "beside": "222222255", "named": "222222221", "remote": "333333333", "coarse": "22"}
+    inventory = [(address, "full", "A", cell(20, digits), None, "", 1) for address, digits in spots.items()]
+    inventory += [("cut", "full", "A", "8c", None, "", 1), ("nowhere", "full", "A", None, None, "", 1)]
+    folder = write_ledger(tmp_path, locations=locations, gateway_inventory=inventory)
+    expected = [("in hex", "XX", None, "Near", 8, 1, 1.0), ("beside", "XX", None, "Far", 7, 3, 2 / 3)]
+    assert_same_rows(tuples(inferred_places(any_strategy, folder)), expected)
+
+
+def test_hidden_cities_are_recovered(spark, generated):
+    ledger = open_ledger(spark, generated)
+    listing = "SELECT address, short_city FROM gateway_inventory JOIN locations USING (location) WHERE short_city > ''"
+    truth = dict(database(generated).execute(listing).fetchall())
+    thinned = ledger.with_tables(locations=ledger["locations"].where("pmod(xxhash64(location), 5) > 0"))
+    guesses = tuples(inferred_places(spark, thinned).select("address", "city"))
+    hits = [city == truth[address] for address, city in guesses if address in truth]
+    assert len(hits) > len(truth) / 10 and statistics.fmean(hits) > 0.8
+
+
 def test_every_mentioned_cell_is_geocoded_once(spark, ledger):
     mentioned = "SELECT unnest([location, location_hex]) FROM gateway_inventory UNION SELECT location FROM locations"
     result = tuples(geocode_cells(spark, ledger))
