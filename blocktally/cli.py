@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -92,12 +93,18 @@ def _source(options: argparse.Namespace) -> Source:
     except OSError as error:
         raise LedgerError(f"{options.jdbc_options} cannot be read: {error.strerror}") from error
     pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
-    return JdbcSource(options.source, {name.strip(): value.strip() for name, _, value in pairs})
+    return JdbcSource.at(options.source, {name.strip(): value.strip() for name, _, value in pairs})
 
 
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--source", required=True, help="a folder of Parquet tables, or a jdbc: URL")
+    database = os.environ.get("DATABASE_URL")
+    places.add_argument(
+        "--source",
+        default=database,
+        required=not database,
+        help="a folder of Parquet tables, or a jdbc: or postgres:// URL; default: $DATABASE_URL",
+    )
     places.add_argument("--target", required=True, help="the folder under which output is written")
     places.add_argument("--jdbc-options", type=Path, metavar="FILE", help="lines of name=value, such as a password")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import at_least_zero, exact_sum, scale_units
-from blocktally.operators.running import Measure, previous, with_running
+from blocktally.operators.running import Measure, distinct_with_running, previous
 from blocktally.operators.segments import Segments
 
 # Each asset's name in reports and its column in ``accounts``, in the order of the balance report.
@@ -28,10 +28,10 @@ _BY_SEGMENT = "PARTITION BY address ORDER BY segment"
 def balance_history(accounts: DataFrame, **measures: Measure) -> DataFrame:
     """``address``, ``block`` and ``balance`` of each state once, without null balances and with negative ones as 0.
 
-    Adds running ``measures`` along each wallet's history; they must be of a kind that copies do not change.
+    Adds running ``measures`` along each wallet's history, as ``distinct_with_running`` does.
     """
     known = accounts.where("balance IS NOT NULL").select("address", "block", at_least_zero("balance").alias("balance"))
-    return with_running(known.distinct(), ["address"], "block", carry_from=known, **measures)
+    return distinct_with_running(known, ["address"], "block", **measures)
 
 
 def balance_changes(accounts: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def holdings_at(accounts: DataFrame, closes: DataFrame, columns: Sequence[str])
     Returns the columns of ``closes``, ``address``, ``state_block`` and ``columns``, with null and negative
     values as 0. ``closes`` comes from the calendar and has at most one row per day.
     """
-    segments = Segments.at(closes, "cutoff")
+    segments = Segments.at(closes)
     return carry_forward(_closing_states(accounts, segments, columns), segments, closes)
 
 
@@ -74,12 +74,11 @@ def carry_forward(standings: DataFrame, segments: Segments, closes: DataFrame) -
     return carried.join(F.broadcast(numbered), "segment").drop("segment")
 
 
-def peak_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
-    """Add ``wallets`` and ``peak_total``: how many wallets were ever funded by the ``cutoff``, and their summed peaks.
+def peak_supply(accounts: DataFrame, segments: Segments) -> DataFrame:
+    """For each segment's ``cutoff``: how many ``wallets`` were ever funded by then, and the ``peak_total`` of them.
 
     Each wallet contributes only the rises of its peak, so all cutoffs come from one pass over the states.
     """
-    segments = Segments.at(closes, "cutoff")
     rises = (
         segments.label(accounts.where("balance > 0"))
         .groupBy("address", "segment")
@@ -89,20 +88,19 @@ def peak_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
             "segment", "int(before IS NULL) AS wallets", "greatest(peak - coalesce(before, 0), 0) AS peak_total"
         )
     )
-    return _accumulate(rises, segments, closes)
+    return _accumulate(rises, segments)
 
 
-def held_supply(accounts: DataFrame, closes: DataFrame) -> DataFrame:
-    """Add ``holders``, ``held_total`` and ``staked_total``: what wallets hold in their latest state at the ``cutoff``.
+def held_supply(accounts: DataFrame, segments: Segments) -> DataFrame:
+    """For each segment's ``cutoff``: the ``holders``, ``held_total`` and ``staked_total`` of the latest states.
 
     Summing each wallet's changes instead of its holdings keeps quiet wallets from costing a row per cutoff.
     """
-    segments = Segments.at(closes, "cutoff")
     measures = {"holders": "int(balance > 0)", "held_total": "balance", "staked_total": "staked_balance"}
     steps = _closing_states(accounts, segments, ["balance", "staked_balance"]).selectExpr(
         "segment", *(f"{value} - lag({value}, 1, 0) OVER ({_BY_SEGMENT}) AS {name}" for name, value in measures.items())
     )
-    return _accumulate(steps, segments, closes)
+    return _accumulate(steps, segments)
 
 
 def _closing_states(accounts: DataFrame, segments: Segments, columns: Sequence[str]) -> DataFrame:
@@ -110,17 +108,16 @@ def _closing_states(accounts: DataFrame, segments: Segments, columns: Sequence[s
     return segments.label(accounts).groupBy("address", "segment").agg(F.max("block").alias("state_block"), *latest)
 
 
-def _accumulate(steps: DataFrame, segments: Segments, closes: DataFrame) -> DataFrame:
-    """Give each row of ``closes`` the exact totals of all steps up to its cutoff; null where it has no cutoff."""
+def _accumulate(steps: DataFrame, segments: Segments) -> DataFrame:
+    """For each segment's ``cutoff``, the exact totals of all steps up to it. The window has one row per segment."""
     names = [name for name in steps.columns if name != "segment"]
     nothing = steps.sparkSession.range(1, segments.count + 1, numPartitions=1).selectExpr(
         "int(id) AS segment", *(f"0 AS {name}" for name in names)
     )
-    per_segment = (
+    totals = (F.sum(name).over(Window.orderBy("segment")).alias(name) for name in names)
+    return (
         steps.unionByName(nothing)
         .groupBy("segment")
         .agg(*(exact_sum(name).alias(name) for name in names))
-        .selectExpr("segment", *(f"sum({name}) OVER (ORDER BY segment) AS {name}" for name in names))
+        .select(segments.end_of("segment").alias("cutoff"), *totals)
     )
-    numbered = closes.withColumn("segment", segments.ending_at("cutoff"))
-    return numbered.join(F.broadcast(per_segment), "segment", "left").drop("segment")

@@ -12,6 +12,7 @@ from blocktally.errors import LedgerError
 from blocktally.ledger.calendar import Calendar
 from blocktally.sinks.editions import Editions
 from blocktally.sources import JdbcSource, ParquetSource, TableSource
+from blocktally.sources.readers import DATABASE_SCHEMES
 from blocktally.sources.schemas import SCHEMAS, conform
 from blocktally.storage import Folder
 
@@ -62,7 +63,7 @@ Source = str | os.PathLike | TableSource | Ledger
 
 
 def open_ledger(spark: SparkSession, source: Source) -> Ledger:
-    """The ledger behind a job's ``source``: a folder, a ``jdbc:`` URL, a table source or a ``Ledger``.
+    """The ledger behind a job's ``source``: a folder, a database URL, a table source or a ``Ledger``.
 
     The folder that ``ledger_scan`` maintains stands for the copy that is current at this moment.
     """
@@ -71,8 +72,8 @@ def open_ledger(spark: SparkSession, source: Source) -> Ledger:
     if not isinstance(source, (str, os.PathLike)):
         return Ledger(spark, source)
     location = os.fspath(source)
-    if location.startswith("jdbc:"):
-        return Ledger(spark, JdbcSource(location))
+    if location.startswith(DATABASE_SCHEMES):
+        return Ledger(spark, JdbcSource.at(location))
     copy = Editions(Folder(spark, location)).current()
     return Ledger(spark, ParquetSource(copy.path if copy else location))
 

@@ -8,18 +8,23 @@ chunk of rows, or one row per chunk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktally.settings import CHUNK_WIDTH
+from blocktally.storage import measured_checkpoint
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value folded along the order. Build one with the functions below."""
+    """A value folded along the order. Build one with the functions below.
+
+    ``fold`` is the window aggregate, ``summarize`` reduces a chunk's values and positions to what the other chunks
+    need, and ``combine`` joins the result within a row's chunk to the one carried in from the others.
+    """
 
     value: Column
     summarize: Callable[[Column, Column], Column]
@@ -29,6 +34,9 @@ class Measure:
     descending: bool = False
 
 
+Measures = Mapping[str, Measure]
+
+
 def running_sum(value: Column | str, *, descending: bool = False) -> Measure:
     """The sum over this row and all earlier ones (later ones if ``descending``); 0 if all are null."""
     return Measure(_column(value), lambda values, _: F.sum(values), F.sum, _add, descending=descending)
@@ -69,28 +77,55 @@ def with_running(
     axis, such as microseconds, ``step`` is the least distance that rows usually keep, and widens the chunks.
 
     The chunk summaries take a second pass over ``rows``. ``carry_from`` is a cheaper table with the same keys
-    and positions that gives the same summaries: typically the rows before they were made unique.
+    and positions that gives the same summaries: typically the rows before they were aggregated.
+    """
+    summarized = _in_chunks(rows if carry_from is None else carry_from, keys, order, step)
+    summaries = _summarize_chunks(summarized, keys, order, measures)
+    measured = _fold_chunks(_in_chunks(rows, keys, order, step), summaries, keys, order, measures)
+    return measured.select(*rows.columns, *measures)
+
+
+def distinct_with_running(rows: DataFrame, keys: Sequence[str], order: str, **measures: Measure) -> DataFrame:
+    """``with_running`` on ``rows.distinct()``, for ``previous`` and ``running_max``, usually with one shuffle less.
+
+    Rows that are equal in keys and order must be copies. The window's sort brings them together, so they are
+    dropped there. Only if the summaries show a chunk swollen with copies are they merged in a shuffle of their own.
     """
+    chunked = _in_chunks(rows, keys, order)
+    summaries, sizes = measured_checkpoint(_summarize_chunks(chunked, keys, order, measures), largest=F.max("_rows"))
+    if (sizes.largest or 0) > 2 * CHUNK_WIDTH.of(rows.sparkSession):
+        chunked = chunked.distinct()
+    is_copy = F.lag(order).over(Window.partitionBy(*keys, "_chunk").orderBy(order)).eqNullSafe(F.col(order))
+    measured = _fold_chunks(chunked.withColumn("_is_copy", is_copy), summaries, keys, order, measures)
+    return measured.where(~F.col("_is_copy")).select(*rows.columns, *measures)
+
+
+def _in_chunks(rows: DataFrame, keys: Sequence[str], order: str, step: int = 1) -> DataFrame:
     filled = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, order))
-    chunked, summarized = (
-        table.where(filled).withColumn("_chunk", chunk_of(rows, order, step)) for table in (rows, carry_from or rows)
+    return rows.where(filled).withColumn("_chunk", chunk_of(rows, order, step))
+
+
+def _summarize_chunks(chunked: DataFrame, keys: Sequence[str], order: str, measures: Measures) -> DataFrame:
+    summaries = (
+        measure.summarize(measure.value, F.col(order)).alias(f"_far_{name}") for name, measure in measures.items()
     )
-    inside, summaries, carried, combined = {}, [], {}, []
+    return chunked.groupBy(*keys, "_chunk").agg(F.count("*").alias("_rows"), *summaries)
+
+
+def _fold_chunks(
+    chunked: DataFrame, summaries: DataFrame, keys: Sequence[str], order: str, measures: Measures
+) -> DataFrame:
+    """Fold each measure within the chunks (near) and across their summaries (far), and combine the two."""
+    inside, carried, combined = {}, {}, {}
     for name, measure in measures.items():
         within = _so_far([*keys, "_chunk"], order, measure.descending, measure.inclusive)
         across = _so_far(keys, "_chunk", measure.descending, inclusive=False)
         near, far = f"_near_{name}", f"_far_{name}"
         inside[near] = measure.fold(measure.value).over(within)
-        summaries.append(measure.summarize(measure.value, F.col(order)).alias(far))
         carried[far] = measure.fold(F.col(far)).over(across)
-        combined.append(measure.combine(F.col(near), F.col(far)).alias(name))
-    carry = (
-        summarized.groupBy(*keys, "_chunk")
-        .agg(*summaries)
-        .withColumns(carried)
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
-    )
-    return chunked.withColumns(inside).join(carry, [*keys, "_chunk"], "left").select(*rows.columns, *combined)
+        combined[name] = measure.combine(F.col(near), F.col(far))
+    carry = summaries.withColumns(carried).where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
+    return chunked.withColumns(inside).join(carry, [*keys, "_chunk"], "left").withColumns(combined)
 
 
 def _so_far(keys: Sequence[str], order: str, descending: bool, inclusive: bool) -> WindowSpec:

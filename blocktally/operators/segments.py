@@ -34,9 +34,13 @@ class Segments:
         self.count = len(self._cuts)
 
     @classmethod
-    def at(cls, rows: DataFrame, column: str) -> Segments:
-        """Cut at the heights in a column."""
-        return cls(cut for (cut,) in rows.select(column).distinct().collect())
+    def at(cls, closes: DataFrame) -> Segments:
+        """Cut at the ``cutoff`` blocks of a table that has at most one row for each day of the ledger."""
+        return cls(cut for (cut,) in closes.select("cutoff").collect())
+
+    def end_of(self, segment: str) -> Column:
+        """The cut at which the segment in a column ends."""
+        return F.element_at(F.expr(array_sql(self._cuts, "bigint")), F.col(segment))
 
     def ending_at(self, cut: str) -> Column:
         """The number of the segment that ends at the cut which an SQL expression gives."""

@@ -20,7 +20,7 @@ def dormant_supply(spark: SparkSession, source: Source) -> DataFrame:
     """
     ledger = open_ledger(spark, source)
     closes = ledger.calendar.closes(week_of, "week")
-    segments = Segments.at(closes, "cutoff")
+    segments = Segments.at(closes)
     changes = block_days(ledger["blocks"]).join(balance_changes(ledger["accounts"]), "block", "left")
     standings = (
         segments.label(changes)

@@ -11,7 +11,14 @@ from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.states import ASSETS, balance_history
 from blocktally.operators.asof import AXIS_END, AXIS_START, IntervalIndex
 from blocktally.operators.joins import Lookup
-from blocktally.operators.running import following, previous, running_max, running_sum, with_running
+from blocktally.operators.running import (
+    distinct_with_running,
+    following,
+    previous,
+    running_max,
+    running_sum,
+    with_running,
+)
 from blocktally.operators.runs import collapse_runs
 from blocktally.storage import checkpoint
 
@@ -42,7 +49,7 @@ def balance_history_intervals(spark: SparkSession, source: Source) -> DataFrame:
     before = {f"{asset}_before": previous(column) for asset, column in ASSETS.items()}
     cells = ", ".join(f"'{asset}', {column}, {asset}_before" for asset, column in ASSETS.items())
     starts = checkpoint(
-        with_running(states.distinct(), ["address"], "block", carry_from=states, **before)
+        distinct_with_running(states, ["address"], "block", **before)
         .selectExpr("address", "block AS from_block", f"stack({len(ASSETS)}, {cells}) AS (asset, amount, before)")
         .where("amount IS NOT NULL AND NOT amount <=> before")
         .drop("before")

@@ -11,13 +11,16 @@ from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.calendar import block_days
 from blocktally.ledger.prices import highest_prices
 from blocktally.ledger.states import ASSETS, balance_changes, held_supply, peak_supply
+from blocktally.operators.segments import Segments
 
 
 def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the peak-based supply for every date of the ledger, with its exact growth since the date before."""
     ledger = open_ledger(spark, source)
-    # The window for the growth has one row per day.
-    return peak_supply(ledger["accounts"], _report_dates(ledger)).select(
+    dates = _report_dates(ledger)
+    totals = peak_supply(ledger["accounts"], Segments.at(dates))
+    # The broadcast and the window for the growth have one row per day.
+    return totals.join(F.broadcast(dates), "cutoff").select(
         "date",
         F.expr("cutoff AS block"),
         F.expr("bigint(wallets) AS wallets"),
@@ -29,7 +32,8 @@ def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
 def daily_circulating_supply(spark: SparkSession, source: Source) -> DataFrame:
     """Report the tokens that wallets really hold on every date, and their dollar value."""
     ledger = open_ledger(spark, source)
-    held = held_supply(ledger["accounts"], _report_dates(ledger))
+    dates = _report_dates(ledger)
+    held = held_supply(ledger["accounts"], Segments.at(dates)).join(F.broadcast(dates), "cutoff")
     priced = highest_prices(ledger["oracle_prices"]).join(held, "cutoff", "left")
     return priced.select(
         "date",
@@ -65,5 +69,5 @@ def daily_token_flow(spark: SparkSession, source: Source, *, asset: str = "hnt")
 
 
 def _report_dates(ledger: Ledger) -> DataFrame:
-    """A date reports on its opening midnight, which is the close of the day before."""
+    """One row per day. A date reports on its opening midnight, which is the close of the day before."""
     return ledger.calendar.days().selectExpr("date_add(day, 1) AS date", "block_high AS cutoff")

@@ -60,6 +60,7 @@ def _cases(daily: DataFrame, cut: date, earlier_by: list[int], horizon_days: int
         daily.withColumn("hnt", scale_units("amount"))
         .selectExpr("*", f"explode(array{tuple(earlier_by)}) AS earlier_by")
         .selectExpr("*", f"datediff(DATE'{cut}', day) - earlier_by AS ago")
+        .where(F.col("ago") > -horizon_days)
         .groupBy("address", "earlier_by")
         .agg(
             F.max("ago").alias("known_days"),

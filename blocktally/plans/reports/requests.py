@@ -9,12 +9,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blocktally.concurrency import run_together
 from blocktally.errors import LedgerError
 from blocktally.functions.times import window_from_days, window_from_range
 from blocktally.ledger import Ledger
-from blocktally.sinks.files import FORMATS, export, export_json
+from blocktally.sinks.files import FORMATS, export, export_json, read_export
 from blocktally.sources.schemas import REQUEST_SCHEMAS
 from blocktally.storage import Folder, checkpoint
 
@@ -82,18 +83,21 @@ def screen_formats(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def deliver(answers: DataFrame, rejected: DataFrame, folder: Folder, order: list[str]) -> DataFrame:
     """Write ``answers`` to ``json/`` or ``csv/`` by their ``output_format``, and list the ``rejected/`` requests.
 
-    In each format the rows are sorted by ``request_id`` and then by ``order``. Returns all written answers.
+    In each format the rows are sorted by ``request_id`` and then by ``order``. Returns the answers of both.
     """
     # The serial number lets the sort split a long run of equal lines over several tasks.
     answers = checkpoint(answers.withColumn("serial", F.monotonically_increasing_id()))
 
-    def write(output_format: str) -> DataFrame:
+    def write(output_format: str) -> None:
         rows = answers.where(F.col("output_format") == output_format).drop("output_format")
-        in_order = rows.orderBy("request_id", *order, "serial").drop("serial")
-        return export(in_order, folder / output_format, output_format)
-
-    as_json, as_csv, _ = run_together(
-        answers.sparkSession,
-        [*(partial(write, name) for name in FORMATS), partial(export_json, rejected, folder / "rejected")],
-    )
-    return as_json.unionByName(as_csv)
+        export(rows.orderBy("request_id", *order, "serial").drop("serial"), folder / output_format, output_format)
+
+    writes = [partial(write, name) for name in FORMATS]
+    run_together(answers.sparkSession, [*writes, partial(export_json, rejected, folder / "rejected")])
+    return answers.drop("output_format", "serial")
+
+
+def read_delivered(folder: Folder, schema: StructType) -> tuple[DataFrame, int]:
+    """The answers that ``deliver`` has written to ``folder``, and the number of rejected requests."""
+    as_json, as_csv = (read_export(folder / name, schema, name) for name in FORMATS)
+    return as_json.unionByName(as_csv), folder.spark.read.text((folder / "rejected").path).count()

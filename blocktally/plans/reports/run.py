@@ -17,7 +17,7 @@ from blocktally.plans.reports.balances import balance
 from blocktally.plans.reports.directory import hotspots
 from blocktally.plans.reports.hexes import hex_rewards
 from blocktally.plans.reports.network import network_rewards
-from blocktally.plans.reports.requests import Request
+from blocktally.plans.reports.requests import Request, read_delivered
 from blocktally.plans.reports.spans import block_span
 from blocktally.plans.reports.statements import account_rewards
 from blocktally.plans.reports.token_supply import supply
@@ -113,8 +113,10 @@ def _draft_report(ledger: Ledger, name: str, run: Folder, output_format: str, st
     draft = run / attempt / name
     options = {"output_format": output_format} if report.takes_format else {}
     written = report.job(ledger.spark, ledger, (run / attempt).path, strict=strict, **options)
+    rejected = 0
+    if report.can_reject:
+        written, rejected = read_delivered(draft, written.schema)
     ((row_count, control_total),) = written.selectExpr("count(*)", f"double({report.control_total})").collect()
-    rejected = ledger.spark.read.text((draft / "rejected").path).count() if report.can_reject else 0
     entry = {"report": name, "row_count": row_count, "control_total": control_total or 0.0, "rejected": rejected}
     draft.write_json(_RECEIPT, {"attempt": attempt, "entry": entry})
     return draft

@@ -9,6 +9,7 @@ from blocktally.errors import require_none
 from blocktally.functions.units import scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.states import peak_supply
+from blocktally.operators.segments import Segments
 from blocktally.sinks.files import export, parse_format
 from blocktally.storage import job_folder
 
@@ -33,7 +34,9 @@ def supply(
     closes = dates.withColumn("cutoff", ledger.calendar.block_before("date"))
     if strict:
         require_none(closes.where("cutoff IS NULL"), "a date lies before the first block")
-    rows = peak_supply(ledger["accounts"], closes).select(
+    # However many requests there are, their cutoffs come from the calendar and number at most one per day.
+    totals = peak_supply(ledger["accounts"], Segments.at(closes.select("cutoff").distinct()))
+    rows = closes.join(F.broadcast(totals), "cutoff", "left").select(
         "window_id", "date", F.col("cutoff").alias("block"), scale_units("peak_total").alias("hnt")
     )
     folder = job_folder(spark, target, "supply")

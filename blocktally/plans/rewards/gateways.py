@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_device
 from blocktally.functions.times import day_of_time
 from blocktally.functions.units import exact_sum, scale_units
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.earnings import payee_spells
+from blocktally.ledger.earnings import gateway_amounts, payee_spells
 from blocktally.operators.ranking import with_rank
 from blocktally.operators.runs import collapse_runs
 
+# The length of the stretches of days in which spikes are sought, in lookback periods.
+LOOKBACKS_PER_STRETCH = 6
+
 
 def gateway_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total the lifetime rewards of every gateway, the securities marker included, and rank them; ties share a rank."""
@@ -55,29 +58,39 @@ def reward_spikes(
     """Flag the days on which a gateway earned more than ``factor`` times its baseline.
 
     The baseline is the exact median of its earning days among the ``lookback_days`` before, of which there
-    must be ``least_days``. The window sees one row per gateway and day, and its frame at most ``lookback_days``.
+    must be ``least_days``. No such median lies below that of the gateway's ``least_days`` poorest days, so it is
+    worked out only for the few days that exceed this floor by the factor.
     """
-    recent = Window.partitionBy("gateway").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
-    # Lists of bigints are far cheaper than lists of decimals, so the rare sums beyond 64 bits are kept apart.
-    lists = {"usual": F.col("as_bigint"), "huge": F.expr("if(as_bigint IS NULL, amount, NULL)")}
-    middles = (f"(baseline_days - {back}) div 2" for back in (1, 0))
-    two_medians = " + ".join(f"coalesce(get(usual, {at}), get(huge, {at} - size(usual)))" for at in middles)
+    daily = gateway_amounts(open_ledger(spark, source)["rewards"].where(is_device()), day_of_time().alias("day"))
+    floor = F.get("earnings", (max(least_days, 1) - 1) // 2)["amount"]
+    baseline = F.filter("earnings", lambda other: F.datediff("day", other["day"]).between(1, lookback_days))["amount"]
+    two_medians = F.expr("get(baseline, (baseline_days - 1) div 2) + get(baseline, baseline_days div 2)")
     return (
-        open_ledger(spark, source)["rewards"]
-        .where(is_device())
-        .groupBy("gateway", day_of_time().alias("day"))
-        .agg(exact_sum("amount").alias("amount"))
-        .where("amount > 0")
-        .withColumn("as_bigint", F.col("amount").try_cast("bigint"))
-        .withColumns({name: F.sort_array(F.collect_list(value).over(recent)) for name, value in lists.items()})
-        .withColumn("baseline_days", F.size("usual") + F.size("huge"))
-        .withColumn("two_medians", F.expr(two_medians))
-        .where(f"baseline_days >= {least_days} AND 2 * amount > {factor} * two_medians")
+        _earning_stretches(daily.where("amount > 0"), lookback_days)
+        .select("*", F.inline(F.filter("earnings", lambda earned: earned["amount"] > factor * floor)))
+        .where("day >= stretch_start")
+        .withColumn("baseline", baseline)
+        .withColumn("baseline_days", F.size("baseline"))
+        .where((F.col("baseline_days") >= least_days) & (2 * F.col("amount") > factor * two_medians))
         .select(
-            "gateway",
+            F.col("address").alias("gateway"),
             "day",
             scale_units("amount").alias("hnt"),
-            (scale_units("two_medians") / 2).alias("baseline_hnt"),
+            (scale_units(two_medians) / 2).alias("baseline_hnt"),
             "baseline_days",
         )
     )
+
+
+def _earning_stretches(daily: DataFrame, lookback_days: int) -> DataFrame:
+    """Each gateway's ``earnings``, poorest first, in a stretch of days and the ``lookback_days`` before it.
+
+    A list has one entry per day, so its length is bounded however long or busy the gateway's history is.
+    """
+    width, number = LOOKBACKS_PER_STRETCH * lookback_days, F.unix_date("day")
+    starts = F.sequence(number - F.pmod(number, F.lit(width)), number + lookback_days, F.lit(width))
+    return (
+        daily.withColumn("start", F.explode(starts))
+        .groupBy("address", F.date_from_unix_date("start").alias("stretch_start"))
+        .agg(F.sort_array(F.collect_list(F.struct("amount", "day"))).alias("earnings"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,6 +17,8 @@ from blocktally.sources.schemas import SCHEMAS, conform, require_columns
 # The integer column along which each table that grows with the chain is read in parallel.
 SPLIT_COLUMNS = {"blocks": "height", "accounts": "block", "rewards": "block", "gateway_inventory": "first_block"}
 
+DATABASE_SCHEMES = ("jdbc:", "postgres://", "postgresql://")
+
 
 class TableSource(Protocol):
     """Anything that can produce the ledger's tables."""
@@ -56,6 +59,19 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    @classmethod
+    def at(cls, url: str, options: Mapping[str, str] | None = None) -> JdbcSource:
+        """The database at a ``jdbc:`` or ``postgres://`` URL. The latter's credentials become options, out of logs."""
+        if not url.startswith(DATABASE_SCHEMES):
+            raise LedgerError(f"a database URL must start with one of {', '.join(DATABASE_SCHEMES)}")
+        if url.startswith("jdbc:"):
+            return cls(url, options or {})
+        parts = urlsplit(url)
+        credentials = {"user": parts.username, "password": parts.password}
+        given = {name: unquote(value) for name, value in credentials.items() if value is not None}
+        address = parts._replace(scheme="postgresql", netloc=parts.netloc.rpartition("@")[2]).geturl()
+        return cls(f"jdbc:{address}", {**given, **(options or {})})
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The named table, cast to its declared types."""
         try:

@@ -16,7 +16,14 @@ from blocktally.functions.units import exact_sum
 from blocktally.operators.asof import AXIS_END, AXIS_START, IntervalIndex, asof_lookup, validity_intervals
 from blocktally.operators.joins import Lookup, salted_join
 from blocktally.operators.ranking import quantile, top_rows, with_positions, with_rank
-from blocktally.operators.running import following, previous, running_max, running_sum, with_running
+from blocktally.operators.running import (
+    distinct_with_running,
+    following,
+    previous,
+    running_max,
+    running_sum,
+    with_running,
+)
 from blocktally.operators.runs import collapse_runs
 from blocktally.operators.segments import Spans
 from blocktally.operators.spreading import with_serial
@@ -60,6 +67,15 @@ def test_running_measures_cross_chunks(any_strategy):
     assert_same_rows(tuples(result), expected)
 
 
+@pytest.mark.parametrize(("copies", "merged_first"), [(2, False), (500, True)])
+def test_copies_get_their_own_shuffle_only_if_they_swell_a_chunk(split, copies, merged_first):
+    rows = [("a", at, at * 7 % 5) for at in range(20)]
+    history = frame(split, rows + [rows[9]] * copies, "key string, at bigint, value bigint")
+    result = distinct_with_running(history, ["key"], "at", before=previous("value"))
+    assert ("HashAggregate" in physical_plan(result)) == merged_first
+    assert sorted(tuples(result)) == [(*row, rows[at - 1][2] if at else None) for at, row in enumerate(rows)]
+
+
 def test_runs_cross_chunks(any_strategy):
     rows = histories(list("xxxxy"))
     expected = []

@@ -56,6 +56,20 @@ def test_the_command_line_passes_options_on_to_the_database(spark, database_url,
         main([*command, "--jdbc-options", str(options)])
 
 
+def test_the_command_line_finds_the_database_in_the_environment(spark, database_url, tmp_path, monkeypatch):
+    monkeypatch.setenv("DATABASE_URL", database_url)
+    assert main(["run", "daily_block_spans", "--target", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "daily_block_spans/table")).count() > 0
+
+
+def test_credentials_are_taken_out_of_a_postgres_url(spark):
+    # The host and the credentials are made up for the test.
+    source = open_ledger(spark, "postgres://reader:p%40ss@db.example:5433/ledger?sslmode=require").source
+    assert source.url == "jdbc:postgresql://db.example:5433/ledger?sslmode=require"
+    assert source.options == {"user": "reader", "password": "p@ss"}
+    assert "reader" not in repr(source)
+
+
 def test_a_missing_database_table_is_named(spark, database_url):
     with pytest.raises(LedgerError, match="table report_windows"):
         open_ledger(spark, database_url)["report_windows"]
