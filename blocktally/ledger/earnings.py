@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.gateways import is_device
 from blocktally.functions.units import exact_sum, or_zero, scale_units
 from blocktally.operators.joins import Lookup
-from blocktally.operators.ranking import quantile, with_positions
+from blocktally.operators.ranking import group_quantiles
 from blocktally.storage import checkpoint
 
 # Few devices change hands within so many blocks.
@@ -62,16 +62,15 @@ def payout_statistics(payouts: DataFrame, groups: Sequence[str]) -> DataFrame:
     Gives their number as ``payouts`` and, in tokens, ``rewards_min``, ``_max``, ``_total``, ``_avg``, ``_median``
     (exact) and ``_stddev`` (sample; 0 for a single payout).
     """
-    return (
-        with_positions(payouts.select(*groups, "amount"), groups, ["amount"])
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("payouts"),
-            scale_units(F.min("amount")).alias("rewards_min"),
-            scale_units(F.max("amount")).alias("rewards_max"),
-            scale_units(F.sum("amount")).alias("rewards_total"),
-            (scale_units(F.sum("amount")) / F.count("*")).alias("rewards_avg"),
-            scale_units(quantile("amount", 0.5)).alias("rewards_median"),
-            scale_units(or_zero(F.stddev_samp("amount"))).alias("rewards_stddev"),
-        )
-    )
+    return group_quantiles(
+        payouts.select(*groups, "amount", scale_units("amount").alias("hnt")),
+        groups,
+        "hnt",
+        F.count("*").alias("payouts"),
+        F.min("hnt").alias("rewards_min"),
+        F.max("hnt").alias("rewards_max"),
+        scale_units(F.sum("amount")).alias("rewards_total"),
+        (scale_units(F.sum("amount")) / F.count("*")).alias("rewards_avg"),
+        scale_units(or_zero(F.stddev_samp("amount"))).alias("rewards_stddev"),
+        rewards_median=0.5,
+    ).select(*groups, "payouts", *(f"rewards_{name}" for name in ("min", "max", "total", "avg", "median", "stddev")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blocktally.functions.units import EXACT
 from blocktally.operators.joins import Lookup
 from blocktally.operators.spreading import with_serial
-from blocktally.storage import checkpoint
+from blocktally.settings import CHUNK_WIDTH
+from blocktally.storage import checkpoint, measured_checkpoint
 
 
 def with_positions(
@@ -55,13 +56,17 @@ def with_positions(
     return joined.selectExpr(*rows.columns, *added)
 
 
-def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add column ``name``: 1 plus the number of rows with a greater ``value``, which must not be null."""
+def with_rank(rows: DataFrame, value: str, name: str, *, average_ties: bool = False) -> DataFrame:
+    """Add column ``name``: 1 plus the number of rows with a greater ``value``, which must not be null.
+
+    With ``average_ties``, as rank statistics need it, equal rows share the mean of their positions instead.
+    """
     rows = checkpoint(rows)
     levels = rows.groupBy(value).agg(F.count("*").alias("_ties"))
-    ranks = with_positions(levels, [], [F.desc(value)], accumulate="_ties").selectExpr(
-        value, f"bigint(running_total) - _ties + 1 AS {name}"
-    )
+    last = F.col("running_total").cast("bigint")
+    first = last - F.col("_ties") + 1
+    rank = (first + last) / 2 if average_ties else first
+    ranks = with_positions(levels, [], [F.desc(value)], accumulate="_ties").select(value, rank.alias(name))
     return Lookup(ranks).join(rows, [value]).select(*rows.columns, name)
 
 
@@ -73,6 +78,23 @@ def quantile(value: str, fraction: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * ({fraction} * (max(group_rows) - 1) % 1)")
 
 
+def group_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, *aggregates: Column, **fractions: float
+) -> DataFrame:
+    """Per group, some ``aggregates`` and the exact, linearly interpolated quantiles of ``value``, which is not null.
+
+    Spark's ``percentile`` holds a group's values in one task, so it serves only where a count shows that there
+    are few. Otherwise the quantiles are read off a range sort. Pass only the columns that are needed.
+    """
+    rows, measured = measured_checkpoint(rows, size=F.count("*"))
+    if measured.size <= CHUNK_WIDTH.of(rows.sparkSession):
+        quantiles = (F.percentile(value, fraction).alias(name) for name, fraction in fractions.items())
+    else:
+        rows = with_positions(rows, groups, [value])
+        quantiles = (quantile(value, fraction).alias(name) for name, fraction in fractions.items())
+    return rows.groupBy(*groups).agg(*aggregates, *quantiles)
+
+
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group by ``order``, with their int ``position``.
 

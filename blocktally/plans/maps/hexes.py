@@ -16,7 +16,7 @@ from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import gateway_amounts, with_earnings
 from blocktally.ledger.hotspots import located_hotspots
 from blocktally.operators.joins import Lookup
-from blocktally.operators.ranking import quantile, with_positions
+from blocktally.operators.ranking import group_quantiles
 from blocktally.sinks.tables import BatchTable
 from blocktally.storage import job_folder
 
@@ -53,17 +53,16 @@ def hex_crowding_yield(spark: SparkSession, source: Source) -> DataFrame:
     hotspots = located_hotspots(ledger["gateway_inventory"]).select("address", "hex", "mode")
     crowding = hotspots.groupBy("hex").agg(F.expr(f"int(least(count(*), {MOST_CROWDED})) AS crowding"))
     earners = with_earnings(Lookup(crowding).join(hotspots, ["hex"]), ledger["rewards"]).select(
-        "crowding", known_mode().alias("mode"), "amount"
+        "crowding", known_mode().alias("mode"), "amount", scale_units("amount").alias("hnt")
     )
-    return (
-        with_positions(earners, ["crowding", "mode"], ["amount"])
-        .groupBy("crowding", "mode")
-        .agg(
-            F.count("*").alias("hotspots"),
-            (scale_units(F.sum("amount")) / F.count("*")).alias("avg_hnt"),
-            scale_units(quantile("amount", 0.5)).alias("median_hnt"),
-            scale_units(quantile("amount", 0.9)).alias("p90_hnt"),
-        )
+    return group_quantiles(
+        earners,
+        ["crowding", "mode"],
+        "hnt",
+        F.count("*").alias("hotspots"),
+        (scale_units(F.sum("amount")) / F.count("*")).alias("avg_hnt"),
+        median_hnt=0.5,
+        p90_hnt=0.9,
     )
 
 

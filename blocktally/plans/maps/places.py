@@ -13,7 +13,7 @@ from blocktally.ledger.earnings import gateway_amounts, with_earnings
 from blocktally.ledger.hotspots import PLACE, PLACE_COLUMNS, placed_hotspots, with_place
 from blocktally.operators.grid import with_cell
 from blocktally.operators.joins import Lookup
-from blocktally.operators.ranking import quantile, top_rows, with_positions
+from blocktally.operators.ranking import group_quantiles, top_rows
 
 
 def place_rewards(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,15 +28,14 @@ def place_rewards(spark: SparkSession, source: Source) -> DataFrame:
         "owner",
         "amount",
     )
-    return (
-        with_positions(at_levels, ["level", *PLACE], ["amount"])
-        .groupBy("level", *PLACE)
-        .agg(
-            F.count("*").alias("hotspots"),
-            F.count_distinct("owner").alias("owners"),
-            scale_units(F.sum("amount")).alias("hnt"),
-            scale_units(quantile("amount", 0.5)).alias("median_hnt"),
-        )
+    return group_quantiles(
+        at_levels.withColumn("earned", scale_units("amount")),
+        ["level", *PLACE],
+        "earned",
+        F.count("*").alias("hotspots"),
+        F.count_distinct("owner").alias("owners"),
+        scale_units(F.sum("amount")).alias("hnt"),
+        median_hnt=0.5,
     )
 
 

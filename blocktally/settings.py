@@ -22,7 +22,7 @@ class Setting:
 # The largest measured size of a join side that is still broadcast.
 BROADCAST_BYTES = Setting("spark.blocktally.broadcastBytes", 64 * 1024 * 1024)
 
-# How many consecutive positions (blocks, seconds) of one key share a window partition.
+# How many rows of one key a task puts in order: consecutive blocks or seconds in a window, values in a quantile.
 CHUNK_WIDTH = Setting("spark.blocktally.chunkWidth", 65_536)
 
 # How many joined rows one key may produce before a shuffled join spreads it over several tasks.

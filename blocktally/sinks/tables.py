@@ -76,7 +76,7 @@ class BatchTable:
         paths = [f"{self._data.path}/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> list[int]:
+    def merge(self, batch: str, changes: DataFrame, combine: Combine, *, gather: bool = True) -> list[int]:
         """Rewrite the partitions that ``changes`` touch, and return them.
 
         ``combine`` gets their stored rows together with the changes, told apart by ``is_change``.
@@ -84,7 +84,7 @@ class BatchTable:
         changes, found = measured_checkpoint(changes, touched=self.partition_set())
         stored = self.read(found.touched).withColumn("is_change", F.lit(False))
         both = stored.unionByName(changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True)
-        self.write(batch, combine(both), replacing=found.touched)
+        self.write(batch, combine(both), replacing=found.touched, gather=gather)
         return found.touched
 
     def append(self, batch: str, rows: DataFrame, *, compact: Combine | None = None, gather: bool = True) -> None:

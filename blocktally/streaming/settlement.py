@@ -52,7 +52,7 @@ class RewardSettlement(LiveJob):
                 F.bool_or("is_state").alias("has_state"),
             )
         )
-        self.timeline.merge(batch, events, _settle)
+        self.timeline.merge(batch, events, _settle, gather=False)
 
     def result(self) -> DataFrame:
         return self.timeline.read().where("entries > 0").drop("stretch_start", "has_state")

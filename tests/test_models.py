@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blocktally import open_ledger
 from blocktally.plans.models import (
     hotspot_earnings_forecast,
+    model_scorecard,
     offline_hotspot_model,
     site_earnings_model,
     wallet_segments,
@@ -82,6 +83,25 @@ def test_site_estimates_ignore_held_out_rewards(spark, generated):
     assert_same_rows(*(tuples(site_earnings_model(spark, data).drop("actual_hnt")) for data in (ledger, hidden)))
 
 
+def test_the_scorecard_agrees_with_measuring_case_by_case(spark, generated):
+    forecast = hotspot_earnings_forecast(spark, generated).toPandas()
+    actual = forecast.actual_hnt
+    error = (forecast.predicted_hnt - actual).abs().sum() / (actual - actual.median()).abs().sum()
+    scored = offline_hotspot_model(spark, generated).where("held_out").toPandas()
+    offline, online = (scored.score[scored.label == label].to_numpy() for label in (1, 0))
+    area = (np.sign(offline[:, None] - online) / 2 + 0.5).mean()
+    sites = site_earnings_model(spark, generated).where("held_out").toPandas()
+    correlation = sites.expected_hnt.rank().corr(sites.actual_hnt.rank())
+    assert_same_rows(
+        tuples(model_scorecard(spark, generated)),
+        [
+            ("hotspot_earnings_forecast", "relative_error", len(forecast), error, 1.0),
+            ("offline_hotspot_model", "area_under_roc", len(offline) + len(online), area, 0.5),
+            ("site_earnings_model", "rank_correlation", len(sites), correlation, 0.0),
+        ],
+    )
+
+
 def test_segments_are_tight(spark, large):
     result = wallet_segments(spark, large)
     profiles = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.units import exact_sum
 from blocktally.operators.asof import AXIS_END, AXIS_START, IntervalIndex, asof_lookup, validity_intervals
 from blocktally.operators.joins import Lookup, salted_join
-from blocktally.operators.ranking import quantile, top_rows, with_positions, with_rank
+from blocktally.operators.ranking import group_quantiles, quantile, top_rows, with_positions, with_rank
 from blocktally.operators.running import (
     distinct_with_running,
     following,
@@ -125,6 +125,14 @@ def test_positions_totals_and_quantiles_cross_slices(any_strategy):
         assert found == pytest.approx(np.quantile(groups[group], fractions))
 
 
+@pytest.mark.parametrize(("size", "in_one_task"), [(7, True), (8, False)])
+def test_only_few_values_are_gathered_for_a_quantile(split, size, in_one_task):
+    values = [number * number % 11 for number in range(size)]
+    result = group_quantiles(frame(split, [(None, v) for v in values], "key string, v bigint"), ["key"], "v", q=0.9)
+    assert ("percentile" in physical_plan(result)) == in_one_task
+    assert tuples(result) == [(None, pytest.approx(np.quantile(values, 0.9)))]
+
+
 def test_ties_share_a_rank(any_strategy):
     values = [value for _, _, value in histories([1, 1, 1, 2, 3, 5, 8])]
     ranked = with_rank(frame(any_strategy, [(value,) for value in values], "v long").repartition(3), "v", "rank")

@@ -1,10 +1,13 @@
-"""Every job whose result SQL can state gives exactly that result, and every job copes with empty tables.
+"""Every job whose result SQL can state gives that result; all have their documented columns and take empty tables.
 
 The jobs of a class run side by side, because small inputs leave most of the cores idle.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from blocktally.catalog import JOBS, defining_sql
@@ -14,6 +17,9 @@ from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, configured,
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
+MANUAL = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"### `(\w+)`.*?```(.*?)```", MANUAL, re.DOTALL))
+
 
 def pytest_generate_tests(metafunc):
     metafunc.parametrize("name", metafunc.cls.jobs)
@@ -32,13 +38,14 @@ def quiet(tmp_path_factory) -> str:
 
 
 def check(spark, folder, name):
-    job = JOBS[name]
+    result = JOBS[name](spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)).split() == DOCUMENTED_COLUMNS[name].split()
     if name in STATED:
-        assert_matches_sql(job(spark, folder), job, folder)
+        assert_matches_sql(result, JOBS[name], folder)
     elif name == "report_run":
-        assert {row[1:] for row in tuples(job(spark, folder))} == {(0, 0.0, 0)}
+        assert {row[1:] for row in tuples(result)} == {(0, 0.0, 0)}
     else:
-        assert not tuples(job(spark, folder))
+        assert not tuples(result)
 
 
 class OnLedger:
