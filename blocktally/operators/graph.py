@@ -7,34 +7,46 @@ most. Neighbourhoods are only ever aggregated, never collected or paired, and ev
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.operators.joins import Lookup
-from blocktally.storage import checkpoint
+from blocktally.storage import checkpoint, measured_checkpoint
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: a node, the same for all that are connected by the two-column table ``edges``.
 
     Uses randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Every node merges into whichever of itself and its neighbours has the lowest hash. The graph
-    shrinks by a constant factor each time, so even a long chain takes logarithmically many iterations.
+    2020). Every node merges into a nearby one with a low hash. The graph shrinks by a constant factor each
+    time, so even a long chain takes logarithmically many iterations.
     """
     remaining, merges = edges.toDF("a", "b"), []
-    for iteration in count():
-        remaining = checkpoint(remaining.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        ends = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, option)")
-        leaders = Lookup(ends.groupBy("member").agg(F.expr(f"min_by(option, xxhash64('{iteration}', option)) leader")))
-        if not leaders.row_count:
+    while True:
+        links = remaining.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        remaining, measured = measured_checkpoint(links.distinct(), edges=F.count("*"))
+        if not measured.edges:
             return _follow_all(merges, nodes.withColumn("component", F.col(node)), "component")
+        leaders = _choose_leaders(remaining, seed=len(merges))
         merges.append(leaders)
         remaining = _follow(leaders, _follow(leaders, remaining, "a"), "b")
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
+    """Each ``member``'s ``leader``: its neighbour with the lowest hash, or that one's if its hash is lower still.
+
+    Looking two steps ahead makes a hub and all its leaves agree at once, whatever the hub's own hash.
+    """
+    lot = partial(F.xxhash64, F.lit(str(seed)))
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (member, neighbour)")
+    nearest = Lookup(ends.groupBy("member").agg(F.min_by("neighbour", lot("neighbour")).alias("leader")))
+    options = _follow(nearest, nearest.rows.withColumn("beyond", F.col("leader")), "beyond")
+    leader = F.when(lot("beyond") < lot("leader"), F.col("beyond")).otherwise(F.col("leader"))
+    return Lookup(options.select("member", leader.alias("leader")))
+
+
 def _follow_all(merges: list[Lookup], rows: DataFrame, column: str) -> DataFrame:
     """Later merges are folded into a large one first, so that ``rows`` are shuffled once at most."""
     for number, leaders in enumerate(merges, start=1):
@@ -45,8 +57,8 @@ def _follow_all(merges: list[Lookup], rows: DataFrame, column: str) -> DataFrame
 
 
 def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
-    joined = leaders.select(f"member AS {column}", "leader").join(rows, [column], "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    joined = leaders.select(f"member AS {column}", "leader AS _next").join(rows, [column], "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def hops_through_groups(memberships: DataFrame, sources: DataFrame) -> DataFrame:

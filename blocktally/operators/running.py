@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from blocktally.settings import CHUNK_WIDTH
 from blocktally.storage import measured_checkpoint
 
+# A chunk is swollen if it has over twice as many rows as positions, or more than this share of all rows.
+SWOLLEN_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -89,11 +92,13 @@ def distinct_with_running(rows: DataFrame, keys: Sequence[str], order: str, **me
     """``with_running`` on ``rows.distinct()``, for ``previous`` and ``running_max``, usually with one shuffle less.
 
     Rows that are equal in keys and order must be copies. The window's sort brings them together, so they are
-    dropped there. Only if the summaries show a chunk swollen with copies are they merged in a shuffle of their own.
+    dropped there. Only if the summaries show a swollen chunk are they merged in a shuffle of their own.
     """
     chunked = _in_chunks(rows, keys, order)
-    summaries, sizes = measured_checkpoint(_summarize_chunks(chunked, keys, order, measures), largest=F.max("_rows"))
-    if (sizes.largest or 0) > 2 * CHUNK_WIDTH.of(rows.sparkSession):
+    summaries, sizes = measured_checkpoint(
+        _summarize_chunks(chunked, keys, order, measures), largest=F.max("_rows"), total=F.sum("_rows")
+    )
+    if sizes.total and sizes.largest > min(2 * CHUNK_WIDTH.of(rows.sparkSession), SWOLLEN_SHARE * sizes.total):
         chunked = chunked.distinct()
     is_copy = F.lag(order).over(Window.partitionBy(*keys, "_chunk").orderBy(order)).eqNullSafe(F.col(order))
     measured = _fold_chunks(chunked.withColumn("_is_copy", is_copy), summaries, keys, order, measures)

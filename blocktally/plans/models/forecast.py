@@ -42,9 +42,10 @@ def hotspot_earnings_forecast(
         "1 / known_days",
     ]
     cases = with_features(cases, shape).withColumn("steady", F.col("usual_rate") * horizon_days)
-    # One-day bursts cannot be foreseen; capping the label keeps them from pulling the fit.
+    # One-day bursts cannot be foreseen, so the label is capped. Larger earners count for more, but only
+    # logarithmically, or a single jackpot would decide the fit for everyone.
     training = cases.where("earlier_by > 0 AND steady > 0").selectExpr(
-        "features", "least(greatest(outcome / steady, 0), 2) - 1 AS label", "steady AS weight"
+        "features", "least(greatest(outcome / steady, 0), 2) - 1 AS label", "log1p(steady) AS weight"
     )
     return regress(training, cases.where("earlier_by = 0")).selectExpr(
         "address", "outcome AS actual_hnt", "steady * greatest(1 + prediction, 0) AS predicted_hnt"

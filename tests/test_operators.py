@@ -69,7 +69,7 @@ def test_running_measures_cross_chunks(any_strategy):
 
 @pytest.mark.parametrize(("copies", "merged_first"), [(2, False), (500, True)])
 def test_copies_get_their_own_shuffle_only_if_they_swell_a_chunk(split, copies, merged_first):
-    rows = [("a", at, at * 7 % 5) for at in range(20)]
+    rows = [("a", at, at * 7 % 5) for at in range(200)]
     history = frame(split, rows + [rows[9]] * copies, "key string, at bigint, value bigint")
     result = distinct_with_running(history, ["key"], "at", before=previous("value"))
     assert ("HashAggregate" in physical_plan(result)) == merged_first

@@ -13,7 +13,7 @@ import pytest
 from blocktally.catalog import JOBS, defining_sql
 from blocktally.sources.schemas import REQUEST_SCHEMAS
 from tests.ledgers import awkward_tables, write_ledger
-from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, configured, in_background, tuples
+from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, assert_same_rows, configured, in_background, tuples
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
@@ -90,3 +90,24 @@ class TestChainWithoutActivity(OnLedger):
     ledger = "quiet"
     jobs = [name for name in STATED if "blocks" in defining_sql(JOBS[name])]
     conf = {}
+
+
+class TestOtherJobsWithoutBroadcasts:
+    """The jobs that have no SQL give the same rows by the strategies for large tables as by those for small ones."""
+
+    # k-means draws its starts per partition, and the reports of a run are covered one by one.
+    jobs = [name for name in JOBS if name not in (*STATED, "wallet_segments", "report_run")]
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, awkward):
+        large = spark.newSession()
+
+        def compare(name):
+            assert_same_rows(*(tuples(JOBS[name](session, awkward)) for session in (large, spark)))
+
+        with configured(large, SPLIT | NOTHING_SMALL):
+            yield from in_background(request, "name", compare)
+
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
