@@ -20,7 +20,7 @@ from blocktally.errors import LedgerError
 from blocktally.ledger import Source
 from blocktally.plans.reports import REPORTS, Request, report_run
 from blocktally.session import build_session
-from blocktally.sinks.files import export_parquet
+from blocktally.sinks.files import export_parquet, first_lines, parse_format
 from blocktally.sinks.retention import superseded_output
 from blocktally.sources import JdbcSource
 from blocktally.storage import job_folder
@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    request, reports = Request(tuple(options.dates), options.days, options.account), options.reports or tuple(REPORTS)
+    request = Request(tuple(options.dates), options.days, options.account)
+    reports = options.reports or tuple(REPORTS)
     manifest = report_run(
         spark,
         _source(options),
@@ -62,9 +63,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         output_format=options.format,
         strict=options.strict,
     )
-    for report in reports if options.show else ():
-        for (line,) in spark.read.text(f"{options.target}/report_run/{report}/{{json,csv}}").take(options.show):
-            print(line)
+    if options.show:
+        for report in reports:
+            folder = job_folder(spark, options.target, "report_run") / report
+            as_asked = folder / parse_format(options.format)
+            print("\n".join(first_lines(as_asked if as_asked.exists() else folder / "json", options.show)))
     manifest.show(truncate=False)
 
 

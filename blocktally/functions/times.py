@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # More days than any two timestamps are apart, yet few enough to add to a date.

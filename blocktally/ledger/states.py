@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktally.functions.units import at_least_zero, exact_sum, scale_units
+from blocktally.functions.units import at_least_zero, exact_sum, or_zero, scale_units
 from blocktally.operators.running import Measure, distinct_with_running, previous
 from blocktally.operators.segments import Segments
 
@@ -21,9 +21,6 @@ ASSETS = {
     "staked_hnt": "staked_balance",
 }
 
-# A wallet has at most one row per segment in these windows, however many states it has.
-_BY_SEGMENT = "PARTITION BY address ORDER BY segment"
-
 
 def balance_history(accounts: DataFrame, **measures: Measure) -> DataFrame:
     """``address``, ``block`` and ``balance`` of each state once, without null balances and with negative ones as 0.
@@ -65,8 +62,9 @@ def holdings_at(accounts: DataFrame, closes: DataFrame, columns: Sequence[str])
 
 def carry_forward(standings: DataFrame, segments: Segments, closes: DataFrame) -> DataFrame:
     """Repeat a wallet's row for a ``segment`` at every close until its next row, with the columns of ``closes``."""
+    last_segment = F.lead("segment", default=segments.count + 1).over(_by_segment()) - 1
     carried = (
-        standings.selectExpr("*", f"lead(segment, 1, {segments.count + 1}) OVER ({_BY_SEGMENT}) - 1 AS last_segment")
+        standings.withColumn("last_segment", last_segment)
         .withColumn("segment", F.explode(F.sequence("segment", "last_segment")))
         .drop("last_segment")
     )
@@ -79,14 +77,13 @@ def peak_supply(accounts: DataFrame, segments: Segments) -> DataFrame:
 
     Each wallet contributes only the rises of its peak, so all cutoffs come from one pass over the states.
     """
-    rises = (
-        segments.label(accounts.where("balance > 0"))
-        .groupBy("address", "segment")
-        .agg(F.max("balance").alias("peak"))
-        .selectExpr("*", f"max(peak) OVER ({_BY_SEGMENT} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before")
-        .selectExpr(
-            "segment", "int(before IS NULL) AS wallets", "greatest(peak - coalesce(before, 0), 0) AS peak_total"
-        )
+    funded = segments.label(accounts.where("balance > 0"))
+    peaks = funded.groupBy("address", "segment").agg(F.max("balance").alias("peak"))
+    peak_before = F.max("peak").over(_by_segment().rowsBetween(Window.unboundedPreceding, -1))
+    rises = peaks.withColumn("before", peak_before).select(
+        "segment",
+        F.isnull("before").cast("int").alias("wallets"),
+        at_least_zero(F.col("peak") - or_zero("before")).alias("peak_total"),
     )
     return _accumulate(rises, segments)
 
@@ -96,13 +93,21 @@ def held_supply(accounts: DataFrame, segments: Segments) -> DataFrame:
 
     Summing each wallet's changes instead of its holdings keeps quiet wallets from costing a row per cutoff.
     """
-    measures = {"holders": "int(balance > 0)", "held_total": "balance", "staked_total": "staked_balance"}
-    steps = _closing_states(accounts, segments, ["balance", "staked_balance"]).selectExpr(
-        "segment", *(f"{value} - lag({value}, 1, 0) OVER ({_BY_SEGMENT}) AS {name}" for name, value in measures.items())
-    )
+    measures = {
+        "holders": (F.col("balance") > 0).cast("int"),
+        "held_total": F.col("balance"),
+        "staked_total": F.col("staked_balance"),
+    }
+    changes = ((value - F.lag(value, default=0).over(_by_segment())).alias(name) for name, value in measures.items())
+    steps = _closing_states(accounts, segments, ["balance", "staked_balance"]).select("segment", *changes)
     return _accumulate(steps, segments)
 
 
+def _by_segment() -> WindowSpec:
+    """A wallet has at most one row per segment in this window, however many states it has."""
+    return Window.partitionBy("address").orderBy("segment")
+
+
 def _closing_states(accounts: DataFrame, segments: Segments, columns: Sequence[str]) -> DataFrame:
     latest = (F.expr(f"greatest(max_by({column}, block), 0) AS {column}") for column in columns)
     return segments.label(accounts).groupBy("address", "segment").agg(F.max("block").alias("state_block"), *latest)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktally.functions.units import EXACT
+from blocktally.functions.units import EXACT, or_zero
 from blocktally.operators.joins import Lookup
 from blocktally.operators.spreading import with_serial
 from blocktally.settings import CHUNK_WIDTH
@@ -32,28 +32,33 @@ def with_positions(
         .orderBy(*groups, *order, "_serial")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     ).withColumn("_group", F.struct(*groups) if groups else F.lit(0))
-    weight = f"cast({accumulate or 0} AS {EXACT})"
-    whole, so_far = "OVER (PARTITION BY _group)", "OVER (PARTITION BY _group ORDER BY _slice)"
-    slices = (
+    weight = (F.col(accumulate) if accumulate else F.lit(0)).cast(EXACT)
+    offsets, keys = _slice_offsets(sliced, weight), ["_group", "_slice"]
+    # A single group has one slice per partition; several can have any number.
+    joined = Lookup(offsets).join(sliced, keys) if groups else sliced.join(F.broadcast(offsets), keys)
+    added = [(F.col("_row") + F.col("_shift")).alias("position"), "group_rows"]
+    if accumulate:
+        in_slice = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added += [(F.col("_carried") + F.sum(weight).over(in_slice)).alias("running_total"), "group_total"]
+    return joined.select(*rows.columns, *added)
+
+
+def _slice_offsets(sliced: DataFrame, weight: Column) -> DataFrame:
+    """One row per slice of a group: what turns its row numbers into positions, and the weight that lies before it."""
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
         sliced.groupBy("_group", "_slice")
-        .agg(F.expr("count(*) AS size"), F.expr("min(_row) AS first_row"), F.expr(f"sum({weight}) AS weight"))
-        .selectExpr(
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"), F.sum(weight).alias("weight"))
+        .select(
             "_group",
             "_slice",
-            f"sum(size) {so_far} - size - first_row + 1 AS _shift",
-            f"sum(size) {whole} AS group_rows",
-            f"sum(weight) {so_far} - weight AS _carried",
-            f"sum(weight) {whole} AS group_total",
+            (or_zero(F.sum("size").over(earlier)) - F.col("first_row") + 1).alias("_shift"),
+            F.sum("size").over(whole).alias("group_rows"),
+            or_zero(F.sum("weight").over(earlier)).alias("_carried"),
+            F.sum("weight").over(whole).alias("group_total"),
         )
     )
-    added = ["_row + _shift AS position", "group_rows"]
-    if accumulate:
-        in_slice = "OVER (PARTITION BY _group, _slice ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-        added += [f"_carried + sum({weight}) {in_slice} AS running_total", "group_total"]
-    keys = ["_group", "_slice"]
-    # A single group has one slice per partition; several can have any number.
-    joined = Lookup(slices).join(sliced, keys) if groups else sliced.join(F.broadcast(slices), keys)
-    return joined.selectExpr(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, value: str, name: str, *, average_ties: bool = False) -> DataFrame:

@@ -40,7 +40,7 @@ def _audit_key(table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         suspects.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
-        .agg(F.expr("sum(copies) AS size"), F.expr("count(*) AS variants"))
+        .agg(F.sum("copies").alias("size"), F.count("*").alias("variants"))
         .where("size > 1")
     )
     row_count = rows.count()

@@ -38,5 +38,5 @@ def _describe_strata(entries: DataFrame, size: int) -> DataFrame:
         entries.groupBy(*_STRATUM, F.pmod("lot", F.lit(size)))
         .agg(F.count("*").alias("pile_rows"), F.min("lot").alias("lowest"))
         .groupBy(_STRATUM)
-        .agg(F.expr("sum(pile_rows) AS stratum_rows"), F.expr(f"if(count(*) = {size}, max(lowest), NULL) AS last_lot"))
+        .agg(F.sum("pile_rows").alias("stratum_rows"), F.expr(f"if(count(*) = {size}, max(lowest), NULL) AS last_lot"))
     )

@@ -81,9 +81,9 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """
     values = reduce(DataFrame.unionByName, (_value_counts(name, rows) for name, rows in tables.items()))
     return values.groupBy("table_name", "column_name").agg(
-        F.expr("sum(copies) AS row_count"),
+        F.sum("copies").alias("row_count"),
         F.expr("sum(if(number IS NULL, copies, 0)) AS null_count"),
-        F.expr("count(number) AS distinct_count"),
+        F.count("number").alias("distinct_count"),
         F.expr(f"cast(coalesce(sum(cast(number AS {EXACT}) * copies), 0) AS {EXACT}) AS checksum"),
     )
 

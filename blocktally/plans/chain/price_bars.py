@@ -26,11 +26,11 @@ def daily_price_bars(spark: SparkSession, source: Source) -> DataFrame:
         .join(earned, "block", "left")
         .groupBy("day")
         .agg(
-            F.expr("min_by(price, block) AS price_open"),
-            F.expr("max(price) AS price_high"),
-            F.expr("min(price) AS price_low"),
-            F.expr("max_by(price, block) AS price_close"),
-            F.expr("avg(price) AS price_avg"),
+            F.min_by("price", "block").alias("price_open"),
+            F.max("price").alias("price_high"),
+            F.min("price").alias("price_low"),
+            F.max_by("price", "block").alias("price_close"),
+            F.avg("price").alias("price_avg"),
             F.expr("sum(double(earned) * price) / double(sum(earned)) AS reward_weighted_price"),
         )
     )

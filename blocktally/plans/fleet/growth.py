@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import day_of_instant, day_of_time, week_of
@@ -30,7 +30,7 @@ def hotspot_growth(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("day")
         .agg(*(F.expr(f"count_if(kind = '{kind}') AS new_{kind}") for kind in arrivals))
         # One row per day is left.
-        .selectExpr("*", *(f"sum(new_{kind}) OVER (ORDER BY day) AS total_{kind}" for kind in arrivals))
+        .withColumns({f"total_{kind}": F.sum(f"new_{kind}").over(Window.orderBy("day")) for kind in arrivals})
     )
 
 

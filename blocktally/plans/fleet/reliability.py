@@ -25,12 +25,12 @@ def hotspot_uptime(spark: SparkSession, source: Source) -> DataFrame:
         earning_days.withColumn("quiet_days", F.datediff(back_on, "day") - 1)
         .groupBy("address")
         .agg(
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("count(*) AS earning_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("earning_days"),
             F.expr("count(*) / (count(*) + sum(quiet_days)) AS uptime"),
-            F.expr("count_if(quiet_days > 0) AS outages"),
-            F.expr("max(quiet_days) AS longest_outage_days"),
+            F.count_if(F.col("quiet_days") > 0).alias("outages"),
+            F.max("quiet_days").alias("longest_outage_days"),
         )
     )
 

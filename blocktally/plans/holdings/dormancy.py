@@ -25,7 +25,7 @@ def dormant_supply(spark: SparkSession, source: Source) -> DataFrame:
     standings = (
         segments.label(changes)
         .groupBy("address", "segment")
-        .agg(F.expr("max_by(balance, block) AS balance"), F.expr("max(if(change < 0, day, NULL)) AS spent_on"))
+        .agg(F.max_by("balance", "block").alias("balance"), F.expr("max(if(change < 0, day, NULL)) AS spent_on"))
         .withColumn("spent_on", F.max("spent_on").over(Window.partitionBy("address").orderBy("segment")))
     )
     idle_weeks = F.expr("if(spent_on > week, 0, int(ceil(datediff(week, spent_on) / 7))) AS idle_weeks")

@@ -30,9 +30,9 @@ def peak_balances(spark: SparkSession, source: Source) -> DataFrame:
         .fillna({"best_before": 0})
         .groupBy("address")
         .agg(
-            F.expr("max(balance) AS peak"),
+            F.max("balance").alias("peak"),
             F.expr("max(if(balance > best_before, block, NULL)) AS peak_block"),
-            F.expr("max_by(balance, block) AS latest"),
+            F.max_by("balance", "block").alias("latest"),
             F.expr("greatest(max(best_before - balance), 0) AS max_drawdown"),
         )
         .where("peak > 0")

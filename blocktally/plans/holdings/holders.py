@@ -24,7 +24,7 @@ def asset_totals(spark: SparkSession, source: Source) -> DataFrame:
         padded.unpivot("month", assets, "asset", "value")
         .groupBy("month", "asset")
         .agg(
-            F.expr("count_if(value > 0) AS holders"),
+            F.count_if(F.col("value") > 0).alias("holders"),
             exact_sum("value").alias("total"),
             F.max("value").alias("largest"),
         )
@@ -59,7 +59,8 @@ def top_holders(spark: SparkSession, source: Source, *, limit: int = 100) -> Dat
     held = holdings_at(ledger["accounts"], ledger.calendar.closes(week_of, "week"), ["balance"])
     holders = held.where("balance > 0").select("week", "address", "balance")
     totals = holders.groupBy("week").agg(exact_sum("balance").alias("total"))
-    listed_before = "OVER (PARTITION BY address ORDER BY week)"
+    by_week = Window.partitionBy("address").orderBy("week")
+    was_listed = F.lag("week").over(by_week) == F.date_sub("week", 7)
     return (
         top_rows(holders, ["week"], [F.desc("balance"), "address"], limit)
         .join(totals, "week")
@@ -69,7 +70,7 @@ def top_holders(spark: SparkSession, source: Source, *, limit: int = 100) -> Dat
             "address",
             scale_units("balance").alias("hnt"),
             ratio(F.col("balance"), F.col("total")).alias("share"),
-            F.expr(f"if(lag(week) {listed_before} = week - 7, lag(position) {listed_before}, NULL) previous_position"),
+            F.when(was_listed, F.lag("position").over(by_week)).alias("previous_position"),
         )
     )
 

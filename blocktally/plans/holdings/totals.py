@@ -22,8 +22,8 @@ def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
     # The broadcast and the window for the growth have one row per day.
     return totals.join(F.broadcast(dates), "cutoff").select(
         "date",
-        F.expr("cutoff AS block"),
-        F.expr("bigint(wallets) AS wallets"),
+        F.col("cutoff").alias("block"),
+        F.col("wallets").cast("bigint"),
         scale_units("peak_total").alias("hnt"),
         F.expr("peak_total - lag(peak_total) OVER (ORDER BY date) AS growth"),
     )
@@ -37,8 +37,8 @@ def daily_circulating_supply(spark: SparkSession, source: Source) -> DataFrame:
     priced = highest_prices(ledger["oracle_prices"]).join(held, "cutoff", "left")
     return priced.select(
         "date",
-        F.expr("cutoff AS block"),
-        F.expr("bigint(holders) AS holders"),
+        F.col("cutoff").alias("block"),
+        F.col("holders").cast("bigint"),
         scale_units("held_total").alias("hnt"),
         scale_units("staked_total").alias("staked_hnt"),
         usd_value("held_total", "price").alias("usd_value"),
@@ -60,10 +60,10 @@ def daily_token_flow(spark: SparkSession, source: Source, *, asset: str = "hnt")
         .agg(exact_sum("greatest(change, 0)").alias("gained"), exact_sum("greatest(-change, 0)").alias("lost"))
         .groupBy("day")
         .agg(
-            F.expr("sum(gained) AS inflow"),
-            F.expr("sum(lost) AS outflow"),
-            F.expr("count_if(gained > 0) AS wallets_in"),
-            F.expr("count_if(lost > 0) AS wallets_out"),
+            F.sum("gained").alias("inflow"),
+            F.sum("lost").alias("outflow"),
+            F.count_if(F.col("gained") > 0).alias("wallets_in"),
+            F.count_if(F.col("lost") > 0).alias("wallets_out"),
         )
     )
 

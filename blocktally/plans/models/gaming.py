@@ -58,14 +58,16 @@ def reward_gaming_detection(spark: SparkSession, source: Source) -> DataFrame:
 def _relative_earnings(rewards: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each hotspot's earning days, with ``x``: its amount over that day's mean, which removes network-wide swings."""
     earned = gateway_amounts(rewards.where("amount > 0"), day_of_time().alias("day"))
-    daily = checkpoint(earned.join(inventory, "address", "left_semi").selectExpr("address", "day", "double(amount) x"))
+    of_hotspots = earned.join(inventory, "address", "left_semi")
+    daily = checkpoint(of_hotspots.select("address", "day", F.col("amount").cast("double").alias("x")))
     means = daily.groupBy("day").agg(F.avg("x").alias("mean"))
     return Lookup(means).join(daily, ["day"]).selectExpr("address", "day", "x / mean AS x")
 
 
 def _stacked(inventory: DataFrame) -> DataFrame:
     placed = placed_hotspots(inventory).select("address", "cell")
-    return Lookup(placed.groupBy("cell").count()).join(placed, ["cell"]).selectExpr("address", "1 - 1 / count stacked")
+    stacks = Lookup(placed.groupBy("cell").count())
+    return stacks.join(placed, ["cell"]).select("address", (1 - 1 / F.col("count")).alias("stacked"))
 
 
 def _lockstep(daily: DataFrame, gridded: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def balance(spark: SparkSession, source: Source, target: str | None = None, *, s
             "request_id",
             "output_format",
             "position",
-            F.expr("date_high AS date"),
-            F.expr("block_low AS block"),
+            F.col("date_high").alias("date"),
+            F.col("block_low").alias("block"),
             *(F.when(resolved, value).alias(asset) for asset, value in reported_balances().items()),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import daily_average, scale_units
@@ -41,23 +41,6 @@ def hex_totals(windows: DataFrame, rewards: DataFrame, inventory: DataFrame) ->
     its last segment minus that before its first, so it costs two rows per hex whatever its length.
     """
     spans = Spans(windows)
-    hotspots = located_hotspots(inventory).select("address", "hex")
-    earned = gateway_amounts(spans.label(rewards), "segment").join(hotspots, "address")
-    so_far = "OVER (PARTITION BY hex ORDER BY segment)"
-    cumulative = (
-        hotspots.selectExpr("hex", "0 AS segment", "0 AS amount", "1 AS count")
-        .unionByName(earned.selectExpr("hex", "segment", "amount", "0 AS count"))
-        .groupBy("hex", "segment")
-        .agg(F.sum("amount").alias("amount"), F.sum("count").alias("count"))
-        .selectExpr(
-            "hex",
-            "segment",
-            f"lead(segment, 1, {spans.segments.count + 1}) {so_far} - 1 AS unchanged_until",
-            f"sum(amount) {so_far} AS amount",
-            f"sum(count) {so_far} AS count",
-        )
-        .selectExpr("hex", "amount", "count", "explode(sequence(segment, unchanged_until)) AS segment")
-    )
     ends = spans.locate(windows).selectExpr(
         "window_id",
         "day_count",
@@ -66,7 +49,28 @@ def hex_totals(windows: DataFrame, rewards: DataFrame, inventory: DataFrame) ->
     )
     return (
         Lookup(ends)
-        .join(cumulative, ["segment"])
+        .join(_cumulative_amounts(spans, rewards, inventory), ["segment"])
         .groupBy("window_id", "day_count", "hex", "count")
         .agg(F.expr("sum(if(resolved, sign * amount, NULL)) AS amount"))
     )
+
+
+def _cumulative_amounts(spans: Spans, rewards: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each hex's ``count`` and its ``amount`` up to every ``segment``, from segment 0, which precedes all rewards."""
+    hotspots = located_hotspots(inventory).select("address", "hex")
+    earned = gateway_amounts(spans.label(rewards), "segment").join(hotspots, "address")
+    so_far = Window.partitionBy("hex").orderBy("segment")
+    return (
+        hotspots.selectExpr("hex", "0 AS segment", "0 AS amount", "1 AS count")
+        .unionByName(earned.selectExpr("hex", "segment", "amount", "0 AS count"))
+        .groupBy("hex", "segment")
+        .agg(F.sum("amount").alias("amount"), F.sum("count").alias("count"))
+        .withColumns(
+            {
+                "amount": F.sum("amount").over(so_far),
+                "count": F.sum("count").over(so_far),
+                "unchanged_until": F.lead("segment", default=spans.segments.count + 1).over(so_far) - 1,
+            }
+        )
+        .select("hex", "amount", "count", F.explode(F.sequence("segment", "unchanged_until")).alias("segment"))
+    )

@@ -22,7 +22,7 @@ from blocktally.plans.reports.spans import block_span
 from blocktally.plans.reports.statements import account_rewards
 from blocktally.plans.reports.token_supply import supply
 from blocktally.sinks.files import parse_format
-from blocktally.storage import Folder, job_folder
+from blocktally.storage import DRAFTS, Folder, job_folder
 
 MANIFEST_SCHEMA = "report string, row_count bigint, control_total double, rejected bigint"
 
@@ -109,7 +109,7 @@ def _claim(run: Folder, arguments: dict) -> None:
 def _draft_report(ledger: Ledger, name: str, run: Folder, output_format: str, strict: bool) -> Folder:
     """Write one report to a new folder, with a receipt that holds its manifest entry, and return that folder."""
     report = REPORTS[name]
-    attempt = f"_drafts/{uuid.uuid4().hex}"
+    attempt = f"{DRAFTS}/{uuid.uuid4().hex}"
     draft = run / attempt / name
     options = {"output_format": output_format} if report.takes_format else {}
     written = report.job(ledger.spark, ledger, (run / attempt).path, strict=strict, **options)

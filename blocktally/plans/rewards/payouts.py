@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import device
+from blocktally.functions.times import HOUR_SECONDS, midnight
 from blocktally.functions.units import exact_sum, scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.calendar import resolve_instants
@@ -43,8 +44,11 @@ def hourly_rewards(spark: SparkSession, source: Source) -> DataFrame:
     before or after all blocks lacks a span end and has null totals.
     """
     ledger = open_ledger(spark, source)
-    hours = ledger.calendar.days().selectExpr("explode(sequence(24L * unix_date(day), 24L * unix_date(day) + 23)) AS n")
-    windows = hours.selectExpr("timestamp_seconds(3600 * n) AS time_low", "timestamp_seconds(3600 * (n + 1)) time_high")
+    hours = ledger.calendar.days().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    start = F.unix_seconds(midnight("day")) + HOUR_SECONDS * F.col("hour")
+    windows = hours.select(
+        F.timestamp_seconds(start).alias("time_low"), F.timestamp_seconds(start + HOUR_SECONDS).alias("time_high")
+    )
     paid = ledger["rewards"].groupBy("block").agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
     totals = with_range_sums(resolve_instants(windows, ledger["blocks"]), "block_low", "block_high", paid, "block")
     return totals.withColumn("hnt", scale_units("amount")).drop("amount")

@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 class Editions:
-    """A folder in which one subfolder, named by the latest record in ``published/``, is the current output.
+    """A folder in which one subfolder, named by the latest record in ``_editions/``, is the current output.
 
     Overwriting in place would break the jobs that are reading the output, and leave nothing if the rerun
     fails. Here a rerun writes a new edition and replaces the old one in a single step, by adding a record.
@@ -23,7 +23,7 @@ class Editions:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._log = folder / "published"
+        self._log = folder / "_editions"
 
     def current(self) -> Folder | None:
         """The edition that readers should use; None before the first is finished."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from blocktally.sinks.editions import Editions
 from blocktally.sinks.tables import BatchTable
-from blocktally.storage import Folder
+from blocktally.storage import DRAFTS, Folder
 
 
 def superseded_output(job: Folder) -> list[str]:
-    """The replaced editions and table partitions in one job's folder. Valid only while that job is not running."""
+    """The replaced editions and partitions and the abandoned drafts in the folder of a job that is not running."""
     superseded = Editions(job).superseded_folders()
+    superseded += [(job / DRAFTS / name).path for name in (job / DRAFTS).names()]
     for name in job.names():
         table = BatchTable.open(job / name)
         if table is not None:

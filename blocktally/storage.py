@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 
 from blocktally.errors import LedgerError
 
+# Where a job keeps output that is not yet whole. Spark's readers pass over names that start with an underscore.
+DRAFTS = "_drafts"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.

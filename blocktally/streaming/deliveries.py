@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,21 @@ _TALLIES = ("delivered", "kept", "kept_amount", "surplus_amount")
 
 
 class PricedRewards(LiveJob):
-    """Every reward classified and valued as it arrives. A late reward gets its own block's price."""
+    """Every reward classified and valued as it arrives. A late reward gets its own block's price.
+
+    ``oracle_prices`` is a fixed table or, for a job that runs while prices keep coming, a function that reads
+    the table anew for each batch. Rows that are already stored are not valued again.
+    """
 
     name = "stream_priced_rewards"
     reads = {"rewards": ["block", "time", "account", "gateway", "amount"]}
 
-    def __init__(self, spark: SparkSession, oracle_prices: DataFrame, target: str | None = None):
+    def __init__(
+        self, spark: SparkSession, oracle_prices: DataFrame | Callable[[], DataFrame], target: str | None = None
+    ):
         super().__init__(spark, target)
-        self._prices = reported_prices(oracle_prices)
+        self._oracle_prices = oracle_prices
+        self._fixed_prices = reported_prices(oracle_prices) if isinstance(oracle_prices, DataFrame) else None
         self.statement = BatchTable(
             self.folder / "statement",
             """account string, block bigint, timestamp timestamp, reward_type string, validator string,
@@ -35,7 +44,8 @@ class PricedRewards(LiveJob):
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.statement.append(batch, statement_lines(rows, self._prices), gather=False)
+        prices = self._fixed_prices or reported_prices(self._oracle_prices())
+        self.statement.append(batch, statement_lines(rows, prices), gather=False)
 
     def result(self) -> DataFrame:
         return self.statement.read()

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.times import day_of_time
+from blocktally.functions.times import HOUR_SECONDS, day_of_time
 from blocktally.functions.units import EXACT, exact_sum, or_zero, scale_units
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.hotspots import located_hotspots
 from blocktally.sinks.tables import BatchTable
 from blocktally.streaming.job import LiveJob
 
-PERIOD_SECONDS = 6 * 3_600
+PERIOD_SECONDS = 6 * HOUR_SECONDS
 PERIODS_PER_PARTITION = 28
 WINDOW_DAYS = 7
 

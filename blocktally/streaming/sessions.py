@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.gateways import is_device
@@ -58,11 +58,11 @@ class EarningSessions(LiveJob):
         )
 
     def _join_up(self, spells: DataFrame) -> DataFrame:
-        in_order = "PARTITION BY gateway ORDER BY first_time"
-        reached = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        in_order = Window.partitionBy("gateway").orderBy("first_time")
+        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            spells.selectExpr("*", f"first_time - {reached} > {self._gap} AS after_gap")
-            .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS session")
+            spells.withColumn("after_gap", F.col("first_time") - reached > self._gap)
+            .withColumn("session", F.count_if("after_gap").over(in_order))
             .groupBy("gateway", "session")
             .agg(
                 F.min("first_time").alias("first_time"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import EXACT, exact_sum
@@ -59,7 +59,8 @@ class RewardSettlement(LiveJob):
 
 
 def _settle(events: DataFrame) -> DataFrame:
-    newest_first = "OVER (PARTITION BY stretch_start, account ORDER BY block DESC)"
+    newest_first = Window.partitionBy("stretch_start", "account").orderBy(F.desc("block"))
+    in_time = F.col("next_state") - F.col("block") <= SETTLEMENT_BLOCKS
     return (
         events.repartition("stretch_start", "account")
         .groupBy("stretch_start", "account", "block")
@@ -68,8 +69,8 @@ def _settle(events: DataFrame) -> DataFrame:
             F.sum("amount").alias("amount"),
             F.bool_or("has_state").alias("has_state"),
         )
-        .selectExpr("*", f"min(if(has_state, block, NULL)) {newest_first} AS next_state")
-        .selectExpr("*", f"if(next_state - block <= {SETTLEMENT_BLOCKS}, next_state, NULL) AS settled_block")
+        .withColumn("next_state", F.min(F.when(F.col("has_state"), F.col("block"))).over(newest_first))
+        .withColumn("settled_block", F.when(in_time, F.col("next_state")))
     )
 
 

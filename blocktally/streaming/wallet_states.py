@@ -89,14 +89,14 @@ def _supply_change(known: DataFrame, arrived: DataFrame) -> DataFrame:
         .unionByName(arrived.withColumn("is_known", F.lit(False)))
         .groupBy("address")
         .agg(
-            F.expr("max(block) AS block"),
-            F.expr("max(peak) AS peak"),
-            F.expr("max_by(balance, block) AS balance"),
+            F.max("block").alias("block"),
+            F.max("peak").alias("peak"),
+            F.max_by("balance", "block").alias("balance"),
             F.expr("coalesce(max(peak) FILTER (WHERE is_known), 0) AS peak_before"),
             F.expr("coalesce(max_by(balance, block) FILTER (WHERE is_known), 0) AS balance_before"),
         )
         .agg(
-            F.expr("max(block) AS block"),
+            F.max("block").alias("block"),
             F.expr("count_if(peak > 0) - count_if(peak_before > 0) AS wallets"),
             exact_sum("peak - peak_before").alias("peak_total"),
             F.expr("count_if(balance > 0) - count_if(balance_before > 0) AS holders"),

@@ -17,7 +17,7 @@ from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import block_span
 from blocktally.plans.rewards import all_wallet_rewards_export
 from blocktally.sinks.editions import Editions
-from blocktally.sinks.files import export_csv, export_json
+from blocktally.sinks.files import export_csv, export_json, first_lines
 from blocktally.sinks.tables import BatchTable
 from blocktally.storage import Folder, job_folder, shared_folder
 from tests.ledgers import ODD_TEXTS, january
@@ -40,6 +40,12 @@ def test_values_survive_the_files_exactly(spark, tmp_path, export):
     assert sorted(tuples(written), key=lambda row: -row[1]) == rows
 
 
+def test_the_first_lines_follow_the_order_of_the_files(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "out"))
+    export_json(spark.range(7, 13, numPartitions=2), folder)
+    assert first_lines(folder, 4) == [f'{{"id":{number}}}' for number in range(7, 11)]
+
+
 def test_the_monthly_export_is_ordered_and_replaced(spark, awkward, worked, tmp_path):
     export = Editions(job_folder(spark, str(tmp_path), "all_wallet_rewards_export"))
     all_wallet_rewards_export(spark, awkward, str(tmp_path))

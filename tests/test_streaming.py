@@ -20,6 +20,7 @@ from blocktally.streaming import (
     EarningSessions,
     GatewayDays,
     LiveSupply,
+    PricedRewards,
     RewardSettlement,
     WalletStates,
 )
@@ -102,6 +103,23 @@ def test_a_late_state_changes_and_withdraws_alerts_in_later_stretches(spark):
     assert tuples(job.result()) == []
 
 
+def test_a_statement_table_can_follow_new_prices(spark):
+    prices = [(0, 2 * TOKEN)]
+    job = PricedRewards(spark, lambda: frame(spark, prices, "oracle_prices"))
+    job.apply("first", frame(spark, rewards(0), "rewards"))
+    prices.append((1, 3 * TOKEN))
+    job.apply("second", frame(spark, rewards(1), "rewards"))
+    assert tuples(job.result().orderBy("timestamp").select("usd_amount")) == [(2.0,), (3.0,)]
+
+
+def test_a_stream_reads_only_the_columns_that_its_job_needs(spark, tmp_path, monkeypatch):
+    frame(spark, states((1, 1)), "accounts").write.parquet(str(tmp_path / "inbox"))
+    job, seen = LiveSupply(spark), []
+    monkeypatch.setattr(job, "apply", lambda batch, rows: seen.append(rows.columns))
+    job.start(arriving_files(spark, "accounts", str(tmp_path / "inbox"))).awaitTermination()
+    assert seen == [["address", "block", "balance"]]
+
+
 def test_a_late_reward_joins_two_sessions(spark):
     job = EarningSessions(spark)
     job.apply("first", frame(spark, rewards(0, 6 * DAY, 9 * DAY + 1), "rewards"))
