@@ -42,7 +42,11 @@ def reward_attribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def securities_share_check(spark: SparkSession, source: Source, *, tolerance: float = 0.01) -> DataFrame:
-    """Check, block by block, the share paid on securities so far against the chain variable that sets it."""
+    """Check, block by block, the share paid on securities so far against the chain variable that sets it.
+
+    The network report assumes the configured share. ``off_target`` marks the blocks at which the running share
+    is more than ``tolerance`` away from it, and is null where either is unknown.
+    """
     ledger = open_ledger(spark, source)
     configured = chain_numbers(ledger["vars_inventory"], ["securities_percent"])["securities_percent"]
     payouts = (

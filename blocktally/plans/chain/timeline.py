@@ -52,7 +52,10 @@ def daily_block_spans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def boundary_blocks(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the blocks stamped on either side of every reward time, and count the entries booked in neither."""
+    """Find the blocks stamped on either side of every reward time, and count the entries booked in neither.
+
+    Reports select rewards by block, so ``entries_elsewhere`` may fall on another day than their own time suggests.
+    """
     ledger = open_ledger(spark, source)
     instant = F.timestamp_seconds("time").alias("instant")
     booked = checkpoint(ledger["rewards"].groupBy("time", "block").agg(instant, F.count("*").alias("entries")))

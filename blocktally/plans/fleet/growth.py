@@ -15,7 +15,10 @@ from blocktally.ledger.earnings import gateway_amounts
 
 
 def hotspot_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the hotspots added, hexes first covered and owners gained on each day, with running totals."""
+    """Count the hotspots added, hexes first covered and owners gained on each day, with running totals.
+
+    A hotspot is dated by the last block at or below its ``first_block``, and left out if there is none.
+    """
     ledger = open_ledger(spark, source)
     added = _with_day_added(ledger)
     arrivals = {
@@ -35,7 +38,10 @@ def hotspot_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hotspot_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Track how many of the hotspots added in a week earn in that and each later week of the ledger, and how much."""
+    """Track how many of the hotspots added in a week earn in that and each later week of the ledger, and how much.
+
+    ``cohort`` is the Monday of the first week and ``age`` counts the weeks since. Only positive rewards count.
+    """
     ledger = open_ledger(spark, source)
     members = _with_day_added(ledger).select("address", week_of("day").alias("cohort"))
     last_week = ledger["blocks"].agg(week_of(F.max(day_of_instant()))).scalar()

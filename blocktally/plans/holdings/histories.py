@@ -24,7 +24,10 @@ from blocktally.storage import checkpoint
 
 
 def peak_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each funded wallet's part in the supply: its peak, when it was reached and its deepest fall from a peak."""
+    """Show each funded wallet's part in the supply: its peak, when it was reached and its deepest fall from a peak.
+
+    Null balances are skipped and negative ones count as 0. ``peak_block`` is the first block with the peak.
+    """
     return (
         balance_history(open_ledger(spark, source)["accounts"], best_before=running_max("balance", inclusive=False))
         .fillna({"best_before": 0})

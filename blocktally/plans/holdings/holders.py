@@ -13,7 +13,10 @@ from blocktally.operators.ranking import quantile, top_rows, with_positions
 
 
 def asset_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each of the six assets over all wallets at each month's close, exactly and in stored units."""
+    """Total each of the six assets over all wallets at each month's close, exactly and in stored units.
+
+    A wallet counts with its latest state, however old. ``holders`` are those with a positive value.
+    """
     ledger = open_ledger(spark, source)
     closes = ledger.calendar.closes(month_of, "month")
     held = holdings_at(ledger["accounts"], closes, list(ASSETS.values()))
@@ -54,7 +57,10 @@ def holder_concentration(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_holders(spark: SparkSession, source: Source, *, limit: int = 100) -> DataFrame:
-    """List the richest wallets at each week's close, with their share and their place in the list a week before."""
+    """List the richest wallets at each week's close, with their share and their place in the list a week before.
+
+    Ties go to the smaller address. ``share`` is of all holdings, not only of those listed.
+    """
     ledger = open_ledger(spark, source)
     held = holdings_at(ledger["accounts"], ledger.calendar.closes(week_of, "week"), ["balance"])
     holders = held.where("balance > 0").select("week", "address", "balance")

@@ -21,7 +21,11 @@ def all_wallet_daily_balances(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def wallet_closing_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every wallet's real closing balance and its dollar value for every day, carried over quiet days."""
+    """Give every wallet's real closing balance and its dollar value for every day, carried over quiet days.
+
+    A wallet appears from its first state on; ``state_block`` tells how old the state is. ``usd_value`` covers
+    free and staked tokens, and is null before the first price.
+    """
     ledger = open_ledger(spark, source)
     days = ledger.calendar.days().selectExpr("day", "block_high AS cutoff")
     closes = highest_prices(ledger["oracle_prices"]).join(days, "cutoff", "left")

@@ -30,7 +30,11 @@ def daily_supply(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_circulating_supply(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the tokens that wallets really hold on every date, and their dollar value."""
+    """Report the tokens that wallets really hold on every date, and their dollar value.
+
+    Unlike ``supply``, this counts each wallet's latest state at the date's opening midnight, so it can fall.
+    ``usd_value`` leaves out staked tokens, and is null before the first price.
+    """
     ledger = open_ledger(spark, source)
     dates = _report_dates(ledger)
     held = held_supply(ledger["accounts"], Segments.at(dates)).join(F.broadcast(dates), "cutoff")

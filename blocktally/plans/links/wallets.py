@@ -32,7 +32,10 @@ def operator_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def wallet_link_distance(spark: SparkSession, source: Source) -> DataFrame:
-    """Trace how many shared gateways separate each wallet from the owner of the most hotspots, and through whom."""
+    """Trace how many shared gateways separate each wallet from the owner of the most hotspots, and through whom.
+
+    ``via`` is the smallest linked wallet that is one hop nearer. Wallets that cannot be reached have no row.
+    """
     ledger = open_ledger(spark, source)
     largest_owner = ledger["gateway_inventory"].groupBy("owner").count().orderBy(F.desc("count"), "owner").limit(1)
     shared = _ties(ledger).where("wallets > 1").select("account", "gateway")
@@ -40,7 +43,10 @@ def wallet_link_distance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def handover_rank(spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank wallets by where gateways end up: PageRank over the changes of payee between a gateway's blocks."""
+    """Rank wallets by where gateways end up: PageRank over the changes of payee between a gateway's blocks.
+
+    A handover points from the earlier payee to the later. Only wallets with one are ranked; their scores sum to 1.
+    """
     spells = payee_spells(open_ledger(spark, source)["rewards"]).select("gateway", "first_block", "account")
     handovers = with_running(spells, ["gateway"], "first_block", giver=previous("account")).where("giver <> account")
     ranks = page_rank(handovers.groupBy("giver", "account").count(), iterations, damping)

@@ -1 +1 @@
-"""Where results go: JSON, CSV and Parquet exports, and tables that are kept current in batches."""
+"""Where results go: file exports, output that a rerun replaces, and tables that are kept current in batches."""

@@ -80,6 +80,7 @@ class BatchTable:
         """Rewrite the partitions that ``changes`` touch, and return them.
 
         ``combine`` gets their stored rows together with the changes, told apart by ``is_change``.
+        For ``gather`` see ``write``.
         """
         changes, found = measured_checkpoint(changes, touched=self.partition_set())
         stored = self.read(found.touched).withColumn("is_change", F.lit(False))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import BASE_UNITS
@@ -38,22 +38,24 @@ class BalanceDrops(LiveJob):
         self.alerts = BatchTable(self.folder / "alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        usable = rows.where("balance >= 0")
-        visits, found = measured_checkpoint(
-            usable.selectExpr("address", f"{self._stretch} AS stretch").distinct(), stretches=F.collect_set("stretch")
-        )
-        if found.stretches:
-            self.states.append(batch, usable, gather=False)
-            self._redo_landmarks(batch, found.stretches)
-            self._redo_alerts(batch, visits.select("address").distinct(), min(found.stretches))
+        arrived, found = measured_checkpoint(rows.where("balance >= 0").distinct(), touched=self.states.partition_set())
+        if found.touched:
+            self.states.append(batch, arrived, compact=DataFrame.distinct, gather=False)
+            self._redo_landmarks(batch, found.touched)
+            self._redo_alerts(batch, arrived.select("address").distinct(), min(found.touched))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _redo_landmarks(self, batch: str, stretches: list[int]) -> None:
-        in_stretch = f"PARTITION BY address, {self._stretch} ORDER BY block"
-        steps = _with_previous(self.states.read(stretches).distinct(), in_stretch).selectExpr(
-            "*", f"previous_block IS NULL OR lead(block) OVER ({in_stretch}) IS NULL AS is_edge"
+        # Each stored folder has a state only once, so the few copies that are left can share the window's shuffle.
+        states = self.states.read(stretches).withColumn("stretch", F.expr(self._stretch))
+        in_stretch = Window.partitionBy("address", "stretch").orderBy("block")
+        steps = (
+            states.repartition("address", "stretch")
+            .distinct()
+            .withColumns({f"previous_{name}": F.lag(name).over(in_stretch) for name in _LINKED})
+            .withColumn("is_edge", F.isnull("previous_block") | F.isnull(F.lead("block").over(in_stretch)))
         )
         self.landmarks.write(batch, steps.where(f"is_edge OR {_IS_DROP}"), replacing=stretches)
 
@@ -62,19 +64,15 @@ class BalanceDrops(LiveJob):
         affected = [stretch for stretch in self.landmarks.partitions if stretch >= first_stretch]
         inside = wallets.join(self.landmarks.read(affected).where("NOT is_edge"), ["address"])
         # A stretch's first state follows the last one of the stretch before. The window sees only those two.
-        in_order = "OVER (PARTITION BY address ORDER BY block)"
+        in_order = Window.partitionBy("address").orderBy("block")
         edges = wallets.join(self.landmarks.read().where("is_edge"), ["address"]).withColumns(
-            {f"previous_{name}": F.expr(f"coalesce(previous_{name}, lag({name}) {in_order})") for name in _LINKED}
+            {f"previous_{name}": F.coalesce(f"previous_{name}", F.lag(name).over(in_order)) for name in _LINKED}
         )
         drops = inside.unionByName(edges).where(f"{self._stretch} >= {first_stretch} AND {_IS_DROP}").drop("is_edge")
         standing = wallets.join(self.alerts.read(affected), ["address"], "left").where("redone IS NULL")
         self.alerts.write(batch, standing.unionByName(drops), replacing=affected)
 
 
-def _with_previous(states: DataFrame, window: str) -> DataFrame:
-    return states.selectExpr("*", *(f"lag({name}) OVER ({window}) AS previous_{name}" for name in _LINKED))
-
-
 def stream_balance_drops(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream all wallet states and give the alerts that stand after the last."""
     return BalanceDrops(spark, target).backfill(source)
