@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The widest range of positions for which every single value is written into a plan.
+MAX_LISTED_POSITIONS = 10_000
 
 
 def array_sql(numbers: Iterable[float | None], element_type: str) -> str:
@@ -10,3 +16,18 @@ def array_sql(numbers: Iterable[float | None], element_type: str) -> str:
     listed = ",".join("null" if number is None else repr(number) for number in numbers)
     texts = f"split('{listed}', ',')" if listed else "array()"
     return f"try_cast({texts} AS array<{element_type}>)"
+
+
+def step_function(position: Column, starts: Sequence[int], value_at: Callable[[int], int | None]) -> Column:
+    """``value_at(position)`` for a function that changes only at the ascending ``starts``, and not at the first.
+
+    Over a narrow range the value is picked by its offset. Over a wide one, such as a single stray date makes,
+    the steps are searched instead, so that the plan stays small.
+    """
+    first, last = starts[0], starts[-1]
+    clamped = F.least(F.greatest(position, F.lit(first)), F.lit(last))
+    if last - first < MAX_LISTED_POSITIONS:
+        listed, index = range(first, last + 1), clamped - first
+    else:
+        listed, index = starts, F.size(F.filter(F.expr(array_sql(starts, "int")), lambda start: start <= clamped)) - 1
+    return F.when(position.isNotNull(), F.get(F.expr(array_sql(map(value_at, listed), "bigint")), index))

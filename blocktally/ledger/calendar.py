@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.errors import require_none
-from blocktally.functions.constants import array_sql
+from blocktally.functions.constants import step_function
 from blocktally.functions.times import DAY_SECONDS, day_number, day_of_instant
 from blocktally.operators.asof import IntervalIndex, asof_lookup, join_ranges, validity_intervals
 from blocktally.operators.joins import Lookup
@@ -29,35 +29,25 @@ _SECOND_MICROS = 1_000_000
 class Calendar:
     """The blocks on either side of every UTC midnight, from one aggregation of the block table.
 
-    It has one entry per day, so its size depends on the age of the ledger and not on its volume: ten years
-    take under 100 kB. That is why it can be written into plans, which lets block bounds reach the scans
+    It has one entry per day with blocks, so its size depends on the age of the ledger and not on its volume: ten
+    years take under 100 kB. That is why it can be written into plans, which lets block bounds reach the scans
     as literals, and why windows without a partition are safe on anything that has one row per day.
     """
 
     def __init__(self, blocks: DataFrame):
-        stamped = {row.day: row for row in _daily_extremes(blocks).collect()}
-        busy_days = sorted(stamped)
-        self._days = range(busy_days[0], busy_days[-1] + 1) if busy_days else range(0)
-        # The outermost midnights lie before and after all blocks, and answer for every date beyond them.
-        self._midnights = range(self._days.start - 1, self._days.stop + 1)
-        self._after: dict[int, int | None] = dict.fromkeys(self._midnights)
-        self._before: dict[int, int | None] = dict.fromkeys(self._midnights)
-        for day in self._midnights:
-            earlier_days = bisect_left(busy_days, day)
-            if earlier_days < len(busy_days):
-                self._after[day] = stamped[busy_days[earlier_days]].opening
-            if day in stamped and stamped[day].last_at_midnight is not None:
-                self._before[day] = stamped[day].last_at_midnight
-            elif earlier_days:
-                self._before[day] = stamped[busy_days[earlier_days - 1]].closing
         self._spark = blocks.sparkSession
+        self._extremes = {row.day: row for row in _daily_extremes(blocks).collect()}
+        self._busy_days = sorted(self._extremes)
+        self._days = range(self._busy_days[0], self._busy_days[-1] + 1) if self._busy_days else range(0)
+        # A midnight before all blocks, and those at which the blocks on either side can change.
+        self._changes = sorted({self._days.start - 1, *self._busy_days, *(day + 1 for day in self._busy_days)})
 
     def days(self) -> DataFrame:
         """Every ``day`` from the first block's to the last one's, with its span ``block_low`` to ``block_high``."""
         columns = {
             "day": pa.array(self._days, pa.date32()),
-            "block_low": pa.array([self._after[day] for day in self._days], pa.int64()),
-            "block_high": pa.array([self._before[day + 1] for day in self._days], pa.int64()),
+            "block_low": pa.array([self._after(day) for day in self._days], pa.int64()),
+            "block_high": pa.array([self._before(day + 1) for day in self._days], pa.int64()),
         }
         return self._spark.createDataFrame(pa.table(columns))
 
@@ -73,7 +63,7 @@ class Calendar:
         Given ``only``, the blocks of other days are not read. ``open_start`` leaves out each span's first block.
         """
         days = self._days if only is None else set(map(day_number, only))
-        spans = {day: (self._after[day] + open_start, self._before[day + 1]) for day in days if day in self._days}
+        spans = {day: (self._after(day) + open_start, self._before(day + 1)) for day in days if day in self._days}
         return join_ranges(facts, "block", spans, "day").withColumn("day", F.date_from_unix_date("day"))
 
     def resolve(self, windows: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -90,16 +80,21 @@ class Calendar:
 
     def block_after(self, day: str) -> Column:
         """The earliest block stamped at or after the midnight that opens the date in column ``day``."""
-        return self._look_up(day, self._after)
+        return step_function(F.unix_date(day), self._changes, self._after)
 
     def block_before(self, day: str) -> Column:
         """The latest block stamped at or before the midnight that opens the date in column ``day``."""
-        return self._look_up(day, self._before)
+        return step_function(F.unix_date(day), self._changes, self._before)
 
-    def _look_up(self, day: str, heights: dict[int, int | None]) -> Column:
-        first, last = F.lit(self._midnights[0]), F.lit(self._midnights[-1])
-        place = F.least(F.greatest(F.unix_date(day), first), last) - first
-        return F.when(F.isnotnull(day), F.get(F.expr(array_sql(heights.values(), "bigint")), place))
+    def _after(self, day: int) -> int | None:
+        earlier_days = bisect_left(self._busy_days, day)
+        return self._extremes[self._busy_days[earlier_days]].opening if earlier_days < len(self._busy_days) else None
+
+    def _before(self, day: int) -> int | None:
+        if day in self._extremes and self._extremes[day].last_at_midnight is not None:
+            return self._extremes[day].last_at_midnight
+        earlier_days = bisect_left(self._busy_days, day)
+        return self._extremes[self._busy_days[earlier_days - 1]].closing if earlier_days else None
 
 
 def _daily_extremes(blocks: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ The jobs of a class run side by side, because small inputs leave most of the cor
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from blocktally.catalog import JOBS, defining_sql
+from blocktally.plans.reports import REPORTS
 from blocktally.sources.schemas import REQUEST_SCHEMAS
 from tests.ledgers import awkward_tables, write_ledger
 from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, assert_same_rows, configured, in_background, tuples
@@ -37,6 +39,14 @@ def quiet(tmp_path_factory) -> str:
     return write_ledger(tmp_path_factory.mktemp("quiet"), **kept)
 
 
+@pytest.fixture(scope="module")
+def misdated(tmp_path_factory) -> str:
+    """Two blocks carry stamps that are thousands of years apart."""
+    tables = awkward_tables(seed=5)
+    tables["blocks"] += [(1, datetime(1970, 1, 1)), (99_999, datetime(9999, 1, 1))]
+    return write_ledger(tmp_path_factory.mktemp("misdated"), **tables)
+
+
 def check(spark, folder, name):
     result = JOBS[name](spark, folder)
     assert ", ".join(map(" ".join, result.dtypes)).split() == DOCUMENTED_COLUMNS[name].split()
@@ -92,6 +102,12 @@ class TestChainWithoutActivity(OnLedger):
     conf = {}
 
 
+class TestMisdatedBlocks(OnLedger):
+    ledger = "misdated"
+    jobs = [name for name in STATED if name in REPORTS]
+    conf = {}
+
+
 class TestOtherJobsWithoutBroadcasts:
     """The jobs that have no SQL give the same rows by the strategies for large tables as by those for small ones."""
 
