@@ -19,10 +19,10 @@ def array_sql(numbers: Iterable[float | None], element_type: str) -> str:
 
 
 def step_function(position: Column, starts: Sequence[int], value_at: Callable[[int], int | None]) -> Column:
-    """``value_at(position)`` for a function that changes only at the ascending ``starts``, and not at the first.
+    """``value_at(position)`` for a function whose steps begin at the ascending ``starts``; null for null.
 
-    Over a narrow range the value is picked by its offset. Over a wide one, such as a single stray date makes,
-    the steps are searched instead, so that the plan stays small.
+    The first step also covers all lower positions. Over a narrow range the value is picked by its offset. Over a
+    wide one, such as a single stray date makes, the steps are searched instead, so that the plan stays small.
     """
     first, last = starts[0], starts[-1]
     clamped = F.least(F.greatest(position, F.lit(first)), F.lit(last))
