@@ -71,17 +71,20 @@ class Lookup:
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner or left join that spreads each hot key over as many tasks as its output needs.
 
-    The facts of a hot key, exact copies included, are dealt out over its salts, and its rows in ``other``
-    are repeated for each. Without hot keys this is a plain sort-merge join.
+    The facts of a hot key are dealt out over its salts by their hashes, and its rows in ``other`` are repeated
+    for each. Only where a key's facts are mostly exact copies, which hash alike, are they numbered instead.
+    Without hot keys this is a plain sort-merge join.
     """
     keys = list(keys)
-    hot, found = measured_checkpoint(_hot_keys(facts, other, keys), hot_keys=F.count("*"))
-    if not found.hot_keys:
+    hot, found = measured_checkpoint(_hot_keys(facts, other, keys), keys=F.count("*"), copied=F.count_if("_copied"))
+    if not found.keys:
         return facts.join(other.hint("merge"), keys, how)
+    lots = _with_salts(facts, hot, keys).withColumn("_lot", _lot(facts))
+    if found.copied:
+        numbered = with_serial(lots.where("_copied").drop("_lot"), "_lot")
+        lots = lots.where("_copied IS NOT TRUE").unionByName(numbered)
     salts = F.coalesce("_salts", F.lit(1))
-    scattered = _with_salts(with_serial(facts, "_serial"), hot, keys).select(
-        *facts.columns, F.pmod(F.xxhash64("_serial"), salts).alias("_salt")
-    )
+    scattered = lots.select(*facts.columns, F.pmod(F.xxhash64("_lot"), salts).alias("_salt"))
     repeated = _with_salts(other, hot, keys).select(
         *other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
@@ -94,20 +97,27 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(renamed), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
 
 
+def _lot(facts: DataFrame) -> Column:
+    """A hash of a row's plain columns and its partition, which a retried task gets again in any order of rows."""
+    plain = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
 def _hot_keys(facts: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """At most ``SALTED_KEYS`` rows: the keys whose output is too much for one task, with their salt counts."""
     rows_per_key = ROWS_PER_KEY.of(facts.sparkSession)
     rate = min(PROBES_PER_TASK / rows_per_key, 1.0)
-    probes = facts.selectExpr(*keys, "true AS _is_fact").sample(rate, seed=0)
-    output_rows = F.count_if("_is_fact") / rate * F.expr("greatest(count_if(NOT _is_fact), 1)")
+    probes = facts.select(*keys, _lot(facts).alias("_lot")).sample(rate, seed=0)
+    output_rows = F.count("_lot") / rate * F.expr("greatest(count_if(_lot IS NULL), 1)")
+    mostly_copies = 4 * F.approx_count_distinct("_lot", rsd=0.2) < F.count("_lot")
     return (
-        probes.unionByName(other.selectExpr(*keys, "false AS _is_fact"))
+        probes.unionByName(other.select(*keys), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg((output_rows / rows_per_key).alias("_tasks"))
+        .agg((output_rows / rows_per_key).alias("_tasks"), mostly_copies.alias("_copied"))
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"), *keys)
         .limit(SALTED_KEYS)
-        .selectExpr(*keys, f"ceil(least(_tasks, {MAX_SALTS})) AS _salts")
+        .selectExpr(*keys, f"ceil(least(_tasks, {MAX_SALTS})) AS _salts", "_copied")
     )
 
 

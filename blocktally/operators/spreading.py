@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Types that Spark can neither hash nor sort. Their text stands in for them.
+_UNORDERED = r"\bmap<|\bvariant\b"
+
 
 def with_serial(rows: DataFrame, name: str) -> DataFrame:
     """Add a number that no two rows share and that is safe to shuffle on.
@@ -12,7 +17,8 @@ def with_serial(rows: DataFrame, name: str) -> DataFrame:
     A retried task may meet its rows in another order. They are therefore sorted before they are numbered,
     so that it sends each of them where it went the first time.
     """
-    settled = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    columns = [F.col(name).cast("string") if re.search(_UNORDERED, kind) else name for name, kind in rows.dtypes]
+    settled = rows.sortWithinPartitions(F.xxhash64(*columns), *columns)
     return settled.withColumn(name, F.monotonically_increasing_id())
 
 
