@@ -70,6 +70,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._files.exists(self._location)
@@ -83,10 +88,15 @@ class Folder:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for a table in this folder, which must be new."""
-        if self.exists():
-            raise LedgerError(f"{self.path} holds the output of an earlier run; choose another target")
+        self._require_new()
         return rows.write.mode("errorifexists")
 
+    def create(self) -> Folder:
+        """Make this folder, which must be new, for tasks that write files of their own."""
+        self._require_new()
+        self._files.mkdirs(self._location)
+        return self
+
     def publish_as(self, final: Folder) -> None:
         """Give a finished draft its final name, which must be free."""
         if final.exists() or not self._files.rename(self._location, final._location):
@@ -110,6 +120,10 @@ class Folder:
             stream.close()
         draft.publish_as(self / name)
 
+    def _require_new(self) -> None:
+        if self.exists():
+            raise LedgerError(f"{self.path} holds the output of an earlier run; choose another target")
+
     @cached_property
     def _location(self) -> Any:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
