@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
-
-# More days than any two timestamps are apart, yet few enough to add to a date.
-_BEYOND_ALL_TIME = 1_000_000_000
+SECOND_MICROS = 1_000_000
 
 
 def day_number(day: date) -> int:
@@ -50,6 +48,14 @@ def window_from_range(start: Column | str, end: Column | str) -> tuple[Column, C
 
 
 def window_from_days(start: Column | str, days: Column) -> tuple[Column, Column]:
-    """The (earlier, later) dates of a window of ``days`` days from ``start``; negative looks back."""
-    reach = F.least(F.greatest(days, F.lit(-_BEYOND_ALL_TIME)), F.lit(_BEYOND_ALL_TIME))
-    return window_from_range(start, F.date_add(start, reach.cast("int")))
+    """The (earlier, later) instants of a window of ``days`` times 24 hours from ``start``; negative looks back.
+
+    ``start`` is an instant, which keeps its time of day, or a date or zoneless time, which is read as UTC. An end
+    that lies beyond the range of timestamps is null.
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    on_the_clock = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), start.cast("timestamp_ntz"))
+    micros = F.when(F.typeof(start) == "timestamp", F.unix_micros(start.cast("timestamp"))).otherwise(on_the_clock)
+    further = F.try_add(micros, F.try_multiply(days.cast("bigint"), F.lit(DAY_SECONDS * SECOND_MICROS)))
+    near, far = F.timestamp_micros(micros), F.timestamp_micros(further)
+    return F.when(days < 0, far).otherwise(near), F.when(days < 0, near).otherwise(far)

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from blocktally.errors import require_none
 from blocktally.functions.constants import step_function
-from blocktally.functions.times import DAY_SECONDS, day_number, day_of_instant
+from blocktally.functions.times import DAY_SECONDS, SECOND_MICROS, day_number, day_of_instant
 from blocktally.operators.asof import IntervalIndex, asof_lookup, join_ranges, validity_intervals
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import chunk_of
 
-_SECOND_MICROS = 1_000_000
-
 
 class Calendar:
     """The blocks on either side of every UTC midnight, from one aggregation of the block table.
@@ -51,6 +49,20 @@ class Calendar:
         }
         return self._spark.createDataFrame(pa.table(columns))
 
+    def covers(self, day: date) -> bool:
+        """Whether a date lies from the first block's day to the last one's."""
+        return day_number(day) in self._days
+
+    def open_day(self) -> Column:
+        """The date of the latest block, which is the first that is not yet complete; null without blocks."""
+        return F.date_from_unix_date(F.lit(self._busy_days[-1] if self._busy_days else None).cast("int"))
+
+    def working_days(self) -> DataFrame:
+        """Every complete ``day`` with blocks, and the number of such days that follow it: ``days_left``."""
+        days = self._busy_days[:-1]
+        columns = {"day": pa.array(days, pa.date32()), "days_left": pa.array(range(len(days))[::-1], pa.int32())}
+        return self._spark.createDataFrame(pa.table(columns))
+
     def closes(self, period_of: Callable[[str], Column], name: str) -> DataFrame:
         """Every week or month of the ledger as column ``name``, with the ``cutoff`` block at its close."""
         days = self.days().selectExpr("*", f"if(unix_date(day) < {self._days.stop - 1}, day + 1, NULL) AS next_day")
@@ -63,7 +75,8 @@ class Calendar:
         Given ``only``, the blocks of other days are not read. ``open_start`` leaves out each span's first block.
         """
         days = self._days if only is None else set(map(day_number, only))
-        spans = {day: (self._after(day) + open_start, self._before(day + 1)) for day in days if day in self._days}
+        ends = {day: (self._after(day), self._before(day + 1)) for day in days}
+        spans = {day: (low + open_start, high) for day, (low, high) in ends.items() if None not in (low, high)}
         return join_ranges(facts, "block", spans, "day").withColumn("day", F.date_from_unix_date("day"))
 
     def resolve(self, windows: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -98,7 +111,7 @@ class Calendar:
 
 
 def _daily_extremes(blocks: DataFrame) -> DataFrame:
-    at_midnight = f"unix_micros(timestamp) % {DAY_SECONDS * _SECOND_MICROS} = 0"
+    at_midnight = f"unix_micros(timestamp) % {DAY_SECONDS * SECOND_MICROS} = 0"
     return blocks.groupBy(F.unix_date(day_of_instant()).alias("day")).agg(
         F.expr("min_by(height, struct(timestamp, height)) AS opening"),
         F.expr("max_by(height, struct(timestamp, height)) AS closing"),
@@ -115,7 +128,7 @@ def blocks_around(instants: DataFrame, blocks: DataFrame) -> DataFrame:
         F.max("height").alias("block_before"), F.min("height").alias("block_after")
     )
     points = instants.select(F.unix_micros("instant").alias("micros"))
-    nearest = asof_lookup(points, marks, "micros", before=["block_before"], after=["block_after"], step=_SECOND_MICROS)
+    nearest = asof_lookup(points, marks, "micros", before=["block_before"], after=["block_after"], step=SECOND_MICROS)
     return nearest.select(F.timestamp_micros("micros").alias("instant"), "block_before", "block_after")
 
 

@@ -13,18 +13,15 @@ from blocktally.ledger.calendar import blocks_around
 from blocktally.operators.joins import Lookup
 from blocktally.storage import checkpoint
 
-DEFAULT_CLOCK = datetime(2024, 3, 10, 23, 45, tzinfo=timezone.utc)
 
-
-def current_day_span(spark: SparkSession, source: Source, *, clock: datetime | None = DEFAULT_CLOCK) -> DataFrame:
+def current_day_span(spark: SparkSession, source: Source, *, clock: datetime | None = None) -> DataFrame:
     """Resolve the UTC day that ``clock`` lies in to its block range, as one row.
 
-    The default clock is fixed so that a run can be repeated; pass None for the present moment. A clock
-    without a zone is taken as UTC. Blocks stamped after the clock count too.
+    The default is the present moment. A clock without a zone is taken as UTC. Blocks stamped after it count too.
     """
     clock = clock or datetime.now(timezone.utc)
     today = (clock.astimezone(timezone.utc) if clock.tzinfo else clock).date()
-    time_low, time_high = map(midnight, window_from_days(F.expr(f"DATE'{today}'"), F.lit(1)))
+    time_low, time_high = window_from_days(F.expr(f"DATE'{today}'"), F.lit(1))
     stamp, order = F.col("timestamp"), F.struct("timestamp", "height")
     return open_ledger(spark, source)["blocks"].select(
         time_low.alias("time_low"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blocktally.concurrency import run_together
-from blocktally.errors import LedgerError
-from blocktally.functions.times import window_from_days, window_from_range
+from blocktally.errors import LedgerError, require_none
+from blocktally.functions.times import day_of_instant, window_from_days, window_from_range
 from blocktally.ledger import Ledger
 from blocktally.sinks.files import FORMATS, export, export_json, read_export
 from blocktally.sources.schemas import REQUEST_SCHEMAS
@@ -22,6 +22,9 @@ from blocktally.storage import Folder, checkpoint
 _ASKED_FORMAT = r"""CASE WHEN output_format IS NULL OR output_format RLIKE r'(?i)\Ajson\z' THEN 'json'
                          WHEN output_format RLIKE r'(?i)\Acsv\z' THEN 'csv' END"""
 
+# A day number further from 1970 than any timestamp.
+_BEYOND_ALL_TIME = 1_000_000_000
+
 
 @dataclass(frozen=True)
 class Request:
@@ -56,10 +59,20 @@ class Request:
 
 
 def resolved_windows(ledger: Ledger, default_days: int, strict: bool) -> DataFrame:
-    """``report_windows`` with the default length filled in, their ordered dates and their block spans."""
+    """``report_windows`` with the default length filled in, their ``time_low`` and ``time_high`` and their blocks.
+
+    A time beyond the range of timestamps is null, and its end of the window lies beyond all blocks.
+    """
     windows = ledger["report_windows"].fillna({"day_count": default_days})
-    date_low, date_high = window_from_days("report_date", F.col("day_count"))
-    return ledger.calendar.resolve(windows.withColumns({"date_low": date_low, "date_high": date_high}), strict=strict)
+    time_low, time_high = window_from_days("report_date", F.col("day_count"))
+    windows = windows.withColumns({"time_low": time_low, "time_high": time_high})
+    if strict:
+        require_none(windows.where("time_low IS NULL OR time_high IS NULL"), "a window reaches beyond all timestamps")
+    dates = {
+        f"date_{end}": F.coalesce(day_of_instant(f"time_{end}"), F.date_from_unix_date(F.lit(beyond)))
+        for end, beyond in (("low", -_BEYOND_ALL_TIME), ("high", _BEYOND_ALL_TIME))
+    }
+    return ledger.calendar.resolve(windows.withColumns(dates), strict=strict)
 
 
 def statement_windows(reward_requests: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally.functions.times import midnight
 from blocktally.ledger import Source, open_ledger
 from blocktally.plans.reports.requests import resolved_windows
 from blocktally.sinks.files import export_json
@@ -16,14 +15,14 @@ def block_span(spark: SparkSession, source: Source, target: str | None = None, *
     """Translate each window of ``report_windows`` into its first and last block.
 
     A window runs ``day_count`` days (default 1; negative looks back) from the UTC midnight that opens
-    ``report_date``, both ends included. An end without a block is null, or an error if ``strict``.
-    Writes one JSON document per window.
+    ``report_date``, both ends included. An end without a block is null, and so is a time beyond the range of
+    timestamps; either is an error if ``strict``. Writes one JSON document per window.
     """
     windows = resolved_windows(open_ledger(spark, source), default_days=1, strict=strict)
     documents = windows.select(
         "window_id",
         F.expr("struct(block_low AS low, block_high AS high) AS blockspan"),
-        F.struct(midnight("date_low").alias("low"), midnight("date_high").alias("high")).alias("timespan"),
+        F.expr("struct(time_low AS low, time_high AS high) AS timespan"),
     )
     return export_json(documents, job_folder(spark, target, "block_span") / "json").selectExpr(
         "window_id",

@@ -67,6 +67,8 @@ def any_strategy(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated ledgers sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,8 +6,11 @@ import csv
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from blocktally import LedgerError, open_ledger
+from blocktally.functions.times import window_from_days
+from blocktally.ledger.calendar import resolve_instants
 from blocktally.ledger.variables import chain_numbers
 from blocktally.plans.chain import current_day_span
 from blocktally.plans.reports import (
@@ -19,7 +22,7 @@ from blocktally.plans.reports import (
     network_rewards,
     supply,
 )
-from tests.ledgers import january
+from tests.ledgers import TOKEN, january
 from tests.support import assert_same_rows, frame, json_documents, part_files, tuples
 
 
@@ -56,7 +59,7 @@ def test_the_current_day_is_the_clocks_utc_day(spark, worked, clock):
 
 
 def test_without_a_clock_the_current_day_is_today(spark, worked):
-    assert tuples(current_day_span(spark, worked, clock=None))[0][2:] == (None, 7)
+    assert tuples(current_day_span(spark, worked))[0][2:] == (None, 7)
 
 
 def test_account_rewards(spark, worked, tmp_path):
@@ -184,3 +187,34 @@ def test_strict_reports_fail_before_writing(spark, worked, tmp_path, report, tab
     with pytest.raises(LedgerError, match=complaint):
         report(spark, replacing(spark, worked, **tables), str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_balance_at_the_first_midnight_sees_the_blocks_stamped_there(spark, worked):
+    ledger = replacing(
+        spark,
+        worked,
+        blocks=[(1, datetime(2024, 1, 1)), (2, datetime(2024, 1, 1)), (3, datetime(2024, 1, 1, 5))],
+        accounts=[("A", 2, 7 * TOKEN, 9, 0, 0, 0, 0)],
+        balance_requests=[(1, "A", [january(1)], None)],
+    )
+    assert tuples(balance(spark, ledger).select("block", "hnt", "dc")) == [(1, 7.0, 9)]
+
+
+def test_an_absurd_window_leaves_the_others_answered(spark, worked):
+    windows = [(1, january(2), 1), (2, january(2), 10**15), (3, january(2), -(2**63))]
+    ledger, start = replacing(spark, worked, report_windows=windows), datetime(2024, 1, 2)
+    expected = [(1, start, datetime(2024, 1, 3), 4, 5), (2, start, None, 4, 7), (3, None, start, 1, 4)]
+    assert_same_rows(tuples(block_span(spark, ledger)), expected)
+    with pytest.raises(LedgerError, match="beyond all timestamps"):
+        block_span(spark, ledger, strict=True)
+
+
+@pytest.mark.parametrize("start_type", ["timestamp", "timestamp_ntz"])
+def test_a_window_from_an_instant_keeps_its_time_of_day(spark, start_type):
+    # The session's zone changes to summer time between the first two of these.
+    stamps = [datetime(2024, 3, day, 15, 30) for day in (9, 10, 11)]
+    time_low, time_high = window_from_days("start", F.col("days"))
+    windows = frame(spark, [(stamps[0], 1), (stamps[2], -2)], f"start {start_type}, days int")
+    windows = windows.select(time_low.alias("time_low"), time_high.alias("time_high"))
+    resolved = resolve_instants(windows, frame(spark, list(enumerate(stamps)), "blocks"))
+    assert_same_rows(tuples(resolved), [(stamps[0], stamps[1], 0, 1), (stamps[0], stamps[2], 0, 2)])

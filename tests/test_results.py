@@ -19,6 +19,9 @@ from tests.support import NOTHING_SMALL, SPLIT, assert_matches_sql, assert_same_
 
 STATED = [name for name, job in JOBS.items() if defining_sql(job)]
 
+# The arguments that a job's SQL assumes, where they are not its defaults.
+OPTIONS = {"current_day_span": {"clock": datetime(2024, 3, 10, 23, 45)}}
+
 MANUAL = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
 DOCUMENTED_COLUMNS = dict(re.findall(r"### `(\w+)`.*?```(.*?)```", MANUAL, re.DOTALL))
 
@@ -48,7 +51,7 @@ def misdated(tmp_path_factory) -> str:
 
 
 def check(spark, folder, name):
-    result = JOBS[name](spark, folder)
+    result = JOBS[name](spark, folder, **OPTIONS.get(name, {}))
     assert ", ".join(map(" ".join, result.dtypes)).split() == DOCUMENTED_COLUMNS[name].split()
     if name in STATED:
         assert_matches_sql(result, JOBS[name], folder)
