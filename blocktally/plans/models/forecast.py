@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import day_of_time
@@ -14,27 +14,22 @@ from blocktally.ledger.earnings import gateway_amounts
 from blocktally.plans.models.learning import regress, with_features
 from blocktally.storage import checkpoint
 
-DEFAULT_CUT = date(2024, 3, 18)
-
 LOOKBACK_DAYS = (2, 4, 7, 14, 28)
-TRAINING_CUTS = 3
 
 
 def hotspot_earnings_forecast(
-    spark: SparkSession, source: Source, *, cut: date = DEFAULT_CUT, horizon_days: int = 14
+    spark: SparkSession, source: Source, *, cut: date | None = None, horizon_days: int = 14
 ) -> DataFrame:
     """Forecast what each hotspot that has earned before ``cut`` will earn in the days from it, beside what it did.
 
-    The model is trained on the same question asked at earlier dates, whose answers were complete by the cut.
-    It predicts earnings as a multiple of the hotspot's four-week rate, from the shape of its recent history,
-    so small and large earners teach it alike.
+    The default cut is the latest whose horizon the ledger has complete. The model is trained on the same question
+    asked in every earlier week whose answer was complete by the cut. It predicts earnings as a multiple of the
+    hotspot's four-week rate, from the shape of its recent history, so small and large earners teach it alike.
     """
     ledger = open_ledger(spark, source)
     daily = gateway_amounts(ledger["rewards"], day_of_time().alias("day"))
-    earlier_by = [0, *(horizon_days + 7 * step for step in range(TRAINING_CUTS))]
-    cases = checkpoint(
-        _cases(daily.join(ledger["gateway_inventory"], "address", "left_semi"), cut, earlier_by, horizon_days)
-    )
+    first_day = F.expr(f"DATE'{cut}'") if cut else F.date_sub(ledger.calendar.open_day(), horizon_days)
+    cases = checkpoint(_cases(daily.join(ledger["gateway_inventory"], "address", "left_semi"), first_day, horizon_days))
     shape = [
         *(f"try_divide(rate_{days}, usual_rate)" for days in LOOKBACK_DAYS[:-1]),
         "try_divide(calm_rate, usual_rate)",
@@ -52,19 +47,24 @@ def hotspot_earnings_forecast(
     )
 
 
-def _cases(daily: DataFrame, cut: date, earlier_by: list[int], horizon_days: int) -> DataFrame:
-    """Per hotspot and cut: its daily rates up to then, and the ``outcome`` over the horizon after."""
+def _cases(daily: DataFrame, cut: Column, horizon_days: int) -> DataFrame:
+    """Per hotspot and cut: its daily rates up to then, and the ``outcome`` over the horizon after.
+
+    A day goes only to the few earlier cuts that look at it, so the work grows with the history and not its square.
+    """
     longest = LOOKBACK_DAYS[-1]
     earned = {days: f"if(ago BETWEEN 1 AND {days}, greatest(hnt, 0), 0)" for days in LOOKBACK_DAYS}
-    known = {days: f"least({days}, greatest(max(ago), 1))" for days in LOOKBACK_DAYS}
+    known = {days: f"least({days}, greatest(max(age - earlier_by), 1))" for days in LOOKBACK_DAYS}
+    weeks = f"sequence(greatest(before - {horizon_days + longest}, 0) div 7, greatest(before, 0) div 7)"
     return (
-        daily.withColumn("hnt", scale_units("amount"))
-        .selectExpr("*", f"explode(array{tuple(earlier_by)}) AS earlier_by")
-        .selectExpr("*", f"datediff(DATE'{cut}', day) - earlier_by AS ago")
+        daily.withColumns({"hnt": scale_units("amount"), "before": F.datediff(cut, "day")})
+        .withColumn("age", F.max("before").over(Window.partitionBy("address")))
+        .selectExpr("*", f"explode(array(0L) || transform({weeks}, week -> {horizon_days} + 7 * week)) AS earlier_by")
+        .selectExpr("*", "before - earlier_by AS ago")
         .where(F.col("ago") > -horizon_days)
         .groupBy("address", "earlier_by")
         .agg(
-            F.max("ago").alias("known_days"),
+            F.expr("max(age - earlier_by) AS known_days"),
             F.expr("min(if(ago > 0, ago, NULL)) AS silent_days"),
             *(F.expr(f"sum({earned[days]}) / {known[days]} AS rate_{days}") for days in LOOKBACK_DAYS[:-1]),
             F.expr(f"sum({earned[longest]}) / {known[longest]} AS usual_rate"),

@@ -45,6 +45,14 @@ def test_forecast_ignores_the_future(spark, generated):
     assert_same_rows(*(tuples(hotspot_earnings_forecast(spark, data).drop("actual_hnt")) for data in (ledger, past)))
 
 
+def test_forecast_learns_from_the_whole_history(spark, generated):
+    ledger = open_ledger(spark, generated)
+    long_ago = F.expr(f"if(time < {CUT} - 63 * 86400, amount div 9, amount)")
+    changed = ledger.with_tables(rewards=ledger["rewards"].withColumn("amount", long_ago))
+    totals = [hotspot_earnings_forecast(spark, data).agg(F.sum("predicted_hnt")).first()[0] for data in (ledger, changed)]
+    assert totals[0] != pytest.approx(totals[1])
+
+
 def test_offline_scores_rank_held_out_hotspots(spark, large):
     result = offline_hotspot_model(spark, large)
     labels = """
