@@ -1,12 +1,15 @@
-WITH dated AS (
-    SELECT gateway, amount, make_timestamp(time * 1000000)::DATE AS day FROM rewards
+WITH stamped AS (
+    SELECT height, timezone('UTC', timestamp)::DATE AS day FROM blocks
+),
+working AS (
+    SELECT DISTINCT day FROM stamped WHERE day < (SELECT max(day) FROM stamped)
 ),
 earned AS (
-    SELECT DISTINCT address, day, 1 AS earns FROM gateway_inventory JOIN dated ON gateway = address WHERE amount > 0
+    SELECT DISTINCT gateway AS address, day, 1 AS earns FROM rewards ASOF JOIN stamped ON block >= height
+    WHERE amount > 0 AND day IN (FROM working) AND gateway IN (SELECT address FROM gateway_inventory)
 ),
 all_days AS (
-    SELECT address, unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY))::DATE AS day
-    FROM earned GROUP BY address
+    SELECT address, day FROM (SELECT address, min(day) AS start FROM earned GROUP BY address) JOIN working ON day >= start
 ),
 spells AS (
     SELECT address, max(if(earns = 1, day, NULL)) OVER (PARTITION BY address ORDER BY day) AS since

@@ -1,28 +1,31 @@
-"""How steadily hotspots earn, and for how long. Unlike the status table, rewards show the whole history."""
+"""How steadily hotspots earn, and for how long. Unlike the status table, rewards show the whole history.
+
+Only working days count: the complete UTC days on which the chain made blocks. A halt of the chain and the day that is
+still under way are thus no hotspot's fault. A reward belongs to the day of its block, however late its own time is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blocktally.functions.binomial import log_at_most
 from blocktally.functions.gateways import known_mode
-from blocktally.functions.times import day_of_time
-from blocktally.ledger import Source, open_ledger
+from blocktally.ledger import Ledger, Source, open_ledger
+from blocktally.ledger.calendar import block_days
 from blocktally.ledger.hotspots import PLACE, with_place
 from blocktally.operators.joins import Lookup
-from blocktally.storage import checkpoint
+from blocktally.storage import measured_checkpoint
 
 
 def hotspot_uptime(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each hotspot that ever earned the share of days on which it did, from its first to the ledger's last.
+    """Give each hotspot that ever earned the share of working days on which it did, from its first to the last.
 
-    An outage is a run of whole days without a positive reward; one that still lasts counts too.
+    An outage is a run of working days without a positive reward; one that still lasts counts too.
     """
     ledger = open_ledger(spark, source)
-    earning_days = _earning_days(ledger["rewards"], ledger["gateway_inventory"])
-    back_on = F.coalesce(F.lead("day").over(Window.partitionBy("address").orderBy("day")), F.date_add("today", 1))
     return (
-        earning_days.withColumn("quiet_days", F.datediff(back_on, "day") - 1)
+        _earning_days(ledger, ledger["gateway_inventory"])
         .groupBy("address")
         .agg(
             F.min("day").alias("first_day"),
@@ -39,17 +42,17 @@ def hotspot_survival(spark: SparkSession, source: Source, *, silent_days: int =
     """Estimate, per mode, the chance that a hotspot goes on earning beyond each age (Kaplan and Meier, 1958).
 
     A hotspot's age runs from its first earning day to its last. It has ``stopped`` if it has since been silent
-    for ``silent_days``; otherwise its end is not yet known, and it only counts as ``at_risk`` up to that age.
+    for ``silent_days`` working days; otherwise its end is not yet known, and it is only ``at_risk`` up to that age.
     """
     ledger = open_ledger(spark, source)
     by_age = Window.partitionBy("mode").orderBy("age_days")
     oldest_first = Window.partitionBy("mode").orderBy(F.desc("age_days"))
     return (
-        _earning_days(ledger["rewards"], ledger["gateway_inventory"])
+        _earning_days(ledger, ledger["gateway_inventory"])
         .groupBy("address", known_mode().alias("mode"))
         .agg(
             F.expr("datediff(max(day), min(day)) AS age_days"),
-            F.expr(f"datediff(max(today), max(day)) >= {silent_days} AS has_stopped"),
+            F.expr(f"min(days_left) >= {silent_days} AS has_stopped"),
         )
         .groupBy("mode", "age_days")
         .agg(F.count("*").alias("hotspots"), F.count_if("has_stopped").alias("stopped"))
@@ -59,40 +62,42 @@ def hotspot_survival(spark: SparkSession, source: Source, *, silent_days: int =
 
 
 def regional_outages(
-    spark: SparkSession, source: Source, *, least_silent: int = 5, least_score: float = 3.0
+    spark: SparkSession, source: Source, *, least_silent: int = 5, false_alarm_chance: float = 0.01
 ) -> DataFrame:
     """Find the days on which many of a city's hotspots fell silent together, as in a power or network failure.
 
-    Of the ``active`` hotspots, which earned the day before, the ``silent`` ones did not earn again. ``score`` is
-    by how many standard deviations they exceed that day's rate over all hotspots, so a halt of the whole chain
-    raises no alarm.
+    Of the ``active`` hotspots, which earned on the working day before, the ``silent`` ones did not earn again.
+    ``p_value`` is the exact chance of so many or more at that day's rate over all hotspots. It is held against the
+    number of all cities and days, so independent failures raise any alarm with at most ``false_alarm_chance``.
     """
     ledger = open_ledger(spark, source)
-    hotspots = with_place(ledger["gateway_inventory"], ledger["locations"])
-    next_day = F.date_add("day", 1)
-    cities = checkpoint(
-        _earning_days(ledger["rewards"], hotspots)
-        .withColumn("goes_on", F.lead("day").over(Window.partitionBy("address").orderBy("day")).eqNullSafe(next_day))
-        .where(F.col("day") < F.col("today"))
-        .groupBy(next_day.alias("day"), *PLACE)
-        .agg(F.count("*").alias("active"), F.count_if(~F.col("goes_on")).alias("silent"))
+    cities, measured = measured_checkpoint(
+        _earning_days(ledger, with_place(ledger["gateway_inventory"], ledger["locations"]))
+        .groupBy(F.expr("days_left - 1 AS days_left"), *PLACE)
+        .agg(F.count("*").alias("active"), F.count_if(F.col("quiet_days") > 0).alias("silent"))
+        .join(F.broadcast(ledger.calendar.working_days()), "days_left")
+        .select("day", *PLACE, "active", "silent"),
+        tests=F.count("city"),
     )
     network = Lookup(cities.groupBy("day").agg((F.sum("silent") / F.sum("active")).alias("rate")))
-    expected = F.col("active") * F.col("rate")
-    score = F.try_divide(F.col("silent") - expected, F.sqrt(expected * (1 - F.col("rate"))))
+    active, silent, rate = map(F.col, ("active", "silent", "rate"))
+    chance = F.when(silent > active * rate, F.exp(log_at_most(active - silent, active, 1 - rate)))
     return (
-        network.join(cities.where(F.isnotnull("city") & (F.col("silent") >= least_silent)), ["day"])
-        .select(*cities.columns, expected.alias("expected_silent"), score.alias("score"))
-        .where(F.col("score") >= least_score)
+        network.join(cities.where(F.isnotnull("city") & (silent >= least_silent)), ["day"])
+        .select(*cities.columns, (active * rate).alias("expected_silent"), chance.alias("p_value"))
+        .where(F.col("p_value") * measured.tests <= false_alarm_chance)
     )
 
 
-def _earning_days(rewards: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """One row per hotspot and ``day`` with a positive reward; ``today`` is the day of the ledger's latest reward."""
+def _earning_days(ledger: Ledger, hotspots: DataFrame) -> DataFrame:
+    """One row per hotspot and working ``day`` with a positive reward, with the ``quiet_days`` that follow it."""
+    next_earning = F.lead("days_left", default=-1).over(Window.partitionBy("address").orderBy("day"))
     return (
-        rewards.where("amount > 0")
-        .select(F.col("gateway").alias("address"), day_of_time().alias("day"))
+        block_days(ledger["blocks"])
+        .join(ledger["rewards"].where("amount > 0").selectExpr("gateway AS address", "block"), "block")
+        .select("address", "day")
         .distinct()
+        .join(F.broadcast(ledger.calendar.working_days()), "day")
         .join(hotspots, "address")
-        .withColumn("today", rewards.agg(day_of_time("max(time)")).scalar())
+        .withColumn("quiet_days", F.col("days_left") - next_earning - 1)
     )

@@ -18,8 +18,12 @@ def weekly_reward_bridge(spark: SparkSession, source: Source) -> DataFrame:
     A device has ``started`` in its first earning week, ``resumed`` after a week without rewards, and ``stopped``
     in the first such week. Otherwise it ``grew``, ``shrank`` or stayed ``level``. A week's ``hnt_change`` values
     add up to its total minus that of the week before. The last week is the last in which any device earned.
+
+    A week is ``complete`` once the chain has a block from its closing midnight on. Until then a device that is behind
+    can still catch up, so it is ``pending`` and has neither stopped nor shrunk.
     """
-    earned = open_ledger(spark, source)["rewards"].where(is_device() & (F.col("amount") > 0))
+    ledger = open_ledger(spark, source)
+    earned = ledger["rewards"].where(is_device() & (F.col("amount") > 0))
     week, by_week = F.col("week"), Window.partitionBy("address").orderBy("week")
     weekly = gateway_amounts(earned, week_of(day_of_time()).alias("week")).withColumns(
         {
@@ -38,16 +42,22 @@ def weekly_reward_bridge(spark: SparkSession, source: Source) -> DataFrame:
     )
     this_week = _step(week, cause, F.coalesce(amount - before, amount))
     next_week = F.when(~F.col("goes_on"), _step(F.date_add(week, 7), F.lit("stopped"), -amount))
+    complete = F.coalesce(F.date_add(week, 7) <= ledger.calendar.open_day(), F.lit(False))
+    is_pending = ~complete & F.col("cause").isin("stopped", "shrank")
     # At most six rows per week are left for the last window.
-    last_week = F.max(F.when(F.col("cause") != "stopped", week)).over(Window.partitionBy())
+    last_week = F.max(F.when(F.col("has_earners"), week)).over(Window.partitionBy())
     return (
         weekly.select(F.inline(F.array(this_week, next_week)))
         .where(week.isNotNull())
-        .groupBy("week", "cause")
-        .agg(F.count("*").alias("gateways"), scale_units(F.sum("change")).alias("hnt_change"))
+        .groupBy("week", F.when(is_pending, "pending").otherwise(F.col("cause")).alias("cause"))
+        .agg(
+            F.count("*").alias("gateways"),
+            scale_units(F.sum("change")).alias("hnt_change"),
+            F.bool_or(F.col("cause") != "stopped").alias("has_earners"),
+        )
         .withColumn("last_week", last_week)
         .where(week <= F.col("last_week"))
-        .drop("last_week")
+        .select("week", "cause", "gateways", "hnt_change", complete.alias("complete"))
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
 
-from blocktally.plans.fleet import regional_outages
+from blocktally.plans.fleet import hotspot_uptime, regional_outages
 from blocktally.plans.holdings import disposal_cost_basis, disposal_lots
 from blocktally.plans.rewards import weekly_reward_bridge
 from tests.ledgers import TOKEN, january, write_ledger
@@ -16,6 +18,10 @@ NEW_YEAR = 1_704_067_200
 DAY = 86_400
 
 
+def noon_blocks(days):
+    return [(day, datetime(2024, 1, 1, 12) + timedelta(days=day)) for day in days]
+
+
 def test_lots_add_up_to_the_cost_basis(spark, generated):
     lots = disposal_lots(spark, generated).groupBy("address").sum("units", "proceeds_usd", "cost_usd")
     totals = disposal_cost_basis(spark, generated).selectExpr("address", "bigint(disposed)", "proceeds_usd", "cost_usd")
@@ -36,6 +42,7 @@ def test_a_citys_outage_is_found_but_not_a_halt_of_the_chain(spark, tmp_path):
     towns = {f"g{number}": f"town {number // 10}" for number in range(50)}
     folder = write_ledger(
         tmp_path,
+        blocks=noon_blocks(range(7)),
         gateway_inventory=[(address, "full", "A", town, None, "", 1) for address, town in towns.items()],
         locations=[(town, None, town, None, "XX") for town in set(towns.values())],
         rewards=[
@@ -48,3 +55,40 @@ def test_a_citys_outage_is_found_but_not_a_halt_of_the_chain(spark, tmp_path):
     outages = regional_outages(spark, folder)
     assert [row[:-1] for row in tuples(outages)] == [(january(3), "XX", None, "town 0", 10, 10, 2.0)]
     assert_matches_sql(outages, regional_outages, folder)
+
+
+def test_independent_failures_raise_no_alarm(spark, tmp_path):
+    chance, towns = random.Random(1), {f"g{number}": f"town {number // 30}" for number in range(3_000)}
+    earned = [(address, day) for address in towns for day in range(30) if chance.random() < 0.85]
+    folder = write_ledger(
+        tmp_path,
+        blocks=noon_blocks(range(31)),
+        gateway_inventory=[(address, "full", "A", town, None, "", 1) for address, town in towns.items()],
+        locations=[(town, None, town, None, "XX") for town in set(towns.values())],
+        rewards=[(day, NEW_YEAR + day * DAY, "", "A", address, TOKEN) for address, day in earned],
+    )
+    assert tuples(regional_outages(spark, folder)) == []
+
+
+def test_a_halt_a_delayed_reward_and_the_open_day_are_no_outage(spark, tmp_path):
+    earned = {"steady": (0, 1, 3, 4), "flaky": (0, 4, 5)}
+    folder = write_ledger(
+        tmp_path,
+        blocks=noon_blocks([0, 1, 3, 4, 5]),
+        gateway_inventory=[(address, "full", "A", None, None, "", 1) for address in earned],
+        rewards=[
+            (day, NEW_YEAR + (day + 9 * (day == 1)) * DAY, "", "A", address, TOKEN)
+            for address, days in earned.items()
+            for day in days
+        ],
+    )
+    uptime = hotspot_uptime(spark, folder).select("address", "uptime", "outages", "longest_outage_days")
+    assert_same_rows(tuples(uptime), [("steady", 1.0, 0, 0), ("flaky", 0.5, 1, 2)])
+
+
+def test_a_half_week_stops_no_device(spark, tmp_path):
+    earned = [("mondays", 0), ("mondays", 7), ("mondays", 14), ("sundays", 6), ("sundays", 13), ("gone", 3)]
+    rewards = [(day, NEW_YEAR + day * DAY, "", "A", address, TOKEN) for address, day in earned]
+    bridge = weekly_reward_bridge(spark, write_ledger(tmp_path, blocks=noon_blocks(range(17)), rewards=rewards))
+    behind = [(january(8), "stopped", 1, -1.0, True), (january(15), "pending", 1, -1.0, False)]
+    assert_same_rows(tuples(bridge.where("hnt_change < 0")), behind)
