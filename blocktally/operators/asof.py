@@ -85,11 +85,11 @@ class IntervalIndex:
         width = min(max(int(figures.mean_length), 1), MAX_BUCKET_WIDTH)
         self._buckets = _Buckets(figures.floor, figures.ceiling, width)
         bucket_bytes = self._intervals.byte_count * (figures.mean_length / width + 2)
-        self._is_small = bucket_bytes <= BROADCAST_BYTES.of(intervals.sparkSession)
+        self.is_small = bucket_bytes <= BROADCAST_BYTES.of(intervals.sparkSession)
 
     def join(self, facts: DataFrame, position: str, how: str = "inner") -> DataFrame:
         """Add the intervals' other columns to ``facts``; ``how`` is inner or left."""
-        if self._is_small:
+        if self.is_small:
             return self._buckets.join(facts, position, self.rows, how)
         starts = self.rows.selectExpr(f"valid_from AS {position}", "valid_from")
         nearest = checkpoint(asof_lookup(facts, starts, position, before=["valid_from"]))

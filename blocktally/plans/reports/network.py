@@ -12,7 +12,6 @@ from blocktally.functions.units import exact_sum
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import payout_statistics
 from blocktally.ledger.variables import chain_numbers
-from blocktally.operators.joins import Lookup
 from blocktally.operators.segments import SPAN, Spans
 from blocktally.plans.reports.requests import resolved_windows
 from blocktally.sinks.files import export_json
@@ -67,7 +66,7 @@ def with_payout_statistics(windows: DataFrame, rewards: DataFrame) -> DataFrame:
     described = payout_statistics(payouts, SPAN)
     default = "if(block_low IS NULL OR block_high IS NULL, NULL, 0)"
     figures = (f"coalesce({name}, {default}) AS {name}" for name in described.columns if name not in SPAN)
-    return Lookup(described).join(windows, SPAN, "left").selectExpr(*windows.columns, *figures)
+    return windows.join(described, SPAN, "left").selectExpr(*windows.columns, *figures)
 
 
 def online_count(gateway_status: DataFrame) -> Column:

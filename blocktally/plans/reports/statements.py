@@ -13,7 +13,7 @@ from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.prices import STATEMENT_COLUMNS, reported_prices, statement_lines
 from blocktally.operators.joins import Lookup
 from blocktally.plans.reports.requests import deliver, screen_formats, statement_windows
-from blocktally.storage import job_folder
+from blocktally.storage import checkpoint, job_folder
 
 # The requested blocks are cut into this many stretches; a request is copied once for each that it touches.
 STRETCHES = 32
@@ -35,6 +35,9 @@ def account_rewards(
         spark,
         [partial(_requested_rewards, ledger, accepted, strict), lambda: reported_prices(ledger["oracle_prices"])],
     )
+    if strict or not prices.is_small:
+        # The check and a shuffled price look-up each go over the rows again, which must not repeat the join.
+        matched = checkpoint(matched)
     lines = statement_lines(matched, prices).select("request_id", "output_format", *STATEMENT_COLUMNS)
     if strict:
         require_none(lines.where("usd_oracle_price IS NULL"), "a requested reward has no price")

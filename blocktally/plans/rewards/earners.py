@@ -12,6 +12,7 @@ from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.prices import highest_prices
 from blocktally.operators.joins import Lookup
 from blocktally.operators.ranking import with_positions
+from blocktally.storage import checkpoint
 
 
 def reward_concentration(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,19 +49,24 @@ def validator_monthly_rewards(spark: SparkSession, source: Source) -> DataFrame:
     shows them. ``participation`` is the share of the month's rewarded blocks in which the validator has an entry.
     """
     ledger = open_ledger(spark, source)
-    rewards = ledger["rewards"].withColumn("month", month_of(day_of_time()))
-    listed = ledger["gateway_inventory"].selectExpr("address AS gateway")
-    validators = Lookup(rewards.where(is_device()).select("gateway").distinct().join(listed, "gateway", "left_anti"))
+    listed = Lookup(ledger["gateway_inventory"].selectExpr("address AS gateway", "true AS is_listed"), stored=True)
+    # All other rewards share a null gateway, so that the same scan also gives the month's rewarded blocks.
+    validator = F.when(is_device() & F.isnull("is_listed"), F.col("gateway"))
+    paid = checkpoint(
+        listed.join(ledger["rewards"].select("gateway", "time", "block", "amount"), ["gateway"], "left")
+        .groupBy(validator.alias("gateway"), month_of(day_of_time()).alias("month"), "block")
+        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
+    )
     monthly = (
         highest_prices(ledger["oracle_prices"])
-        .join(validators.join(rewards.select("gateway", "month", "block", "amount"), ["gateway"]), "block", "left")
+        .join(paid.where("gateway IS NOT NULL"), "block", "left")
         .groupBy("gateway", "month")
         .agg(
-            F.count("*").alias("entries"),
-            F.count_distinct("block").alias("paid_blocks"),
-            scale_units(exact_sum("amount")).alias("hnt"),
+            F.sum("entries").alias("entries"),
+            F.count("*").alias("paid_blocks"),
+            scale_units(F.sum("amount")).alias("hnt"),
             F.sum(usd_value("amount", "price")).alias("usd_amount"),
         )
     )
-    months = Lookup(rewards.groupBy("month").agg(F.count_distinct("block").alias("month_blocks")))
+    months = Lookup(paid.groupBy("month").agg(F.count_distinct("block").alias("month_blocks")))
     return months.join(monthly, ["month"]).selectExpr(*monthly.columns, "paid_blocks / month_blocks AS participation")

@@ -8,8 +8,9 @@ from blocktally import open_ledger
 from blocktally.operators.asof import MAX_SCAN_RANGES, join_ranges
 from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
+from blocktally.plans.rewards import validator_monthly_rewards
 from tests.ledgers import january
-from tests.support import frame, physical_plan, tuples
+from tests.support import NOTHING_SMALL, configured, frame, physical_plan, tuples
 
 
 @pytest.fixture
@@ -64,6 +65,24 @@ def test_a_single_request_is_pushed_into_the_scan(spark, worked, plans, report,
     assert unread is None or unread not in columns
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_statements_without_broadcasts_read_the_rewards_twice_and_sort_none_for_salting(spark, awkward, plans, strict):
+    requests = [(n, "busy", january(n), january(20), None) for n in (1, 2, 3)]
+    ledger = open_ledger(spark, awkward).with_tables(
+        reward_requests=frame(spark, requests, "reward_requests"), oracle_prices=frame(spark, [(0, 1)], "oracle_prices")
+    )
+    with configured(spark, NOTHING_SMALL):
+        account_rewards(spark, ledger, strict=strict)
+    _, join = (plan for plan in plans if scans([plan], "rewards"))
+    assert len(scans(plans, "rewards")) == 2
+    assert "_salt" in join and "monotonically_increasing_id" not in join
+
+
+def test_validator_rewards_take_one_scan(spark, awkward, plans):
+    plans.append(physical_plan(validator_monthly_rewards(spark, awkward)))
+    assert len(scans(plans, "rewards")) == 1
+
+
 def test_days_far_apart_skip_the_blocks_between_them(spark, worked, plans):
     daily_hex_rewards(spark, worked, days=[january(1), january(4)])
     (scan,) = scans(plans, "rewards")
