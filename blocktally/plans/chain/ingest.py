@@ -40,8 +40,9 @@ def ledger_scan(
     those two is sorted by block, so that late rows do not keep a report on a few days from skipping the
     rest. A missing table or column fails before anything is written.
 
-    There is always one current copy. A rerun keeps it if the source's files and the bounds are unchanged, and
-    otherwise replaces all eight tables in one step, so that no report reads a mix of two copies.
+    There is always one current copy. A rerun keeps it if the source and the bounds are unchanged, which for a
+    database takes one more scan to tell. Otherwise it replaces all eight tables in one step, so that no report
+    reads a mix of two copies.
     """
     ledger = open_ledger(spark, source)
     tables = {name: ledger[name] for name in LEDGER_SCHEMAS}
@@ -53,7 +54,7 @@ def ledger_scan(
         tables[name] = tables[name].sortWithinPartitions("block")
 
     copies = Editions(job_folder(spark, target, "ledger_scan"))
-    origin = _origin(ledger, low_block, high_block)
+    origin = f"{ledger.fingerprint(*LEDGER_SCHEMAS)}, blocks {low_block} to {high_block}"
     if not copies.is_made_from(origin):
         with copies.replacing(origin) as folder:
             writes = [partial(export_parquet, rows, folder / f"{name}.parquet") for name, rows in tables.items()]
@@ -64,16 +65,6 @@ def ledger_scan(
     )
 
 
-def _origin(ledger: Ledger, low_block: int | None, high_block: int | None) -> str | None:
-    """A text that changes with the bounds and with any file of the source. None for a database, which has no files."""
-    folders = [ledger.folder_of(name) for name in LEDGER_SCHEMAS]
-    if None in folders:
-        return None
-    listing = ledger.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{files} files with digest {digest}, blocks {low_block} to {high_block}"
-
-
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and a checksum for each column of each table.
 

@@ -34,15 +34,16 @@ def daily_hex_rewards(
     """
     ledger = open_ledger(spark, source)
     hotspots = located_hotspots(ledger["gateway_inventory"]).select("address", "hex")
+    in_ledger = None if days is None else filter(ledger.calendar.covers, days)
     rows = (
-        gateway_amounts(ledger.calendar.with_day(ledger["rewards"], only=days), "day")
+        gateway_amounts(ledger.calendar.with_day(ledger["rewards"], only=in_ledger), "day")
         .join(hotspots, "address")
         .groupBy("hex", "day")
         .agg(scale_units(F.sum("amount")).alias("amount"), F.count("*").alias("earning"))
         .join(hotspots.groupBy("hex").count(), "hex")
     )
     schema = "day date, hex string, amount double, earning bigint, count bigint"
-    table = BatchTable(job_folder(spark, target, "daily_hex_rewards") / "table", schema, "unix_date(day)")
+    table = BatchTable(job_folder(spark, target, "daily_hex_rewards") / "table", schema, "unix_date(day)", by_date=True)
     table.write(f"run-{uuid.uuid4().hex}", rows, replacing=table.partitions if days is None else map(day_number, days))
     return table.read()
 

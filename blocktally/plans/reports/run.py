@@ -71,7 +71,8 @@ def report_run(
 
     A report is written under ``_drafts/``, moves to its own folder once it is whole, and then gets its entry
     in ``manifest/``, which is taken from its files as read back. Calling again with the same target and
-    arguments leaves finished reports alone and redoes the others from scratch.
+    arguments leaves finished reports alone and redoes the others from scratch. Another source, other given
+    tables or other arguments are refused.
     """
     names = list(dict.fromkeys(reports))
     unknown = [name for name in names if name not in REPORTS]
@@ -79,12 +80,13 @@ def report_run(
         raise LedgerError(f"unknown report(s) {unknown}; expected some of {', '.join(REPORTS)}")
     output_format = parse_format(output_format)
     ledger = open_ledger(spark, source)
+    arguments = {"source": ledger.identity(), "request": repr(request), "format": output_format, "strict": strict}
     if request is not None:
         tables = {REPORTS[name].requests for name in names} - {None}
         ledger = ledger.with_tables(**{table: request.as_table(spark, table, output_format) for table in tables})
 
     run = job_folder(spark, target, "report_run")
-    _claim(run, {"source": repr(ledger.source), "request": repr(request), "format": output_format, "strict": strict})
+    _claim(run, arguments)
     manifest = run / "manifest"
 
     def produce(name: str) -> None:

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
+from blocktally.functions.times import day_number
 from blocktally.storage import Folder, measured_checkpoint
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# A partition is rewritten as one folder once appends have given it this many.
+# Once appends have given a partition this many folders, the small ones among them are merged.
 MAX_FOLDERS = 16
 
 logger = logging.getLogger(__name__)
@@ -27,12 +28,16 @@ class BatchTable:
     A batch writes the partitions that it changes to a new folder under ``data/`` and then adds a record to
     ``commits/`` that names the current folders of all partitions. Nothing is overwritten, so a stopped batch
     leaves the table as it was and readers are never disturbed. A batch whose name is on record is skipped.
+    Records are named by their number alone, so of two writers that start from the same one, the second fails.
+
+    Files are sorted by the columns ``order``. With ``by_date``, partitions are day numbers and named by their dates.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition: str):
+    def __init__(self, folder: Folder, schema: str, partition: str, *, order: Sequence[str] = (), by_date: bool = False):
         self._spark, self._data, self._log = folder.spark, folder / "data", folder / "commits"
-        self._schema, self._partition = schema, partition
+        self._schema, self._partition, self._order, self._by_date = schema, partition, order, by_date
         self._empty = self._spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+        self._commits: list[str] = []
         self._batches: set[str] = set()
         self._folders: dict[int, list[str]] = {}
         self.refresh()
@@ -49,10 +54,9 @@ class BatchTable:
 
     def refresh(self) -> None:
         """Catch up with the batches that another process has committed."""
-        commits = self._log.names()
-        self._batches = {unquote(name.removesuffix(".json").split("-", 1)[1]) for name in commits}
-        if commits:
-            latest = self._log.read_json(commits[-1])
+        self._commits = self._log.names()
+        if self._commits:
+            latest = self._log.read_json(self._commits[-1])
             if latest["partition"] != self._partition:
                 raise LedgerError(f"{self._data.path} is partitioned by {latest['partition']}, not {self._partition}")
             self._folders = {int(partition): folders for partition, folders in latest["folders"].items()}
@@ -64,6 +68,7 @@ class BatchTable:
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of this name is part of the table."""
+        self._batches |= {self._log.read_json(name)["batch"] for name in self._commits[len(self._batches) :]}
         return batch in self._batches
 
     def partition_set(self) -> Column:
@@ -72,9 +77,7 @@ class BatchTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
-        wanted = self._folders if partitions is None else partitions
-        paths = [f"{self._data.path}/{folder}" for partition in wanted for folder in self._folders.get(partition, [])]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        return self._read(self._folders_of(self._folders if partitions is None else partitions))
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine, *, gather: bool = True) -> list[int]:
         """Rewrite the partitions that ``changes`` touch, and return them.
@@ -89,42 +92,71 @@ class BatchTable:
         return found.touched
 
     def append(self, batch: str, rows: DataFrame, *, compact: Combine | None = None, gather: bool = True) -> None:
-        """Add ``rows``. Partitions that have become fragmented are rewritten, by way of ``compact`` if it is given."""
-        fragmented = [partition for partition, folders in self._folders.items() if len(folders) >= MAX_FOLDERS]
-        if fragmented:
-            stored = self.read(fragmented)
+        """Add ``rows``. The small folders of fragmented partitions are rewritten, by way of ``compact`` if given.
+
+        ``compact`` sees only some of a partition's rows. A row is rewritten a logarithmic number of times in all.
+        """
+        small = [folder for folders in self._folders.values() for folder in self._worth_merging(folders)]
+        if small:
+            stored = self._read(small)
             rows = rows.select(stored.columns).unionByName(compact(stored) if compact else stored)
-        self.write(batch, rows, replacing=fragmented, gather=gather or bool(fragmented))
+        self._commit(batch, rows, set(small), gather or bool(small))
 
     def write(self, batch: str, rows: DataFrame, *, replacing: Iterable[int] = (), gather: bool = True) -> None:
         """Add ``rows``, in place of what the partitions ``replacing`` held.
 
         ``gather`` shuffles each partition into few files. Rows that arrive roughly in partition order can do without.
         """
-        if self.has_applied(batch):
-            return
-        version = uuid.uuid4().hex
-        labelled = rows.select(self._empty.columns).to(self._empty.schema).withColumn("part", F.expr(self._partition))
-        arranged = labelled.hint("rebalance", "part") if gather else labelled
-        arranged.write.partitionBy("part").parquet((self._data / version).path)
-        replaced = set(replacing)
-        folders = {partition: list(kept) for partition, kept in self._folders.items() if partition not in replaced}
-        for name in self._partition_folders(version):
-            folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
-        record = {"schema": self._schema, "partition": self._partition, "folders": folders}
-        self._log.write_json(f"{len(self._batches):012d}-{quote(batch, safe='')}.json", record)
-        self._batches.add(batch)
-        self._folders = folders
-        logger.info("committed batch %s to %s", batch, self._log.path)
+        self._commit(batch, rows, set(self._folders_of(replacing)), gather)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are not part of the table, for a retention job to remove while no batch runs."""
         self.refresh()
-        current = {folder for folders in self._folders.values() for folder in folders}
+        current = set(self._folders_of(self._folders))
         versions = self._data.names()
         written = (folder for version in versions for folder in self._partition_folders(version))
         return [f"{self._data.path}/{folder}" for folder in written if folder not in current]
 
+    def _commit(self, batch: str, rows: DataFrame, replaced: set[str], gather: bool) -> None:
+        if self.has_applied(batch):
+            return
+        version, part = uuid.uuid4().hex, F.expr(self._partition)
+        label, value = ("date", F.date_from_unix_date(part)) if self._by_date else ("part", part)
+        labelled = rows.select(self._empty.columns).to(self._empty.schema).withColumn(label, value)
+        arranged = (labelled.hint("rebalance", label) if gather else labelled).sortWithinPartitions(label, *self._order)
+        arranged.write.partitionBy(label).parquet((self._data / version).path)
+
+        folders: dict[int, list[str]] = {}
+        for name in (*self._folders_of(self._folders), *self._partition_folders(version)):
+            if name not in replaced:
+                folders.setdefault(_partition_of(name), []).append(name)
+        commit = f"{len(self._commits):012d}.json"
+        layout = {"schema": self._schema, "partition": self._partition, "folders": folders}
+        self._log.write_json(commit, {"batch": batch, **layout})
+        self._commits.append(commit)
+        self._batches.add(batch)
+        self._folders = folders
+        logger.info("committed batch %s to %s", batch, self._log.path)
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """Of a fragmented partition's folders, those from the oldest that is no larger than all younger together."""
+        if len(folders) < MAX_FOLDERS:
+            return []
+        sizes = [(self._data / folder).size() for folder in folders]
+        return folders[next((age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), -1) :]
+
+    def _folders_of(self, partitions: Iterable[int]) -> list[str]:
+        return [folder for partition in partitions for folder in self._folders.get(partition, [])]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        paths = [(self._data / folder).path for folder in folders]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
     def _partition_folders(self, version: str) -> list[str]:
         names = (self._data / version).names()
-        return [f"{version}/{name}" for name in names if name.startswith("part=")]
+        return [f"{version}/{name}" for name in names if name.startswith(("part=", "date="))]
+
+
+def _partition_of(folder: str) -> int:
+    label, _, value = folder.rpartition("=")
+    return day_number(date.fromisoformat(value)) if label.endswith("date") else int(value)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -15,7 +17,16 @@ from blocktally.errors import LedgerError
 from blocktally.sources.schemas import SCHEMAS, conform, require_columns
 
 # The integer column along which each table that grows with the chain is read in parallel.
-SPLIT_COLUMNS = {"blocks": "height", "accounts": "block", "rewards": "block", "gateway_inventory": "first_block"}
+SPLIT_COLUMNS = {"blocks": "height", "accounts": "block", "rewards": "block", "oracle_prices": "block"}
+
+# The other growing tables are cut at quantiles of these keys, which are text or need not be evenly spread.
+SPLIT_KEYS = {
+    "gateway_inventory": "address",
+    "gateway_status": "address",
+    "locations": "location",
+    "reward_requests": "request_id",
+    "balance_requests": "request_id",
+}
 
 DATABASE_SCHEMES = ("jdbc:", "postgres://", "postgresql://")
 
@@ -52,13 +63,20 @@ class JdbcSource:
     """A relational database, such as PostgreSQL, whose JDBC jar is on Spark's class path.
 
     Filters and column lists are pushed into the database. Large tables are read as up to ``connections``
-    block ranges at once. ``options`` are Spark's JDBC options, for example ``user`` and ``password``.
+    ranges at once. ``options`` are Spark's JDBC options, for example ``user`` and ``password``; ``numPartitions``
+    among them takes the place of ``connections``.
     """
 
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
 
+    def __repr__(self) -> str:
+        """The database's address, without credentials and with only those parameters that choose the database."""
+        address = re.sub(r"\A((?:\w+:)+(?://)?).*@", r"\1", re.split("[?;]", self.url)[0])
+        chosen = re.findall(r"(?i)[?;&]((?:database|databaseName|currentSchema|schema)=[^;&]*)", self.url)
+        return f"JdbcSource({', '.join([address, *chosen])})"
+
     @classmethod
     def at(cls, url: str, options: Mapping[str, str] | None = None) -> JdbcSource:
         """The database at a ``jdbc:`` or ``postgres://`` URL. The latter's credentials become options, out of logs."""
@@ -78,15 +96,38 @@ class JdbcSource:
             rows = conform(table, self._load(spark, dbtable=table))
         except (Py4JJavaError, PySparkException) as error:
             raise LedgerError(f"table {table} cannot be read from the database") from error
+        options = {name.lower(): value for name, value in self.options.items()}
+        parts = int(options.get("numpartitions", self.connections))
+        if table in SPLIT_KEYS and (ranges := self._key_ranges(spark, table, parts)):
+            return conform(table, spark.read.jdbc(self.url, table, predicates=ranges, properties=self._settings()))
         column = SPLIT_COLUMNS.get(table)
         if column is None:
             return rows
         low, high = self._load(spark, query=f"SELECT min({column}) AS lo, max({column}) AS hi FROM {table}").first()
         if low is None:
             return rows
-        split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": parts}
         return conform(table, self._load(spark, dbtable=table, **split))
 
+    def _key_ranges(self, spark: SparkSession, table: str, parts: int) -> list[str]:
+        """Conditions that cut a table into about equal parts, at keys that the database finds in its own order."""
+        key = SPLIT_KEYS[table]
+        (size,) = self._load(spark, query=f"SELECT count(*) AS n FROM {table}").first()
+        probes = [
+            f"SELECT {place} AS place, cut FROM (SELECT {key} AS cut FROM {table} ORDER BY {key}"
+            f" OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY) probe"
+            for place in sorted({size * part // parts for part in range(parts)} - {0})
+        ]
+        found = sorted(self._load(spark, query=" UNION ALL ".join(probes)).collect()) if probes else []
+        # A key that would need escaping is not written into SQL; its two parts stay together instead.
+        plain = (repr(cut) for _, cut in found if cut is not None and re.fullmatch(r"[\w-]+", str(cut), re.ASCII))
+        cuts = list(dict.fromkeys(plain))
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"] if cuts else []
+
+    def _settings(self) -> dict[str, str]:
+        given = {name: str(value) for name, value in self.options.items()}
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **given}
+
     def _load(self, spark: SparkSession, **options: object) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, **options}
-        return spark.read.format("jdbc").options(**settings).load()
+        return spark.read.format("jdbc").options(**{"url": self.url, **self._settings(), **options}).load()

@@ -79,13 +79,25 @@ class Folder:
         """Whether anything is stored under this path."""
         return self._files.exists(self._location)
 
+    def is_folder(self) -> bool:
+        """Whether this path is a folder, rather than a file or nothing."""
+        return self._files.isDirectory(self._location)
+
     def names(self) -> list[str]:
         """The visible entries of the folder, sorted; none if there is no such folder."""
-        if not self._files.isDirectory(self._location):
+        if not self.is_folder():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def size(self) -> int:
+        """The bytes stored under this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of every visible file under this path."""
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).drop("content")
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for a table in this folder, which must be new."""
         self._require_new()

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from blocktally import LedgerError
+from blocktally import LedgerError, open_ledger
 from blocktally.cli import main
 from blocktally.functions.times import day_number
 from blocktally.plans.reports import REPORTS, Request, report_run, supply
@@ -121,3 +121,13 @@ def test_a_jobs_keyword_parameters_are_its_options(spark, worked, tmp_path, caps
     assert [day.name for day in tmp_path.glob("daily_hex_rewards/**/part=*")] == [f"part={day_number(january(2))}"]
     assert main(["run", "invalid_rewards", "--strict", *places]) == 1
     assert "has no price" in capsys.readouterr().err
+
+
+def test_other_given_tables_are_not_mixed_into_a_run(spark, worked, tmp_path):
+    ledger = open_ledger(spark, worked)
+    first, second = (ledger.with_tables(report_windows=ledger["report_windows"].where(f"window_id = {n}")) for n in "12")
+    for _ in range(2):
+        assert tuples(report_run(spark, first, str(tmp_path), ["block_span"]).select("row_count")) == [(1,)]
+    for other in (second, ledger):
+        with pytest.raises(LedgerError, match="other arguments"):
+            report_run(spark, other, str(tmp_path), ["block_span"])

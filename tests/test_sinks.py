@@ -51,6 +51,8 @@ def test_the_monthly_export_is_ordered_and_replaced(spark, awkward, worked, tmp_
     all_wallet_rewards_export(spark, awkward, str(tmp_path))
     files = list(Path(export.current().path).glob("month=*/part-*"))
     assert len(files) >= 3
+    all_wallet_rewards_export(spark, awkward, str(tmp_path))
+    assert set(tmp_path.rglob("part-*")) == set(files)
     for file in files:
         with file.open(newline="") as lines:
             order = [(line["account"], int(line["block"])) for line in csv.DictReader(lines)]
@@ -84,6 +86,7 @@ def test_redoing_days_replaces_only_those_days(spark, worked, tmp_path):
     ledger = open_ledger(spark, worked)
     assert stored(ledger) == [(january(1), 5.5), (january(2), 0.2)]
     untouched = files_of(january(1))
+    assert {Path(file).parent.name for file in untouched} == {"date=2024-01-01"}
     doubled = ledger.with_tables(rewards=ledger["rewards"].union(ledger["rewards"]))
     assert stored(doubled, days=[january(2)]) == [(january(1), 5.5), (january(2), 0.4)]
     emptied = ledger.with_tables(rewards=ledger["rewards"].limit(0))
@@ -92,6 +95,16 @@ def test_redoing_days_replaces_only_those_days(spark, worked, tmp_path):
     assert stored(emptied) == []
 
 
+def test_the_second_of_two_writers_fails(spark, tmp_path):
+    first, second = (BatchTable(Folder(spark, str(tmp_path)), "id bigint", "id") for _ in range(2))
+    first.write("one", spark.range(1))
+    with pytest.raises(LedgerError, match="another run"):
+        second.write("other", spark.range(1, 2))
+    second.refresh()
+    second.write("other", spark.range(1, 2))
+    assert sorted(tuples(BatchTable.open(Folder(spark, str(tmp_path))).read())) == [(0,), (1,)]
+
+
 def test_only_replaced_folders_are_listed_for_removal(spark, worked, tmp_path, capsys):
     def folders(table):
         return {Path(file.removeprefix("file:")).parent for file in table.inputFiles()}

@@ -8,17 +8,19 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from blocktally import Ledger, LedgerError, open_ledger
 from blocktally.cli import main
 from blocktally.plans.chain import ledger_scan
 from blocktally.plans.holdings import daily_supply
+from blocktally.plans.reports import report_run
 from blocktally.sources import JdbcSource
-from blocktally.sources.schemas import LEDGER_SCHEMAS
+from blocktally.sources.schemas import LEDGER_SCHEMAS, SCHEMAS
 from tests.ledgers import worked_tables, write_ledger
 from tests.support import assert_matches_sql, frame, physical_plan, tuples
 
-SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR(99)", "timestamp": "TIMESTAMP"}
+SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR(99)", "timestamp": "TIMESTAMP", "date": "DATE"}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,25 @@ def test_a_database_is_read_in_parallel_and_filters_itself(spark, database_url):
     assert rewards.count() == 3
 
 
+@pytest.mark.parametrize("table", ["gateway_inventory", "gateway_status", "locations", "reward_requests"])
+def test_tables_with_uneven_keys_are_read_in_balanced_parts(spark, database_url, table):
+    url, key = f"{database_url}_{table}", SCHEMAS[table][0]
+    statement = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+    columns = ", ".join(f"{field.name} {SQL_TYPES[field.dataType.simpleString()]}" for field in SCHEMAS[table])
+    keys = [n**3 if key.name == "request_id" else f"k{n**3}" for n in range(40)]
+    statement.execute(f"CREATE TABLE {table} ({columns})")
+    statement.execute(f"INSERT INTO {table} ({key.name}) VALUES {', '.join(f'({value!r})' for value in keys)}, (NULL)")
+    rows = open_ledger(spark, JdbcSource(url, {"numPartitions": "4"}))[table]
+    assert sorted(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())) == [10, 10, 10, 11]
+    assert rows.where(F.col(key.name) == keys[7]).count() == 1
+
+
+def test_a_run_does_not_go_on_from_another_database(spark, database_url, tmp_path):
+    report_run(spark, database_url, str(tmp_path), ["hotspots"])
+    with pytest.raises(LedgerError, match="other arguments"):
+        report_run(spark, f"{database_url}_other", str(tmp_path), ["hotspots"])
+
+
 def test_the_command_line_passes_options_on_to_the_database(spark, database_url, tmp_path):
     options = tmp_path / "jdbc.properties"
     command = ["run", "daily_block_spans", "--source", database_url, "--target", str(tmp_path)]
@@ -68,6 +89,8 @@ def test_credentials_are_taken_out_of_a_postgres_url(spark):
     assert source.url == "jdbc:postgresql://db.example:5433/ledger?sslmode=require"
     assert source.options == {"user": "reader", "password": "p@ss"}
     assert "reader" not in repr(source)
+    written_out = JdbcSource("jdbc:mysql://reader:secret@db.example/ledger?password=secret&currentSchema=main")
+    assert repr(written_out) == "JdbcSource(jdbc:mysql://db.example/ledger, currentSchema=main)"
 
 
 def test_a_missing_database_table_is_named(spark, database_url):
