@@ -20,6 +20,9 @@ MAX_SALTS = 10_000
 # Hot keys are spotted from so many facts for each task's worth of them. This sizes salts and never affects a result.
 PROBES_PER_TASK = 20_000
 
+# Up to so many keys are written into a scan one by one.
+PUSHED_KEYS = 200
+
 _HASH_ROW_BYTES = 16
 
 
@@ -67,6 +70,19 @@ class Lookup:
         hashes = self.rows.select(F.xxhash64(*keys).alias("_hash"))
         return facts.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
+    def narrow(self, facts: DataFrame, key: str) -> DataFrame:
+        """``prefilter`` for files that are sorted by ``key``: of those, a few keys read only their own pages."""
+        if self.row_count > PUSHED_KEYS:
+            return self.prefilter(facts, [key])
+        values = {value for (value,) in self.rows.select(key).collect()}
+        return facts.where(_any_of([F.col(key) == value for value in values] or [F.lit(False)]))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction. Parquet tests each of its terms against a page, but only the range of an IN list."""
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:]) if middle else conditions[0]
+
 
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner or left join that spreads each hot key over as many tasks as its output needs.

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import BASE_UNITS
 from blocktally.ledger import Source
 from blocktally.operators.joins import Lookup
+from blocktally.operators.running import previous, with_running
 from blocktally.sinks.tables import BatchTable
-from blocktally.storage import measured_checkpoint
-from blocktally.streaming.job import BLOCKS_PER_PARTITION, LiveJob
+from blocktally.storage import checkpoint, measured_checkpoint
+from blocktally.streaming.job import BLOCKS_PER_PARTITION, WALLET_BUCKETS, LiveJob
 
-_IS_DROP = f"previous_balance >= {10 * BASE_UNITS} AND previous_balance - balance >= balance"
 _STATE = "address string, block bigint, balance bigint"
 _STEP = f"{_STATE}, previous_block bigint, previous_balance bigint"
-_LINKED = ("block", "balance")
 
 
 class BalanceDrops(LiveJob):
     """The states at which a wallet that held ten tokens or more lost at least half since its previous state.
 
-    Block order counts, so a late state can add, change or withdraw an alert. Only the stretches of blocks
-    that a batch touches are read again. Of each stretch, ``landmarks`` keeps the drops inside it and every
-    wallet's first and last state, which is all that is needed to find the drops between stretches. Alerts are
-    then redone for the batch's wallets alone.
+    Block order counts, so a late state can add, change or withdraw an alert, but only its own and its successor's.
+    Its neighbours lie in its own stretch of blocks in ``states``, or among the ``landmarks``: each wallet's first and
+    last state in every stretch. A batch reads both for its own wallets only, and just appends. Of the steps that
+    ``alerts`` has on record for a state, that from the nearest earlier one holds.
     """
 
     name = "stream_balance_drops"
@@ -32,45 +31,56 @@ class BalanceDrops(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str | None = None, *, stretch_blocks: int = BLOCKS_PER_PARTITION):
         super().__init__(spark, target)
-        self._stretch = f"block div {stretch_blocks}"
-        self.states = BatchTable(self.folder / "states", _STATE, self._stretch)
-        self.landmarks = BatchTable(self.folder / "landmarks", f"{_STEP}, is_edge boolean", self._stretch)
+        self._stretch, bucket = f"block div {stretch_blocks}", f"pmod(xxhash64(address), {WALLET_BUCKETS})"
+        self.states = BatchTable(self.folder / "states", _STATE, self._stretch, order=["address"])
+        self.landmarks = BatchTable(self.folder / "landmarks", _STATE, bucket, order=["address"])
         self.alerts = BatchTable(self.folder / "alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        arrived, found = measured_checkpoint(rows.where("balance >= 0").distinct(), touched=self.states.partition_set())
-        if found.touched:
-            self.states.append(batch, arrived, compact=DataFrame.distinct, gather=False)
-            self._redo_landmarks(batch, found.touched)
-            self._redo_alerts(batch, arrived.select("address").distinct(), min(found.touched))
+        arrived, touched = measured_checkpoint(
+            rows.select(self.reads["accounts"]).where("balance >= 0").distinct(),
+            stretches=self.states.partition_set(),
+            buckets=self.landmarks.partition_set(),
+        )
+        edges = Lookup(self._edges(arrived))
+        nearby = self.states.read(touched.stretches).unionByName(self.landmarks.read(touched.buckets))
+        # The alerts go first: once the states are stored, a replay could no longer tell what they displaced.
+        self.alerts.append(batch, _new_steps(edges.narrow(nearby, "address"), arrived), compact=_nearest)
+        self.landmarks.append(batch, edges.rows, compact=self._edges, gather=False)
+        self.states.append(batch, arrived, compact=DataFrame.distinct, gather=False)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _redo_landmarks(self, batch: str, stretches: list[int]) -> None:
-        # Each stored folder has a state only once, so the few copies that are left can share the window's shuffle.
-        states = self.states.read(stretches).withColumn("stretch", F.expr(self._stretch))
-        in_stretch = Window.partitionBy("address", "stretch").orderBy("block")
-        steps = (
-            states.repartition("address", "stretch")
-            .distinct()
-            .withColumns({f"previous_{name}": F.lag(name).over(in_stretch) for name in _LINKED})
-            .withColumn("is_edge", F.isnull("previous_block") | F.isnull(F.lead("block").over(in_stretch)))
-        )
-        self.landmarks.write(batch, steps.where(f"is_edge OR {_IS_DROP}"), replacing=stretches)
-
-    def _redo_alerts(self, batch: str, addresses: DataFrame, first_stretch: int) -> None:
-        wallets = Lookup(addresses.withColumn("redone", F.lit(True)))
-        affected = [stretch for stretch in self.landmarks.partitions if stretch >= first_stretch]
-        inside = wallets.join(self.landmarks.read(affected).where("NOT is_edge"), ["address"])
-        # A stretch's first state follows the last one of the stretch before. The window sees only those two.
-        in_order = Window.partitionBy("address").orderBy("block")
-        edges = wallets.join(self.landmarks.read().where("is_edge"), ["address"]).withColumns(
-            {f"previous_{name}": F.coalesce(f"previous_{name}", F.lag(name).over(in_order)) for name in _LINKED}
-        )
-        drops = inside.unionByName(edges).where(f"{self._stretch} >= {first_stretch} AND {_IS_DROP}").drop("is_edge")
-        standing = wallets.join(self.alerts.read(affected), ["address"], "left").where("redone IS NULL")
-        self.alerts.write(batch, standing.unionByName(drops), replacing=affected)
+        return _nearest(self.alerts.read()).where(_is_drop("previous_balance"))
+
+    def _edges(self, states: DataFrame) -> DataFrame:
+        ends = "array(struct(min(block), min_by(balance, block)), struct(max(block), max_by(balance, block)))"
+        stretches = states.groupBy("address", F.expr(self._stretch)).agg(F.expr(f"array_distinct({ends}) AS ends"))
+        return stretches.selectExpr("address", "inline(ends) AS (block, balance)")
+
+
+def _new_steps(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The steps to and from the states that have ``arrived``, where they are a drop or take the place of one."""
+    states = checkpoint(
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .groupBy("address", "block", "balance")
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    links = {f"previous_{name}": previous(name) for name in ("block", "balance", "is_new")}
+    steps = with_running(states, ["address"], "block", displaced=previous("if(is_new, NULL, balance)"), **links)
+    matters = f"{_is_drop('previous_balance')} OR NOT is_new AND {_is_drop('displaced')}"
+    return steps.where("is_new OR previous_is_new").where(matters)
+
+
+def _nearest(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("address", "block", "balance").agg(
+        F.max("previous_block").alias("previous_block"),
+        F.max_by("previous_balance", "previous_block").alias("previous_balance"),
+    )
+
+
+def _is_drop(before: str) -> str:
+    return f"({before} >= {10 * BASE_UNITS} AND {before} - balance >= balance)"
 
 
 def stream_balance_drops(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

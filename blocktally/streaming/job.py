@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import math
-import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocktally.errors import LedgerError
+from blocktally.errors import LedgerError, require_none
 from blocktally.ledger import Ledger, Source, open_ledger
+from blocktally.settings import BACKFILL_BYTES
+from blocktally.sinks.editions import Editions
 from blocktally.sources.schemas import SCHEMAS
-from blocktally.storage import job_folder
+from blocktally.storage import Folder, job_folder, measured_checkpoint
 
 # The width of a partition in tables that are partitioned by block.
 BLOCKS_PER_PARTITION = 4_096
@@ -21,13 +24,20 @@ BLOCKS_PER_PARTITION = 4_096
 # The most rows in one file of a table that is copied for a backfill.
 ROWS_PER_FILE = 500_000
 
+# The hash buckets of a table of wallets. Batches only append to it, so their cost does not depend on this number.
+WALLET_BUCKETS = 8
 
-def arriving_files(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+logger = logging.getLogger(__name__)
+
+
+def arriving_files(spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, under the declared schema of ``table``."""
     # By default Spark would pass over a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder).select(SCHEMAS[table].names)
 
 
@@ -63,6 +73,8 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or without one until the streams are drained."""
+        if self.spark.conf.get(_CLEAN_CHECKPOINTS, "false").lower() != "true":
+            logger.warning("%s is not set, so the checkpoints of every batch of %s stay", _CLEAN_CHECKPOINTS, self.name)
         narrowed = (stream.select(columns) for stream, columns in zip(streams, self.reads.values(), strict=True))
         return (
             self.prepare(*narrowed)
@@ -76,30 +88,44 @@ class LiveJob(ABC):
     def backfill(self, source: Source, batches: int = 3) -> DataFrame:
         """Stream a ledger's whole history through the job, in stored order and about ``batches`` batches.
 
-        Calling again resumes after a stop, and picks up the files that were added to a table's folder since.
+        There are more where one would exceed ``spark.blocktally.backfillBytes``. Calling again resumes after a stop,
+        and picks up the files that were added to a table's folder since. Any other change of the source is an error.
         """
         ledger = open_ledger(self.spark, source)
         self.start(*(self._history(ledger, table, batches) for table in self.reads)).awaitTermination()
         return self.result()
 
     def _history(self, ledger: Ledger, table: str, batches: int) -> DataFrame:
-        """A table's own files as a stream. One that is a single file, or lives in a database, is copied first."""
-        rows, folder = ledger[table], ledger.folder_of(table)
-        files = len(rows.inputFiles()) if folder else 0
-        if files < 2 or f"{table}.json" in (self.folder / "history").names():
-            folder, files = self._copy_once(rows.select(self.reads[table]), table, batches)
-        return arriving_files(self.spark, table, folder, math.ceil(files / batches))
-
-    def _copy_once(self, rows: DataFrame, table: str, batches: int) -> tuple[str, int]:
-        """Cut a table into at least one file per batch; give their folder and number."""
-        copies, record, size = self.folder / "history", f"{table}.json", rows.count()
-        if record not in copies.names():
-            name = f"{table}-{uuid.uuid4().hex}"
-            per_file = min(math.ceil(size / batches), ROWS_PER_FILE)
-            rows.write.option("maxRecordsPerFile", per_file).parquet((copies / name).path)
-            copies.write_json(record, {"folder": name, "rows": size})
-        copied = copies.read_json(record)
-        if copied["rows"] != size:
-            raise LedgerError(f"table {table} has changed since it was copied to {copies.path}; choose another target")
-        copy = copies / copied["folder"]
-        return copy.path, sum(name.startswith("part-") for name in copy.names())
+        """A table's folder as a stream. A bare file, a DataFrame or a database table is copied into one first."""
+        rows, path = ledger[table], ledger.folder_of(table)
+        history = Editions(self.folder / "history" / table)
+        in_place = path is not None and Folder(self.spark, path).is_folder() and history.current() is None
+        if not in_place:
+            path = _copy_once(rows.select(self.reads[table]), ledger.fingerprint(table), history, batches)
+        files, sizes = measured_checkpoint(
+            Folder(self.spark, path).listing(), files=F.count("*"), largest=F.expr("coalesce(max(length), 0)")
+        )
+        if in_place:
+            _require_only_added(files, Editions(self.folder / "listings" / table))
+        share = sizes.largest * math.ceil(sizes.files / batches)
+        return arriving_files(self.spark, table, path, min(share, BACKFILL_BYTES.of(self.spark)))
+
+
+def _copy_once(rows: DataFrame, origin: str, history: Editions, batches: int) -> str:
+    """The folder in which a table lies cut into at least one file per batch."""
+    if history.current() is None:
+        with history.replacing(origin) as copy:
+            per_file = min(math.ceil(rows.count() / batches), ROWS_PER_FILE)
+            copy.writer(rows).option("maxRecordsPerFile", per_file).parquet(copy.path)
+    if not history.is_made_from(origin):
+        raise LedgerError(f"a table has changed since it was copied to {history.current().path}; choose another target")
+    return history.current().path
+
+
+def _require_only_added(files: DataFrame, listings: Editions) -> None:
+    """A stream never looks at a file twice, so one that was rewritten or removed would leave stale rows behind."""
+    if earlier := listings.current():
+        lost = files.sparkSession.read.schema(files.schema).parquet(earlier.path).subtract(files)
+        require_none(lost.select("path"), "a file has changed since it was streamed; choose another target")
+    with listings.replacing() as listing:
+        listing.writer(files).parquet(listing.path)

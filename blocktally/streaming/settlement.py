@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import EXACT, exact_sum
 from blocktally.ledger import Source
+from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
 from blocktally.streaming.job import BLOCKS_PER_PARTITION, LiveJob
 
@@ -18,8 +19,10 @@ class RewardSettlement(LiveJob):
     """Each payment to a wallet at a block, with the first recorded state of that wallet that can show it.
 
     Payments and states share one table, so either may arrive first. A state near the start of a stretch of
-    blocks is also stored in the stretch before. Every stretch can then be settled by itself, and holds at
-    most one row per wallet and block.
+    blocks is also stored in the stretch before. Every stretch can then be settled by itself.
+
+    A batch reads only its own wallets in its own stretches. It appends its events, and a correction for each stored
+    payment that one of its states settles sooner. Rows of one payment are added up when they are read or compacted.
     """
 
     name = "stream_reward_settlement"
@@ -33,6 +36,7 @@ class RewardSettlement(LiveJob):
             f"""stretch_start bigint, account string, block bigint, entries bigint, amount {EXACT},
                 has_state boolean, settled_block bigint""",
             f"stretch_start div {stretch_blocks}",
+            order=["account"],
         )
 
     def prepare(self, rewards: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -52,25 +56,36 @@ class RewardSettlement(LiveJob):
                 F.bool_or("is_state").alias("has_state"),
             )
         )
-        self.timeline.merge(batch, events, _settle, gather=False)
+        arrived = Lookup(events, stretches=self.timeline.partition_set())
+        stored = arrived.narrow(self.timeline.read(arrived.figures.stretches), "account")
+        self.timeline.append(batch, _changes(stored, arrived.rows), compact=_add_up, gather=False)
 
     def result(self) -> DataFrame:
-        return self.timeline.read().where("entries > 0").drop("stretch_start", "has_state")
+        return _add_up(self.timeline.read()).where("entries > 0").drop("stretch_start", "has_state")
 
 
-def _settle(events: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows to append: what has ``arrived``, settled, and an empty row for each payment that is settled anew."""
+    known = stored.selectExpr("* EXCEPT (entries, amount)", "entries > 0 AS is_payment")
+    both = known.unionByName(arrived, allowMissingColumns=True).repartition("stretch_start", "account")
     newest_first = Window.partitionBy("stretch_start", "account").orderBy(F.desc("block"))
-    in_time = F.col("next_state") - F.col("block") <= SETTLEMENT_BLOCKS
     return (
-        events.repartition("stretch_start", "account")
-        .groupBy("stretch_start", "account", "block")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.sum("amount").alias("amount"),
-            F.bool_or("has_state").alias("has_state"),
-        )
+        _add_up(both, F.bool_or("is_payment").alias("is_payment"))
         .withColumn("next_state", F.min(F.when(F.col("has_state"), F.col("block"))).over(newest_first))
-        .withColumn("settled_block", F.when(in_time, F.col("next_state")))
+        .withColumn("settled", F.expr(f"if(next_state - block <= {SETTLEMENT_BLOCKS}, next_state, NULL)"))
+        .where("entries IS NOT NULL OR is_payment AND NOT settled <=> settled_block")
+        .withColumn("settled_block", F.col("settled"))
+    )
+
+
+def _add_up(events: DataFrame, *more: Column) -> DataFrame:
+    """Further states can only settle a payment sooner, so the lowest block on record is the current one."""
+    return events.groupBy("stretch_start", "account", "block").agg(
+        F.sum("entries").alias("entries"),
+        F.sum("amount").alias("amount"),
+        F.bool_or("has_state").alias("has_state"),
+        F.min("settled_block").alias("settled_block"),
+        *more,
     )
 
 

@@ -10,7 +10,7 @@ from blocktally.ledger import Source
 from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
-from blocktally.streaming.job import LiveJob
+from blocktally.streaming.job import WALLET_BUCKETS, LiveJob
 
 _BALANCES = [name for name in SCHEMAS["accounts"].names if name.endswith("balance")]
 
@@ -18,14 +18,14 @@ _BALANCES = [name for name in SCHEMAS["accounts"].names if name.endswith("balanc
 class WalletStates(LiveJob):
     """One row per wallet: its newest state, its ``first_block`` and its ``peak_balance``.
 
-    A late state never replaces a newer one, but can lower the first block or raise the peak. A batch rewrites
-    the hash ``buckets`` that hold its wallets, so frequent small batches call for many of them.
+    A late state never replaces a newer one, but can lower the first block or raise the peak. A batch stores
+    one row for each of its own wallets and reads none. A wallet's rows are merged when the table is read or compacted.
     """
 
     name = "account_state_upsert"
     reads = {"accounts": SCHEMAS["accounts"].names}
 
-    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = 8):
+    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = WALLET_BUCKETS):
         super().__init__(spark, target)
         numbers = ", ".join(f"{name} bigint" for name in ("block", *_BALANCES, "first_block", "peak_balance"))
         self.wallets = BatchTable(
@@ -34,33 +34,35 @@ class WalletStates(LiveJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         states = rows.selectExpr("*", "block AS first_block", "greatest(balance, 0) AS peak_balance")
-        self.wallets.merge(batch, _newest(states), _newest)
+        self.wallets.append(batch, _newest(states), compact=_newest, gather=False)
 
     def result(self) -> DataFrame:
-        return self.wallets.read()
+        return _newest(self.wallets.read())
 
 
 class LiveSupply(LiveJob):
     """The peak-based and the really held supply, stored exactly after each batch.
 
     The figures move by what the batch changes for its own wallets. What is known of wallets is only appended
-    to, and compacted now and then, so a batch neither rewrites nor sums up all the others.
+    to, and compacted now and then, so a batch neither rewrites nor sums up all the others. It lies in hash
+    ``buckets`` of files sorted by address, of which a small batch reads only the pages that can hold its wallets.
     """
 
     name = "stream_supply"
     reads = {"accounts": ["address", "block", "balance"]}
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = WALLET_BUCKETS):
         super().__init__(spark, target)
         standing = "address string, block bigint, balance bigint, peak bigint"
-        self.standings = BatchTable(self.folder / "standings", standing, "0")
+        bucket = f"pmod(xxhash64(address), {buckets})"
+        self.standings = BatchTable(self.folder / "standings", standing, bucket, order=["address"])
         totals = f"block bigint, wallets bigint, peak_total {EXACT}, holders bigint, held_total {EXACT}"
         self.figures = BatchTable(self.folder / "figures", totals, "0")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         states = rows.selectExpr("address", "block", "greatest(balance, 0) AS balance", "greatest(balance, 0) AS peak")
-        arrived = Lookup(_standings(states))
-        known = arrived.prefilter(self.standings.read(), ["address"])
+        arrived = Lookup(_standings(states), buckets=self.standings.partition_set())
+        known = arrived.narrow(self.standings.read(arrived.figures.buckets), "address")
         figures = _add_figures(self.figures.read().unionByName(_supply_change(known, arrived.rows)))
         # The figures go first: once the standings are stored, a replay could no longer tell what changed.
         self.figures.write(batch, figures, replacing=self.figures.partitions, gather=False)

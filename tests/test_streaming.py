@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blocktally import LedgerError, open_ledger, streaming
+from blocktally.operators.joins import Lookup
+from blocktally.settings import BACKFILL_BYTES
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import Folder
@@ -26,7 +28,7 @@ from blocktally.streaming import (
 )
 from blocktally.streaming.job import arriving_files
 from tests.ledgers import TOKEN, write_ledger
-from tests.support import arrow_table, assert_matches_sql, frame, in_background, tuples
+from tests.support import arrow_table, assert_matches_sql, configured, frame, in_background, tuples
 
 DAY = 86_400
 
@@ -51,9 +53,9 @@ class TestResumingAfterStops:
 
         def commit_and_stop(folder, name, document):
             job_name = Path(folder.path).relative_to(target).parts[0]
-            if "stream-1" not in name or stops[job_name]:
+            if document.get("batch") != "stream-1" or stops[job_name]:
                 commit(folder, name, document)
-            if "stream-1" in name:
+            if document.get("batch") == "stream-1":
                 stops[job_name] += 1
                 raise InterruptedError
 
@@ -183,7 +185,7 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
 def test_a_rerun_takes_in_added_files_once_however_old_they_are(spark, tmp_path):
     inbox = tmp_path / "rewards.parquet"
     inbox.mkdir()
-    for names, entries in [("ab", 2), ("c", 3), ("", 3)]:
+    for names, entries in [("a", 1), ("bc", 3), ("", 3)]:
         for name in names:
             pq.write_table(arrow_table(rewards(0), SCHEMAS["rewards"]), inbox / f"{name}.parquet")
         if "c" in names:
@@ -195,3 +197,48 @@ def test_a_copied_table_that_has_grown_is_not_passed_over_in_silence(spark, tmp_
     streaming.gateway_daily_refresh(spark, write_ledger(tmp_path / "ledger", rewards=rewards(0)), str(tmp_path))
     with pytest.raises(LedgerError, match="has changed"):
         streaming.gateway_daily_refresh(spark, write_ledger(tmp_path / "ledger", rewards=rewards(0, 1)), str(tmp_path))
+
+
+@pytest.mark.parametrize("file", ["rewards.parquet", "rewards.parquet/only.parquet"])
+def test_a_changed_amount_never_gives_stale_rows(spark, tmp_path, file):
+    def refresh(amount):
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table([(1, 0, "", "A", "g", amount)], SCHEMAS["rewards"]), tmp_path / file)
+        return tuples(streaming.gateway_daily_refresh(spark, tmp_path, str(tmp_path)).select("amount"))
+
+    assert refresh(5) == [(5,)]
+    with pytest.raises(LedgerError, match="has changed"):
+        refresh(9)
+
+
+def test_a_backfill_is_cut_by_bytes(spark, awkward, tmp_path):
+    open_ledger(spark, awkward)["accounts"].repartition(5).write.parquet(str(tmp_path / "accounts.parquet"))
+    with configured(spark, {BACKFILL_BYTES.key: 1}):
+        streaming.account_state_upsert(spark, tmp_path, str(tmp_path))
+    assert len(list((tmp_path / "account_state_upsert/wallets/commits").glob("*.json"))) == 5
+
+
+@pytest.mark.parametrize("live_job", [WalletStates, LiveSupply, RewardSettlement, BalanceDrops])
+def test_a_small_batch_costs_the_same_on_a_table_ten_times_as_large(spark, tmp_path, monkeypatch, live_job):
+    taken_up, narrow = [], Lookup.narrow
+
+    def counting(lookup, facts, key):
+        taken_up.append(narrow(lookup, facts, key).count())
+        return narrow(lookup, facts, key)
+
+    def rows_after(job, batch, wallets, blocks):
+        balances = (f"(100 - block) * {TOKEN}L AS {name}" for name in SCHEMAS["accounts"].names[2:])
+        rows = spark.range(wallets, numPartitions=1).selectExpr("string(id) AS address", f"explode({blocks}) AS block")
+        rows = rows.selectExpr("*", *balances)
+        payments = rows.selectExpr("address AS account", "block - 5 AS block", "1L AS amount")
+        taken_up.clear()
+        job.apply(batch, job.prepare(payments, rows) if live_job is RewardSettlement else rows)
+        return sum(pq.read_metadata(file).num_rows for file in Path(job.folder.path).rglob("part-*.parquet"))
+
+    monkeypatch.setattr(Lookup, "narrow", counting)
+    costs = []
+    for wallets in (100, 1_000):
+        job = live_job(spark, str(tmp_path / str(wallets)))
+        before = rows_after(job, "history", wallets, "array(10L, 90L)")
+        costs.append((rows_after(job, "late", 5, "array(87L)") - before, sum(taken_up)))
+    assert costs[0] == costs[1] and max(costs[0]) <= 20
