@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktally.llm.batches import Kernel, offsets_of, to_list, valid_text, with_computed
+from blocktally.llm.columns import packed, unpacked
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,6 +67,16 @@ class BytePairCodec:
         """
         return with_computed(documents, "decoded", "binary", self._decoder, F.col(ids_column).cast("array<int>"))
 
+    def encode_checked(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
+        """As ``encode``, and add ``round_trips``: whether the ids decode to the text again.
+
+        One Python worker does both, which takes half the memory of ``decode`` after ``encode``.
+        """
+        both = "struct<token_ids: array<int>, round_trips: boolean>"
+        rows = packed(documents, text=valid_text(text_column))
+        rows = with_computed(rows, "both", both, self._checking_encoder, F.col("text"))
+        return unpacked(rows.select("row", "both.*"), "token_ids", "round_trips")
+
     def encoder(self) -> Kernel:
         """For use in a task: turns an array of texts into one of lists of ids."""
         splitting, unsplit = self._encoding(self._pattern), None
@@ -95,6 +106,16 @@ class BytePairCodec:
 
         return decode
 
+    def _checking_encoder(self) -> Kernel:
+        encode, decode = self.encoder(), self._decoder()
+
+        def encode_and_check(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            agrees = pc.equal(decode(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, agrees], ["token_ids", "round_trips"])
+
+        return encode_and_check
+
     def _chunks(self, text: str) -> Iterator[str]:
         start = 0
         while len(text) - start > self._chunk_chars:

@@ -47,12 +47,8 @@ def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    codec = BytePairCodec(tokenizer_file(BYTE_PAIR_RANKS))
-    checks = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": F.expr("decoded = binary(coalesce(text, ''))"),
-    }
-    return codec.decode(codec.encode(docs)).withColumns(checks).drop("text", "decoded")
+    encoded = BytePairCodec(tokenizer_file(BYTE_PAIR_RANKS)).encode_checked(docs)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 STAGES = [

@@ -60,6 +60,12 @@ def test_odd_and_very_long_texts_round_trip(small_batches, codec):
     assert dict(tuples(decoded.select("doc_id", "decoded"))) == {n: (t or "").encode() for n, t in enumerate(texts)}
 
 
+def test_checked_encoding_takes_one_python_step(small_batches, codec, library):
+    checked = codec.encode_checked(numbered(small_batches, ODD_TEXTS)).drop("text")
+    assert physical_plan(checked).count("ArrowEvalPython") == 1
+    assert_same_rows(tuples(checked), [(n, library.encode_ordinary(t or ""), True) for n, t in enumerate(ODD_TEXTS)])
+
+
 def test_decoding_gives_raw_bytes(spark, codec, library):
     lead = library.encode_single_token(b"\xe6")
     rows = frame(spark, [(0, [lead]), (1, None), (2, [None, lead, None, lead])], "doc_id long, token_ids array<int>")
