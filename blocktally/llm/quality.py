@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.binomial import log_at_most, upper_bound
 from blocktally.llm.columns import packed, uniform, unpacked
-from blocktally.llm.text_statistics import STATISTICS, with_statistics
+from blocktally.llm.text_statistics import with_statistics
 from blocktally.operators.joins import Lookup
 from blocktally.storage import checkpoint
 
@@ -138,10 +138,10 @@ def drop_low_quality(
     Null and empty texts fail the base rule. Repeated rows stay or go together. An empty table gives an empty one.
     """
     rows = packed(documents, id=F.col(id_column), stratum=F.col(stratum_column), text=F.col(text_column))
-    measured = with_statistics(rows).select("row", "id", "stratum", *STATISTICS)
     labels = labels.withColumn("id", F.col(id_column))
-    thresholds = calibrate(measured, labels, stratum_column="stratum", id_column="id", **options)
-    return unpacked(thresholds.judge(measured).where("kept"))
+    labelled = Lookup(labels.select("id"), stored=True).prefilter(rows.drop("row"), ["id"])
+    thresholds = calibrate(with_statistics(labelled), labels, stratum_column="stratum", id_column="id", **options)
+    return unpacked(thresholds.judge(with_statistics(rows).drop("text")).where("kept"))
 
 
 def _graded(measured: DataFrame, rules: Sequence[Rule], stratum_column: str, **more: Column) -> DataFrame:
