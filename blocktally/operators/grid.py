@@ -6,6 +6,8 @@ repeats every second resolution at a seventh of the size, so digits are looked u
 
 from __future__ import annotations
 
+import cmath
+import math
 from functools import cache
 from itertools import product
 
@@ -17,6 +19,7 @@ from blocktally.functions.cells import (
     BASE_SHIFT,
     DIGIT_BITS,
     base_cell_sql,
+    cell_sides,
     is_valid_cell,
     parse_index,
     sector_sql,
@@ -27,6 +30,8 @@ from blocktally.functions.icosahedron import RING, charts, crossings, digit_offs
 # The digits of an index in pairs, coarsest first. An unused sixteenth digit fills up the last pair.
 _PAIRS = range(8)
 
+_DEGREES = ("degrees(atan2(z, sqrt(x * x + y * y))) AS lat", "degrees(atan2(y, x)) AS lng")
+
 
 def with_cell(rows: DataFrame, text: str, name: str = "cell") -> DataFrame:
     """Add the index that the column ``text`` names, or null unless it is 15 hexadecimal digits of a valid cell."""
@@ -37,6 +42,27 @@ def with_cell(rows: DataFrame, text: str, name: str = "cell") -> DataFrame:
 
 def with_unit_vector(rows: DataFrame, index: str) -> DataFrame:
     """Add ``x``, ``y`` and ``z``: the centre of the cell in column ``index`` on the unit sphere, or nulls."""
+    return _on_sphere(rows, index, sector_sql(index), _offset_sql(index, "real"), _offset_sql(index, "imag"))
+
+
+def with_corners(rows: DataFrame, index: str, resolution: int) -> DataFrame:
+    """Repeat each row for every ``corner`` of its cell, counter-clockwise, with its unit vector, ``lat`` and ``lng``.
+
+    All cells must have the one ``resolution``. Each corner of a pentagon lies in the sector of the neighbour before it.
+    """
+    spokes = [digit_offset(digit, resolution) * cmath.rect(3**-0.5, math.pi / 6) for digit in RING]
+    across, up = (
+        f"{_offset_sql(index, part)} + get({array_sql([getattr(spoke, part) for spoke in spokes], 'double')}, corner)"
+        for part in ("real", "imag")
+    )
+    around = rows.select("*", cell_sides(index).alias("_sides"), F.expr(f"posexplode(array{RING}) AS (corner, _digit)"))
+    sector = f"if(_sides = 5, _digit, {sector_sql(index)})"
+    corners = _on_sphere(around.where("_sides = 6 OR _digit <> 1"), index, sector, across, up)
+    return corners.selectExpr("* EXCEPT (_sides, _digit)", *_DEGREES)
+
+
+def _on_sphere(rows: DataFrame, index: str, sector: str, across: str, up: str) -> DataFrame:
+    """Add ``x``, ``y`` and ``z`` for a point in a sector of a cell's base cell, at an offset from that one's centre."""
     table = [
         {"_base": base, "_sector": sector, **{f"_c{at}": number for at, number in enumerate(chart.flat)}}
         for (base, sector), chart in charts().items()
@@ -49,13 +75,8 @@ def with_unit_vector(rows: DataFrame, index: str) -> DataFrame:
         for n, axis in enumerate("xyz")
     ]
     return (
-        rows.selectExpr(
-            "*",
-            f"{base_cell_sql(index)} AS _base",
-            f"{sector_sql(index)} AS _sector",
-            f"{_offset_sql(index, 'real')} AS _across",
-            f"{_offset_sql(index, 'imag')} AS _up",
-        )
+        rows.selectExpr("*", f"{base_cell_sql(index)} AS _base", f"{sector} AS _sector")
+        .selectExpr("*", f"{across} AS _across", f"{up} AS _up")
         .join(_fixed_table(rows, table), ["_base", "_sector"], "left")
         .selectExpr("*", *weights)
         .selectExpr("*", *point)
@@ -65,9 +86,7 @@ def with_unit_vector(rows: DataFrame, index: str) -> DataFrame:
 
 def with_coordinates(rows: DataFrame, index: str) -> DataFrame:
     """Add ``lat`` and ``lng``: the centre of the cell in column ``index`` in degrees, or nulls."""
-    return with_unit_vector(rows, index).selectExpr(
-        *rows.columns, "degrees(atan2(z, sqrt(x * x + y * y))) AS lat", "degrees(atan2(y, x)) AS lng"
-    )
+    return with_unit_vector(rows, index).selectExpr(*rows.columns, *_DEGREES)
 
 
 def geocode(rows: DataFrame, text: str) -> DataFrame:

@@ -5,6 +5,7 @@ from blocktally.plans.holdings.dormancy import dormant_supply
 from blocktally.plans.holdings.histories import average_wallet_balance, balance_history_intervals, peak_balances
 from blocktally.plans.holdings.holders import asset_totals, holder_concentration, holder_mobility, top_holders
 from blocktally.plans.holdings.snapshots import all_wallet_daily_balances, wallet_closing_balances
+from blocktally.plans.holdings.staking import staking_yield
 from blocktally.plans.holdings.totals import daily_circulating_supply, daily_supply, daily_token_flow
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "holder_concentration",
     "holder_mobility",
     "peak_balances",
+    "staking_yield",
     "top_holders",
     "wallet_closing_balances",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.times import day_of_instant, month_of
 from blocktally.functions.units import EXACT, scale_units
-from blocktally.ledger import Source, open_ledger
+from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.ledger.states import ASSETS, balance_history
 from blocktally.operators.asof import AXIS_END, AXIS_START, IntervalIndex
 from blocktally.operators.joins import Lookup
@@ -62,17 +62,22 @@ def balance_history_intervals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def average_wallet_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each wallet's mean and lowest balance per month, weighted by how many blocks each balance lasted.
+    """Give each wallet's mean and lowest balance per month, weighted by how many blocks each balance lasted."""
+    return monthly_holdings(open_ledger(spark, source), "balance")
+
+
+def monthly_holdings(ledger: Ledger, column: str) -> DataFrame:
+    """Each wallet's ``avg_hnt``, ``min_hnt`` and ``funded_blocks`` per month, for one balance column of its states.
 
     Blocks are numbered without gaps, so that a weight is a difference of two numbers and no balance is ever
     repeated per block. A month is one run of these numbers, or several where the clock ran backwards.
     """
-    ledger = open_ledger(spark, source)
     numbering = _number_blocks(ledger["blocks"])
     runs = collapse_runs(numbering.rows, [], "number", "month")
     months = IntervalIndex(runs.withColumnsRenamed({"run_first": "valid_from", "run_last": "valid_to"}))
 
-    numbered = numbering.join(ledger["accounts"].select("address", "block", "balance"), "block").drop("month")
+    balances = ledger["accounts"].selectExpr("address", "block", f"{column} AS balance")
+    numbered = numbering.join(balances, "block").drop("month")
     states = months.join(numbered, "number").drop("month")
     effective = states.groupBy("address", "number", "run").agg(F.expr("greatest(max_by(balance, block), 0) AS balance"))
     spells = with_running(
