@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import inspect
-import sys
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -24,5 +23,5 @@ JOBS: dict[str, Job] = {
 
 def defining_sql(job: Job) -> str | None:
     """The DuckDB query, kept beside the job's code, that states its result; None where SQL cannot."""
-    file = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
