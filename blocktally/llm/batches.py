@@ -38,6 +38,8 @@ def with_computed(rows: DataFrame, name: str, data_type: str, start: Callable[[]
     """Add a column that a kernel computes from ``source``. Each task calls ``start`` once to get its kernel."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and Arrow would keep what an earlier stage needed on top of what this one does.
+        pa.default_memory_pool().release_unused()
         kernel = None
         for batch in batches:
             kernel = kernel or start()

@@ -79,7 +79,10 @@ class BytePairCodec:
 
     def encoder(self) -> Kernel:
         """For use in a task: turns an array of texts into one of lists of ids."""
-        splitting, unsplit = self._encoding(self._pattern), None
+        return self._encoder(self._encoding(self._pattern))
+
+    def _encoder(self, splitting: tiktoken.Encoding) -> Kernel:
+        unsplit = None
 
         def encode_chunk(chunk: str) -> np.ndarray:
             nonlocal unsplit
@@ -96,8 +99,8 @@ class BytePairCodec:
 
         return encode
 
-    def _decoder(self) -> Kernel:
-        encoding = self._encoding(self._pattern)
+    def _decoder(self, loaded: tiktoken.Encoding | None = None) -> Kernel:
+        encoding = loaded or self._encoding(self._pattern)
 
         def decode(lists: pa.Array) -> pa.Array:
             ids = lists.values.drop_null().to_numpy()
@@ -107,7 +110,8 @@ class BytePairCodec:
         return decode
 
     def _checking_encoder(self) -> Kernel:
-        encode, decode = self.encoder(), self._decoder()
+        encoding = self._encoding(self._pattern)
+        encode, decode = self._encoder(encoding), self._decoder(encoding)
 
         def encode_and_check(texts: pa.Array) -> pa.Array:
             ids = encode(texts)

@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blocktally.llm.batches import BATCH_BYTES, offsets_of, split_words, to_list
+from blocktally.llm.batches import offsets_of, split_words, to_list
+
+# The text in one tile. A task needs some twenty times as much to cut it into shingles.
+TILE_BYTES = 3 * 2**20
 
 # The 64-bit words of a set's bitmap.
 BITMAP_WORDS = 16
@@ -49,7 +52,7 @@ def ordered_sets(texts: DataFrame, text_count: int, text_bytes: int, width: int,
     ``text_count`` and ``text_bytes`` describe ``texts`` and only decide the number of tiles.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = max(math.ceil((text_bytes + _ROW_BYTES * text_count) / BATCH_BYTES), partitions)
+    tiles = max(math.ceil((text_bytes + _ROW_BYTES * text_count) / TILE_BYTES), partitions)
     # Both passes read this one shuffle.
     tiled = texts.withColumn("tile", F.pmod(F.xxhash64("digest"), F.lit(tiles))).repartition(partitions, "tile")
     counts = tiled.groupBy("tile").applyInArrow(lambda tile: _count(tile, width, tiles), from_arrow_schema(_COUNTS))
