@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktally.llm.batches import Kernel, offsets_of, run_sums, split_words, to_list, valid_text, with_computed
@@ -87,18 +87,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as toxic (1) or not (0).
 
-    The fit uses a repeatable random sample of at most ``max_documents`` whole texts with ``max_bytes`` in all, half
-    of either for each class, weighted back to the classes' true shares. ``penalty`` scales the elastic-net cost of weights.
+    The fit uses a repeatable random sample of at most ``max_documents`` whole texts with ``max_bytes`` in all. The
+    classes get equal parts of it as far as they can fill them, and are weighted back to their true shares.
+    ``penalty`` scales the elastic-net cost of weights.
 
     Labels with a null id or value are ignored, and a document that has both labels counts as toxic. Null and empty
-    texts teach nothing, nor does one that alone exceeds its class's bytes. A repeated row is used once. Without a
-    toxic example, as on empty tables, the model scores everything near 0.
+    texts teach nothing, nor does one that alone exceeds ``max_bytes``. Copies of a text are used once, or their
+    chance words would look like evidence. Without a toxic example, as on empty tables, everything scores near 0.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") != 0).alias("toxic")).dropna()
     texts = documents.select(F.col(id_column).alias("id"), valid_text(text_column).alias("text"))
-    sample = _sample(texts, marks.groupBy("id").agg(F.max("toxic").alias("toxic")), max_documents // 2, max_bytes // 2)
+    sample = _sample(texts, marks.groupBy("id").agg(F.max("toxic").alias("toxic")), max_documents, max_bytes)
     toxic = sample["toxic"].to_numpy()
     if not toxic.any():
         return ToxicityModel(bias=-30.0, weights={})
@@ -108,21 +109,25 @@ def fit_toxicity(
     return ToxicityModel(bias, dict(zip(to_list(bags.features.filter(weights > 0)), weights[weights > 0].tolist())))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, class_documents: int, class_bytes: int) -> pa.Table:
+def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
     """The texts with the lowest lots in each class that fit into the limits. Only they are moved."""
-    texts = texts.withColumn("lot", uniform(0, "id", "text"))
+    texts = texts.withColumn("lot", uniform(0, "text"))
     sizes = checkpoint(texts.select("id", "lot", F.octet_length("text").alias("bytes")))
     eligible, classes = measured_checkpoint(
-        salted_join(sizes.where(F.col("bytes").between(1, class_bytes)), checkpoint(marks), ["id"]),
+        salted_join(sizes.where(F.col("bytes").between(1, max_bytes)), checkpoint(marks), ["id"]),
         toxic=F.count_if("toxic"),
         harmless=F.count_if(~F.col("toxic")),
     )
-    # Lots are uniform, so this leaves the window about twice the rows that are wanted, however many are labelled.
+    # Lots are uniform, so this leaves the windows twice the rows that a class could use, however many are labelled.
     eligible = eligible.withColumn("class_size", F.when(F.col("toxic"), classes.toxic).otherwise(classes.harmless))
-    short_list = eligible.where(F.col("lot") * F.col("class_size") < 2 * class_documents).distinct()
-    so_far = Window.partitionBy("toxic").orderBy("lot", "id")
-    fits = (F.row_number().over(so_far) <= class_documents) & (F.sum("bytes").over(so_far) <= class_bytes)
-    chosen = texts.join(F.broadcast(short_list.withColumn("fits", fits).where("fits")), ["id", "lot"])
+    short_list = eligible.where(F.col("lot") * F.col("class_size") < 2 * max_documents).drop("id").distinct()
+
+    def used(so_far: WindowSpec) -> Column:
+        return F.greatest(F.row_number().over(so_far) / max_documents, F.sum("bytes").over(so_far) / max_bytes)
+
+    in_turns = short_list.withColumn("turn", used(Window.partitionBy("toxic").orderBy("lot")))
+    fitting = in_turns.withColumn("used", used(Window.orderBy("turn", "toxic"))).where("used <= 1")
+    chosen = texts.join(F.broadcast(fitting), "lot")
     return chosen.select("lot", "toxic", "class_size", "text").distinct().toArrow().sort_by("lot")
 
 
