@@ -57,9 +57,8 @@ class JaccardJoin:
         )
         copied = Lookup(self._texts.where("copies > 1").select("digest", "first_id"))
         firsts = copied.join(self._rows.drop("row"), ["digest"], "left").where("first_id IS NULL OR first_id = id")
-        self._sets = checkpoint(
-            ordered_sets(firsts.select("digest", "text"), measured.texts, measured.bytes, shingle_words, self._threshold)
-        )
+        texts = firsts.select("digest", "text")
+        self._sets = checkpoint(ordered_sets(texts, measured.texts, measured.bytes, shingle_words, self._threshold))
         candidates = self._sets.where("prefix IS NOT NULL").selectExpr(
             "* EXCEPT (shared)", "size(shared) AS n_shared", "xxhash64(size, prefix) AS group"
         )
@@ -93,7 +92,7 @@ class JaccardJoin:
         return unpacked(rows)
 
     def membership(self) -> DataFrame:
-        """Each document's id with its ``text_id``: the smallest id of that same text, under which ``pairs`` lists it."""
+        """Each document's id with its ``text_id``: the smallest id of its text, under which ``pairs`` lists it."""
         rows = _join(self._documents, self._texts, "digest")
         return rows.select(F.col("id").alias(self._id_column), F.col("first_id").alias("text_id"))
 
@@ -141,7 +140,7 @@ class JaccardJoin:
         return named.selectExpr("digest", "first.first_id AS component_id", "first.digest AS kept_digest")
 
     def _postings(self) -> DataFrame:
-        """Each group under each prefix ``shingle``, with the ``previous`` one and the ``rest`` of its set from there."""
+        """Each group under each prefix ``shingle``, with the ``previous`` one and the ``rest`` of its set."""
         steps = "transform(prefix, (shingle, place) -> struct(shingle, get(prefix, place - 1), n_shared - place))"
         return self._groups.selectExpr("* EXCEPT (prefix)", f"inline({steps}) AS (shingle, previous, rest)")
 

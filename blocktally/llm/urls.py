@@ -107,7 +107,8 @@ def judge_urls(
 
 def _fits(rule: str) -> Column:
     host, slash, path = rule.partition("/")
-    return F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{host}"))) & F.col("path").startswith(slash + path)
+    in_domain = F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{host}")))
+    return in_domain & F.col("path").startswith(slash + path)
 
 
 def _parsed(rows: DataFrame) -> DataFrame:

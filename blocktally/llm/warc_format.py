@@ -32,7 +32,8 @@ class Record(NamedTuple):
 
 def record_bytes(fields: Mapping[str, object], block: bytes, compressed: bool) -> bytes:
     """A record with the given fields, without those that are None. Control characters are percent-encoded."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    header = {**fields, "Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in header.items() if value is not None)
     safe = (re.sub(r"[\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", line) for line in lines)
     record = b"".join(["\r\n".join(["WARC/1.1", *safe]).encode(), BLANK_LINE, block, BLANK_LINE])
     if not compressed:

@@ -38,7 +38,7 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remix as many words as came in by ``SOURCE_WEIGHTS``. A row appears up to three times, and never without words."""
+    """Remix as many words as came in by ``SOURCE_WEIGHTS``. A row comes up to three times; one without words, never."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
