@@ -18,7 +18,8 @@ def solid_angle(corners: Column) -> Column:
         volume = sum(a[i] * ((b[j] - a[j]) * (c[k] - a[k]) - (b[k] - a[k]) * (c[j] - a[j])) for i, j, k in turns)
         return 2 * F.atan2(volume, 1 + sum(a[i] * b[i] + b[i] * c[i] + c[i] * a[i] for i in "xyz"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(corners) - 2), F.lit(0.0), lambda area, place: area + triangle(place))
+    places = F.sequence(F.lit(1), F.size(corners) - 2)
+    return F.aggregate(places, F.lit(0.0), lambda area, place: area + triangle(place))
 
 
 def longitude_range(longitudes: Column) -> Column:

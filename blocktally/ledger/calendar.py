@@ -57,6 +57,10 @@ class Calendar:
         """The date of the latest block, which is the first that is not yet complete; null without blocks."""
         return F.date_from_unix_date(F.lit(self._busy_days[-1] if self._busy_days else None).cast("int"))
 
+    def age(self) -> int:
+        """The number of days from the first block's to the open one."""
+        return max(len(self._days) - 1, 0)
+
     def working_days(self) -> DataFrame:
         """Every complete ``day`` with blocks, and the number of such days that follow it: ``days_left``."""
         days = self._busy_days[:-1]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blocktally.functions.times import day_of_time
 from blocktally.functions.units import scale_units
 from blocktally.ledger import Source, open_ledger
+from blocktally.ledger.calendar import Calendar
 from blocktally.ledger.earnings import gateway_amounts
 from blocktally.plans.models.learning import regress, with_features
 from blocktally.storage import checkpoint
@@ -28,7 +29,7 @@ def hotspot_earnings_forecast(
     """
     ledger = open_ledger(spark, source)
     daily = gateway_amounts(ledger["rewards"], day_of_time().alias("day"))
-    first_day = F.expr(f"DATE'{cut}'") if cut else F.date_sub(ledger.calendar.open_day(), horizon_days)
+    first_day = F.expr(f"DATE'{cut}'") if cut else _default_cut(ledger.calendar, horizon_days)
     cases = checkpoint(_cases(daily.join(ledger["gateway_inventory"], "address", "left_semi"), first_day, horizon_days))
     shape = [
         *(f"try_divide(rate_{days}, usual_rate)" for days in LOOKBACK_DAYS[:-1]),
@@ -47,6 +48,11 @@ def hotspot_earnings_forecast(
     )
 
 
+def _default_cut(calendar: Calendar, horizon_days: int) -> Column:
+    """A ledger too young to spare a whole horizon is forecast from its open day."""
+    return F.date_sub(calendar.open_day(), horizon_days if calendar.age() > horizon_days else 0)
+
+
 def _cases(daily: DataFrame, cut: Column, horizon_days: int) -> DataFrame:
     """Per hotspot and cut: its daily rates up to then, and the ``outcome`` over the horizon after.
 

@@ -33,7 +33,9 @@ class BatchTable:
     Files are sorted by the columns ``order``. With ``by_date``, partitions are day numbers and named by their dates.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition: str, *, order: Sequence[str] = (), by_date: bool = False):
+    def __init__(
+        self, folder: Folder, schema: str, partition: str, *, order: Sequence[str] = (), by_date: bool = False
+    ):
         self._spark, self._data, self._log = folder.spark, folder / "data", folder / "commits"
         self._schema, self._partition, self._order, self._by_date = schema, partition, order, by_date
         self._empty = self._spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -8,7 +8,6 @@ import pytest
 
 from blocktally import LedgerError, open_ledger
 from blocktally.cli import main
-from blocktally.functions.times import day_number
 from blocktally.plans.reports import REPORTS, Request, report_run, supply
 from blocktally.storage import Folder
 from tests.ledgers import january
@@ -118,7 +117,7 @@ def test_a_jobs_keyword_parameters_are_its_options(spark, worked, tmp_path, caps
     assert main(["run", "daily_token_flow", "--asset", "dc", *places]) == 0
     assert min(tuples(spark.read.parquet(str(tmp_path / "daily_token_flow/table")))) == (january(1), 119, 89, 1, 1)
     assert main(["run", "daily_hex_rewards", "--days", "2024-01-02", *places]) == 0
-    assert [day.name for day in tmp_path.glob("daily_hex_rewards/**/part=*")] == [f"part={day_number(january(2))}"]
+    assert [day.name for day in tmp_path.glob("daily_hex_rewards/**/date=*")] == [f"date={january(2)}"]
     assert main(["run", "invalid_rewards", "--strict", *places]) == 1
     assert "has no price" in capsys.readouterr().err
 
