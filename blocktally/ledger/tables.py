@@ -5,19 +5,16 @@ from __future__ import annotations
 import os
 import threading
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
-from blocktally.functions.units import exact_sum
 from blocktally.ledger.calendar import Calendar
 from blocktally.sinks.editions import Editions
 from blocktally.sources import JdbcSource, ParquetSource, TableSource
 from blocktally.sources.readers import DATABASE_SCHEMES
 from blocktally.sources.schemas import SCHEMAS, conform
-from blocktally.storage import Folder
+from blocktally.storage import Folder, fingerprint
 
 
 class Ledger:
@@ -55,13 +52,11 @@ class Ledger:
 
     def fingerprint(self, *tables: str) -> str:
         """A text that changes with the tables: taken from the listing of their files, or else from all their rows."""
-        parts = []
+        described = {}
         for table in tables:
             rows, folder = self[table], self.folder_of(table)
-            described = Folder(self.spark, folder).listing() if folder else rows
-            fields = (part for name in described.columns for part in (F.isnull(name), F.col(name)))
-            parts.append(described.select(F.xxhash64(F.lit(table), *fields).alias("hash")))
-        return "{}:{}".format(*reduce(DataFrame.union, parts).agg(F.count("*"), exact_sum("hash")).first())
+            described[table] = Folder(self.spark, folder).listing() if folder else rows
+        return fingerprint(described)
 
     def identity(self) -> str:
         """What tells this ledger from any other: its source, and the content of the tables given in its place."""

@@ -26,7 +26,6 @@ from blocktally.storage import DRAFTS, Folder, job_folder
 
 MANIFEST_SCHEMA = "report string, row_count bigint, control_total double, rejected bigint"
 
-_ARGUMENTS = "arguments.json"
 _RECEIPT = "_receipt.json"
 
 logger = logging.getLogger(__name__)
@@ -86,7 +85,7 @@ def report_run(
         ledger = ledger.with_tables(**{table: request.as_table(spark, table, output_format) for table in tables})
 
     run = job_folder(spark, target, "report_run")
-    _claim(run, arguments)
+    run.claim(arguments)
     manifest = run / "manifest"
 
     def produce(name: str) -> None:
@@ -100,14 +99,6 @@ def report_run(
     return spark.read.schema(MANIFEST_SCHEMA).json([f"{manifest.path}/{name}.json" for name in names])
 
 
-def _claim(run: Folder, arguments: dict) -> None:
-    """Tie the folder to these arguments, so that resuming never mixes the output of different runs."""
-    if _ARGUMENTS not in run.names():
-        run.write_json(_ARGUMENTS, arguments)
-    elif run.read_json(_ARGUMENTS) != arguments:
-        raise LedgerError(f"{run.path} holds a run with other arguments; choose another target")
-
-
 def _draft_report(ledger: Ledger, name: str, run: Folder, output_format: str, strict: bool) -> Folder:
     """Write one report to a new folder, with a receipt that holds its manifest entry, and return that folder."""
     report = REPORTS[name]

@@ -8,16 +8,21 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from functools import cached_property
+from collections.abc import Mapping
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
+from blocktally.functions.units import exact_sum
 
 # Where a job keeps output that is not yet whole. Spark's readers pass over names that start with an underscore.
 DRAFTS = "_drafts"
 
+_ARGUMENTS = "arguments.json"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -51,6 +56,15 @@ def measured_checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return stored, Row(**json.loads(measured.json()))
 
 
+def fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A text that changes with the rows of some named tables, but not with their order."""
+    parts = []
+    for table, rows in tables.items():
+        fields = (part for name in rows.columns for part in (F.isnull(name), F.col(name)))
+        parts.append(rows.select(F.xxhash64(F.lit(table), *fields).alias("hash")))
+    return "{}:{}".format(*reduce(DataFrame.union, parts).agg(F.count("*"), exact_sum("hash")).first())
+
+
 def job_folder(spark: SparkSession, target: str | None, job: str) -> Folder:
     """The folder ``target/job``. Without a target the job gets a new folder in shared storage."""
     parent = target.rstrip("/") if target else f"{shared_folder(spark)}/blocktally-{uuid.uuid4().hex}"
@@ -109,6 +123,13 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def claim(self, arguments: dict) -> None:
+        """Tie this folder to a run's arguments, so that resuming never mixes the output of different runs."""
+        if _ARGUMENTS not in self.names():
+            self.write_json(_ARGUMENTS, arguments)
+        elif self.read_json(_ARGUMENTS) != arguments:
+            raise LedgerError(f"{self.path} holds a run with other arguments; choose another target")
+
     def publish_as(self, final: Folder) -> None:
         """Give a finished draft its final name, which must be free."""
         if final.exists() or not self._files.rename(self._location, final._location):
