@@ -58,6 +58,10 @@ class JaccardJoin:
         copied = Lookup(self._texts.where("copies > 1").select("digest", "first_id"))
         firsts = copied.join(self._rows.drop("row"), ["digest"], "left").where("first_id IS NULL OR first_id = id")
         texts = firsts.select("digest", "text")
+        self._ids_repeat = has_repeats(self._documents, "id")
+        if self._ids_repeat:
+            # Copies that also share their id would otherwise all meet in one tile, however many they are.
+            texts = texts.distinct()
         self._sets = checkpoint(ordered_sets(texts, measured.texts, measured.bytes, shingle_words, self._threshold))
         candidates = self._sets.where("prefix IS NOT NULL").selectExpr(
             "* EXCEPT (shared)", "size(shared) AS n_shared", "xxhash64(size, prefix) AS group"
@@ -87,7 +91,7 @@ class JaccardJoin:
         """
         fates = Lookup(self._component_ids().selectExpr("digest", "component_id", "digest = kept_digest AS stays"))
         rows = fates.join(self._rows, ["digest"], "left").where("stays IS NULL OR stays AND id <=> component_id")
-        if has_repeats(self._documents, "id"):
+        if self._ids_repeat:
             rows = rows.where("stays IS NULL").unionByName(rows.where("stays").dropDuplicates(["digest"]))
         return unpacked(rows)
 

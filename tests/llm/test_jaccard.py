@@ -10,6 +10,7 @@ import pytest
 
 from blocktally.llm.jaccard import JaccardJoin
 from blocktally.llm.queries import jaccard_components
+from blocktally.llm.shingles import ordered_sets
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -104,6 +105,20 @@ def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     assert_same_rows(found, [(4, "a b"), (None, "c"), (4, "d"), (1, ""), (1, ""), (2, "")])
 
 
+def test_copies_under_one_id_or_none_reach_the_tiles_once(spark, monkeypatch):
+    tiled = []
+
+    def counting(texts, *arguments):
+        tiled.append(texts.count())
+        return ordered_sets(texts, *arguments)
+
+    monkeypatch.setattr("blocktally.llm.jaccard.ordered_sets", counting)
+    documents = frame(spark, [(7, "a b"), (None, "c d")] * 500 + [(8, "A b")], "doc_id long, text string")
+    expected = [(7, 1, 7), (None, 1, None)] * 500 + [(8, 1, 7)]
+    assert_same_rows(tuples(JaccardJoin(documents).components()), expected)
+    assert tiled == [3]
+
+
 def test_an_empty_table_and_one_without_words(spark):
     assert tuples(JaccardJoin(numbered(spark, [])).components()) == []
     assert sorted(tuples(JaccardJoin(numbered(spark, [None, ""])).components())) == [(0, 0, 0), (1, 0, 1)]
