@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter by quality, remove copies and near copies, mix the sources, and encode.
 
 Every stage is written as Parquet and read again by the next, so a lost executor costs part of one stage at most.
+A run that was stopped goes on after its last finished stage when it is started again.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS TARGET
 """
@@ -8,18 +9,21 @@ Every stage is written as Parquet and read again by the next, so a lost executor
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktally import build_session
+from blocktally import LedgerError, build_session
 from blocktally.llm.byte_bpe import BytePairCodec
 from blocktally.llm.exact_dedup import drop_copies
 from blocktally.llm.jaccard import JaccardJoin
 from blocktally.llm.mixing import cyclic_weights, mix_sources
 from blocktally.llm.quality import drop_low_quality
 from blocktally.llm.queries import BYTE_PAIR_RANKS, SOURCE_WEIGHTS, read_table, tokenizer_file
-from blocktally.storage import job_folder
+from blocktally.storage import DRAFTS, Folder, fingerprint, job_folder
+
+_RECEIPT = "_receipt.json"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,16 +67,37 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all ``STAGES`` to the ``documents`` in the folder ``sf_dir``, and return the last one's table.
 
-    Each stage's table goes to ``target/corpus_pipeline/<stage>``, which must be new; without a target, to a new folder
-    in shared storage. An empty corpus gives empty tables.
+    Each stage's table appears in ``target/corpus_pipeline/<stage>`` once it is whole; without a target, in a new folder
+    in shared storage. Calling again with the same target runs only the stages that are missing. A corpus whose files
+    have changed since is refused. An empty corpus gives empty tables.
     """
     folder, docs = job_folder(spark, target, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
+    if target:
+        files = {table: Folder(spark, f"{sf_dir}/{table}.parquet").listing() for table in ("documents", "labels")}
+        folder.claim({"corpus": fingerprint(files), "stages": [name for name, _ in STAGES]})
     for name, stage in STAGES:
-        (folder / name).writer(stage(spark, docs, sf_dir)).parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+        if not (folder / name).exists():
+            _write_stage(stage(spark, docs, sf_dir), folder, name)
+        docs = _read_stage(folder, name)
     return docs
 
 
+def _write_stage(rows: DataFrame, folder: Folder, name: str) -> None:
+    attempt = f"{DRAFTS}/{uuid.uuid4().hex}"
+    draft = folder / attempt
+    draft.writer(rows).parquet(draft.path)
+    draft.write_json(_RECEIPT, {"attempt": attempt})
+    draft.publish_as(folder / name)
+
+
+def _read_stage(folder: Folder, name: str) -> DataFrame:
+    """A finished stage's table. Object stores move file by file, so its draft must also be gone."""
+    table = folder / name
+    if not (table / _RECEIPT).exists() or (folder / table.read_json(_RECEIPT)["attempt"]).exists():
+        raise LedgerError(f"{table.path} does not hold a whole stage; choose another target")
+    return folder.spark.read.parquet(table.path)
+
+
 def main() -> None:
     """Run the pipeline from the command line and print how much came out."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])

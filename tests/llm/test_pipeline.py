@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from blocktally import LedgerError
 from tests.llm.support import assert_clashes_survive, prose, with_clashes, words
 from tests.llm.test_jaccard import all_links
 from tests.support import components, frame, tuples
@@ -44,6 +47,41 @@ def test_odd_rows_and_columns_get_through_all_stages(spark, corpus):
     assert Counter(tuples(docs.select("doc_id", "round_trips"))) == {(1, True): 1, (None, True): 1}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id >= 5000")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id < 5002" if calls.count("second") > 1 else "isnull(raise_error('stopped'))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    for _ in range(2):
+        assert sorted(tuples(corpus_pipeline.run(spark, corpus, str(tmp_path)).select("doc_id"))) == [(5000,), (5001,)]
+    assert calls == ["first", "second", "second"]
+
+
+@pytest.mark.parametrize("table", ["documents", "labels"])
+def test_a_changed_corpus_is_not_resumed(spark, corpus, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    source = shutil.copytree(corpus, tmp_path / "corpus")
+    corpus_pipeline.run(spark, str(source), str(tmp_path))
+    pq.write_table(pq.read_table(f"{corpus}/{table}.parquet").slice(1), source / f"{table}.parquet")
+    with pytest.raises(LedgerError, match="other arguments"):
+        corpus_pipeline.run(spark, str(source), str(tmp_path))
+
+
+def test_a_foreign_table_is_not_taken_for_a_finished_stage(spark, corpus, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "corpus_pipeline/quality_rules"))
+    with pytest.raises(LedgerError, match="whole stage"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+
+
 def test_an_empty_corpus(spark, corpus, tmp_path):
     for table in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{corpus}/{table}.parquet").slice(0, 0), tmp_path / f"{table}.parquet")
