@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.llm.batches import BATCH_BYTES, Kernel, bound_batches, valid_text
+from blocktally.llm.columns import text_of
 from blocktally.llm.task_files import new_file, open_file
 from blocktally.operators.ranking import with_positions
 from blocktally.storage import Folder, checkpoint
@@ -56,7 +57,8 @@ def write_token_files(
     A shard takes about ``shard_bytes`` of text, or less so that every core has one. Ids take two bytes if all fit, and
     otherwise four. Texts are shuffled once and encoded once, since a shard needs no other's size to be written.
 
-    A null text is empty. Documents with a null id come first; those with equal ids are all written, ordered by text.
+    A null text is empty. Documents with a null id come first. Those with equal ids are all written, ordered by their
+    texts' CRC-32, and are spread over shards like any others, even if they repeat one row.
     Other columns are not read. An empty table gives an empty manifest.
     """
     if shard_bytes < 1 or not 0 <= (end_id or 0) < 2**31:
@@ -69,9 +71,11 @@ def write_token_files(
     shards = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
 
     bound_batches(spark)
+    # Repeated rows differ in nothing but the split that they come from, which a retried task gets again.
+    rows = rows.withColumns({"checksum": F.crc32(text_of("text")), "split": F.spark_partition_id()})
     written = checkpoint(
-        rows.repartitionByRange(shards, "id")
-        .sortWithinPartitions("id", "text")
+        rows.repartitionByRange(shards, "id", "checksum", "split")
+        .sortWithinPartitions("id", "checksum", "text")
         .select("id", valid_text("text").alias("text"))
         .mapInArrow(
             partial(_write_shard, target.uri, tokenizer, end_id, token_bytes),

@@ -62,6 +62,7 @@ def test_a_full_cache_still_gives_every_word_its_ids(tokenizer, library_ids, mon
 def test_shards_are_flat_arrays_in_the_order_of_ids(small_batches, tmp_path, tokenizer, library_ids, end_id, token_type):
     rows = [(None, "no id"), (None, "none either"), (-(2**63), None), (0, ""), (1, "a"), (1, "a"), (1, "b")]
     rows += [*((n, f"text {n}") for n in range(2, 60)), (2**63 - 1, "x " * 2_200_000)]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
     documents = with_clashes(frame(small_batches, rows[::-1], "doc_id long, text string"))
     folder = tmp_path / "tokens"
     manifest = sorted(write_token_files(documents, tokenizer, str(folder), end_id=end_id).collect())
@@ -77,6 +78,20 @@ def test_shards_are_flat_arrays_in_the_order_of_ids(small_batches, tmp_path, tok
     assert_same_rows(tuples(read_token_files(small_batches, str(folder))), expected)
 
 
+@pytest.mark.parametrize(("doc_id", "text"), [("NULL", "concat('text ', id)"), ("7", "'the same text'")])
+def test_rows_of_one_id_are_spread_over_shards(spark, tmp_path, tokenizer, library_ids, doc_id, text):
+    documents = spark.range(800, numPartitions=8).selectExpr(f"bigint({doc_id}) AS doc_id", f"{text} AS text")
+    manifest = write_token_files(documents, tokenizer, str(tmp_path / "tokens"), shard_bytes=1_000).collect()
+    assert max(shard.documents for shard in manifest) <= 200
+
+    expected, start = [], 0
+    for row in sorted(documents.collect(), key=lambda row: zlib.crc32(row.text.encode())):
+        ids = library_ids(row.text)
+        expected.append((row.doc_id, start, len(ids), ids))
+        start += len(ids)
+    assert_same_rows(tuples(read_token_files(spark, str(tmp_path / "tokens"))), expected)
+
+
 def test_an_empty_table_and_one_without_tokens(spark, tmp_path, tokenizer):
     for name, texts, expected in (("none", [], []), ("blank", [None], [(0, 0, 0, [])])):
         write_token_files(numbered(spark, texts), tokenizer, str(tmp_path / name))
