@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from blocktally.functions.constants import array_sql
 from blocktally.operators.asof import AXIS_START, join_ranges
 from blocktally.operators.joins import Lookup
+from blocktally.settings import BROADCAST_BYTES
 
 SPAN = ["block_low", "block_high"]
 
+# A range's two ends and one of its segments, as a row in Spark's memory format.
+_MEMBER_BYTES = 32
+
 
 class Segments:
     """The block axis cut at some heights.
@@ -64,7 +68,8 @@ class Spans:
         ends = self._filled.selectExpr("stack(2, block_low - 1, 1, block_high, -1) AS (cut, opened)")
         steps = sorted(ends.groupBy("cut").agg(F.sum("opened")).collect())
         self.segments = Segments(cut for cut, _ in steps)
-        open_ranges = accumulate((opened for _, opened in steps), initial=0)
+        open_ranges = list(accumulate((opened for _, opened in steps), initial=0))
+        self._most_members = sum(open_ranges)
         self._unwanted = {number for number, ranges in enumerate(open_ranges, start=1) if not ranges}
 
     def label(self, facts: DataFrame) -> DataFrame:
@@ -83,8 +88,14 @@ class Spans:
         )
 
     def spread(self, labelled: DataFrame) -> DataFrame:
-        """Each row once for every different range that holds its ``segment``, with that range's two ends instead."""
+        """Each row once for every different range that holds its ``segment``, with that range's two ends instead.
+
+        The requests that are open in each segment have been counted. Only if they are too many to broadcast are the
+        different ranges among them stored and measured.
+        """
         members = self.locate(self._filled.distinct()).selectExpr(
             *SPAN, "explode(sequence(segment_before + 1, segment_last)) AS segment"
         )
+        if self._most_members * _MEMBER_BYTES <= BROADCAST_BYTES.of(labelled.sparkSession):
+            return labelled.join(F.broadcast(members), "segment").drop("segment")
         return Lookup(members).join(labelled, ["segment"]).drop("segment")
