@@ -30,3 +30,6 @@ ROWS_PER_KEY = Setting("spark.blocktally.rowsPerKey", 2_000_000)
 
 # How many bytes of files one batch of a backfill takes from each table, and so how much a stop can cost.
 BACKFILL_BYTES = Setting("spark.blocktally.backfillBytes", 64 * 1024**3)
+
+# How many bytes of a ledger's wallet states make one hash bucket in a live table of wallets.
+BUCKET_BYTES = Setting("spark.blocktally.bucketBytes", 4 * 1024**3)

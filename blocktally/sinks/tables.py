@@ -63,6 +63,11 @@ class BatchTable:
                 raise LedgerError(f"{self._data.path} is partitioned by {latest['partition']}, not {self._partition}")
             self._folders = {int(partition): folders for partition, folders in latest["folders"].items()}
 
+    @property
+    def partitioning(self) -> str:
+        """The SQL expression that gives a row's partition."""
+        return self._partition
+
     @property
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import BASE_UNITS
-from blocktally.ledger import Source
+from blocktally.ledger import Source, open_ledger
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import previous, with_running
 from blocktally.sinks.tables import BatchTable
 from blocktally.storage import checkpoint, measured_checkpoint
-from blocktally.streaming.job import BLOCKS_PER_PARTITION, WALLET_BUCKETS, LiveJob
+from blocktally.streaming.buckets import FEW_BUCKETS, bucket_count, wallet_table
+from blocktally.streaming.job import BLOCKS_PER_PARTITION, LiveJob
 
 _STATE = "address string, block bigint, balance bigint"
 _STEP = f"{_STATE}, previous_block bigint, previous_balance bigint"
@@ -29,11 +30,18 @@ class BalanceDrops(LiveJob):
     name = "stream_balance_drops"
     reads = {"accounts": ["address", "block", "balance"]}
 
-    def __init__(self, spark: SparkSession, target: str | None = None, *, stretch_blocks: int = BLOCKS_PER_PARTITION):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str | None = None,
+        *,
+        stretch_blocks: int = BLOCKS_PER_PARTITION,
+        buckets: int = FEW_BUCKETS,
+    ):
         super().__init__(spark, target)
-        self._stretch, bucket = f"block div {stretch_blocks}", f"pmod(xxhash64(address), {WALLET_BUCKETS})"
+        self._stretch = f"block div {stretch_blocks}"
         self.states = BatchTable(self.folder / "states", _STATE, self._stretch, order=["address"])
-        self.landmarks = BatchTable(self.folder / "landmarks", _STATE, bucket, order=["address"])
+        self.landmarks = wallet_table(self.folder / "landmarks", _STATE, buckets, order=["address"])
         self.alerts = BatchTable(self.folder / "alerts", _STEP, self._stretch)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -46,7 +54,7 @@ class BalanceDrops(LiveJob):
         nearby = self.states.read(touched.stretches).unionByName(self.landmarks.read(touched.buckets))
         # The alerts go first: once the states are stored, a replay could no longer tell what they displaced.
         self.alerts.append(batch, _new_steps(edges.narrow(nearby, "address"), arrived), compact=_nearest)
-        self.landmarks.append(batch, edges.rows, compact=self._edges, gather=False)
+        self.landmarks.append(batch, edges.rows, compact=self._edges, gather=len(touched.buckets) > FEW_BUCKETS)
         self.states.append(batch, arrived, compact=DataFrame.distinct, gather=False)
 
     def result(self) -> DataFrame:
@@ -85,4 +93,5 @@ def _is_drop(before: str) -> str:
 
 def stream_balance_drops(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream all wallet states and give the alerts that stand after the last."""
-    return BalanceDrops(spark, target).backfill(source)
+    ledger = open_ledger(spark, source)
+    return BalanceDrops(spark, target, buckets=bucket_count(ledger)).backfill(ledger)

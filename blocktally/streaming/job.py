@@ -24,9 +24,6 @@ BLOCKS_PER_PARTITION = 4_096
 # The most rows in one file of a table that is copied for a backfill.
 ROWS_PER_FILE = 500_000
 
-# The hash buckets of a table of wallets. Batches only append to it, so their cost does not depend on this number.
-WALLET_BUCKETS = 8
-
 _CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 logger = logging.getLogger(__name__)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.units import EXACT, exact_sum, or_zero, scale_units
-from blocktally.ledger import Source
+from blocktally.ledger import Source, open_ledger
 from blocktally.operators.joins import Lookup
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
-from blocktally.streaming.job import WALLET_BUCKETS, LiveJob
+from blocktally.streaming.buckets import FEW_BUCKETS, bucket_count, wallet_table
+from blocktally.streaming.job import LiveJob
 
 _BALANCES = [name for name in SCHEMAS["accounts"].names if name.endswith("balance")]
 
@@ -25,16 +26,14 @@ class WalletStates(LiveJob):
     name = "account_state_upsert"
     reads = {"accounts": SCHEMAS["accounts"].names}
 
-    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = WALLET_BUCKETS):
+    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = FEW_BUCKETS):
         super().__init__(spark, target)
         numbers = ", ".join(f"{name} bigint" for name in ("block", *_BALANCES, "first_block", "peak_balance"))
-        self.wallets = BatchTable(
-            self.folder / "wallets", f"address string, {numbers}", f"pmod(xxhash64(address), {buckets})"
-        )
+        self.wallets = wallet_table(self.folder / "wallets", f"address string, {numbers}", buckets)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         states = rows.selectExpr("*", "block AS first_block", "greatest(balance, 0) AS peak_balance")
-        self.wallets.append(batch, _newest(states), compact=_newest, gather=False)
+        self.wallets.append(batch, _newest(states), compact=_newest)
 
     def result(self) -> DataFrame:
         return _newest(self.wallets.read())
@@ -51,22 +50,22 @@ class LiveSupply(LiveJob):
     name = "stream_supply"
     reads = {"accounts": ["address", "block", "balance"]}
 
-    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = WALLET_BUCKETS):
+    def __init__(self, spark: SparkSession, target: str | None = None, *, buckets: int = FEW_BUCKETS):
         super().__init__(spark, target)
         standing = "address string, block bigint, balance bigint, peak bigint"
-        bucket = f"pmod(xxhash64(address), {buckets})"
-        self.standings = BatchTable(self.folder / "standings", standing, bucket, order=["address"])
+        self.standings = wallet_table(self.folder / "standings", standing, buckets, order=["address"])
         totals = f"block bigint, wallets bigint, peak_total {EXACT}, holders bigint, held_total {EXACT}"
         self.figures = BatchTable(self.folder / "figures", totals, "0")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         states = rows.selectExpr("address", "block", "greatest(balance, 0) AS balance", "greatest(balance, 0) AS peak")
         arrived = Lookup(_standings(states), buckets=self.standings.partition_set())
-        known = arrived.narrow(self.standings.read(arrived.figures.buckets), "address")
+        touched = arrived.figures.buckets
+        known = arrived.narrow(self.standings.read(touched), "address")
         figures = _add_figures(self.figures.read().unionByName(_supply_change(known, arrived.rows)))
         # The figures go first: once the standings are stored, a replay could no longer tell what changed.
         self.figures.write(batch, figures, replacing=self.figures.partitions, gather=False)
-        self.standings.append(batch, arrived.rows, compact=_standings, gather=False)
+        self.standings.append(batch, arrived.rows, compact=_standings, gather=len(touched) > FEW_BUCKETS)
 
     def result(self) -> DataFrame:
         return _add_figures(self.figures.read()).select(
@@ -123,9 +122,11 @@ def _newest(states: DataFrame) -> DataFrame:
 
 def account_state_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge all wallet states, batch by batch, into a stored table of current states and peaks."""
-    return WalletStates(spark, target).backfill(source)
+    ledger = open_ledger(spark, source)
+    return WalletStates(spark, target, buckets=bucket_count(ledger)).backfill(ledger)
 
 
 def stream_supply(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream all wallet states and give the peak-based and the really held supply after the last."""
-    return LiveSupply(spark, target).backfill(source)
+    ledger = open_ledger(spark, source)
+    return LiveSupply(spark, target, buckets=bucket_count(ledger)).backfill(ledger)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from blocktally import LedgerError, open_ledger, streaming
 from blocktally.operators.joins import Lookup
-from blocktally.settings import BACKFILL_BYTES
+from blocktally.settings import BACKFILL_BYTES, BUCKET_BYTES
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import Folder
@@ -26,6 +26,7 @@ from blocktally.streaming import (
     RewardSettlement,
     WalletStates,
 )
+from blocktally.streaming.buckets import FEW_BUCKETS, MAX_BUCKETS, bucket_count
 from blocktally.streaming.job import arriving_files
 from tests.ledgers import TOKEN, write_ledger
 from tests.support import arrow_table, assert_matches_sql, configured, frame, in_background, tuples
@@ -242,3 +243,24 @@ def test_a_small_batch_costs_the_same_on_a_table_ten_times_as_large(spark, tmp_p
         before = rows_after(job, "history", wallets, "array(10L, 90L)")
         costs.append((rows_after(job, "late", 5, "array(87L)") - before, sum(taken_up)))
     assert costs[0] == costs[1] and max(costs[0]) <= 20
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_states(spark, awkward):
+    def buckets(rows):
+        accounts = spark.range(rows).selectExpr(*(f"id AS {name}" for name in SCHEMAS["accounts"].names))
+        return bucket_count(open_ledger(spark, awkward).with_tables(accounts=accounts))
+
+    with configured(spark, {BUCKET_BYTES.key: 1_000}):
+        assert [buckets(rows) for rows in (0, 200, 2_000, 20_000)] == [FEW_BUCKETS, 20, 200, MAX_BUCKETS]
+
+
+@pytest.mark.parametrize(
+    ("live_job", "table"), [(WalletStates, "wallets"), (LiveSupply, "standings"), (BalanceDrops, "landmarks")]
+)
+def test_a_large_ledger_gets_more_buckets_and_keeps_them(spark, tmp_path, live_job, table):
+    accounts = [(f"W{n}", block, (100 - block) * TOKEN, *[None] * 5) for block in (90, 10) for n in range(150)]
+    ledger, job = write_ledger(tmp_path / "ledger", accounts=accounts), getattr(streaming, live_job.name)
+    with configured(spark, {BUCKET_BYTES.key: Folder(spark, f"{ledger}/accounts.parquet").size() // 12 + 1}):
+        job(spark, ledger, str(tmp_path))
+    assert len(getattr(live_job(spark, str(tmp_path)), table).partitions) == 12
+    assert_matches_sql(job(spark, ledger, str(tmp_path)), job, ledger)
