@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
 from blocktally.functions.times import day_number
-from blocktally.storage import Folder, measured_checkpoint
+from blocktally.storage import COMPACT_PARQUET, SORTED_PARQUET, Folder, measured_checkpoint
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -131,7 +131,8 @@ class BatchTable:
         label, value = ("date", F.date_from_unix_date(part)) if self._by_date else ("part", part)
         labelled = rows.select(self._empty.columns).to(self._empty.schema).withColumn(label, value)
         arranged = (labelled.hint("rebalance", label) if gather else labelled).sortWithinPartitions(label, *self._order)
-        arranged.write.partitionBy(label).parquet((self._data / version).path)
+        encoding = SORTED_PARQUET if self._order else COMPACT_PARQUET
+        arranged.write.options(**encoding).partitionBy(label).parquet((self._data / version).path)
 
         folders: dict[int, list[str]] = {}
         for name in (*self._folders_of(self._folders), *self._partition_folders(version)):

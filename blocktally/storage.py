@@ -21,6 +21,13 @@ from blocktally.functions.units import exact_sum
 # Where a job keeps output that is not yet whole. Spark's readers pass over names that start with an underscore.
 DRAFTS = "_drafts"
 
+# Addresses are long random texts that recur. By default Parquet drops a column's dictionary at some 19,000 of them
+# and writes every further one in full, so that the files of a growing network swell much faster than their rows.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.dictionary.page.size": str(64 * 1024**2)}
+
+# Sorted addresses compress well as they are, and a reader of a few pages would have to load a large dictionary whole.
+SORTED_PARQUET = {"compression": "zstd"}
+
 _ARGUMENTS = "arguments.json"
 
 

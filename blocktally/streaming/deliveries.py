@@ -54,8 +54,9 @@ class PricedRewards(LiveJob):
 class DistinctRewards(LiveJob):
     """Each different reward row once, and per UTC day how much its copies inflate the total.
 
-    Copies have the same time, so a batch is compared only with the stored days that it touches. Of those,
-    only the rows that share a hash with one of the batch are shuffled, unless the batch is itself large.
+    Copies have the same time, so a batch is compared only with the stored days that it touches. Hashes are compared
+    first, and only the rows that share theirs with another are shuffled and compared in full. All others are new,
+    and are stored by the task that reads them.
     """
 
     name = "stream_distinct_rewards"
@@ -73,15 +74,17 @@ class DistinctRewards(LiveJob):
             return
         fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
         arrivals = Lookup(rows.select("time", fingerprint), days=self.rewards.partition_set())
-        stored = self.rewards.read(arrivals.figures.days).select("*", fingerprint)
-        delivered = checkpoint(
-            arrivals.prefilter(stored, ["fingerprint"])
-            .selectExpr(*rows.columns, "false AS arrived")
-            .unionByName(rows.withColumn("arrived", F.lit(True)))
+        stored = arrivals.prefilter(self.rewards.read(arrivals.figures.days).select("*", fingerprint), ["fingerprint"])
+        shared = Lookup(_shared_fingerprints(stored, arrivals.rows))
+        alone, doubtful = _set_apart(rows.select("*", fingerprint), shared)
+        compared = checkpoint(
+            _together(shared.prefilter(stored, ["fingerprint"]), doubtful)
             .groupBy(rows.columns)
             .agg(F.count_if("arrived").alias("copies"), F.bool_and("arrived").alias("is_new"))
             .where("copies > 0")
         )
+        single = alone.selectExpr(*rows.columns, "1L AS copies", "true AS is_new")
+        delivered = single.unionByName(compared)
         tallies = delivered.groupBy(day_of_time().alias("day")).agg(
             F.sum("copies").alias("delivered"),
             F.count_if("is_new").alias("kept"),
@@ -90,12 +93,36 @@ class DistinctRewards(LiveJob):
         )
         # The tallies go first: once the rows are stored, a replay could no longer tell which were new.
         self.tallies.append(batch, tallies, compact=_add_tallies, gather=False)
-        self.rewards.append(batch, delivered.where("is_new"))
+        new = single.unionByName(compared.where("is_new").repartitionByRange("time", "account"))
+        self.rewards.append(batch, new, gather=False)
 
     def result(self) -> DataFrame:
         return _add_tallies(self.tallies.read())
 
 
+def _together(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+
+
+def _shared_fingerprints(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The fingerprints that a row which has ``arrived`` has in common with any other."""
+    return (
+        _together(stored.select("fingerprint"), arrived.select("fingerprint"))
+        .groupBy("fingerprint")
+        .agg(F.expr("count(*) > 1 AND bool_or(arrived) AS is_shared"))
+        .where("is_shared")
+        .select("fingerprint")
+    )
+
+
+def _set_apart(rows: DataFrame, shared: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The rows known to have no copy, and the others: all, if too many fingerprints are shared to broadcast them."""
+    if not shared.is_small:
+        return rows.limit(0), rows
+    fingerprints = F.broadcast(shared.rows)
+    return rows.join(fingerprints, "fingerprint", "left_anti"), rows.join(fingerprints, "fingerprint", "left_semi")
+
+
 def _add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("day").agg(*(F.sum(name).alias(name) for name in _TALLIES))
 

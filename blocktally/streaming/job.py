@@ -16,7 +16,7 @@ from blocktally.ledger import Ledger, Source, open_ledger
 from blocktally.settings import BACKFILL_BYTES
 from blocktally.sinks.editions import Editions
 from blocktally.sources.schemas import SCHEMAS
-from blocktally.storage import Folder, job_folder, measured_checkpoint
+from blocktally.storage import COMPACT_PARQUET, Folder, job_folder, measured_checkpoint
 
 # The width of a partition in tables that are partitioned by block.
 BLOCKS_PER_PARTITION = 4_096
@@ -113,7 +113,7 @@ def _copy_once(rows: DataFrame, origin: str, history: Editions, batches: int) ->
     if history.current() is None:
         with history.replacing(origin) as copy:
             per_file = min(math.ceil(rows.count() / batches), ROWS_PER_FILE)
-            copy.writer(rows).option("maxRecordsPerFile", per_file).parquet(copy.path)
+            copy.writer(rows).options(**COMPACT_PARQUET, maxRecordsPerFile=per_file).parquet(copy.path)
     if not history.is_made_from(origin):
         raise LedgerError(f"a table has changed since it was copied to {history.current().path}; choose another target")
     return history.current().path

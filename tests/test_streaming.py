@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -264,3 +265,40 @@ def test_a_large_ledger_gets_more_buckets_and_keeps_them(spark, tmp_path, live_j
         job(spark, ledger, str(tmp_path))
     assert len(getattr(live_job(spark, str(tmp_path)), table).partitions) == 12
     assert_matches_sql(job(spark, ledger, str(tmp_path)), job, ledger)
+
+
+def test_only_rewards_that_may_be_copies_are_compared_in_full(spark, monkeypatch):
+    compared = []
+
+    def counting(rows):
+        compared.append(rows.count())
+        return rows.checkpoint()
+
+    monkeypatch.setattr("blocktally.streaming.deliveries.checkpoint", counting)
+    job = DistinctRewards(spark)
+    job.apply("first", frame(spark, rewards(*range(100), 7, 7), "rewards"))
+    job.apply("second", frame(spark, rewards(*range(98, 200)), "rewards"))
+    assert compared == [1, 2]
+    assert sorted(tuples(job.rewards.read())) == rewards(*range(200))
+    assert tuples(job.result().drop("day")) == [(204, 200, 200 * TOKEN, 4 * TOKEN)]
+
+
+def test_different_rewards_with_one_hash_are_both_kept(any_strategy):
+    # Spark's hashes pass over nulls, so these two collide.
+    one, other = (1, 0, "", "A", None, TOKEN), (1, 0, None, "", "A", TOKEN)
+    job = DistinctRewards(any_strategy)
+    job.apply("first", frame(any_strategy, [one], "rewards"))
+    job.apply("second", frame(any_strategy, [other, one, *rewards(5)], "rewards"))
+    assert Counter(tuples(job.rewards.read())) == Counter([one, other, *rewards(5)])
+    assert tuples(job.result().drop("day")) == [(4, 3, 3 * TOKEN, TOKEN)]
+
+
+def test_a_file_holds_each_address_of_a_large_network_once(spark, tmp_path):
+    # Made-up addresses, 32 random bytes each.
+    gateways = [sha256(str(n).encode()).hexdigest() for n in range(40_000)]
+    paid = [(block, 0, "", "A", gateway, amount) for block in range(3) for gateway in gateways for amount in (1, 2)]
+    ledger = write_ledger(tmp_path / "ledger", rewards=paid)
+    DistinctRewards(spark, str(tmp_path)).backfill(ledger, batches=1)
+    for table in ("history", "rewards"):
+        files = (tmp_path / DistinctRewards.name / table).rglob("part-*")
+        assert 32 * len(gateways) < max(file.stat().st_size for file in files) < 2 * 32 * len(gateways)
