@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktally.settings import ROWS_PER_TASK
+
+# Fewer rows than this are not worth a core of their own.
+_ROWS_PER_CORE = 25_000
+
 # Types that Spark can neither hash nor sort. Their text stands in for them.
 _UNORDERED = r"\bmap<|\bvariant\b"
 
@@ -26,3 +32,12 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """A table ready for costly work on each row: reshuffled only if it has fewer splits than there are cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """The tasks for a shuffle of so many rows: enough for ``spark.blocktally.rowsPerTask`` each, and to use the cores.
+
+    Spark goes by compressed bytes, which say little about the memory that rows with recurring addresses will take.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_CORE)
+    return max(math.ceil(row_count / ROWS_PER_TASK.of(spark)), cores, 1)

@@ -28,6 +28,9 @@ CHUNK_WIDTH = Setting("spark.blocktally.chunkWidth", 65_536)
 # How many joined rows one key may produce before a shuffled join spreads it over several tasks.
 ROWS_PER_KEY = Setting("spark.blocktally.rowsPerKey", 2_000_000)
 
+# How many rows a task gets where a shuffle is sized by its rows.
+ROWS_PER_TASK = Setting("spark.blocktally.rowsPerTask", 1_000_000)
+
 # How many bytes of files one batch of a backfill takes from each table, and so how much a stop can cost.
 BACKFILL_BYTES = Setting("spark.blocktally.backfillBytes", 64 * 1024**3)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktally.functions.units import EXACT, exact_sum
+from blocktally.functions.units import EXACT
 from blocktally.ledger import Source
 from blocktally.operators.joins import Lookup
+from blocktally.operators.spreading import task_count
 from blocktally.sinks.tables import BatchTable
 from blocktally.streaming.job import BLOCKS_PER_PARTITION, LiveJob
 
@@ -23,6 +24,8 @@ class RewardSettlement(LiveJob):
 
     A batch reads only its own wallets in its own stretches. It appends its events, and a correction for each stored
     payment that one of its states settles sooner. Rows of one payment are added up when they are read or compacted.
+
+    A batch is shuffled once. Its tasks send their events in order of wallet, so repeated addresses compress away.
     """
 
     name = "stream_reward_settlement"
@@ -47,27 +50,32 @@ class RewardSettlement(LiveJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         needed_from = f"(block - if(is_state, {SETTLEMENT_BLOCKS}, 0))"
         stretches = f"sequence({needed_from} div {self._width}, block div {self._width})"
-        events = (
-            rows.selectExpr("*", f"explode({stretches}) AS stretch")
-            .groupBy(F.expr(f"stretch * {self._width} AS stretch_start"), "account", "block")
-            .agg(
-                F.count("amount").alias("entries"),
-                exact_sum("amount").alias("amount"),
-                F.bool_or("is_state").alias("has_state"),
-            )
+        events = rows.selectExpr("*", f"explode({stretches}) AS stretch").selectExpr(
+            f"stretch * {self._width} AS stretch_start",
+            "account",
+            "block",
+            "bigint(amount IS NOT NULL) AS entries",
+            f"cast(amount AS {EXACT}) AS amount",
+            "is_state AS has_state",
         )
-        arrived = Lookup(events, stretches=self.timeline.partition_set())
+        arrived = Lookup(events, stored=True, stretches=self.timeline.partition_set())
         stored = arrived.narrow(self.timeline.read(arrived.figures.stretches), "account")
-        self.timeline.append(batch, _changes(stored, arrived.rows), compact=_add_up, gather=False)
+        changes = _changes(stored, events.sortWithinPartitions("account"), stored.count() + arrived.row_count)
+        self.timeline.append(batch, changes, compact=_add_up, gather=False)
 
     def result(self) -> DataFrame:
-        return _add_up(self.timeline.read()).where("entries > 0").drop("stretch_start", "has_state")
+        events = self.timeline.read()
+        return _add_up(_by_wallet(events, events.count())).where("entries > 0").drop("stretch_start", "has_state")
+
+
+def _by_wallet(events: DataFrame, row_count: int) -> DataFrame:
+    return events.repartition(task_count(events.sparkSession, row_count), "stretch_start", "account")
 
 
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, arrived: DataFrame, row_count: int) -> DataFrame:
     """The rows to append: what has ``arrived``, settled, and an empty row for each payment that is settled anew."""
     known = stored.selectExpr("* EXCEPT (entries, amount)", "entries > 0 AS is_payment")
-    both = known.unionByName(arrived, allowMissingColumns=True).repartition("stretch_start", "account")
+    both = _by_wallet(known.unionByName(arrived, allowMissingColumns=True), row_count)
     newest_first = Window.partitionBy("stretch_start", "account").orderBy(F.desc("block"))
     return (
         _add_up(both, F.bool_or("is_payment").alias("is_payment"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from blocktally import open_ledger
@@ -9,6 +11,8 @@ from blocktally.operators.asof import MAX_SCAN_RANGES, join_ranges
 from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
 from blocktally.plans.rewards import validator_monthly_rewards
+from blocktally.settings import ROWS_PER_TASK
+from blocktally.streaming import RewardSettlement
 from tests.ledgers import january
 from tests.support import NOTHING_SMALL, configured, frame, physical_plan, tuples
 
@@ -34,6 +38,10 @@ def scans(plans: list[str], table: str) -> list[str]:
     return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def shuffles(plans: list[str]) -> list[str]:
+    return [re.sub(r"#\w+", "", keys) for plan in plans for keys in re.findall(r"Exchange (\w+\(.*\))", plan)]
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_reads_its_facts_once_for_all_requests_and_stays_in_the_jvm(spark, awkward, plans, name):
     REPORTS[name].job(spark, awkward)
@@ -93,3 +101,15 @@ def test_more_ranges_than_a_scan_takes_are_still_exact(spark):
     ranges = {n: (n * n, n * n + n % 4 - 1) for n in range(2 * MAX_SCAN_RANGES)} | {-1: (-50, 90)}
     expected = [(block, key) for key, (low, high) in ranges.items() for block in range(low, high + 1)]
     assert sorted(tuples(join_ranges(spark.range(-99, 5_000), "id", ranges, "key"))) == sorted(expected)
+
+
+def test_a_batch_is_settled_in_one_shuffle_whose_tasks_follow_its_rows(spark, plans):
+    payments = spark.range(90).selectExpr("string(id % 9) AS account", "200 + id AS block", "1L AS amount")
+    states = spark.range(10).selectExpr("string(id) AS address", "300L AS block")
+    job = RewardSettlement(spark)
+    with configured(spark, {ROWS_PER_TASK.key: 20}):
+        job.apply("first", job.prepare(payments, states))
+        assert shuffles(plans) == ["hashpartitioning(stretch_start, account, 5)"]
+        assert "Sort [account" in plans[-1].partition("Exchange")[2]
+        assert shuffles([physical_plan(job.result())]) == shuffles(plans)
+    assert tuples(job.result().select("entries", "settled_block")) == [(1, 300)] * 90
