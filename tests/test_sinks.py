@@ -46,6 +46,14 @@ def test_the_first_lines_follow_the_order_of_the_files(spark, tmp_path):
     assert first_lines(folder, 4) == [f'{{"id":{number}}}' for number in range(7, 11)]
 
 
+def test_a_long_csv_export_is_cut_into_files_that_keep_its_order(spark, tmp_path):
+    written = export_csv(spark.range(600_000, numPartitions=1), Folder(spark, str(tmp_path / "out")))
+    files = [file.read_text().split() for file in part_files(tmp_path / "out")]
+    assert [(header, len(lines)) for header, *lines in files] == [("id", 250_000), ("id", 250_000), ("id", 100_000)]
+    assert [int(line) for _, *lines in files for line in lines] == list(range(600_000))
+    assert written.count() == 600_000
+
+
 def test_the_monthly_export_is_ordered_and_replaced(spark, awkward, worked, tmp_path):
     export = Editions(job_folder(spark, str(tmp_path), "all_wallet_rewards_export"))
     all_wallet_rewards_export(spark, awkward, str(tmp_path))
