@@ -86,13 +86,18 @@ class BatchTable:
         """The current rows of the table, or of some partitions."""
         return self._read(self._folders_of(self._folders if partitions is None else partitions))
 
-    def merge(self, batch: str, changes: DataFrame, combine: Combine, *, gather: bool = True) -> list[int]:
+    def merge(
+        self, batch: str, changes: DataFrame, combine: Combine, *, gather: bool = True, is_scan: bool = False
+    ) -> list[int]:
         """Rewrite the partitions that ``changes`` touch, and return them.
 
         ``combine`` gets their stored rows together with the changes, told apart by ``is_change``.
-        For ``gather`` see ``write``.
+        ``is_scan`` says that the changes are a plain scan and need no checkpoint. For ``gather`` see ``write``.
         """
-        changes, found = measured_checkpoint(changes, touched=self.partition_set())
+        if is_scan:
+            found = changes.agg(self.partition_set().alias("touched")).first()
+        else:
+            changes, found = measured_checkpoint(changes, touched=self.partition_set())
         stored = self.read(found.touched).withColumn("is_change", F.lit(False))
         both = stored.unionByName(changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True)
         self.write(batch, combine(both), replacing=found.touched, gather=gather)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.functions.times import HOUR_SECONDS, day_of_time
@@ -17,11 +17,11 @@ PERIODS_PER_PARTITION = 28
 WINDOW_DAYS = 7
 
 
-def _gateway_days(rewards: DataFrame, *more: Column) -> DataFrame:
+def _gateway_days(rewards: DataFrame) -> DataFrame:
     return (
         rewards.where("gateway IS NOT NULL")
         .groupBy("gateway", day_of_time().alias("day"))
-        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"), *more)
+        .agg(F.count("*").alias("entries"), exact_sum("amount").alias("amount"))
     )
 
 
@@ -30,7 +30,10 @@ def _add_up(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
 
 
 class GatewayDays(LiveJob):
-    """Entries, exact amount and last block per gateway and UTC day, one partition per day."""
+    """Entries, exact amount and last block per gateway and UTC day, one partition per day.
+
+    One shuffle, by ranges of day and gateway, adds up a batch, merges it with its stored days and gathers their files.
+    """
 
     name = "gateway_daily_refresh"
     reads = {"rewards": ["block", "time", "gateway", "amount"]}
@@ -41,13 +44,28 @@ class GatewayDays(LiveJob):
         self.days = BatchTable(self.folder / "days", schema, "unix_date(day)")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        arrived = _gateway_days(rows, F.max("block").alias("last_block"))
-        self.days.merge(batch, arrived, lambda both: _add_up(both, ["gateway", "day"], "max(last_block) AS last_block"))
+        arrived = rows.where("gateway IS NOT NULL").select(
+            "gateway",
+            day_of_time().alias("day"),
+            F.lit(1).cast("bigint").alias("entries"),
+            F.col("amount").cast(EXACT).alias("amount"),
+            F.col("block").alias("last_block"),
+        )
+        self.days.merge(batch, arrived, _add_up_days, gather=False, is_scan=True)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    """Tasks send their rows in order of gateway, so repeated addresses compress away.
+
+    ``max_by`` stands for ``max`` here, because Spark drops a sort that only sums and maxima follow.
+    """
+    ranges = rows.sortWithinPartitions("gateway").repartitionByRange("day", "gateway")
+    return _add_up(ranges, ["gateway", "day"], "max_by(last_block, last_block) AS last_block")
+
+
 class HexWindows(LiveJob):
     """Each hex's rewards over seven-day windows that start on every UTC day.
 

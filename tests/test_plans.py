@@ -12,7 +12,7 @@ from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
 from blocktally.plans.rewards import validator_monthly_rewards
 from blocktally.settings import ROWS_PER_TASK
-from blocktally.streaming import RewardSettlement
+from blocktally.streaming import GatewayDays, RewardSettlement
 from tests.ledgers import january
 from tests.support import NOTHING_SMALL, configured, frame, physical_plan, tuples
 
@@ -113,3 +113,13 @@ def test_a_batch_is_settled_in_one_shuffle_whose_tasks_follow_its_rows(spark, pl
         assert "Sort [account" in plans[-1].partition("Exchange")[2]
         assert shuffles([physical_plan(job.result())]) == shuffles(plans)
     assert tuples(job.result().select("entries", "settled_block")) == [(1, 300)] * 90
+
+
+def test_a_batch_is_merged_into_its_gateway_days_in_one_shuffle(spark, worked, plans):
+    job = GatewayDays(spark)
+    for batch in ("first", "second"):
+        plans.clear()
+        job.apply(batch, open_ledger(spark, worked)["rewards"])
+        assert len(shuffles(plans)) == 1
+        assert "Sort [gateway" in plans[-1].partition("Exchange")[2]
+    assert len(job.result().inputFiles()) == len(job.days.partitions)
