@@ -135,7 +135,9 @@ class BatchTable:
         version, part = uuid.uuid4().hex, F.expr(self._partition)
         label, value = ("date", F.date_from_unix_date(part)) if self._by_date else ("part", part)
         labelled = rows.select(self._empty.columns).to(self._empty.schema).withColumn(label, value)
-        arranged = (labelled.hint("rebalance", label) if gather else labelled).sortWithinPartitions(label, *self._order)
+        arranged = labelled.hint("rebalance", label) if gather else labelled
+        if gather or self._order:
+            arranged = arranged.sortWithinPartitions(label, *self._order)
         encoding = SORTED_PARQUET if self._order else COMPACT_PARQUET
         arranged.write.options(**encoding).partitionBy(label).parquet((self._data / version).path)
 

@@ -24,6 +24,9 @@ BLOCKS_PER_PARTITION = 4_096
 # The most rows in one file of a table that is copied for a backfill.
 ROWS_PER_FILE = 500_000
 
+# A task of a batch writes to so many partitions at once. Only beyond that does it sort its rows, which may spill.
+OPEN_FILES = 64
+
 _CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 logger = logging.getLogger(__name__)
@@ -78,7 +81,7 @@ class LiveJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self.apply(f"stream-{number}", rows))
+            .foreachBatch(self._apply_streamed)
             .start()
         )
 
@@ -92,6 +95,11 @@ class LiveJob(ABC):
         self.start(*(self._history(ledger, table, batches) for table in self.reads)).awaitTermination()
         return self.result()
 
+    def _apply_streamed(self, rows: DataFrame, number: int) -> None:
+        """A stream runs in its own copy of the session, so the caller's settings stay as they are."""
+        rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+        self.apply(f"stream-{number}", rows)
+
     def _history(self, ledger: Ledger, table: str, batches: int) -> DataFrame:
         """A table's folder as a stream. A bare file, a DataFrame or a database table is copied into one first."""
         rows, path = ledger[table], ledger.folder_of(table)

@@ -12,7 +12,7 @@ from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
 from blocktally.plans.rewards import validator_monthly_rewards
 from blocktally.settings import ROWS_PER_TASK
-from blocktally.streaming import GatewayDays, RewardSettlement
+from blocktally.streaming import GatewayDays, PricedRewards, RewardSettlement
 from tests.ledgers import january
 from tests.support import NOTHING_SMALL, configured, frame, physical_plan, tuples
 
@@ -123,3 +123,19 @@ def test_a_batch_is_merged_into_its_gateway_days_in_one_shuffle(spark, worked, p
         assert len(shuffles(plans)) == 1
         assert "Sort [gateway" in plans[-1].partition("Exchange")[2]
     assert len(job.result().inputFiles()) == len(job.days.partitions)
+
+
+def test_priced_rewards_are_written_without_a_sort(spark, worked, plans, monkeypatch):
+    key, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    job = PricedRewards(spark, open_ledger(spark, worked)["oracle_prices"])
+    append = job.statement.append
+
+    def recording(batch, rows, **options):
+        open_files.append(int(rows.sparkSession.conf.get(key)))
+        append(batch, rows, **options)
+
+    monkeypatch.setattr(job.statement, "append", recording)
+    job.backfill(worked)
+    writes = [plan for plan in plans if "usd_amount" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert min(open_files) > 1 and spark.conf.get(key) == "0"
