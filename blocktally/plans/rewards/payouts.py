@@ -12,18 +12,32 @@ from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.calendar import resolve_instants
 from blocktally.ledger.earnings import payout_statistics
 from blocktally.operators.asof import with_range_sums
+from blocktally.operators.spreading import task_count
 
 
 def payout_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Total every payout of the history, with exact counts of its wallets and devices."""
+    """Total every payout of the history, with exact counts of its wallets and devices.
+
+    Few addresses recur within a payout, so a task that dropped repeats as it read would hold nearly all of its
+    input. They are dropped after the shuffle instead, in as many tasks as their number calls for.
+    """
+    rewards = open_ledger(spark, source)["rewards"]
+    addresses = F.stack(F.lit(2), F.lit(True), "account", F.lit(False), device()).alias("is_wallet", "address")
+    earners = (
+        rewards.select("time", addresses)
+        .where("address IS NOT NULL")
+        .repartition(task_count(spark, 2 * rewards.count()), "time", "address")
+        .distinct()
+    )
     return (
-        open_ledger(spark, source)["rewards"]
+        rewards.select("time", "amount")
+        .unionByName(earners, allowMissingColumns=True)
         .groupBy("time")
         .agg(
             F.timestamp_seconds("time").alias("timestamp"),
-            F.count("*").alias("entries"),
-            F.count_distinct("account").alias("wallets"),
-            F.count_distinct(device()).alias("gateways"),
+            F.count_if(F.isnull("is_wallet")).alias("entries"),
+            F.count_if("is_wallet").alias("wallets"),
+            F.count_if(~F.col("is_wallet")).alias("gateways"),
             scale_units(exact_sum("amount")).alias("hnt"),
         )
     )

@@ -10,7 +10,7 @@ from blocktally import open_ledger
 from blocktally.operators.asof import MAX_SCAN_RANGES, join_ranges
 from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
-from blocktally.plans.rewards import validator_monthly_rewards
+from blocktally.plans.rewards import payout_totals, validator_monthly_rewards
 from blocktally.settings import ROWS_PER_TASK
 from blocktally.streaming import GatewayDays, PricedRewards, RewardSettlement
 from tests.ledgers import january
@@ -139,3 +139,14 @@ def test_priced_rewards_are_written_without_a_sort(spark, worked, plans, monkeyp
     writes = [plan for plan in plans if "usd_amount" in plan]
     assert writes and not any("Sort" in plan for plan in writes)
     assert min(open_files) > 1 and spark.conf.get(key) == "0"
+
+
+@pytest.mark.parametrize(("entries", "tasks"), [(30, 3), (300, 30)])
+def test_the_addresses_of_payouts_are_held_only_by_tasks_of_bounded_size(spark, worked, entries, tasks):
+    rewards = frame(spark, [(1, 0, "", str(n % 7), str(n % 5), 1) for n in range(entries)], "rewards")
+    with configured(spark, {ROWS_PER_TASK.key: 20}):
+        totals = payout_totals(spark, open_ledger(spark, worked).with_tables(rewards=rewards))
+    plan = physical_plan(totals)
+    assert shuffles([plan])[-1] == f"hashpartitioning(time, address, {tasks})"
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert tuples(totals.select("entries", "wallets", "gateways")) == [(entries, 7, 5)]
