@@ -56,7 +56,7 @@ class DistinctRewards(LiveJob):
 
     Copies have the same time, so a batch is compared only with the stored days that it touches. Hashes are compared
     first, and only the rows that share theirs with another are shuffled and compared in full. All others are new,
-    and are stored by the task that reads them.
+    and are stored by the task that reads them. Their amounts are kept beside the hashes and tallied from there.
     """
 
     name = "stream_distinct_rewards"
@@ -73,18 +73,19 @@ class DistinctRewards(LiveJob):
         if self.rewards.has_applied(batch):
             return
         fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
-        arrivals = Lookup(rows.select("time", fingerprint), days=self.rewards.partition_set())
-        stored = arrivals.prefilter(self.rewards.read(arrivals.figures.days).select("*", fingerprint), ["fingerprint"])
-        shared = Lookup(_shared_fingerprints(stored, arrivals.rows))
+        arrivals = Lookup(rows.select("time", "amount", fingerprint), days=self.rewards.partition_set())
+        shared, stored = _find_shared(self.rewards.read(arrivals.figures.days).select("*", fingerprint), arrivals)
         alone, doubtful = _set_apart(rows.select("*", fingerprint), shared)
         compared = checkpoint(
-            _together(shared.prefilter(stored, ["fingerprint"]), doubtful)
+            _together(stored, doubtful)
             .groupBy(rows.columns)
             .agg(F.count_if("arrived").alias("copies"), F.bool_and("arrived").alias("is_new"))
             .where("copies > 0")
         )
-        single = alone.selectExpr(*rows.columns, "1L AS copies", "true AS is_new")
-        delivered = single.unionByName(compared)
+        single, _ = _set_apart(arrivals.rows, shared)
+        delivered = single.selectExpr("time", "amount", "1L AS copies", "true AS is_new").unionByName(
+            compared.select("time", "amount", "copies", "is_new")
+        )
         tallies = delivered.groupBy(day_of_time().alias("day")).agg(
             F.sum("copies").alias("delivered"),
             F.count_if("is_new").alias("kept"),
@@ -93,8 +94,8 @@ class DistinctRewards(LiveJob):
         )
         # The tallies go first: once the rows are stored, a replay could no longer tell which were new.
         self.tallies.append(batch, tallies, compact=_add_tallies, gather=False)
-        new = single.unionByName(compared.where("is_new").repartitionByRange("time", "account"))
-        self.rewards.append(batch, new, gather=False)
+        first_copies = compared.where("is_new").select(rows.columns).repartitionByRange("time", "account")
+        self.rewards.append(batch, alone.select(rows.columns).unionByName(first_copies), gather=False)
 
     def result(self) -> DataFrame:
         return _add_tallies(self.tallies.read())
@@ -104,6 +105,17 @@ def _together(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return stored.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
 
 
+def _find_shared(stored: DataFrame, arrivals: Lookup) -> tuple[Lookup, DataFrame]:
+    """The fingerprints that ``arrivals`` share with any other row, and the ``stored`` rows that may have one."""
+    candidates = arrivals.prefilter(stored, ["fingerprint"])
+    if arrivals.is_small:
+        # The filter leaves about as many rows as were redelivered. Keeping them saves reading their days again.
+        matches = Lookup(candidates).rows
+        return Lookup(_shared_fingerprints(matches, arrivals.rows)), matches
+    shared = Lookup(_shared_fingerprints(candidates, arrivals.rows))
+    return shared, shared.prefilter(stored, ["fingerprint"])
+
+
 def _shared_fingerprints(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The fingerprints that a row which has ``arrived`` has in common with any other."""
     return (

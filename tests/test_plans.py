@@ -12,7 +12,7 @@ from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
 from blocktally.plans.rewards import payout_totals, validator_monthly_rewards
 from blocktally.settings import ROWS_PER_TASK
-from blocktally.streaming import GatewayDays, PricedRewards, RewardSettlement
+from blocktally.streaming import DistinctRewards, GatewayDays, PricedRewards, RewardSettlement
 from tests.ledgers import january
 from tests.support import NOTHING_SMALL, configured, frame, physical_plan, tuples
 
@@ -125,6 +125,17 @@ def test_a_batch_is_merged_into_its_gateway_days_in_one_shuffle(spark, worked, p
     assert len(job.result().inputFiles()) == len(job.days.partitions)
 
 
+def test_redeliveries_are_tallied_without_a_scan_and_read_the_stored_days_once(spark, worked, plans):
+    job = DistinctRewards(spark)
+    for batch in ("first", "second"):
+        plans.clear()
+        job.apply(batch, open_ledger(spark, worked)["rewards"])
+    (tallies,) = (plan for plan in plans if "surplus_amount" in plan)
+    assert "FileScan" not in tallies
+    assert len(scans(plans, "rewards")) == 3
+    assert sum(f"{job.name}/rewards/data" in line for plan in plans for line in plan.splitlines()) == 1
+
+
 def test_priced_rewards_are_written_without_a_sort(spark, worked, plans, monkeypatch):
     key, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
     job = PricedRewards(spark, open_ledger(spark, worked)["oracle_prices"])

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from blocktally import LedgerError, open_ledger, streaming
 from blocktally.operators.joins import Lookup
-from blocktally.settings import BACKFILL_BYTES, BUCKET_BYTES
+from blocktally.settings import BACKFILL_BYTES, BROADCAST_BYTES, BUCKET_BYTES
 from blocktally.sinks.tables import BatchTable
 from blocktally.sources.schemas import SCHEMAS
 from blocktally.storage import Folder
@@ -29,7 +29,7 @@ from blocktally.streaming import (
 )
 from blocktally.streaming.buckets import FEW_BUCKETS, MAX_BUCKETS, bucket_count
 from blocktally.streaming.job import arriving_files
-from tests.ledgers import TOKEN, write_ledger
+from tests.ledgers import HUGE, TOKEN, write_ledger
 from tests.support import arrow_table, assert_matches_sql, configured, frame, in_background, tuples
 
 DAY = 86_400
@@ -293,6 +293,24 @@ def test_different_rewards_with_one_hash_are_both_kept(any_strategy):
     assert tuples(job.result().drop("day")) == [(4, 3, 3 * TOKEN, TOKEN)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 64, 128, BROADCAST_BYTES.default])
+def test_copies_with_nulls_are_tallied_alike_however_much_can_be_broadcast(split, broadcast_bytes):
+    blank, empty, huge = (None, 0, None, None, None, 5), (None, 0, "", "", "", 5), (1, DAY, "", "A", "g", HUGE)
+    no_amount, lone = (1, 2 * DAY, "", "A", "g", None), (1, 3 * DAY, "", "A", "g", None)
+    batches = [[blank, blank, huge, no_amount], [], [blank, empty, huge, huge, no_amount, lone]]
+    job = DistinctRewards(split)
+    with configured(split, {BROADCAST_BYTES.key: broadcast_bytes}):
+        for number, rows in enumerate(batches):
+            job.apply(str(number), frame(split, rows, "rewards"))
+    assert Counter(tuples(job.rewards.read())) == Counter([blank, empty, huge, no_amount, lone])
+    assert tuples(job.result().orderBy("day").drop("day")) == [
+        (4, 2, 10, 10),
+        (3, 1, HUGE, 2 * HUGE),
+        (2, 1, 0, None),
+        (1, 1, None, None),
+    ]
+
+
 def test_a_file_holds_each_address_of_a_large_network_once(spark, tmp_path):
     # Made-up addresses, 32 random bytes each.
     gateways = [sha256(str(n).encode()).hexdigest() for n in range(40_000)]
