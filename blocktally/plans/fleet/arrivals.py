Scan the rewards once in hotspot_arrival_impact

Symptom: hotspot_arrival_impact scanned and joined all rewards twice, once for the hotspot and once for its hex.
Evidence: 1,395,560 rows read for 602,640 rewards. The hex branch also shuffled about 496,000 block sums twice, most of them later than any window of their hex.
Fix: Join the rewards once, to a table of the block spans that either sum needs, and take both sums from the stored matches. A hex's span stops at the end of its last window.
Effect: at 1 GB of input CPU 1136 -> 1089 s, shuffle 4.77 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 304 MB; at 6 GB of input CPU 5305 -> 3357 s, shuffle 43.65 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 50.29 -> 25.15 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 505 -> 472 MB; with hot keys, at 1 GB of input CPU 1062 -> 804 s, shuffle 4.39 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.56 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 371 MB.

@@ -11,11 +11,13 @@ from blocktally.functions.times import window_from_days
 from blocktally.functions.units import EXACT, exact_sum
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.calendar import resolve_instants
-from blocktally.operators.asof import IntervalIndex, validity_intervals
+from blocktally.operators.asof import AXIS_START, IntervalIndex, validity_intervals
 from blocktally.operators.joins import Lookup
 from blocktally.operators.running import running_sum, with_running
 from blocktally.storage import checkpoint
 
+_WINDOW = ["address", "day_count"]
+
 
 def hotspot_arrival_impact(spark: SparkSession, source: Source, *, day_counts: Sequence[int] = (-7, 7)) -> DataFrame:
     """Compare what a hotspot and the others in its hex earned in the days before and after its arrival.
@@ -34,34 +36,53 @@ def hotspot_arrival_impact(spark: SparkSession, source: Source, *, day_counts: S
         .withColumn("day_count", F.explode(F.lit(sorted(set(day_counts)))))
         .select("address", "hex", "day_count", time_low.alias("time_low"), time_high.alias("time_high"))
     )
-    windows = Lookup(resolve_instants(checkpoint(times), blocks))
-    keys = ["address", "day_count"]
-    own = windows.join(rewards, ["address"]).where("block BETWEEN block_low AND block_high")
+    windows = checkpoint(resolve_instants(checkpoint(times), blocks))
     first, last = (blocks.agg(end("timestamp")).scalar() for end in (F.min, F.max))
-    return (
-        windows.rows.join(own.groupBy(keys).agg(exact_sum("amount").alias("own")), keys, "left")
-        .join(_hex_amounts(windows.rows, hotspots, rewards), keys, "left")
-        .select(
-            *windows.rows.drop("hex").columns,
-            ((F.col("time_low") >= first) & (F.col("time_high") <= last)).alias("complete"),
-            F.expr(f"cast(coalesce(own, 0) AS {EXACT}) AS own_amount"),
-            F.expr(f"cast(in_hex - coalesce(own, 0) AS {EXACT}) AS others_amount"),
-        )
+    return windows.join(_window_amounts(windows, hotspots, rewards), _WINDOW, "left").select(
+        *windows.drop("hex").columns,
+        ((F.col("time_low") >= first) & (F.col("time_high") <= last)).alias("complete"),
+        F.expr(f"cast(coalesce(own, 0) AS {EXACT}) AS own_amount"),
+        F.expr(f"cast(in_hex - coalesce(own, 0) AS {EXACT}) AS others_amount"),
     )
 
 
-def _hex_amounts(windows: DataFrame, hotspots: DataFrame, rewards: DataFrame) -> DataFrame:
-    """Each window's rewards ``in_hex``, as a difference of two running totals, so that no hotspots are paired."""
+def _window_amounts(windows: DataFrame, hotspots: DataFrame, rewards: DataFrame) -> DataFrame:
+    """The rewards in each window: the hotspot's ``own``, and all those ``in_hex``.
+
+    The latter are a difference of two running totals, so that no hotspots are paired.
+    """
     ends = windows.where("hex IS NOT NULL").selectExpr(
-        "address", "day_count", "hex", "stack(2, least(block_low - 1, block_high), -1, block_high, 1) AS (block, sign)"
+        *_WINDOW, "hex", "stack(2, least(block_low - 1, block_high), -1, block_high, 1) AS (block, sign)"
     )
-    located = Lookup(hotspots.select("address", "hex").where("hex IS NOT NULL"), stored=True)
+    credited = checkpoint(_credits(windows, ends, hotspots, rewards))
     steps = checkpoint(
-        located.join(rewards, ["address"])
+        credited.where("hex IS NOT NULL")
         .unionByName(ends, allowMissingColumns=True)
         .groupBy("hex", "block")
         .agg(exact_sum("amount").alias("amount"), F.expr("count(sign) > 0 AS is_end"))
     )
-    totals = Lookup(with_running(steps, ["hex"], "block", so_far=running_sum("amount")).where("is_end"))
-    difference = F.expr("sum(if(sign > 0, so_far, -so_far)) AS in_hex")
-    return totals.join(ends, ["hex", "block"]).groupBy("address", "day_count").agg(difference)
+    running = with_running(steps, ["hex"], "block", so_far=running_sum("amount"))
+    totals = Lookup(running.where("is_end").select("hex", "block", "so_far"))
+    return (
+        totals.join(ends, ["hex", "block"])
+        .unionByName(credited.where("hex IS NULL"), allowMissingColumns=True)
+        .groupBy(_WINDOW)
+        .agg(exact_sum("amount").alias("own"), F.expr("sum(if(sign > 0, so_far, -so_far)) AS in_hex"))
+    )
+
+
+def _credits(windows: DataFrame, ends: DataFrame, hotspots: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Each reward's ``amount`` once for every sum that it counts in, from a single join.
+
+    A row names either a window of the reward's own hotspot or its ``hex``; the other keys are null.
+    A hex's running total is never read beyond the last of its windows' ``ends``, so it gets no later rewards.
+    """
+    last_ends = Lookup(ends.groupBy("hex").agg(F.max("block").alias("block_high")))
+    for_hexes = last_ends.join(hotspots.select("address", "hex"), ["hex"]).withColumn("block_low", F.lit(AXIS_START))
+    spans = windows.select(*_WINDOW, "block_low", "block_high").unionByName(for_hexes, allowMissingColumns=True)
+    return (
+        Lookup(spans)
+        .join(rewards, ["address"])
+        .where("block BETWEEN block_low AND block_high")
+        .selectExpr("if(hex IS NULL, address, NULL) AS address", "day_count", "hex", "block", "amount")
+    )

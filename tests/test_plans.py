@@ -8,6 +8,7 @@ import pytest
 
 from blocktally import open_ledger
 from blocktally.operators.asof import MAX_SCAN_RANGES, join_ranges
+from blocktally.plans.fleet import hotspot_arrival_impact
 from blocktally.plans.maps import daily_hex_rewards
 from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
 from blocktally.plans.rewards import payout_totals, validator_monthly_rewards
@@ -91,6 +92,11 @@ def test_validator_rewards_take_one_scan(spark, awkward, plans):
     assert len(scans(plans, "rewards")) == 1
 
 
+def test_arrivals_take_one_scan_of_the_rewards(spark, awkward, plans):
+    plans.append(physical_plan(hotspot_arrival_impact(spark, awkward)))
+    assert len(scans(plans, "rewards")) == 1
+
+
 def test_days_far_apart_skip_the_blocks_between_them(spark, worked, plans):
     daily_hex_rewards(spark, worked, days=[january(1), january(4)])
     (scan,) = scans(plans, "rewards")
