@@ -7,25 +7,32 @@ from pyspark.sql import functions as F
 
 from blocktally.functions.units import daily_average, scale_units
 from blocktally.ledger import Source, open_ledger
-from blocktally.ledger.earnings import gateway_amounts
 from blocktally.ledger.hotspots import located_hotspots
 from blocktally.operators.joins import Lookup
-from blocktally.operators.segments import Spans
 from blocktally.plans.reports.requests import resolved_windows
+from blocktally.plans.reports.totals import SegmentTotals, SharedScan, segment_totals
 from blocktally.sinks.files import export_json
 from blocktally.storage import job_folder
 
 
-def hex_rewards(spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False) -> DataFrame:
+def hex_rewards(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    strict: bool = False,
+    shared: SharedScan | None = None,
+) -> DataFrame:
     """Report rewards and hotspot count of every hex that has a hotspot, for each row of ``report_windows``.
 
     Windows look one day back by default. ``count`` includes idle and offline hotspots, and rewards of
     gateways without a hex are left out. ``avg`` is the amount per day, for windows longer than a day.
     A window that lacks a span end has null amounts, or is an error if ``strict``. Written as JSON.
+    ``shared`` lets ``network_rewards`` on the same source use the same scan of the rewards.
     """
     ledger = open_ledger(spark, source)
     windows = resolved_windows(ledger, default_days=-1, strict=strict)
-    totals = hex_totals(windows, ledger["rewards"], ledger["gateway_inventory"])
+    totals = hex_totals(windows, ledger["rewards"], ledger["gateway_inventory"], shared)
     amount = scale_units("amount")
     rows = totals.select(
         "window_id", "hex", amount.alias("amount"), "count", daily_average(amount, F.col("day_count")).alias("avg")
@@ -34,14 +41,16 @@ def hex_rewards(spark: SparkSession, source: Source, target: str | None = None,
     return export_json(rows, folder / "json", omit_if_null=["avg"])
 
 
-def hex_totals(windows: DataFrame, rewards: DataFrame, inventory: DataFrame) -> DataFrame:
+def hex_totals(
+    windows: DataFrame, rewards: DataFrame, inventory: DataFrame, shared: SharedScan | None = None
+) -> DataFrame:
     """The exact ``amount`` and hotspot ``count`` for every window and hex.
 
     Each hex gets its cumulative amount at every cut between segments. A window's amount is the value at
     its last segment minus that before its first, so it costs two rows per hex whatever its length.
     """
-    spans = Spans(windows)
-    ends = spans.locate(windows).selectExpr(
+    totals = segment_totals(windows, rewards, shared)
+    ends = totals.spans.locate(windows).selectExpr(
         "window_id",
         "day_count",
         "block_low IS NOT NULL AND block_high IS NOT NULL AS resolved",
@@ -49,16 +58,16 @@ def hex_totals(windows: DataFrame, rewards: DataFrame, inventory: DataFrame) ->
     )
     return (
         Lookup(ends)
-        .join(_cumulative_amounts(spans, rewards, inventory), ["segment"])
+        .join(_cumulative_amounts(totals, inventory), ["segment"])
         .groupBy("window_id", "day_count", "hex", "count")
         .agg(F.expr("sum(if(resolved, sign * amount, NULL)) AS amount"))
     )
 
 
-def _cumulative_amounts(spans: Spans, rewards: DataFrame, inventory: DataFrame) -> DataFrame:
+def _cumulative_amounts(totals: SegmentTotals, inventory: DataFrame) -> DataFrame:
     """Each hex's ``count`` and its ``amount`` up to every ``segment``, from segment 0, which precedes all rewards."""
     hotspots = located_hotspots(inventory).select("address", "hex")
-    earned = gateway_amounts(spans.label(rewards), "segment").join(hotspots, "address")
+    earned = totals.by_gateway.join(hotspots, "address")
     so_far = Window.partitionBy("hex").orderBy("segment")
     return (
         hotspots.selectExpr("hex", "0 AS segment", "0 AS amount", "1 AS count")
@@ -69,7 +78,7 @@ def _cumulative_amounts(spans: Spans, rewards: DataFrame, inventory: DataFrame)
             {
                 "amount": F.sum("amount").over(so_far),
                 "count": F.sum("count").over(so_far),
-                "unchanged_until": F.lead("segment", default=spans.segments.count + 1).over(so_far) - 1,
+                "unchanged_until": F.lead("segment", default=totals.spans.segments.count + 1).over(so_far) - 1,
             }
         )
         .select("hex", "amount", "count", F.explode(F.sequence("segment", "unchanged_until")).alias("segment"))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktally.errors import LedgerError
-from blocktally.functions.units import exact_sum
 from blocktally.ledger import Source, open_ledger
 from blocktally.ledger.earnings import payout_statistics
 from blocktally.ledger.variables import chain_numbers
-from blocktally.operators.segments import SPAN, Spans
+from blocktally.operators.segments import SPAN
 from blocktally.plans.reports.requests import resolved_windows
+from blocktally.plans.reports.totals import SharedScan, segment_totals
 from blocktally.sinks.files import export_json
 from blocktally.storage import job_folder
 
@@ -24,13 +24,19 @@ _STATISTICS = ("min", "max", "total", "median", "stddev")
 
 
 def network_rewards(
-    spark: SparkSession, source: Source, target: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    strict: bool = False,
+    shared: SharedScan | None = None,
 ) -> DataFrame:
     """Summarize the payouts in each window of ``report_windows``, which look one day back by default.
 
     The statistics describe the totals per reward time, securities and null gateways included. The online
     count and the shares are current values, whatever the window. ``strict`` fails on a missing span end
     or an unusable share; otherwise what depends on them is null. Writes one JSON document per window.
+    ``shared`` lets ``hex_rewards`` on the same source use the same scan of the rewards.
     """
     ledger = open_ledger(spark, source)
     shares = chain_numbers(ledger["vars_inventory"], SHARES)
@@ -40,7 +46,7 @@ def network_rewards(
 
     windows = resolved_windows(ledger, default_days=-1, strict=strict)
     documents = (
-        with_payout_statistics(windows, ledger["rewards"])
+        with_payout_statistics(windows, ledger["rewards"], shared)
         .withColumn("hotspots_online", online_count(ledger["gateway_status"]))
         .select(
             "window_id",
@@ -55,14 +61,13 @@ def network_rewards(
     return written.selectExpr("* EXCEPT (rewards)", *(f"rewards.{name} AS rewards_{name}" for name in _STATISTICS))
 
 
-def with_payout_statistics(windows: DataFrame, rewards: DataFrame) -> DataFrame:
+def with_payout_statistics(windows: DataFrame, rewards: DataFrame, shared: SharedScan | None = None) -> DataFrame:
     """Add the ``payout_statistics`` of each window's block span: 0 without payouts, null if the span lacks an end.
 
     Rewards are reduced to payouts before they are repeated for overlapping spans, and equal spans count once.
     """
-    spans = Spans(windows)
-    pieces = spans.label(rewards).groupBy("segment", "time").agg(exact_sum("amount").alias("amount"))
-    payouts = spans.spread(pieces).groupBy(*SPAN, "time").agg(F.sum("amount").alias("amount"))
+    totals = segment_totals(windows, rewards, shared)
+    payouts = totals.spans.spread(totals.by_time).groupBy(*SPAN, "time").agg(F.sum("amount").alias("amount"))
     described = payout_statistics(payouts, SPAN)
     default = "if(block_low IS NULL OR block_high IS NULL, NULL, 0)"
     figures = (f"coalesce({name}, {default}) AS {name}" for name in described.columns if name not in SPAN)

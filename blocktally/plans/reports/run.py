@@ -21,6 +21,7 @@ from blocktally.plans.reports.requests import Request, read_delivered
 from blocktally.plans.reports.spans import block_span
 from blocktally.plans.reports.statements import account_rewards
 from blocktally.plans.reports.token_supply import supply
+from blocktally.plans.reports.totals import SharedScan
 from blocktally.sinks.files import parse_format
 from blocktally.storage import DRAFTS, Folder, job_folder
 
@@ -40,13 +41,14 @@ class Report:
     control_total: str
     takes_format: bool = False
     can_reject: bool = False
+    shares_scan: bool = False
 
 
 REPORTS = {
     "block_span": Report(block_span, "report_windows", "sum(double(block_high))"),
     "account_rewards": Report(account_rewards, "reward_requests", "sum(hnt)", can_reject=True),
-    "hex_rewards": Report(hex_rewards, "report_windows", "sum(amount)"),
-    "network_rewards": Report(network_rewards, "report_windows", "sum(rewards_total)"),
+    "hex_rewards": Report(hex_rewards, "report_windows", "sum(amount)", shares_scan=True),
+    "network_rewards": Report(network_rewards, "report_windows", "sum(rewards_total)", shares_scan=True),
     "hotspots": Report(hotspots, None, "count_if(online = 'online')"),
     "supply": Report(supply, "report_windows", "sum(hnt)", takes_format=True),
     "balance": Report(balance, "balance_requests", "sum(hnt)", can_reject=True),
@@ -87,10 +89,12 @@ def report_run(
     run = job_folder(spark, target, "report_run")
     run.claim(arguments)
     manifest = run / "manifest"
+    sharing = [name for name in names if REPORTS[name].shares_scan and not (run / name).exists()]
+    shared = SharedScan() if len(sharing) > 1 else None
 
     def produce(name: str) -> None:
         if not (run / name).exists():
-            _draft_report(ledger, name, run, output_format, strict).publish_as(run / name)
+            _draft_report(ledger, name, run, output_format, strict, shared).publish_as(run / name)
         manifest.write_json(f"{name}.json", _manifest_entry(run, name))
         logger.info("finished report %s in %s", name, run.path)
 
@@ -99,12 +103,15 @@ def report_run(
     return spark.read.schema(MANIFEST_SCHEMA).json([f"{manifest.path}/{name}.json" for name in names])
 
 
-def _draft_report(ledger: Ledger, name: str, run: Folder, output_format: str, strict: bool) -> Folder:
+def _draft_report(
+    ledger: Ledger, name: str, run: Folder, output_format: str, strict: bool, shared: SharedScan | None
+) -> Folder:
     """Write one report to a new folder, with a receipt that holds its manifest entry, and return that folder."""
     report = REPORTS[name]
     attempt = f"{DRAFTS}/{uuid.uuid4().hex}"
     draft = run / attempt / name
     options = {"output_format": output_format} if report.takes_format else {}
+    options |= {"shared": shared} if report.shares_scan else {}
     written = report.job(ledger.spark, ledger, (run / attempt).path, strict=strict, **options)
     rejected = 0
     if report.can_reject:

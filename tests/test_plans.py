@@ -10,7 +10,7 @@ from blocktally import open_ledger
 from blocktally.operators.asof import MAX_SCAN_RANGES, join_ranges
 from blocktally.plans.fleet import hotspot_arrival_impact
 from blocktally.plans.maps import daily_hex_rewards
-from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, supply
+from blocktally.plans.reports import REPORTS, account_rewards, balance, hex_rewards, network_rewards, report_run, supply
 from blocktally.plans.rewards import payout_totals, validator_monthly_rewards
 from blocktally.settings import ROWS_PER_TASK
 from blocktally.streaming import DistinctRewards, GatewayDays, PricedRewards, RewardSettlement
@@ -87,6 +87,19 @@ def test_statements_without_broadcasts_read_the_rewards_twice_and_sort_none_for_
     assert "_salt" in join and "monotonically_increasing_id" not in join
 
 
+@pytest.mark.parametrize(
+    ("reports", "columns"),
+    [
+        (["hex_rewards", "network_rewards"], "block:bigint,time:bigint,gateway:string,amount:bigint"),
+        (["network_rewards"], "block:bigint,time:bigint,amount:bigint"),
+    ],
+)
+def test_the_window_reports_of_a_run_take_one_scan_of_the_columns_they_need(spark, worked, plans, reports, columns):
+    report_run(spark, worked, reports=reports)
+    (scan,) = scans(plans, "rewards")
+    assert f"struct<{columns}>" in scan and "LessThanOrEqual(block,5)" in scan
+
+
 def test_validator_rewards_take_one_scan(spark, awkward, plans):
     plans.append(physical_plan(validator_monthly_rewards(spark, awkward)))
     assert len(scans(plans, "rewards")) == 1

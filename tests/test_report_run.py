@@ -10,7 +10,7 @@ from blocktally import LedgerError, open_ledger
 from blocktally.cli import main
 from blocktally.plans.reports import REPORTS, Request, report_run, supply
 from blocktally.storage import Folder
-from tests.ledgers import january
+from tests.ledgers import HUGE, january, worked_tables, write_ledger
 from tests.support import assert_same_rows, json_documents, part_files, tuples
 
 
@@ -29,6 +29,25 @@ def test_the_manifest_accounts_for_all_seven_reports(spark, worked):
     )
 
 
+def test_reports_that_share_a_scan_write_what_they_write_alone(any_strategy, tmp_path):
+    tables, reports = worked_tables(), ["hex_rewards", "network_rewards"]
+    odd = [(2, None, "g1", 3), (2, None, None, 5), (3, 7, "", 9), (3, 8, "g3", None), (None, 7, "g1", 1)]
+    odd += [(5, 9, "g2", HUGE)] * 2
+    tables["rewards"] += [(block, time, "", "A", gateway, amount) for block, time, gateway, amount in odd]
+    tables["gateway_inventory"] += [tables["gateway_inventory"][0], ("", "full", "A", None, "blank", None, 1)]
+    source = write_ledger(tmp_path / "ledger", **tables)
+
+    def written(folder):
+        documents = json_documents(folder / "json")
+        return [(*document.pop("rewards", {}).values(), *document.values()) for document in documents]
+
+    report_run(any_strategy, source, str(tmp_path), reports)
+    for name in reports:
+        REPORTS[name].job(any_strategy, source, str(tmp_path))
+        assert written(tmp_path / name)
+        assert_same_rows(written(tmp_path / "report_run" / name), written(tmp_path / name))
+
+
 def test_one_request_replaces_the_request_tables(spark, worked, tmp_path):
     request = Request((january(1), january(2)), account="A")
     reports = ["account_rewards", "balance", "supply"]
